@@ -1,0 +1,50 @@
+"""Time single predictions, from raw text to class, where they run: inside an executor."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from textgate.corpus import COMPLAINTS, CorpusSpec
+from textgate.model.classifier import TextClassifier
+from textgate.operators.benchmarks import IN_PROCESS, MEASURED_CALLS, WARMUP_CALLS
+from textgate.sources.scratch import materialize
+
+CALLS = WARMUP_CALLS + MEASURED_CALLS[IN_PROCESS]
+
+
+def benchmark_calls(rows: DataFrame, spec: CorpusSpec = COMPLAINTS) -> DataFrame:
+    """The protocol's fixed sequence of calls: a repeatable sample of texts, cycled if too short.
+
+    Returns:
+        call_no, position, text.
+    """
+    sample = materialize(
+        rows.orderBy(F.xxhash64(spec.position))
+        .limit(CALLS)
+        .select(spec.position, spec.text, F.monotonically_increasing_id().alias("turn")),
+        "benchmark-texts",
+    )
+    turns = F.sequence(F.col("turn").cast("int") + 1, F.lit(CALLS), F.lit(sample.rows))
+    return sample.frame.select(
+        F.explode(turns).alias("call_no"), spec.position, F.col(spec.text).alias("text")
+    )
+
+
+def time_calls(classifier: TextClassifier, calls: DataFrame) -> DataFrame:
+    """Make the calls one after the other on one worker and replace `text` by `latency_us`.
+
+    A row passes through a stage on its own, and Spark never moves work across a clock reading.
+    The class is kept in the result because Spark would otherwise skip computing it.
+    """
+    started = calls.coalesce(1).sortWithinPartitions("call_no").withColumn("started", _clock())
+    timed = (
+        classifier.classify(started)
+        .withColumn("latency_us", ((_clock() - F.col("started")) / 1000).cast("long"))
+        .drop("started", "text")
+    )
+    return materialize(timed, "timings").frame
+
+
+def _clock() -> Column:
+    return F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")
