@@ -1,4 +1,4 @@
-"""Compare a DataFrame with an SQL statement run by DuckDB over the same tables."""
+"""Checks on results: against an SQL statement run by DuckDB, and for leaked text."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
@@ -39,3 +40,12 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     for name in inexact:
         assert actual[name].is_null().equals(expected[name].is_null()), name
         np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, atol=1e-12, err_msg=name)
+
+
+def assert_holds_no_text(folder: Path, corpus: DataFrame) -> None:
+    """No table or record under the folder contains the opening of any complaint."""
+    written = [path.read_text() for path in folder.rglob("*.json")]
+    written += [str(pq.read_table(path).to_pydict()) for path in folder.rglob("part-*.parquet")]
+    everything = " ".join(written)
+    texts = (row.patient_text_en for row in corpus.select("patient_text_en").dropna().collect())
+    assert written and not any(text[:25] in everything for text in texts if len(text.strip()) > 25)

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from textgate.kernels.vectors import GRAM_SIZES
+
 # With (?U), \s is Unicode white space, no-break spaces included.
 WHITE_SPACE = r"(?U)\s+"
 NOT_WHITE_SPACE = r"(?U)\S"
@@ -37,6 +39,13 @@ def canonical_text(text: Column | str) -> Column:
     return F.array_join(F.sort_array(words(text)), " ")
 
 
+def char_grams(text: Column | str) -> Column:
+    """Every 3- to 5-character piece of the lower-cased words, each padded with one space a side."""
+    line = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), WHITE_SPACE, " "), F.lit(" "))
+    overlapping = (f"(?s)(?=(.[^ ]{{{size - 2}}}.))." for size in GRAM_SIZES)
+    return F.concat(*(F.regexp_extract_all(line, F.lit(pattern), 1) for pattern in overlapping))
+
+
 def model_terms(text: Column | str) -> Column:
     """The lower-cased terms that the classifier sees; empty for null text."""
     lowered = F.lower(F.coalesce(text, F.lit("")))

@@ -6,7 +6,7 @@ most one row per text, however many of the texts are alike.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -15,45 +15,57 @@ import pyarrow as pa
 
 from textgate.kernels.components import connect
 from textgate.kernels.products import BlockProducts, pair_products
-from textgate.kernels.signatures import TOLERANCE, decode_sketches, sketch
-from textgate.kernels.vectors import vectorize
+from textgate.kernels.signatures import TOLERANCE, allowed_loss, decode_sketches, sketch
+from textgate.kernels.vectors import Vectors, vectorize
 
 # A tile either compares its texts among themselves, or a left block with a right block.
 WITHIN, LEFT, RIGHT = 0, 1, 2
-STRIP_ROWS = 256
+# Rows compared at a time: many in one large group, few in a pack of small ones.
+STRIP_ROWS, PACK_STRIP_ROWS = 768, 96
 COMPARED_DECIMALS = 9
 # Above this share of candidates in a strip, scoring all of it beats scoring them one by one.
 CROWDED_SHARE = 0.1
+SKETCH_FLOOR = 0.7
 
 
 class Tile:
     """The texts of one task, arranged so that each one's partners are a run of later rows."""
 
-    def __init__(self, table: pa.Table) -> None:
-        self.table = table.sort_by([(name, "ascending") for name in ("group", "side", "doc")])
+    def __init__(self, table: pa.Table, order: str = "doc") -> None:
+        self.table = table.sort_by([(name, "ascending") for name in ("group", "side", order)])
         groups, sides = self.column("group"), self.column("side")
         self.height = len(sides)
         self.within = sides[0] == WITHIN
         self.left_height = int((sides != RIGHT).sum())
-        self.group_ends = np.searchsorted(groups, groups, side="right")
+        self.partner_ends = np.searchsorted(groups, groups, side="right")
+        self.strip_rows = STRIP_ROWS if groups[0] == groups[-1] else PACK_STRIP_ROWS
 
     def column(self, name: str) -> np.ndarray:
         """One column, in the tile's row order."""
         return self.table[name].to_numpy()
 
+    def limit_sum(self, order: str, limit: float) -> None:
+        """Keep only the pairs whose values in the ordering column add up to at most `limit`."""
+        values = self.column(order).clip(0, limit)
+        bases = self.partner_ends * (limit + 1)
+        first = 0 if self.within else self.left_height
+        within_limit = np.searchsorted((bases + values)[first:], bases + (limit - values), "right")
+        self.partner_ends = first + within_limit
+
     def strips(self) -> Iterator[tuple[slice, slice]]:
         """Pairs of row ranges that together cover every pair to compare."""
-        for start in range(0, self.left_height, STRIP_ROWS):
-            stop = min(start + STRIP_ROWS, self.left_height)
-            right = slice(start + 1 if self.within else self.left_height, self.group_ends[stop - 1])
-            if right.start < right.stop:
-                yield slice(start, stop), right
+        for start in range(0, self.left_height, self.strip_rows):
+            left = slice(start, min(start + self.strip_rows, self.left_height))
+            first = start + 1 if self.within else self.left_height
+            if first < (stop := self.partner_ends[left].max()):
+                yield left, slice(first, stop)
 
     def partners_only(self, scores: np.ndarray, left: slice, right: slice) -> np.ndarray:
-        """Zero the cells of a strip that mirror another pair or span two groups."""
-        if self.within:
+        """Zero the cells of a strip that are not pairs to compare."""
+        ends = self.partner_ends[left, None]
+        if self.within or ends.min() < right.stop:
             rows, others = np.ogrid[left, right]
-            scores *= (others > rows) & (others < self.group_ends[rows])
+            scores *= (others > rows) & (others < ends)
         return scores
 
     def candidates(
@@ -61,11 +73,14 @@ class Tile:
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per strip, the pairs that may reach the threshold and that `roots` does not yet link."""
         for left, right in self.strips():
-            bounds = self.partners_only(sketches[left] @ sketches[right].T, left, right)
-            wanted = bounds > max(threshold - TOLERANCE, 0)
-            if roots is not None:
+            wanted = sketches[left] @ sketches[right].T > max(threshold - TOLERANCE, 0)
+            if roots is not None and np.count_nonzero(wanted) > self.height:
                 wanted &= roots[left, None] != roots[right]
-            yield _positions(wanted, left, right)
+            rows, others = _positions(wanted, left, right)
+            keep = (others > rows) & (others < self.partner_ends[rows])
+            if roots is not None:
+                keep &= roots[rows] != roots[others]
+            yield rows[keep], others[keep]
 
     def spanning_links(self, roots: np.ndarray) -> pa.Table:
         """A (group, left, right) link from each component's first text to every other one."""
@@ -86,7 +101,7 @@ class TextTile(Tile):
     @cached_property
     def exact_products(self) -> BlockProducts:
         """Built only if some strip is crowded with candidates."""
-        return BlockProducts(self.vectors, np.float64)
+        return BlockProducts.exact(self.vectors)
 
     def cosines(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The cosine of each pair of one strip, in double precision."""
@@ -99,8 +114,12 @@ class TextTile(Tile):
 
 
 def screen(table: pa.Table, threshold: float) -> Iterator[pa.Table]:
-    """Links that connect the texts whose sketches leave the threshold within reach."""
-    tile = Tile(table)
+    """Links that connect the texts whose sketches leave the threshold within reach.
+
+    A pair needs finding only under its rarest shared gram, so `loss` rules most pairs out.
+    """
+    tile = Tile(table, order="loss")
+    tile.limit_sum("loss", allowed_loss(threshold))
     roots = np.arange(tile.height)
     for left, right in tile.candidates(decode_sketches(tile.table["sketch"]), threshold, roots):
         connect(roots, left, right)
@@ -133,31 +152,44 @@ def pairs(table: pa.Table, common: pd.Series, threshold: float, width: int) -> I
         yield pa.table(scored).filter(_reaches(similarity, threshold))
 
 
-def nearest(table: pa.Table, common: pd.Series) -> Iterator[pa.Table]:
-    """Each text's most similar partner, if it shares a gram with any.
+def nearest(table: pa.Table, common: pd.Series, floor: float, width: int) -> Iterator[pa.Table]:
+    """Each text's most similar partner, if it shares a gram with any; certain from `floor` up.
 
-    All pairs are scored in single precision; those that could be a text's best are scored again.
+    The partner with the highest upper bound is scored first. After that, only those whose bound
+    is above the best score so far can still win.
     """
     tile = TextTile(table, common)
-    estimates = BlockProducts(tile.vectors, np.float32)
+    upper_bounds = _upper_bounds(tile.vectors, floor, width)
     best, partner = np.zeros(tile.height), np.zeros(tile.height, int)
     for rows, others in tile.strips():
-        scores = tile.partners_only(estimates.between(rows, others), rows, others)
-        row_bar, other_bar = (
-            (np.maximum(scores.max(axis), best[span]) - TOLERANCE).clip(0).astype(np.float32)
-            for axis, span in ((1, rows), (0, others))
-        )
-        left, right = _positions((scores > row_bar[:, None]) | (scores > other_bar), rows, others)
-        similarity = tile.cosines(left, right)
-        for own, other in ((left, right), (right, left)):
-            np.maximum.at(best, own, similarity)
-            won = similarity == best[own]
-            partner[own[won]] = other[won]
+        bounds = tile.partners_only(upper_bounds(rows, others), rows, others)
+        for row_floor, other_floor in ((bounds.max(1), bounds.max(0)), (floor, floor)):
+            wanted = bounds > _bar(best[rows], row_floor)[:, None]
+            wanted |= bounds > _bar(best[others], other_floor)
+            left, right = _positions(wanted, rows, others)
+            bounds[left - rows.start, right - others.start] = 0
+            similarity = tile.cosines(left, right)
+            for own, other in ((left, right), (right, left)):
+                np.maximum.at(best, own, similarity)
+                won = similarity == best[own]
+                partner[own[won]] = other[won]
     docs = tile.column("doc")
     found = {"group": tile.column("group"), "doc": docs, "neighbor": docs[partner]}
     yield pa.table({**found, "similarity": best}).filter(best > 0)
 
 
+def _upper_bounds(vectors: Vectors, floor: float, width: int) -> Callable[[slice, slice], np.ndarray]:
+    """Sketches tell high similarities apart. Low ones need closer, costlier bounds."""
+    if floor < SKETCH_FLOOR:
+        return BlockProducts.upper_bounds(vectors).between
+    sketches = sketch(vectors, width)
+    return lambda left, right: sketches[left] @ sketches[right].T
+
+
+def _bar(best: np.ndarray, floor: np.ndarray | float) -> np.ndarray:
+    return (np.maximum(best, floor) - TOLERANCE).clip(0).astype(np.float32)
+
+
 def _positions(wanted: np.ndarray, left: slice, right: slice) -> tuple[np.ndarray, np.ndarray]:
     rows, others = np.divmod(np.flatnonzero(wanted), wanted.shape[1])
     return rows + left.start, others + right.start

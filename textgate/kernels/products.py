@@ -9,6 +9,11 @@ from textgate.kernels.vectors import Vectors
 # A gram in at least this share of the texts is cheaper in a matrix product than in a merge.
 DENSE_SHARE = 0.05
 MAX_DENSE_CELLS = 40_000_000
+# When grams may share a column of the matrix, rarer ones are worth moving into it too.
+SHARED_DENSE_SHARE = 0.022
+MAX_SHARED_GRAMS = 6144
+SHARED_COLUMNS = 512
+PROFILE_LENGTH = 192
 
 
 def pair_products(vectors: Vectors, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -29,40 +34,88 @@ def pair_products(vectors: Vectors, left: np.ndarray, right: np.ndarray) -> np.n
 
 
 class BlockProducts:
-    """All products between two row ranges: common grams as a matrix, the others by a merge."""
-
-    def __init__(self, vectors: Vectors, precision: type[np.floating]) -> None:
-        height = self.height = vectors.height
-        holders = np.bincount(vectors.columns, minlength=len(vectors.grams))
-        common = np.flatnonzero(holders >= max(2, DENSE_SHARE * height))
-        common = common[np.argsort(-holders[common])][: MAX_DENSE_CELLS // height]
-        place = np.full(len(holders), -1)
-        place[common] = np.arange(len(common))
-        places = place[vectors.columns]
-        dense = places >= 0
-        self.matrix = np.zeros((height, len(common)), precision)
-        self.matrix[vectors.rows[dense], places[dense]] = vectors.weights[dense]
-
-        sparse = ~dense & (holders > 1)[vectors.columns]
-        self.rows, self.columns = vectors.rows[sparse], vectors.columns[sparse]
-        self.weights = vectors.weights[sparse].astype(precision)
-        keys = self.columns * height + self.rows
+    """Products between two row ranges: frequent grams as a matrix, the others by a merge."""
+
+    @classmethod
+    def exact(cls, vectors: Vectors) -> BlockProducts:
+        """The cosines themselves, in double precision."""
+        frequent = _frequent(vectors, DENSE_SHARE, MAX_DENSE_CELLS // vectors.height)
+        return cls(vectors, frequent, np.arange(len(frequent)), np.float64)
+
+    @classmethod
+    def upper_bounds(cls, vectors: Vectors) -> BlockProducts:
+        """Close upper bounds of the cosines, at a fraction of the cost.
+
+        Grams that come together, like those of one word, share a column that holds the length of
+        their weights. That never lowers a product, and barely raises it while they do.
+        """
+        frequent = _frequent(vectors, SHARED_DENSE_SHARE, MAX_SHARED_GRAMS)
+        return cls(vectors, frequent, _companion_columns(vectors, frequent), np.float32)
+
+    def __init__(
+        self, vectors: Vectors, frequent: np.ndarray, columns: np.ndarray, precision: type
+    ) -> None:
+        height, width = vectors.height, columns.max(initial=-1) + 1
+        dense, places = _entries_among(vectors, frequent)
+        cells = vectors.rows[dense] * width + columns[places]
+        mass = np.bincount(cells, vectors.weights[dense] ** 2, height * width)
+        self.height = height
+        self.matrix = np.sqrt(mass.astype(precision, copy=False)).reshape(height, width)
+
+        rows = vectors.rows[~dense]
+        keys = vectors.columns[~dense] * height + rows
         order = np.argsort(keys)
-        self.index_keys = keys[order]
-        self.index_rows, self.index_weights = self.rows[order], self.weights[order]
+        self.keys, self.rows = keys[order], rows[order]
+        self.weights = vectors.weights[~dense][order].astype(precision)
 
     def between(self, left: slice, right: slice) -> np.ndarray:
         """The matrix of products of the `left` rows with the `right` rows."""
         products = self.matrix[left] @ self.matrix[right].T
-        own = slice(*np.searchsorted(self.rows, [left.start, left.stop]))
-        base = self.columns[own] * self.height
-        first = np.searchsorted(self.index_keys, base + right.start)
-        counts = np.searchsorted(self.index_keys, base + right.stop) - first
+        own = np.flatnonzero((self.rows >= left.start) & (self.rows < left.stop))
+        base = self.keys[own] - self.rows[own]
+        first = np.searchsorted(self.keys, base + right.start)
+        counts = np.searchsorted(self.keys, base + right.stop) - first
         partners = np.repeat(first - np.cumsum(counts) + counts, counts)
         partners += np.arange(len(partners))
         cells = np.repeat((self.rows[own] - left.start) * products.shape[1] - right.start, counts)
-        cells += self.index_rows[partners]
+        cells += self.rows[partners]
         terms = np.repeat(self.weights[own], counts)
-        terms *= self.index_weights[partners]
+        terms *= self.weights[partners]
         np.add.at(products.ravel(), cells, terms)
         return products
+
+
+def _frequent(vectors: Vectors, share: float, limit: int) -> np.ndarray:
+    holders = np.bincount(vectors.columns)
+    frequent = np.flatnonzero(holders >= max(2, share * vectors.height))
+    return frequent[np.argsort(-holders[frequent])][:limit]
+
+
+def _entries_among(vectors: Vectors, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which entries lie in the chosen columns, and for those, in which of them."""
+    place = np.full(len(vectors.grams), -1, np.int32)
+    place[chosen] = np.arange(len(chosen))
+    places = place[vectors.columns]
+    among = places >= 0
+    return among, places[among]
+
+
+def _companion_columns(vectors: Vectors, frequent: np.ndarray) -> np.ndarray:
+    """Group grams by the texts that hold them, choosing centres farthest-first."""
+    if len(frequent) <= SHARED_COLUMNS:
+        return np.arange(len(frequent))
+    among, places = _entries_among(vectors, frequent)
+    rows = vectors.rows[among]
+    signs = np.random.default_rng(0).choice([-1.0, 1.0], vectors.height)
+    cells = places * PROFILE_LENGTH + rows % PROFILE_LENGTH
+    profiles = np.bincount(cells, signs[rows], len(frequent) * PROFILE_LENGTH).astype(np.float32)
+    profiles = profiles.reshape(len(frequent), PROFILE_LENGTH)
+    profiles /= np.linalg.norm(profiles, axis=1, keepdims=True).clip(1)
+
+    closeness, columns = np.full(len(frequent), -1, np.float32), np.zeros(len(frequent), int)
+    importance = np.sqrt(np.bincount(places))
+    for column in range(SHARED_COLUMNS):
+        to_centre = profiles @ profiles[np.argmax((1 - closeness) ** 2 * importance)]
+        columns[to_centre > closeness] = column
+        np.maximum(closeness, to_centre, out=closeness)
+    return columns

@@ -9,7 +9,9 @@ from textgate.kernels.vectors import Vectors, scramble
 
 # Slack that keeps single-precision error from ever hiding a pair.
 TOLERANCE = 1e-4
-MINHASHES = 128
+MINHASHES = 256
+# Arrivals per min-hash; all but one in 150 then get at least one.
+ARRIVALS = 5
 
 # The values that one byte of a stored sketch can stand for.
 SKETCH_LEVELS = np.concatenate([[0], np.geomspace(2**-8, 1 + TOLERANCE, 255)]).astype(np.float32)
@@ -38,43 +40,59 @@ def decode_sketches(encoded: pa.ChunkedArray) -> np.ndarray:
     return SKETCH_LEVELS[codes].reshape(len(encoded), -1)
 
 
-def prefix_buckets(vectors: Vectors, threshold: float) -> pa.ListArray:
-    """Each text's rarest grams, up to the point where the rest cannot reach the threshold.
+def allowed_loss(threshold: float) -> float:
+    """The most that the `loss` of two texts may add up to if they are to reach the threshold."""
+    return float(-np.log(threshold) + TOLERANCE)
 
-    Two texts that are similar enough have their rarest shared gram in both lists (Bayardo, Ma
-    and Srikant, WWW 2007; Anastasiu and Karypis, ICDE 2014).
+
+def prefix_entries(vectors: Vectors, threshold: float) -> pa.ListArray:
+    """Each text's rarest grams as (group, loss), until the rest cannot reach the threshold.
+
+    The cosine of two texts is at most the product of the lengths that their vectors have left
+    from their rarest shared gram on (Bayardo, Ma and Srikant, WWW 2007; Anastasiu and Karypis,
+    ICDE 2014). `loss` is minus the logarithm of that length.
     """
     running = np.concatenate([[0], np.cumsum(vectors.weights**2)])
     remaining = running[vectors.starts[1:]][vectors.rows] - running[:-1]
-    kept = remaining >= threshold**2 - TOLERANCE
+    kept = remaining >= np.exp(-2 * allowed_loss(threshold))
+    entries = pa.StructArray.from_arrays(
+        [vectors.grams[vectors.columns[kept]], -np.log(remaining[kept]) / 2], ["group", "loss"]
+    )
     offsets = np.searchsorted(vectors.rows[kept], np.arange(vectors.height + 1))
-    return pa.ListArray.from_arrays(offsets, vectors.grams[vectors.columns[kept]])
+    return pa.ListArray.from_arrays(offsets, entries)
 
 
 def band_buckets(vectors: Vectors, bands: np.ndarray) -> pa.ListArray:
     """One bucket per band; similar texts very likely share one, unrelated texts rarely do.
 
-    Each min-hash draws a gram with probability equal to its squared weight (Moulton and Jiang,
-    ICDM 2018). A row of `bands` names the min-hashes that must all agree.
+    A row of `bands` names the min-hashes that must all agree.
     """
-    used, local = np.unique(vectors.columns, return_inverse=True)
-    grams = vectors.grams[used].view(np.uint64)
-    noise = scramble(scramble(grams[:, None] ^ scramble(np.arange(MINHASHES, dtype=np.uint64))))
-    uniform = ((noise >> np.uint64(41)).astype(np.float32) + np.float32(0.5)) / np.float32(2**23)
-    waits = -np.log(uniform)
-    slowness = (vectors.weights**-2).astype(np.float32)
-
     filled = np.diff(vectors.starts) > 0
-    drawn = np.zeros((vectors.height, MINHASHES), np.uint64)
-    for row in np.flatnonzero(filled):
-        entries = slice(vectors.starts[row], vectors.starts[row + 1])
-        race = waits[local[entries]]
-        race *= slowness[entries, None]
-        drawn[row] = grams[local[entries][race.argmin(axis=0)]]
-
-    drawn = drawn[filled]
-    buckets = np.arange(len(bands), dtype=np.uint64)
+    drawn = _min_hashes(vectors)[filled]
+    buckets = scramble(np.arange(len(bands), dtype=np.uint64))
     for chosen in bands.T:
         buckets = scramble(buckets ^ drawn[:, chosen])
     offsets = np.concatenate([[0], np.cumsum(filled)]) * len(bands)
     return pa.ListArray.from_arrays(offsets, buckets.ravel().view(np.int64))
+
+
+def _min_hashes(vectors: Vectors) -> np.ndarray:
+    """Per text and slot, a gram drawn with probability equal to its squared weight.
+
+    Each gram arrives at random slots at a rate of its squared weight, on a timetable that depends
+    on the gram alone, and the first arrival takes a slot (Ertl, IEEE TKDE 2022).
+    """
+    half, low_bits = np.uint64(32), np.uint64(0xFFFFFFFF)
+    first = np.full(vectors.height * MINHASHES, np.iinfo(np.uint64).max, np.uint64)
+    grams = vectors.grams[vectors.columns].view(np.uint64)
+    pace = vectors.weights**-2 / (MINHASHES * ARRIVALS)
+    racing, noise, clock = np.arange(len(grams)), grams, np.zeros(len(grams))
+    while len(racing):
+        noise = scramble(noise + np.uint64(1))
+        clock = clock - np.log(((noise >> half) + 0.5) / 2**32) * pace[racing]
+        in_time = np.flatnonzero(clock < 1)
+        racing, noise, clock = racing[in_time], noise[in_time], clock[in_time]
+        slots = vectors.rows[racing] * MINHASHES + (noise & low_bits).astype(int) % MINHASHES
+        arrivals = (clock * 2**32).astype(np.uint64) << half | grams[racing] & low_bits
+        np.minimum.at(first, slots, arrivals)
+    return (first & low_bits).reshape(vectors.height, MINHASHES)

@@ -6,7 +6,7 @@ rebuild the vectors, which is no slower than shuffling them would be.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -50,7 +50,13 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def slices(batch: Batch, characters: int = BATCH_CHARACTERS) -> Iterator[Batch]:
+def resliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's input in parts whose vectors fit in memory comfortably."""
+    for batch in batches:
+        yield from slices(batch, BATCH_CHARACTERS)
+
+
+def slices(batch: Batch, characters: int) -> Iterator[Batch]:
     """Cut a batch into runs of whole texts with about so many characters each."""
     sizes = batch["size"].to_numpy()
     run = (np.cumsum(sizes) - sizes) // characters
@@ -96,22 +102,41 @@ def vectorize(batch: Batch, common: pd.Series) -> Vectors:
     return Vectors(starts, rows, columns, weights, np.concatenate([rare.index, common.index]))
 
 
-def _gram_hashes(batch: Batch) -> tuple[np.ndarray, np.ndarray]:
-    """Row number and hash of every gram. One space pads the words on both of its sides."""
-    texts = batch["text"].to_pylist()
-    points = np.frombuffer(f" {' '.join(texts)} ".encode("utf-32-le"), np.uint32).astype(np.uint64)
-    owners = np.repeat(np.arange(len(texts)), [len(text) + 1 for text in texts])
+def spell(batch: Batch, hashes: np.ndarray) -> pa.Array:
+    """The grams behind hashes that come from the texts of this batch."""
+    line = _padded_line(batch["text"].to_pylist())
+    known, spellings = [], []
+    for size, places, found in _scan(line):
+        first = ~pd.Index(found).duplicated()
+        known.append(found[first])
+        spellings += [line[place : place + size] for place in places[first].tolist()]
+    return pa.array(spellings, pa.string()).take(pd.Index(np.concatenate(known)).get_indexer(hashes))
+
+
+def _padded_line(texts: list[str]) -> str:
+    """All texts in a row. One space pads the words on both of its sides."""
+    return f" {' '.join(texts)} "
+
+
+def _scan(line: str) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per gram size, where the line has a gram of that size, and its hash."""
+    points = np.frombuffer(line.encode("utf-32-le"), np.uint32).astype(np.uint64)
     in_word = points != ord(" ")
     hashes = scramble(scramble(points)[:-1] ^ points[1:])
     unbroken = np.ones(len(hashes), bool)
-    rows, grams = [], []
     for size in GRAM_SIZES:
         hashes = scramble(hashes[:-1] ^ points[size - 1 :])
         unbroken = unbroken[:-1] & in_word[size - 2 : -1]
         places = np.flatnonzero(unbroken)
-        rows.append(owners[places])
-        grams.append(hashes[places])
-    return np.concatenate(rows), np.concatenate(grams).view(np.int64)
+        yield size, places, hashes[places].view(np.int64)
+
+
+def _gram_hashes(batch: Batch) -> tuple[np.ndarray, np.ndarray]:
+    """Row number and hash of every gram."""
+    texts = batch["text"].to_pylist()
+    owners = np.repeat(np.arange(len(texts)), [len(text) + 1 for text in texts])
+    _, places, hashes = zip(*_scan(_padded_line(texts)))
+    return owners[np.concatenate(places)], np.concatenate(hashes)
 
 
 def _count_cells(

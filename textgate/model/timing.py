@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textgate.corpus import COMPLAINTS, CorpusSpec
+from textgate.functions.logic import as_rows
 from textgate.model.classifier import TextClassifier
 from textgate.operators.benchmarks import IN_PROCESS, MEASURED_CALLS, WARMUP_CALLS
 from textgate.sources.scratch import materialize
@@ -31,19 +34,44 @@ def benchmark_calls(rows: DataFrame, spec: CorpusSpec = COMPLAINTS) -> DataFrame
     )
 
 
-def time_calls(classifier: TextClassifier, calls: DataFrame) -> DataFrame:
-    """Make the calls one after the other on one worker and replace `text` by `latency_us`.
+def time_calls(variants: Mapping[str, TextClassifier], calls: DataFrame) -> DataFrame:
+    """Make each call with each variant, one after the other on one worker.
+
+    The variants take turns on every call, and every other call reverses their order. Neither a
+    JVM that is still warming up nor a cache that the other has filled can then favour one.
 
-    A row passes through a stage on its own, and Spark never moves work across a clock reading.
-    The class is kept in the result because Spark would otherwise skip computing it.
+    Returns:
+        The columns of `calls` without `text`, and variant, classification, latency_us.
     """
-    started = calls.coalesce(1).sortWithinPartitions("call_no").withColumn("started", _clock())
-    timed = (
-        classifier.classify(started)
-        .withColumn("latency_us", ((_clock() - F.col("started")) / 1000).cast("long"))
-        .drop("started", "text")
+    forwards = list(variants.items())
+    is_odd = F.col("call_no") % 2 == 1
+    halves = [
+        materialize(_time_in_turn(order, calls.where(chosen)), "timings").frame
+        for order, chosen in ((forwards, is_odd), (forwards[::-1], ~is_odd))
+    ]
+    results = as_rows(
+        {
+            "variant": name,
+            "classification": F.col(f"{name}_class"),
+            "latency_us": F.col(f"{name}_latency"),
+        }
+        for name in variants
     )
-    return materialize(timed, "timings").frame
+    return halves[0].unionByName(halves[1]).select(*calls.drop("text").columns, results)
+
+
+def _time_in_turn(order: Sequence[tuple[str, TextClassifier]], calls: DataFrame) -> DataFrame:
+    """Rows pass through a stage one by one, and Spark moves no work across a clock reading."""
+    timed = calls.coalesce(1).sortWithinPartitions("call_no")
+    for name, classifier in order:
+        elapsed = ((_clock() - F.col("started")) / 1000).cast("long")
+        timed = (
+            classifier.classify(timed.withColumn("started", _clock()))
+            .withColumnRenamed("classification", f"{name}_class")
+            .withColumn(f"{name}_latency", elapsed)
+            .drop("started")
+        )
+    return timed.drop("text")
 
 
 def _clock() -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,15 +14,19 @@ from textgate.kernels.signatures import (
     MINHASHES,
     band_buckets,
     encode_sketches,
-    prefix_buckets,
+    prefix_entries,
     sketch,
 )
+from textgate.kernels.vectors import Vectors
 from textgate.operators.joins import join_groups
 from textgate.operators.similarity.search import linked_components
 from textgate.operators.similarity.space import TextSpace
 from textgate.operators.similarity.tiles import Groups, Tiling
 from textgate.sources.scratch import materialize
 
+ENTRIES = "entries array<struct<group: long, loss: double>>"
+# About this share of the pairs under a gram is left to compare after their `loss` is known.
+UNPRUNED_SHARE = 0.3
 SAMPLE_TEXTS = 1000
 # Chance that hashing brings together two texts that are exactly at the threshold.
 TARGET_RECALL = 0.999
@@ -33,7 +38,7 @@ BAND_SEED = 42
 
 def whole_corpus(space: TextSpace) -> Groups:
     """All texts as one group."""
-    return Groups(space.texts.frame.withColumn("group", _one_group()), space.texts.totals["size"])
+    return Groups.single(space.texts.frame, space.texts.totals["size"])
 
 
 def component_groups(space: TextSpace, components: DataFrame) -> Groups:
@@ -110,23 +115,19 @@ def in_sample(space: TextSpace, doc: str = "doc") -> Column:
 
 def _sketch_groups(space: TextSpace, threshold: float) -> Groups:
     """Each text's sketch under each of its prefix grams, or just once if that is cheaper."""
-    width = space.sketch_width
-    if _index_pays_off(space, threshold):
-        sketches = space.describe(
-            "sketch binary, buckets array<long>",
-            lambda vectors: {
-                "sketch": encode_sketches(sketch(vectors, width)),
-                "buckets": prefix_buckets(vectors, threshold),
-            },
-        )
-    else:
-        sketches = space.describe(
-            "sketch binary", lambda vectors: {"sketch": encode_sketches(sketch(vectors, width))}
-        ).withColumn("buckets", F.array(_one_group()))
-    stored = materialize(sketches, "sketches", entries=F.sum(F.size("buckets")))
-    members = stored.frame.select(
-        F.explode("buckets").alias("group"), "doc", F.lit(1).alias("size"), "sketch"
-    )
+    width, indexed = space.sketch_width, _index_pays_off(space, threshold)
+
+    def summarize(vectors: Vectors) -> dict[str, pa.Array]:
+        columns = {"sketch": encode_sketches(sketch(vectors, width))}
+        return columns | {"entries": prefix_entries(vectors, threshold)} if indexed else columns
+
+    if not indexed:
+        stored = materialize(space.describe("sketch binary", summarize), "sketches")
+        members = stored.frame.withColumns({"size": F.lit(1), "loss": F.lit(0.0)})
+        return Groups.single(members, stored.rows)
+    described = space.describe(f"sketch binary, {ENTRIES}", summarize)
+    stored = materialize(described, "sketches", entries=F.sum(F.size("entries")))
+    members = stored.frame.select(F.inline("entries"), "doc", F.lit(1).alias("size"), "sketch")
     return Groups(members, stored.totals["entries"])
 
 
@@ -142,21 +143,17 @@ def _index_pays_off(space: TextSpace, threshold: float) -> bool:
     if partners < 20 * entry_cost:
         return False
     prefixes = space.describe(
-        "buckets array<long>",
-        lambda vectors: {"buckets": prefix_buckets(vectors, threshold)},
+        ENTRIES,
+        lambda vectors: {"entries": prefix_entries(vectors, threshold)},
         space.texts.frame.where(in_sample(space)),
     )
-    sample = materialize(prefixes, "prefixes", length=F.avg(F.size("buckets")))
+    sample = materialize(prefixes, "prefixes", length=F.avg(F.size("entries")))
     share = F.col("count") / sample.rows
     meetings = (
-        sample.frame.select(F.explode("buckets").alias("bucket"))
-        .groupBy("bucket")
+        sample.frame.select(F.inline("entries"))
+        .groupBy("group")
         .count()
         .agg(F.sum(F.when(share < 0.1, share * (share - 1 / sample.rows))))
         .first()[0]
     )
-    return sample.totals["length"] * entry_cost + (meetings or 0) * partners < partners
-
-
-def _one_group() -> Column:
-    return F.lit(0).cast("long")
+    return sample.totals["length"] * entry_cost + (meetings or 0) * UNPRUNED_SHARE * partners < partners

@@ -71,19 +71,23 @@ def linked_components(tiling: Tiling, comparison: Comparison) -> DataFrame:
     return connected_components(early.unionByName(later))
 
 
-def text_neighbors(space: TextSpace, groups: Groups, good_enough: float | None = None) -> DataFrame:
+def text_neighbors(
+    space: TextSpace, groups: Groups, floor: float = 0, good_enough: float | None = None
+) -> DataFrame:
     """Each text's most similar text among those that share a group and a gram with it.
 
-    With `good_enough`, texts of a crowded group that are that similar to a pilot are not compared
-    with each other.
+    Where the best is below `floor`, a worse neighbour may be returned. With `good_enough`, texts of
+    a crowded group that are that similar to a pilot are not compared with each other.
 
     Returns:
         doc, neighbor, similarity.
     """
-    common = space.common
+    common, width = space.common, space.sketch_width
 
     def search(tiling: Tiling) -> DataFrame:
-        return tiling.compare(lambda tile: nearest(tile, common.value), NEIGHBOR_SCHEMA)
+        return tiling.compare(
+            lambda tile: nearest(tile, common.value, floor, width), NEIGHBOR_SCHEMA
+        )
 
     tiling = Tiling(groups, space.limits.nearest_block)
     pilot = None if good_enough is None else tiling.pilot()

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from textgate.corpus import COMPLAINTS, CorpusSpec
 from textgate.errors import require_columns
 from textgate.functions.text import canonical_text, characters, digest
-from textgate.kernels.vectors import Vectors, distinct_grams, rarest_first, slices, vectorize
+from textgate.kernels.vectors import (
+    Vectors,
+    distinct_grams,
+    rarest_first,
+    resliced,
+    spell,
+    vectorize,
+)
 from textgate.operators.joins import join_groups
 from textgate.operators.tfidf import MIN_GRAM_RECORDS, smoothed_idf
 from textgate.session import spread
@@ -40,7 +47,7 @@ class SearchLimits:
 
     common_grams: int = 2_000_000
     text_block: int = 4_000_000
-    nearest_block: int = 2_000_000
+    nearest_block: int = 3_000_000
     sketch_block: int = 8192
     unscreened: int = 8_000_000
     index_entry_cost: int = 500
@@ -82,14 +89,30 @@ class TextSpace:
         common = self.common
 
         def describe_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in slices(batch):
-                    columns = compute(vectorize(part, common.value))
-                    yield pa.record_batch({"doc": part["doc"], **columns})
+            for part in resliced(batches):
+                columns = compute(vectorize(part, common.value))
+                yield pa.record_batch({"doc": part["doc"], **columns})
 
         chosen = self.texts.frame if texts is None else texts
         return spread(chosen).mapInArrow(describe_batches, f"doc long, {schema}")
 
+    def weights(self) -> DataFrame:
+        """The vectors that the search works on, as rows of position, `term` and `weight`."""
+        common, position = self.common, self.spec.position
+
+        def list_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in resliced(batches):
+                vectors = vectorize(part, common.value)
+                terms = spell(part, vectors.grams[vectors.columns])
+                positions = part[position].take(vectors.rows).cast(pa.int64())
+                yield pa.record_batch({position: positions, "term": terms, "weight": vectors.weights})
+
+        texts = self.texts.frame.drop("copies")
+        records = self.per_record(texts.select("doc", F.struct("*").alias("parts")), "inner")
+        return records.select(position, "parts.*").mapInArrow(
+            list_weights, f"`{position}` long, term string, weight double"
+        )
+
     def per_record(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """The corpus with `doc`, `copies` and the columns of `facts`, which has one row per doc.
 
@@ -148,11 +171,10 @@ def _distinct_texts(corpus: DataFrame, spec: CorpusSpec) -> Stored:
 
 def _fit_vocabulary(texts: Stored) -> DataFrame:
     def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                rows, columns, grams = distinct_grams(part)
-                holders = np.bincount(columns, part["copies"].to_numpy()[rows])
-                yield pa.record_batch({"gram": grams, "df": holders.astype(np.int64)})
+        for part in resliced(batches):
+            rows, columns, grams = distinct_grams(part)
+            holders = np.bincount(columns, part["copies"].to_numpy()[rows])
+            yield pa.record_batch({"gram": grams, "df": holders.astype(np.int64)})
 
     return (
         spread(texts.frame)
@@ -180,12 +202,11 @@ def _attach_rare_grams(texts: Stored, rare: DataFrame, common: Broadcast) -> Sto
     """Join each text to the vocabulary entries that were not broadcast. None is a hot key."""
 
     def uncommon_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                rows, columns, grams = distinct_grams(part)
-                absent = (common.value.index.get_indexer(grams) < 0)[columns]
-                docs = part["doc"].to_numpy()
-                yield pa.record_batch({"doc": docs[rows[absent]], "gram": grams[columns[absent]]})
+        for part in resliced(batches):
+            rows, columns, grams = distinct_grams(part)
+            absent = (common.value.index.get_indexer(grams) < 0)[columns]
+            docs = part["doc"].to_numpy()
+            yield pa.record_batch({"doc": docs[rows[absent]], "gram": grams[columns[absent]]})
 
     entries = (
         texts.frame.mapInArrow(uncommon_grams, "doc long, gram long")

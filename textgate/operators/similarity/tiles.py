@@ -10,12 +10,13 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textgate.functions.logic import holds
+from textgate.functions.logic import holds, or_zero
 from textgate.kernels.comparisons import LEFT, RIGHT, WITHIN
 from textgate.operators.joins import join_groups
 from textgate.session import core_count, task_count
@@ -24,7 +25,7 @@ from textgate.sources.scratch import Stored, materialize
 Comparison = Callable[[pa.Table], Iterator[pa.Table]]
 
 # A group of more than this many full blocks is first tried against a few pilot texts.
-CROWDED_BLOCKS = 3
+CROWDED_BLOCKS = 2
 PILOTS = 32
 PACKS_PER_TASK = 8
 MAX_TASK_WAVES = 256
@@ -37,10 +38,17 @@ class Groups:
     Attributes:
         members: `group`, `doc`, `size` and whatever the comparison reads.
         size: The sum of `size`.
+        is_single: Whether all members are known to form one group.
     """
 
     members: DataFrame
     size: int
+    is_single: bool = False
+
+    @classmethod
+    def single(cls, members: DataFrame, size: int) -> Groups:
+        """One group of all members."""
+        return cls(members.withColumn("group", F.lit(0).cast("long")), size, is_single=True)
 
     @classmethod
     def stored(cls, members: DataFrame) -> Groups:
@@ -49,6 +57,20 @@ class Groups:
         return cls(written.frame, written.totals["size"])
 
 
+class Blocks(NamedTuple):
+    """How the groups that exceed one block are cut.
+
+    Attributes:
+        members: All members. Those of a large group have its `open_blocks` and `settled_blocks`.
+        tiles: The number of tiles that the large groups make.
+        crowded_size: The total size of the crowded groups.
+    """
+
+    members: DataFrame
+    tiles: int
+    crowded_size: int = 0
+
+
 class Tiling:
     """The tiles that cover every pair of members of a group, except pairs of settled members."""
 
@@ -60,7 +82,12 @@ class Tiling:
         blocks_for_cores = math.ceil(math.sqrt(2 * core_count(self.spark)))
         wanted_block = math.ceil(groups.size / blocks_for_cores)
         self.block = min(max_block, max(max_block // 8, wanted_block, 1))
-        self.large = self._large_groups() if groups.size > self.block else None
+        if groups.size <= self.block:
+            self.blocks = None
+        elif groups.is_single and settled is None:
+            self.blocks = self._cut_single_group()
+        else:
+            self.blocks = self._cut_large_groups()
 
     def compare(self, comparison: Comparison, schema: str) -> DataFrame:
         """Run a comparison on every tile and return the rows that it yields."""
@@ -71,9 +98,9 @@ class Tiling:
 
         cores = core_count(self.spark)
         packs = max(cores, math.ceil(self.groups.size / self.block))
-        tiles = self.large.totals["tiles"] if self.large else 0
-        tasks = max(cores, tiles + math.ceil(packs / PACKS_PER_TASK))
-        tasks = min(tasks, MAX_TASK_WAVES * task_count(self.spark))
+        tiles = self.blocks.tiles if self.blocks else 0
+        waves = math.ceil(packs / PACKS_PER_TASK / cores)
+        tasks = min(max(tiles, waves * cores), MAX_TASK_WAVES * task_count(self.spark))
         task = F.pmod(F.pmod(F.xxhash64("owner"), tasks) + F.col("tile"), tasks).cast("int")
         return (
             self._lay_out(packs)
@@ -88,13 +115,12 @@ class Tiling:
 
         That takes linear time, and settles most of a group that consists of near copies.
         """
-        if not self.large or not self.large.totals["crowded_size"]:
+        if not self.blocks or not self.blocks.crowded_size:
             return None
-        crowded = self._with_blocks("inner").where(self._is_crowded())
+        crowded = self.blocks.members.where(self._is_crowded())
         follows = F.pmod(F.xxhash64("doc", "group"), F.ceil(F.col("texts") / PILOTS)) != 0
         members = crowded.select(*self.groups.members.columns, follows.alias("follows"))
-        groups = Groups(members, self.large.totals["crowded_size"])
-        return Tiling(groups, self.max_block, F.col("follows"))
+        return Tiling(Groups(members, self.blocks.crowded_size), self.max_block, F.col("follows"))
 
     def skipping(self, settled: DataFrame) -> Tiling:
         """The same groups, without the pairs among the listed (group, doc) members."""
@@ -102,33 +128,34 @@ class Tiling:
         members = self.groups.members.join(marks, ["group", "doc"], "left")
         return Tiling(Groups.stored(members), self.max_block, F.col("marked"))
 
-    def _large_groups(self) -> Stored | None:
+    def _cut_single_group(self) -> Blocks:
+        count = math.ceil(self.groups.size / self.block)
+        counts = {"open_blocks": F.lit(count).cast("long"), "settled_blocks": F.lit(None)}
+        return Blocks(self.members.withColumns(counts), tiles=math.comb(count + 1, 2))
+
+    def _cut_large_groups(self) -> Blocks | None:
         open_size = F.sum(F.when(~F.col("settled"), F.col("size")).otherwise(0))
-        large = (
-            self.members.groupBy("group")
-            .agg(
-                F.count("*").alias("texts"),
-                F.sum("size").alias("group_size"),
-                F.ceil(open_size / self.block).alias("open_blocks"),
-                F.ceil((F.sum("size") - open_size) / self.block).alias("settled_blocks"),
-            )
-            .where(F.col("group_size") > self.block)
+        sizes = self.members.groupBy("group").agg(
+            F.count("*").alias("texts"),
+            F.sum("size").alias("group_size"),
+            F.ceil(open_size / self.block).alias("open_blocks"),
+            F.ceil((F.sum("size") - open_size) / self.block).alias("settled_blocks"),
         )
         open_blocks = F.col("open_blocks")
-        stored = materialize(
-            large,
+        large = materialize(
+            sizes.where(F.col("group_size") > self.block),
             "large-groups",
             tiles=F.sum(_pairs_among(open_blocks + 1) + open_blocks * F.col("settled_blocks")),
             crowded_size=F.sum(F.when(self._is_crowded(), F.col("group_size"))),
         )
-        return stored if stored.rows else None
+        if not large.rows:
+            return None
+        members = join_groups(self.members, large, "group", size="texts", salt="doc")
+        return Blocks(members, **large.totals)
 
     def _is_crowded(self) -> Column:
         return F.col("group_size") > CROWDED_BLOCKS * self.max_block
 
-    def _with_blocks(self, how: str) -> DataFrame:
-        return join_groups(self.members, self.large, "group", size="texts", salt="doc", how=how)
-
     def _lay_out(self, packs: int) -> DataFrame:
         """One row per member and tile. `owner` is the tile's group, or null for a pack."""
         carried = self.groups.members.columns
@@ -137,15 +164,15 @@ class Tiling:
             F.pmod(F.xxhash64("group"), packs).alias("tile"),
             F.lit(WITHIN).alias("side"),
         )
-        if not self.large:
+        if not self.blocks:
             return self.members.select(*carried, F.inline(F.array(packed)))
 
         # Open blocks are numbered first. They meet every block; settled ones meet only them.
-        open_blocks, settled_blocks = F.col("open_blocks"), F.col("settled_blocks")
-        own = F.when(
-            F.col("settled"), open_blocks + F.pmod(F.xxhash64("doc"), settled_blocks)
-        ).otherwise(F.pmod(F.xxhash64("doc"), open_blocks))
-        meets = F.when(F.col("settled"), open_blocks).otherwise(open_blocks + settled_blocks)
+        settled, open_blocks = F.col("settled"), F.col("open_blocks")
+        own = F.when(settled, open_blocks + F.pmod(F.xxhash64("doc"), "settled_blocks")).otherwise(
+            F.pmod(F.xxhash64("doc"), open_blocks)
+        )
+        meets = open_blocks + F.when(settled, 0).otherwise(or_zero("settled_blocks"))
         other = F.col("other_block")
         tiled = F.struct(
             F.col("group").alias("owner"),
@@ -153,8 +180,7 @@ class Tiling:
             F.when(own < other, LEFT).when(own > other, RIGHT).otherwise(WITHIN).alias("side"),
         )
         return (
-            self._with_blocks("left")
-            .where(~open_blocks.eqNullSafe(0))
+            self.blocks.members.where(~open_blocks.eqNullSafe(0))
             .withColumn("other_block", F.explode_outer(F.sequence(F.lit(0), meets - 1)))
             .select(*carried, F.inline(F.array(F.when(other.isNull(), packed).otherwise(tiled))))
         )

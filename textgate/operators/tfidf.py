@@ -1,4 +1,7 @@
-"""TF-IDF as long tables of (record, term, weight), for character grams and for words."""
+"""Term counts, vocabularies and TF-IDF weights as long tables.
+
+The functions take `terms`, an array expression such as `char_grams` or `model_terms`.
+"""
 
 from __future__ import annotations
 
@@ -6,15 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textgate.corpus import COMPLAINTS, CorpusSpec
-from textgate.functions.text import model_terms, words
-from textgate.kernels.vectors import GRAM_SIZES
-from textgate.session import task_count
+from textgate.session import spread
 from textgate.sources.scratch import Stored
 
+# The audit drops character grams that fewer records hold.
 MIN_GRAM_RECORDS = 2
-# `substring` walks a string from its start, so a long word is cut into overlapping pieces first.
-PIECE_STEP = 64
-PIECE_LENGTH = PIECE_STEP + max(GRAM_SIZES) - 1
+# The part of a large vocabulary that is broadcast: so many terms, none of more characters.
+COMMON_TERMS, COMMON_TERM_LENGTH = 50_000, 64
 
 
 def smoothed_idf(holders: Column, records: Column | int) -> Column:
@@ -22,61 +23,50 @@ def smoothed_idf(holders: Column, records: Column | int) -> Column:
     return F.log((1 + records) / (1 + holders)) + 1
 
 
-def gram_counts(corpus: DataFrame, spec: CorpusSpec = COMPLAINTS) -> DataFrame:
-    """Count the 3- to 5-character grams in each text's lower-cased, space-padded words.
-
-    Returns:
-        position, term, tf.
-    """
-    padded = F.concat(F.lit(" "), "word", F.lit(" "))
-    overlapping = F.lit(f"(?s)(?=(.{{1,{PIECE_LENGTH}}})).{{1,{PIECE_STEP}}}")
-    pieces = F.when(F.length(padded) <= PIECE_STEP, F.array(padded)).otherwise(
-        F.regexp_extract_all(padded, overlapping, 1)
-    )
-    last_start = F.least(F.length("piece") - F.col("size") + 1, F.lit(PIECE_STEP))
-    grams = (
-        _by_record(corpus, spec)
-        .select(spec.position, F.explode(words(spec.text)).alias("word"))
-        .select(spec.position, F.explode(pieces).alias("piece"))
-        .withColumn("size", F.explode(F.lit(list(GRAM_SIZES))))
-        .where(last_start >= 1)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-        .select(spec.position, F.substr("piece", "start", "size").alias("term"))
-    )
-    return grams.groupBy(spec.position, "term").agg(F.count("*").alias("tf"))
-
+def term_counts(corpus: DataFrame, terms: Column, spec: CorpusSpec = COMPLAINTS) -> DataFrame:
+    """How often each record holds each of its terms.
 
-def word_counts(corpus: DataFrame, spec: CorpusSpec = COMPLAINTS) -> DataFrame:
-    """Count the classifier's terms in each text.
+    Terms are counted inside their row, as runs of the sorted array. Grouping them instead would
+    send hundreds of rows per record through a hash table and a shuffle.
 
     Returns:
         position, term, tf.
     """
-    terms = _by_record(corpus, spec).select(
-        spec.position, F.explode(model_terms(spec.text)).alias("term")
+    last_of_run = F.transform(
+        "terms", lambda term, index: F.when(~term.eqNullSafe(F.get("terms", index + 1)), index)
+    )
+    previous_end = F.coalesce(F.get("ends", F.col("run") - 1), F.lit(-1))
+    return (
+        spread(corpus)
+        .select(spec.position, F.sort_array(terms).alias("terms"))
+        .withColumn("ends", F.array_compact(last_of_run))
+        # A plain posexplode makes Spark add a size filter that would build the terms a second time.
+        .select("*", F.posexplode_outer("ends").alias("run", "end"))
+        .where(F.col("end").isNotNull())
+        .select(
+            spec.position,
+            F.get("terms", "end").alias("term"),
+            (F.col("end") - previous_end).cast("long").alias("tf"),
+        )
     )
-    return terms.groupBy(spec.position, "term").agg(F.count("*").alias("tf"))
 
 
-def fit_vocabulary(counts: DataFrame, records: int, min_records: int = 1) -> DataFrame:
-    """The terms held by at least `min_records` of the `records` that were counted.
+def fit_vocabulary(corpus: DataFrame, terms: Column, min_records: int = 1) -> DataFrame:
+    """The terms that at least `min_records` records hold. Records without terms count for IDF.
 
     Returns:
         term, df, idf.
     """
     return (
-        counts.groupBy("term")
+        spread(corpus)
+        .select(F.explode(F.array_distinct(terms)).alias("term"))
+        .groupBy("term")
         .agg(F.count("*").alias("df"))
         .where(F.col("df") >= min_records)
-        .withColumn("idf", smoothed_idf(F.col("df"), records))
+        .withColumn("idf", smoothed_idf(F.col("df"), corpus.select(F.count("*")).scalar()))
     )
 
 
-def gram_vocabulary(corpus: DataFrame, spec: CorpusSpec = COMPLAINTS) -> DataFrame:
-    """`fit_vocabulary` of the character grams that at least two records hold."""
-    return fit_vocabulary(gram_counts(corpus, spec), corpus.count(), MIN_GRAM_RECORDS)
-
-
 def unit_weights(counts: DataFrame, vocabulary: Stored, spec: CorpusSpec = COMPLAINTS) -> DataFrame:
     """Weigh term counts by IDF and scale each record to length 1. Unknown terms are dropped first.
 
@@ -84,24 +74,18 @@ def unit_weights(counts: DataFrame, vocabulary: Stored, spec: CorpusSpec = COMPL
         position, term, weight.
     """
     raw = F.col("tf") * F.col("idf")
-    length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(spec.position)))
-    return _with_idf(counts, vocabulary).select(spec.position, "term", (raw / length).alias("weight"))
+    weight = raw / F.sqrt(F.sum(raw * raw).over(Window.partitionBy(spec.position)))
+    return _with_idf(counts, vocabulary).select(spec.position, "term", weight.alias("weight"))
 
 
-def _with_idf(counts: DataFrame, vocabulary: Stored, common_terms: int = 50_000) -> DataFrame:
+def _with_idf(counts: DataFrame, vocabulary: Stored) -> DataFrame:
     """Join on term. The commonest terms would be hot keys, so they never go through a shuffle."""
     if vocabulary.is_small:
         return counts.join(vocabulary.for_join(), "term")
     common = F.broadcast(
-        vocabulary.frame.where(F.length("term") <= PIECE_STEP)
+        vocabulary.frame.where(F.length("term") <= COMMON_TERM_LENGTH)
         .orderBy(F.desc("df"), "term")
-        .limit(common_terms)
+        .limit(COMMON_TERMS)
     )
     others = counts.join(common, "term", "left_anti").join(vocabulary.for_join(), "term")
     return counts.join(common, "term").unionByName(others)
-
-
-def _by_record(corpus: DataFrame, spec: CorpusSpec) -> DataFrame:
-    """Shuffle the texts once by record, so that their far more numerous terms never need to be."""
-    tasks = task_count(corpus.sparkSession)
-    return corpus.select(spec.position, spec.text).repartition(tasks, spec.position)

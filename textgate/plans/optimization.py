@@ -143,14 +143,11 @@ class _ExportGates:
 
     def _benchmark(self, variant: str, exported: TextClassifier, session_id: int) -> Row:
         """Time the original and the variant in one sitting, on the same calls."""
-        base, own = (
-            time_calls(model, self.calls).withColumn("variant", F.lit(name))
-            for name, model in ((ORIGINAL, self.original), (variant, exported))
-        )
+        timed = time_calls({ORIGINAL: self.original, variant: exported}, self.calls)
         sitting = named(
             session_id=F.lit(session_id), run_id=F.lit(self.run_id), harness=F.lit(IN_PROCESS)
         )
-        timings = self.reports.write(f"{variant}/timings", base.union(own).select(*sitting, "*"))
+        timings = self.reports.write(f"{variant}/timings", timed.select(*sitting, "*"))
         return latency_gate(latency_summary(timings)).first()
 
 

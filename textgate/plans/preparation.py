@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from textgate.corpus import COMPLAINTS, TRAIN, CorpusSpec
 from textgate.errors import GateFailed
+from textgate.functions.text import model_terms
 from textgate.operators.clusters import assign_clusters
 from textgate.operators.data_gate import MIN_VALID_ROWS, corpus_checks, file_checks, gate_report
 from textgate.operators.duplicates import deduplicate, keep_first
 from textgate.operators.labels import map_labels, unmapped_labels
 from textgate.operators.profile import label_distribution
 from textgate.operators.similarity import fit_text_space
-from textgate.operators.tfidf import fit_vocabulary, unit_weights, word_counts
+from textgate.operators.tfidf import fit_vocabulary, term_counts, unit_weights
 from textgate.sources.reports import ReportFolder
 from textgate.sources.scratch import store
 
@@ -88,6 +89,7 @@ def weigh_words_by_training_rows(
     Held-out text shapes neither the terms nor their IDF.
     """
     reports = ReportFolder.create(corpus.sparkSession, output_dir)
-    training = corpus.where(F.col(spec.split) == TRAIN)
-    fitted = fit_vocabulary(word_counts(training, spec), training.count())
-    return unit_weights(word_counts(corpus, spec), store(fitted, reports.path("vocabulary")), spec)
+    terms = model_terms(spec.text)
+    fitted = fit_vocabulary(corpus.where(F.col(spec.split) == TRAIN), terms)
+    vocabulary = store(fitted, reports.path("vocabulary"))
+    return unit_weights(term_counts(corpus, terms, spec), vocabulary, spec)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textgate.corpus import CorpusSpec
+from textgate.corpus import COMPLAINTS, CorpusSpec
+from textgate.functions.text import char_grams
 from textgate.operators import clusters, near_duplicates, tfidf
 from textgate.operators.similarity import TextSpace, fit_text_space
 from textgate.plans import audit, preparation
@@ -16,7 +17,7 @@ from textgate.queries.sql_parts import (
     component_table,
     similarity_tables,
 )
-from textgate.sources.scratch import materialize, scratch_path
+from textgate.sources.scratch import scratch_path
 from textgate.sources.tables import read_corpus, read_table
 
 # The long reports are identified by position alone, so their pairs carry the label as the id.
@@ -30,7 +31,7 @@ def complaint_space(spark: SparkSession, data_dir: str) -> TextSpace:
 
 def char_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The character grams of each text, counted."""
-    return tfidf.gram_counts(read_corpus(spark, data_dir))
+    return tfidf.term_counts(read_corpus(spark, data_dir), char_grams(COMPLAINTS.text))
 
 
 CHAR_NGRAMS_SQL = f"{WITH_SIMILARITY} SELECT * FROM grams"
@@ -38,7 +39,8 @@ CHAR_NGRAMS_SQL = f"{WITH_SIMILARITY} SELECT * FROM grams"
 
 def ngram_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grams that at least two records hold, with their IDF."""
-    return tfidf.gram_vocabulary(read_corpus(spark, data_dir))
+    grams = char_grams(COMPLAINTS.text)
+    return tfidf.fit_vocabulary(read_corpus(spark, data_dir), grams, tfidf.MIN_GRAM_RECORDS)
 
 
 NGRAM_VOCABULARY_SQL = f"{WITH_SIMILARITY} SELECT * FROM vocabulary"
@@ -46,9 +48,7 @@ NGRAM_VOCABULARY_SQL = f"{WITH_SIMILARITY} SELECT * FROM vocabulary"
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's unit-length character TF-IDF vector."""
-    corpus = read_corpus(spark, data_dir)
-    vocabulary = materialize(tfidf.gram_vocabulary(corpus), "vocabulary")
-    return tfidf.unit_weights(tfidf.gram_counts(corpus), vocabulary)
+    return complaint_space(spark, data_dir).weights()
 
 
 TFIDF_WEIGHTS_SQL = f"{WITH_SIMILARITY} SELECT * FROM weights"

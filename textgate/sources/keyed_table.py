@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -47,6 +47,10 @@ class KeyedTable:
         is_snapshot = (stop - 1) % self.snapshot_every == 0
         return (rows if is_snapshot else self._latest(rows)).drop("_version")
 
+    def changes(self, version: int) -> DataFrame:
+        """The rows that one upsert wrote."""
+        return self._rows([version]).where(F.col("_version") == version).drop("_version")
+
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Replace the keys that `changes` holds and leave the others alone.
 
@@ -72,7 +76,10 @@ class KeyedTable:
 
     def _rows_since_snapshot(self, stop: int) -> DataFrame:
         snapshot = (stop - 1) // self.snapshot_every * self.snapshot_every
-        markers = (files.read_json(self.spark, self._marker(v)) for v in range(snapshot, stop))
+        return self._rows(range(snapshot, stop))
+
+    def _rows(self, versions: Iterable[int]) -> DataFrame:
+        markers = (files.read_json(self.spark, self._marker(version)) for version in versions)
         folders = [files.join(self.path, marker["folder"]) for marker in markers]
         return self.spark.read.schema(f"{self.schema}, _version bigint").parquet(*folders)
 

@@ -22,6 +22,7 @@ from textgate.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 FIELD_BYTES = 8
+_OWN_FOLDER = files.unique_name("textgate")
 
 
 @dataclass(frozen=True)
@@ -51,9 +52,14 @@ class Stored:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new path, readable by every executor, in this application's scratch folder."""
-    application = f"textgate-{spark.sparkContext.applicationId}"
-    return files.join(_shared_folder(spark), application, files.unique_name(name))
+    """A new path, readable by every executor, in this process's own scratch folder."""
+    return files.join(_shared_folder(spark), _OWN_FOLDER, files.unique_name(name))
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Delete the scratch folder that this process made. DataFrames built on it stop working."""
+    system, location = files.locate(spark, files.join(_shared_folder(spark), _OWN_FOLDER))
+    system.delete(location, True)
 
 
 def materialize(frame: DataFrame, name: str, **totals: Column) -> Stored:

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from textgate.functions.logic import named
 from textgate.functions.text import has_content
 from textgate.sources.keyed_table import KeyedTable
-from textgate.streaming.runner import StreamJob, StreamSettings, first_deliveries, start_upserts
+from textgate.streaming.runner import (
+    StreamJob,
+    StreamSettings,
+    first_deliveries,
+    start_batches,
+    upsert_once,
+)
 
 SIGHTING_KEY = ("instance_id", "model_version")
 SIGHTING_SCHEMA = "instance_id bigint, model_version bigint, ts timestamp_ntz, request_id bigint"
@@ -36,47 +42,60 @@ def start_version_alerts(log: DataFrame, settings: StreamSettings) -> StreamJob:
         .select(*SIGHTING_KEY, "earliest.*")
     )
 
-    def revised_alerts(batch: DataFrame, batch_id: int) -> DataFrame:
-        sightings.upsert(batch, batch_id)
-        known = sightings.read(before=batch_id + 1)
-        return _version_changes(known.join(batch, "instance_id", "left_semi"))
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        upsert_once(sightings, batch, batch_id)
+        touched = sightings.changes(batch_id).select("instance_id")
+        known = sightings.read(before=batch_id + 1).join(touched, "instance_id", "left_semi")
+        alerts.upsert(_version_changes(known), batch_id)
 
-    return start_upserts(earliest, alerts, settings, revised_alerts)
+    return StreamJob(start_batches(earliest, write_batch, settings), alerts.read)
 
 
 def start_leak_alerts(requests: DataFrame, log: DataFrame, settings: StreamSettings) -> StreamJob:
     """Maintain `alerts`: one row per instance that has echoed a request's text into its log line.
 
-    Either side may arrive first, so unmatched texts and messages wait in the checkpoint. Guard
-    that folder like the inputs. The alerts hold neither.
+    Either side may arrive first, so texts and messages wait in the checkpoint. Guard that folder
+    like the inputs. The alerts hold neither.
     """
-    alerts = KeyedTable(log.sparkSession, settings.path("alerts"), LEAK_ALERT_SCHEMA, ["instance_id"])
+    increments, alerts = (
+        KeyedTable(log.sparkSession, settings.path(name), LEAK_ALERT_SCHEMA, ["instance_id"])
+        for name in ("increments", "alerts")
+    )
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        upsert_once(increments, _add_up_leaks(batch), batch_id)
+        new = increments.changes(batch_id)
+        earlier = alerts.read(before=batch_id).join(new, "instance_id", "left_semi")
+        alerts.upsert(_add_up_leaks(earlier.unionByName(new)), batch_id)
+
+    leaks = _matched_leaks(requests, log, settings)
+    return StreamJob(start_batches(leaks, write_batch, settings, mode="append"), alerts.read)
+
+
+def _matched_leaks(requests: DataFrame, log: DataFrame, settings: StreamSettings) -> DataFrame:
+    """Each leaking request once, as an alert of its own. Only lines with a message enter state."""
     texts = first_deliveries(requests.where(has_content("text")), "received_at", settings)
-    messages = log.where(F.col("message").isNotNull())
-    lines = first_deliveries(messages.select("request_id", "instance_id", "ts", "message"), "ts", settings)
+    messages = log.select("request_id", "instance_id", "ts", "message").dropna(subset="message")
+    lines = first_deliveries(messages, "ts", settings)
     echoed = (lines["request_id"] == texts["request_id"]) & F.contains("message", "text")
     if settings.horizon is not None:
         reach, received = F.expr(f"INTERVAL {settings.horizon}"), F.col("received_at_event")
         echoed &= (F.col("ts_event") >= received - reach) & (F.col("ts_event") <= received + reach)
-    leaks = lines.join(texts, echoed).select(
+    return lines.join(texts, echoed).select(
         "instance_id",
         *named(leaks=F.lit(1), canary_leaks=F.col("is_canary").cast("int")),
         *named(first_ts=F.col("ts"), last_ts=F.col("ts")),
     )
 
-    def revised_alerts(batch: DataFrame, batch_id: int) -> DataFrame:
-        earlier = alerts.read(before=batch_id).join(
-            batch.select("instance_id").distinct(), "instance_id"
-        )
-        totals = named(
-            leaks=F.sum("leaks"),
-            canary_leaks=F.sum("canary_leaks"),
-            first_ts=F.min("first_ts"),
-            last_ts=F.max("last_ts"),
-        )
-        return earlier.unionByName(batch).groupBy("instance_id").agg(*totals)
-
-    return start_upserts(leaks, alerts, settings, revised_alerts, mode="append")
+
+def _add_up_leaks(alerts: DataFrame) -> DataFrame:
+    totals = named(
+        leaks=F.sum("leaks"),
+        canary_leaks=F.sum("canary_leaks"),
+        first_ts=F.min("first_ts"),
+        last_ts=F.max("last_ts"),
+    )
+    return alerts.groupBy("instance_id").agg(*totals)
 
 
 def _version_changes(sightings: DataFrame) -> DataFrame:

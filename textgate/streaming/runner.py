@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,27 +75,25 @@ def start(spark: SparkSession, writer: DataStreamWriter, settings: StreamSetting
         return writer.trigger(**trigger).start(checkpointLocation=settings.path("checkpoint"))
 
 
-def start_upserts(
+def start_batches(
     stream: DataFrame,
-    table: KeyedTable,
+    write_batch: Callable[[DataFrame, int], None],
     settings: StreamSettings,
-    changed_rows: Callable[[DataFrame, int], DataFrame] | None = None,
     mode: str = "update",
-) -> StreamJob:
-    """Upsert each batch, or the `changed_rows` made of it, into a table, exactly once."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if table.has_version(batch_id):
-            # A replayed batch is already stored, but Spark's own state must still advance.
-            batch.write.format("noop").mode("append").save()
-        elif changed_rows is None:
-            table.upsert(batch, batch_id)
-        else:
-            try:
-                batch.persist().count()
-                table.upsert(changed_rows(batch, batch_id), batch_id)
-            finally:
-                batch.unpersist()
-
+) -> StreamingQuery:
+    """Start a query that hands each batch and its id to a function."""
     writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch)
-    return StreamJob(start(stream.sparkSession, writer, settings), table.read)
+    return start(stream.sparkSession, writer, settings)
+
+
+def start_upserts(stream: DataFrame, table: KeyedTable, settings: StreamSettings) -> StreamJob:
+    """Keep a table equal to a streaming aggregate by writing the rows that each batch changes."""
+    return StreamJob(start_batches(stream, partial(upsert_once, table), settings), table.read)
+
+
+def upsert_once(table: KeyedTable, batch: DataFrame, batch_id: int) -> None:
+    """Upsert a batch. A replayed one is only run through, so that Spark's own state advances."""
+    if table.has_version(batch_id):
+        batch.write.format("noop").mode("append").save()
+    else:
+        table.upsert(batch, batch_id)
