@@ -39,7 +39,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             assert actual[name].to_pylist() == expected[name].to_pylist(), name
     for name in inexact:
         assert actual[name].is_null().equals(expected[name].is_null()), name
-        np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, atol=1e-12, err_msg=name)
+        np.testing.assert_allclose(
+            actual[name], expected[name], rtol=1e-9, atol=1e-12, err_msg=name
+        )
 
 
 def assert_holds_no_text(folder: Path, corpus: DataFrame) -> None:

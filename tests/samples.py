@@ -80,7 +80,8 @@ class OddWarehouse:
 
     def __init__(self, seed: int) -> None:
         self.seed, self.rng = seed, random.Random(seed)
-        self.files = {f"{folder}/{i}.bin": bytes(i) for folder in ("data", "models") for i in range(4)}
+        places = product(("data", "models"), range(4))
+        self.files = {f"{folder}/{size}.bin": bytes(size) for folder, size in places}
         self.files |= {
             "data/empty.csv": b"",
             "data/a b.csv": b'\xef\xbb\xbf"urgency",patient_text_en,x,x,\r\nlow,\xc3',
@@ -153,7 +154,8 @@ class OddWarehouse:
             yield pointer, path, self.md5(path), size, origin, version, licenses, self.moment()
 
     def training_runs(self) -> Iterator[tuple]:
-        entries = [None, *({"name": a, "content": b} for a, b in product([None, *CANARIES], repeat=2))]
+        pairs = product([None, *CANARIES], repeat=2)
+        entries = [None, *({"name": name, "content": content} for name, content in pairs)]
         for run in range(1, 10):
             paths = [self.mostly(f"models/{part}.bin", "gone", chance=0.05) for part in (1, 2)]
             parts = [item for path in paths for item in (path, self.md5(path))]
@@ -166,15 +168,17 @@ class OddWarehouse:
         for run, model in product(range(8), ("forest", "pruned_1", "pruned_2")):
             alpha, noise = self.pick(None, 0.0, 0.1, 0.1, 0.2), 0.2 * (run < 3)
             for position in range(-36, self.pick(30, 300, 600) if run < 4 else 90, 3):
-                held_out = "test" if position % 2 else self.pick("validation", "validation", "other")
+                held_out = "test" if position % 2 else self.pick(*["validation"] * 2, "other")
                 answer = "low" if run == 1 else self.mostly(truth.get(position), "LOW", *CLASSES)
-                for runtime in self.mostly(["native", "exported"], ["exported"], chance=noise) or ["x"]:
+                runtimes = self.mostly(["native", "exported"], ["exported"], chance=noise)
+                for runtime in runtimes or ["other"]:
                     given = self.mostly(answer, "high", chance=noise)
                     yield from self.repeat(run, model, runtime, alpha, held_out, position, given)
 
     def bench_timings(self) -> Iterator[tuple]:
         for session, run, harness in product((1, 2), range(2, 8), ("in_process", "http", "other")):
-            for variant in self.rng.sample(["original", "exported", "pruned"], self.pick(2, 3, 3, 3)):
+            variants = self.rng.sample(["original", "exported", "pruned"], self.pick(2, 3, 3, 3))
+            for variant in variants:
                 calls, noise = self.pick(20, 21, 30, 41, 41, 220), self.pick(0, 0, 0.1)
                 base = 100 if variant == "original" else self.pick(90, 95, 95, 96)
                 for call in range(1, calls + 1):
@@ -226,5 +230,5 @@ class OddWarehouse:
         series += [("latency_bucket", None, bound) for bound in (None, 5, 10, 50)] + [("up", 1, 1)]
         for target, endpoint, (metric, status, bound) in product((1, 2), ("/", "/zq"), series):
             for minutes in self.rng.sample(range(0, 600, 20), 12):
-                polled, reading = START + timedelta(minutes=minutes), self.pick(None, 0, 19, 20, 20, 40)
-                yield from self.repeat(target, polled, metric, endpoint, "GET", status, bound, reading)
+                poll = (target, START + timedelta(minutes=minutes), metric, endpoint, "GET")
+                yield from self.repeat(*poll, status, bound, self.pick(None, 0, 19, 20, 20, 40))

@@ -10,7 +10,8 @@ def run(spark, *arguments):
 
 
 def test_a_query_is_written_to_the_output_folder(spark, tiny_data, tmp_path):
-    assert run(spark, "query", "--name", "class_imbalance", "--data", tiny_data, "--out", tmp_path) == 0
+    paths = ("--data", tiny_data, "--out", tmp_path)
+    assert run(spark, "query", "--name", "class_imbalance", *paths) == 0
     assert spark.read.parquet(str(tmp_path / "class_imbalance")).first().ratio > 1
 
 

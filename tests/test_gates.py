@@ -39,7 +39,8 @@ def test_a_missing_column_fails_the_data_gate_with_a_full_report(spark, document
     corpus = corpus_of(spark, ["text"]).drop("urgency")
     result = preparation.validate_data(corpus, *documented_file, tmp_path)
     assert result.report.count() == 11
-    with pytest.raises(GateFailed, match="missing_columns, null_labels, absent_classes, valid_rows"):
+    assert result.failed == ["missing_columns", "null_labels", "absent_classes", "valid_rows"]
+    with pytest.raises(GateFailed, match="missing_columns"):
         result.raise_if_failed()
 
 
@@ -49,7 +50,7 @@ def test_the_dataset_hash_follows_content_but_not_order(spark):
     assert dataset_fingerprint(corpus) != dataset_fingerprint(corpus_of(spark, ["a", "b", ""]))
 
 
-@pytest.mark.parametrize("names", [("a", "a", "b"), ("a", "b"), ("a", "b", "c", "d"), ("a", "b", "")])
+@pytest.mark.parametrize("names", [tuple("aab"), tuple("ab"), tuple("abcd"), ("a", "b", "")])
 def test_a_class_mapping_must_be_one_to_one(spark, names):
     with pytest.raises(InputError, match="one to one"):
         labels.map_labels(corpus_of(spark, ["text"]), CorpusSpec(product_classes=names))
@@ -69,7 +70,8 @@ def test_a_box_plot_with_one_outlier(spark):
 def test_small_subgroups_and_those_without_the_class_are_not_ranked(spark):
     sizes = {"A": (10, 5, 5), "B": (9, 0, 10), "C": (20, 0, 20), "D": (25, 0, 0)}
     rows = [(g, name) for g in sizes for name, n in zip(CLASSES, sizes[g]) for _ in range(n)]
-    extremes = shortcuts.subgroup_extremes(literal_table(spark, rows, "age_group string, urgency string"))
+    corpus = literal_table(spark, rows, "age_group string, urgency string")
+    extremes = shortcuts.subgroup_extremes(corpus)
     assert extremes.collect() == [("highest", "C", 20, 40, 0.5), ("lowest", "A", 5, 20, 0.25)]
 
 
@@ -95,8 +97,9 @@ def test_the_latency_gate_accepts_figures_exactly_on_its_limits(spark):
     figures = {"original": (100, 200), "edge": (95, 210), "slow": (96, 200), "spiky": (90, 211)}
     rows = [(1, 1, "http", variant, *pair) for variant, pair in figures.items()]
     rows.append((2, 1, "http", "alone", 1, 1))
-    schema = "session_id int, run_id int, harness string, variant string, median_us double, p95_us double"
-    verdicts = benchmarks.latency_gate(literal_table(spark, rows, schema)).select("variant", "passed")
+    series = "session_id int, run_id int, harness string, variant string"
+    summary = literal_table(spark, rows, f"{series}, median_us double, p95_us double")
+    verdicts = benchmarks.latency_gate(summary).select("variant", "passed")
     assert dict(verdicts.collect()) == {"edge": True, "slow": False, "spiky": False, "alone": False}
 
 
@@ -117,4 +120,5 @@ def test_publishing_panels_again_replaces_only_the_hours_in_the_log(spark, tmp_p
 
     publish_service_health(log(1, 2), tmp_path)
     panels = publish_service_health(log(2, 2, 3), tmp_path).collect()
-    assert sorted((row.window_start.hour, row.requests) for row in panels) == [(1, 1), (2, 2), (3, 1)]
+    requests_by_hour = sorted((row.window_start.hour, row.requests) for row in panels)
+    assert requests_by_hour == [(1, 1), (2, 2), (3, 1)]

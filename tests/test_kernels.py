@@ -36,7 +36,8 @@ def vectors_and_cosines(texts):
 
 @pytest.fixture(scope="module")
 def sample():
-    return vectors_and_cosines([" ".join(t.lower().split()) for t in odd_texts() if t and t.split()])
+    texts = (" ".join((text or "").lower().split()) for text in odd_texts())
+    return vectors_and_cosines([text for text in texts if text])
 
 
 @repeatable

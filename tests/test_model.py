@@ -55,7 +55,8 @@ def test_a_damaged_bundle_is_refused(spark, small_bundle, tmp_path, damage):
 
 def test_requests_are_answered_once_or_rejected(spark, small_bundle, tmp_path):
     registry = ModelRegistry(spark, tmp_path / "registry")
-    texts = [*SYMPTOMS, SYMPTOMS[2].upper().ljust(5000), SYMPTOMS[2].ljust(5001), "\u00a0" * 6000, None]
+    at_the_limit, over_it = SYMPTOMS[2].upper().ljust(5000), SYMPTOMS[2].ljust(5001)
+    texts = [*SYMPTOMS, at_the_limit, over_it, "\u00a0" * 6000, None]
     rows = [(number, START, text, False) for number, text in enumerate(texts)]
     requests = table(spark, "score_requests", rows * 2)
 
@@ -83,10 +84,12 @@ def test_promotion_survives_a_stop_and_respects_a_rollback(spark, tmp_path, monk
     registry.import_versions(table(spark, "model_versions", [promoted_in_the_future]))
     finished = [(run, START.replace(hour=9 - run), "finished", *[None] * 7) for run in range(1, 5)]
     runs = table(spark, "training_runs", finished)
-    gates = literal_table(spark, [(run, run < 4) for run in range(1, 5)], "run_id long, passed boolean")
+    verdicts = [(run, run < 4) for run in range(1, 5)]
+    gates = literal_table(spark, verdicts, "run_id long, passed boolean")
 
     def state():
-        return sorted(registry.versions().select("model_version", "run_id", "is_champion").collect())
+        versions = registry.versions().select("model_version", "run_id", "is_champion")
+        return sorted(versions.collect())
 
     def stop(_):
         raise InterruptedError

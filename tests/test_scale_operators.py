@@ -26,7 +26,8 @@ MANY_PARTITIONS = {
 def test_components_of_a_chain_a_hub_and_scattered_edges(spark, task_edges):
     rng = random.Random(1)
     edges = [(node, node + 1) for node in range(-500, 500)]
-    edges += [(5000, leaf) for leaf in range(4000, 4400)] + [(7000, 7000), (7002, 7001), (7001, 7002)]
+    edges += [(5000, leaf) for leaf in range(4000, 4400)]
+    edges += [(7000, 7000), (7002, 7001), (7001, 7002)]
     edges += [(rng.randrange(1000, 1300), rng.randrange(1000, 1300)) for _ in range(170)]
     found = connected_components(literal_table(spark, edges, "left long, right long"), task_edges)
     assert sorted(map(tuple, found.collect())) == sorted(components(edges).items())
@@ -62,7 +63,8 @@ def test_exact_quantiles_of_any_distribution(spark):
         "single": [7],
     }
     rows = [(name, float(value)) for name, values in groups.items() for value in values]
-    table = literal_table(spark, [*rows, ("single", None), ("empty", None)], "name string, v double")
+    rows += [("single", None), ("empty", None)]
+    table = literal_table(spark, rows, "name string, v double")
     wanted = {"least": 0, "median": 0.5, "p95": 0.95, "most": 1}
     found = {row.name: row[1:] for row in exact_quantiles(table, ["name"], "v", wanted).collect()}
     assert found.keys() == groups.keys()
@@ -74,4 +76,5 @@ def test_exact_quantiles_of_any_distribution(spark):
 def test_uninterpolated_quantiles_take_the_upper_value_on_a_tie(spark):
     wanted = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
     table = spark.range(1, 5).withColumn("name", F.lit("all"))
-    assert exact_quantiles(table, ["name"], "id", wanted, interpolate=False).first()[2:] == (2, 3, 3)
+    quartiles = exact_quantiles(table, ["name"], "id", wanted, interpolate=False)
+    assert quartiles.select(*wanted).first() == (2, 3, 3)

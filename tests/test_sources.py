@@ -41,7 +41,8 @@ def verified_files(spark, data_dir, suffix):
 
 
 def test_a_corpus_survives_csv_unchanged(spark, tmp_path):
-    awkward = ['"', '""', ",", "\r", "a\rb", "\r\n", "\\", '\\"', " x ", "#", "\ufeff", "a\0b", "null"]
+    awkward = ['"', '""', ",", "\r", "a\rb", "\r\n", "\\", '\\"']
+    awkward += [" x ", "#", "\ufeff", "a\0b", "null"]
     corpus = corpus_of(spark, ODD_TEXTS + awkward, [None, "", "low ", "x\r"])
     write_corpus_csv(corpus, tmp_path / "csv")
     loaded = read_corpus_csv(spark, tmp_path / "csv")
@@ -83,7 +84,8 @@ def test_csv_deliveries_with_every_kind_of_field(spark):
         f'low,2.5,"{long_text}"\n',
         'low,99999999999999999999,"cut off',
     ]
-    files = {"a.csv": "".join(lines).encode(), "b.csv": b"patient_text_en\nlone\rreturn\r\n"}
+    odd_header = b'\n"two,\nlines",patient_text_en\n,lone\rreturn\r\n'
+    files = {"a.csv": "".join(lines).encode(), "b.csv": odd_header}
     found = deliveries.csv_records(file_table(spark, files), COLUMNS).drop("path").collect()
     assert found == [
         (1, 'a,b\r\n"c" \\', "low"),
@@ -106,7 +108,8 @@ def test_only_one_complete_object_is_a_json_line(spark):
         '{"id": 9223372036854775808, "urgency": ["low"]}': (None, None, None),
         " {} ": (None, None, None),
     }
-    broken = ['{"id": 1', "{} {}", "{},{}", "{}x", "{}]", "[{}]", "null", "7", "{'id': 1}", '{"id": 1,}']
+    broken = ['{"id": 1', "{} {}", "{},{}", "{}x", "{}]", "[{}]", "null", "7"]
+    broken += ["{'id': 1}", '{"id": 1,}']
     content = "\n".join([*good, "", " \t", *broken]).encode()
     lines = deliveries.jsonl_records(file_table(spark, {"a.jsonl": content}), COLUMNS)
     expected = [(number, False, *fields) for number, fields in enumerate(good.values(), start=1)]
@@ -116,9 +119,10 @@ def test_only_one_complete_object_is_a_json_line(spark):
 
 def test_skipped_deliveries_are_listed_with_the_reason(spark, tmp_path):
     usable, headless = b"patient_text_en,urgency\nx,low\n", b"id\n1\n"
-    stored = file_table(spark, {"good.csv": usable, "altered.csv": usable + b"y", "bare.csv": headless})
+    files = {"good.csv": usable, "altered.csv": usable + b"y", "bare.csv": headless}
+    stored = file_table(spark, files)
     claims = {"good.csv": usable, "altered.csv": usable, "bare.csv": headless}
-    recorded = [(path, hashlib.md5(content).hexdigest().upper()) for path, content in claims.items()]
+    recorded = [(path, hashlib.md5(data).hexdigest().upper()) for path, data in claims.items()]
     pointers = literal_table(spark, recorded * 2, "path string, md5 string")
     records = ingest.load_csv_deliveries(stored, pointers, tmp_path, columns=COLUMNS)
     assert records.collect() == [("good.csv", None, "x", "low")]
@@ -132,8 +136,10 @@ def test_csv_scan_agrees_with_the_csv_module(spark, small_data):
         for row in csv.DictReader(io.StringIO(text, newline=""), quoting=csv.QUOTE_NOTNULL):
             if {"patient_text_en", "urgency"} <= row.keys():
                 record_id, *texts, degrees = map(row.get, (*FIELDS, "temperature_c"))
-                expected[path, record_id and int(record_id), *texts, degrees and float(degrees)] += 1
-    assert expected and Counter(map(tuple, queries.csv_scan(spark, small_data).collect())) == expected
+                typed = (record_id and int(record_id), *texts, degrees and float(degrees))
+                expected[path, *typed] += 1
+    found = Counter(map(tuple, queries.csv_scan(spark, small_data).collect()))
+    assert expected and found == expected
 
 
 def test_jsonl_scan_agrees_with_the_json_module(spark, small_data):
@@ -142,7 +148,8 @@ def test_jsonl_scan_agrees_with_the_json_module(spark, small_data):
             values = map(json.loads(line).get, FIELDS)
         except ValueError:
             return True, None, None, None, None
-        return False, *(v if type(v) is kind else None for v, kind in zip(values, (int, str, str, str)))
+        typed = zip(values, (int, str, str, str))
+        return False, *(value if type(value) is kind else None for value, kind in typed)
 
     expected = [
         (path, number, *parse(line))
@@ -160,7 +167,8 @@ def test_upserts_replace_keys_across_snapshots_and_ignore_replays(spark, tmp_pat
     for changes in ([("a", 1), ("a", 2), (None, 3), ("b", 4)], [("a", 5)], [(None, 6)], []):
         keyed.upsert(literal_table(spark, changes, schema))
     keyed.upsert(literal_table(spark, [("b", 99)], schema), version=3)
-    assert Counter(keyed.read().collect()) == Counter([("a", 5), (None, 6), ("b", 4)])
+    reopened = KeyedTable.open(spark, tmp_path)
+    assert Counter(reopened.read().collect()) == Counter([("a", 5), (None, 6), ("b", 4)])
     assert dict(keyed.read(before=2).collect()) == {"a": 5, None: 3, "b": 4}
     assert keyed.changes(2).collect() == [(None, 6)]
 

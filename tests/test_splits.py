@@ -85,11 +85,13 @@ def test_no_cluster_crosses_the_split(spark, small_data, true_clusters, tmp_path
     assert {row.row_pos: row.duplicate_cluster for row in manifest} == true_clusters
     assert len(manifest) == len(true_clusters)
     assert_sound_split(manifest, true_clusters)
-    assert {path.name for path in tmp_path.iterdir()} == {"candidate_pairs", "manifest", "split_counts"}
+    written = {path.name for path in tmp_path.iterdir()}
+    assert written == {"candidate_pairs", "manifest", "split_counts"}
 
 
 def test_the_approximate_split_never_merges_clusters(spark, small_data, true_clusters, tmp_path):
-    manifest = splitting.split_corpus_approximately(read_corpus(spark, small_data), tmp_path).collect()
+    complaints = read_corpus(spark, small_data)
+    manifest = splitting.split_corpus_approximately(complaints, tmp_path).collect()
     found = {row.row_pos: row.duplicate_cluster for row in manifest}
     pieces = {(cluster, true_clusters[position]) for position, cluster in found.items()}
     assert len(pieces) == len(set(found.values())) <= len(set(true_clusters.values())) + 2
@@ -122,7 +124,8 @@ def test_splitting_needs_its_columns(spark, tmp_path):
 
 
 def test_the_audit_reports_its_figures_and_no_text(spark, tiny_data, tmp_path):
-    summary = audit_dataset(spark, corpus.export_corpus(spark, tiny_data), tmp_path).first().asDict()
+    csv_path = corpus.export_corpus(spark, tiny_data)
+    summary = audit_dataset(spark, csv_path, tmp_path).first().asDict()
     sizes = [summary.pop(f"{split}_records") for split in ("train", "validation", "test")]
     assert sum(sizes) == summary["records"] and min(sizes) > 0
     duplicates = run_sql(tiny_data, similarity.DUPLICATE_SUMMARY_SQL).to_pylist()[0]
@@ -138,7 +141,9 @@ def test_the_review_queue_is_the_same_however_the_reviews_arrive(spark, tmp_path
     earlier = table(spark, "pair_reviews", [(1, 1, 2, "copy", START)] * 2)
     queue = ReviewQueue(spark, tmp_path)
     pairs = [(1, 2, 0.95), (3, 4, 0.91)]
-    queue.add_candidates(literal_table(spark, pairs, "source_pos long, neighbor_pos long, similarity double"))
+    schema = "source_pos long, neighbor_pos long, similarity double"
+    queue.add_candidates(literal_table(spark, pairs, schema))
     for reviews in (later, earlier, earlier):
         queue.merge_reviews(reviews)
-    assert sorted(queue.read().collect()) == [(1, 2, 0.95, 2, "distinct"), (3, 4, 0.91, 0, "pending")]
+    states = sorted(queue.read().collect())
+    assert states == [(1, 2, 0.95, 2, "distinct"), (3, 4, 0.91, 0, "pending")]

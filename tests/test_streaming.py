@@ -31,7 +31,8 @@ MONITORS = {
 def deliver(spark, data_dir, name, rows):
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(exist_ok=True)
-    pq.write_table(table(spark, name, rows).toArrow(), folder / f"{len(list(folder.iterdir()))}.parquet")
+    number = len(list(folder.iterdir()))
+    pq.write_table(table(spark, name, rows).toArrow(), folder / f"{number}.parquet")
 
 
 @pytest.mark.parametrize("monitor", MONITORS)

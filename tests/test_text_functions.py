@@ -17,7 +17,8 @@ TEXT = "patient_text_en"
 
 
 def evaluate(spark, texts, expression):
-    return [row[1] for row in sorted(corpus_of(spark, texts).select("row_pos", expression).collect())]
+    rows = corpus_of(spark, texts).select("row_pos", expression).collect()
+    return [value for _, value in sorted(rows)]
 
 
 def test_grams_of_short_words(spark):

@@ -29,7 +29,8 @@ def test_the_reloaded_forest_agrees_and_beats_the_baseline(spark, small_data, ba
     rows = models.model_reload_parity(spark, small_data).collect()
     scored = [(row.urgency, row.prediction) for row in rows]
     assert len(rows) == len(baseline) and all(row.agrees for row in rows)
-    assert {row[2:4] for row in rows} == {("low", "normal"), ("medium", "atencao"), ("high", "urgente")}
+    answers = {(row.prediction, row.classification) for row in rows}
+    assert answers == {("low", "normal"), ("medium", "atencao"), ("high", "urgente")}
     assert macro_f1(scored) > 0.7 > macro_f1(baseline)
     assert accuracy(scored) > 0.7 > accuracy(baseline)
 
@@ -77,13 +78,15 @@ def test_pruning_is_tried_only_if_the_export_is_no_faster(spark, tiny_data, tmp_
 
 def test_a_failed_gate_stops_the_lifecycle(spark, tiny_data, tmp_path):
     registry = ModelRegistry(spark, tmp_path / "registry")
-    stages = Lifecycle(spark, export_corpus(spark, tiny_data), tmp_path, registry, 1).run().collect()
+    csv_path = export_corpus(spark, tiny_data)
+    stages = Lifecycle(spark, csv_path, tmp_path, registry, 1).run().collect()
     assert [stage.status for stage in stages] == ["failed", "skipped", "skipped", "skipped"]
     assert registry.versions().isEmpty()
 
 
 def test_the_lifecycle_resumes_after_a_stop(spark, small_data, tmp_path, monkeypatch):
-    registry, csv_path = ModelRegistry(spark, tmp_path / "registry"), export_corpus(spark, small_data)
+    registry = ModelRegistry(spark, tmp_path / "registry")
+    csv_path = export_corpus(spark, small_data)
 
     def stop(*_):
         raise InterruptedError
@@ -110,7 +113,8 @@ def test_the_lifecycle_resumes_after_a_stop(spark, small_data, tmp_path, monkeyp
 def assert_sound_training(spark, data_dir, run_folder):
     """Check the predictions of a training run and return the model's lead over the baseline."""
     predictions = spark.read.parquet(str(run_folder / "predictions"))
-    firsts = f"SELECT min(row_pos) AS row_pos FROM complaints WHERE {IS_VALID} GROUP BY patient_text_en"
+    firsts = f"""
+        SELECT min(row_pos) AS row_pos FROM complaints WHERE {IS_VALID} GROUP BY patient_text_en"""
     assert_matches_sql(predictions.select("row_pos"), data_dir, firsts)
     rows = predictions.collect()
     clusters = run_sql(data_dir, DUPLICATE_CLUSTERS_SQL).to_pydict()

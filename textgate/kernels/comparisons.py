@@ -178,7 +178,9 @@ def nearest(table: pa.Table, common: pd.Series, floor: float, width: int) -> Ite
     yield pa.table({**found, "similarity": best}).filter(best > 0)
 
 
-def _upper_bounds(vectors: Vectors, floor: float, width: int) -> Callable[[slice, slice], np.ndarray]:
+def _upper_bounds(
+    vectors: Vectors, floor: float, width: int
+) -> Callable[[slice, slice], np.ndarray]:
     """Sketches tell high similarities apart. Low ones need closer, costlier bounds."""
     if floor < SKETCH_FLOOR:
         return BlockProducts.upper_bounds(vectors).between

@@ -110,7 +110,8 @@ def spell(batch: Batch, hashes: np.ndarray) -> pa.Array:
         first = ~pd.Index(found).duplicated()
         known.append(found[first])
         spellings += [line[place : place + size] for place in places[first].tolist()]
-    return pa.array(spellings, pa.string()).take(pd.Index(np.concatenate(known)).get_indexer(hashes))
+    numbers = pd.Index(np.concatenate(known)).get_indexer(hashes)
+    return pa.array(spellings, pa.string()).take(numbers)
 
 
 def _padded_line(texts: list[str]) -> str:

@@ -22,7 +22,6 @@ from textgate.errors import BundleError
 from textgate.model.classifier import ForestSettings, TextClassifier
 from textgate.model.vectorizer import WordVectorizer
 from textgate.operators.artifacts import file_checksums
-from textgate.sources import files
 from textgate.sources.deliveries import read_file_store
 from textgate.sources.reports import ReportFolder
 

@@ -33,10 +33,10 @@ class ForestSettings:
     """
 
     max_terms: int = 256
-    trees: int = 80
+    trees: int = 50
     max_depth: int = 12
     min_leaf_share: float = 0.002
-    feature_share: float = 0.03
+    feature_share: float = 0.05
     seed: int = 42
 
 

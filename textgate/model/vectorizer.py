@@ -53,7 +53,7 @@ class WordVectorizer:
             .collect()
         )
         if not chosen:
-            # MLlib needs one feature. No text has the empty term, so the forest learns the majority.
+            # MLlib needs a feature. No text has the empty term, so the forest learns the majority.
             return cls([""], [1.0])
         return cls([row.term for row in chosen], [row.idf for row in chosen])
 

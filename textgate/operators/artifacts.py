@@ -34,7 +34,8 @@ def file_checksums(stored: DataFrame) -> DataFrame:
 def verify_checksums(stored: DataFrame, pointers: DataFrame) -> DataFrame:
     """Compare each file with its current pointer. `status` is `ok` or the first fault found."""
     expected = current_pointers(pointers).select(
-        "path", *named(expected_size=F.col("size"), expected_md5=F.lower("md5"), tracked=F.lit(True))
+        "path",
+        *named(expected_size=F.col("size"), expected_md5=F.lower("md5"), tracked=F.lit(True)),
     )
     status = (
         F.when(F.col("md5").isNull(), "missing")
@@ -48,15 +49,11 @@ def verify_checksums(stored: DataFrame, pointers: DataFrame) -> DataFrame:
     return compared.withColumn("status", status).drop("tracked")
 
 
-def mark_verified(stored: DataFrame, pointers: DataFrame) -> DataFrame:
-    """Add `verified`: whether any entry of the file's path, current or not, has its MD5."""
+def mark_verified(checksums: DataFrame, pointers: DataFrame) -> DataFrame:
+    """Add `verified`: whether any entry for a file's `path`, current or not, has its `md5`."""
     recorded = pointers.select("path", *named(md5=F.lower("md5"), verified=F.lit(True))).distinct()
-    return (
-        stored.withColumn("md5", F.md5("content"))
-        .join(recorded, ["path", "md5"], "left")
-        .withColumn("verified", holds("verified"))
-        .drop("md5")
-    )
+    marked = checksums.join(recorded, ["path", "md5"], "left")
+    return marked.withColumn("verified", holds("verified"))
 
 
 def license_claims() -> Column:

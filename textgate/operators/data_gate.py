@@ -38,14 +38,16 @@ def corpus_checks(
     A missing column fails its own check and reads as all null in the others. Duplicates always
     pass, because they are dealt with before the split.
     """
-    absent = [name for name in (spec.text, spec.label, spec.record_id) if name not in corpus.columns]
+    absent = {spec.text, spec.label, spec.record_id}.difference(corpus.columns)
     missing_columns = len({spec.text, spec.label}.intersection(absent))
     text, label = F.col(spec.text), F.col(spec.label)
     faults = {
         "null_texts": F.count_if(text.isNull()),
         "null_labels": F.count_if(label.isNull()),
         "unknown_labels": F.count_if(~label.isin(*spec.classes)),
-        "absent_classes": sum((F.count_if(label == name) == 0).cast("int") for name in spec.classes),
+        "absent_classes": sum(
+            (F.count_if(label == name) == 0).cast("int") for name in spec.classes
+        ),
     }
     duplicates = {
         "duplicate_ids": F.count(spec.record_id) - F.count_distinct(spec.record_id),
@@ -69,7 +71,8 @@ def file_checks(stored: DataFrame, pointers: DataFrame) -> list[Check]:
     pointers = pointers.where(is_data_file())
     compared = verify_checksums(stored.where(is_data_file()), pointers)
     unverified = compared.where(~F.col("status").isin("ok", "untracked")).count()
-    documented = has_content("origin") & has_content("data_version") & (F.size(license_claims()) > 0)
+    licensed = F.size(license_claims()) > 0
+    documented = has_content("origin") & has_content("data_version") & licensed
     undocumented = current_pointers(pointers).where(~documented).count()
     return [
         Check("unverified_files", unverified, unverified == 0),

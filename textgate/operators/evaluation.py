@@ -133,7 +133,7 @@ def quality_gate(
     """
     constants = [item for name in spec.classes for item in (F.lit(name), constant_f1(name, spec))]
     models = overall_metrics(
-        logged_predictions(predictions, corpus, spec), MODEL, spec, constant=F.create_map(*constants)
+        logged_predictions(predictions, corpus, spec), spec=spec, constant=F.create_map(*constants)
     )
     baseline_f1 = F.col("constant")[F.col("baseline_class")]
     return models.join(_training_majorities(predictions, corpus, spec), "run_id").select(
@@ -160,7 +160,7 @@ def prediction_parity(predictions: DataFrame, spec: CorpusSpec = COMPLAINTS) ->
     return (
         predictions.where((F.col("held_out") == TEST) & (native | exported))
         .groupBy(*MODEL, spec.position)
-        .agg(F.bool_or(native).alias(NATIVE), F.bool_or(exported).alias(EXPORTED), same.alias("same"))
+        .agg(*named(native=F.bool_or(native), exported=F.bool_or(exported), same=same))
         .groupBy(*MODEL)
         .agg(*named(records=F.count("*"), **faults, passed=sum(faults.values()) == 0))
     )
@@ -206,7 +206,7 @@ def _training_majorities(predictions: DataFrame, corpus: DataFrame, spec: Corpus
         .withColumn("total", corpus.select(counts).scalar())
     )
     ranking = (
-        F.struct((F.col("held_out")[i] - F.col("total")[i]).alias("order"), F.lit(name).alias("name"))
+        F.struct(*named(order=F.col("held_out")[i] - F.col("total")[i], name=F.lit(name)))
         for i, name in enumerate(spec.classes)
     )
     return held_out.select("run_id", F.array_min(F.array(*ranking))["name"].alias("baseline_class"))

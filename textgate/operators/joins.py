@@ -32,7 +32,7 @@ def join_groups(
 
     Args:
         members: The rows to extend.
-        groups: One row per key.
+        groups: One row per key. It may lack keys that have few members.
         key: The column that both tables share.
         size: The column of `groups` that counts a group's members.
         salt: A column of `members` that varies within a group.

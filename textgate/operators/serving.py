@@ -27,7 +27,8 @@ def champion_periods(versions: DataFrame) -> DataFrame:
     openings = promotions.groupBy(month).agg(F.min("valid_from").alias("opening"))
     same_month = F.lead("valid_from").over(Window.partitionBy(month).orderBy("valid_from"))
     later_month = F.array_min(F.filter("openings", lambda opening: opening > F.col("valid_from")))
-    return promotions.withColumn("openings", openings.agg(F.collect_list("opening")).scalar()).select(
+    all_openings = openings.agg(F.collect_list("opening")).scalar()
+    return promotions.withColumn("openings", all_openings).select(
         "valid_from", F.coalesce(same_month, later_month).alias("valid_to"), "champion_version"
     )
 
@@ -46,7 +47,7 @@ def with_champion(events: DataFrame, moment: str, periods: DataFrame) -> DataFra
         .withColumn("month", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
         .groupBy("month")
         .agg(F.collect_list(F.struct("valid_from", "champion_version")).alias("periods"))
-        .join(busy, "month")
+        .join(busy, "month", "right")
     )
     current = F.array_max(F.filter("periods", lambda period: period.valid_from <= F.col(moment)))
     return (

@@ -156,4 +156,5 @@ def _index_pays_off(space: TextSpace, threshold: float) -> bool:
         .agg(F.sum(F.when(share < 0.1, share * (share - 1 / sample.rows))))
         .first()[0]
     )
-    return sample.totals["length"] * entry_cost + (meetings or 0) * UNPRUNED_SHARE * partners < partners
+    comparisons = (meetings or 0) * UNPRUNED_SHARE * partners
+    return sample.totals["length"] * entry_cost + comparisons < partners

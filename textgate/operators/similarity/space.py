@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from textgate.corpus import COMPLAINTS, CorpusSpec
 from textgate.errors import require_columns
-from textgate.functions.text import canonical_text, characters, digest
+from textgate.functions.text import canonical_text, characters, digest, has_content
 from textgate.kernels.vectors import (
     Vectors,
     distinct_grams,
@@ -23,7 +23,7 @@ from textgate.kernels.vectors import (
     spell,
     vectorize,
 )
-from textgate.operators.joins import join_groups
+from textgate.operators.joins import SHARD_ROWS, join_groups
 from textgate.operators.tfidf import MIN_GRAM_RECORDS, smoothed_idf
 from textgate.session import spread
 from textgate.sources.scratch import Stored, materialize
@@ -75,7 +75,7 @@ class TextSpace:
 
     @property
     def sketch_width(self) -> int:
-        """Cells per sketch. A sketch tells texts apart if it has about as many as they have grams."""
+        """Cells per sketch. To tell texts apart it needs about as many as they have grams."""
         mean_length = self.texts.totals["size"] / max(1, self.texts.rows) - TEXT_OVERHEAD
         return min(4096, max(256, 128 * math.ceil(2 * mean_length / 128)))
 
@@ -105,7 +105,9 @@ class TextSpace:
                 vectors = vectorize(part, common.value)
                 terms = spell(part, vectors.grams[vectors.columns])
                 positions = part[position].take(vectors.rows).cast(pa.int64())
-                yield pa.record_batch({position: positions, "term": terms, "weight": vectors.weights})
+                yield pa.record_batch(
+                    {position: positions, "term": terms, "weight": vectors.weights}
+                )
 
         texts = self.texts.frame.drop("copies")
         records = self.per_record(texts.select("doc", F.struct("*").alias("parts")), "inner")
@@ -119,12 +121,24 @@ class TextSpace:
         A record whose text is blank or absent from `facts` gets nulls, or no row if `how` is
         `inner`.
         """
-        keys = self.texts.frame.select("doc", "copies", digest("text").alias("_digest"))
-        known = materialize(keys.join(facts, "doc"), "text-facts")
-        records = spread(self.corpus).withColumn("_digest", digest(canonical_text(self.spec.text)))
-        return join_groups(
-            records, known, "_digest", size="copies", salt=self.spec.position, how=how
-        ).drop("_digest")
+        position, text, listed = self.spec.position, self.spec.text, F.col("_listed")
+        # A much repeated text stays in the table even without facts, so that its key is salted.
+        known = (
+            self.texts.frame.select("doc", "copies", digest("text").alias("_key"))
+            .join(facts.withColumn("_listed", F.lit(True)), "doc", "left")
+            .where(listed | (F.col("copies") > SHARD_ROWS))
+            .withColumn("_records", F.col("copies"))
+            .withColumns({name: F.when(listed, F.col(name)) for name in ("doc", "copies")})
+        )
+        # The key is never null, which also keeps Spark from computing it twice to filter on it.
+        blank_key = F.concat_ws("", position).cast("binary")
+        key = F.coalesce(F.when(has_content(text), digest(canonical_text(text))), blank_key)
+        records = spread(self.corpus).withColumn("_key", key)
+        joined = join_groups(
+            records, materialize(known, "text-facts"), "_key", size="_records", salt=position
+        )
+        kept = joined.where(listed) if how == "inner" else joined
+        return kept.drop("_key", "_listed", "_records")
 
     def only(self, docs: DataFrame) -> TextSpace:
         """The same weights, but only the texts whose `doc` is listed."""

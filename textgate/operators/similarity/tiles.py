@@ -20,7 +20,7 @@ from textgate.functions.logic import holds, or_zero
 from textgate.kernels.comparisons import LEFT, RIGHT, WITHIN
 from textgate.operators.joins import join_groups
 from textgate.session import core_count, task_count
-from textgate.sources.scratch import Stored, materialize
+from textgate.sources.scratch import materialize
 
 Comparison = Callable[[pa.Table], Iterator[pa.Table]]
 
@@ -84,8 +84,8 @@ class Tiling:
         self.block = min(max_block, max(max_block // 8, wanted_block, 1))
         if groups.size <= self.block:
             self.blocks = None
-        elif groups.is_single and settled is None:
-            self.blocks = self._cut_single_group()
+        elif groups.is_single:
+            self.blocks = self._cut_single_group(any_settled=settled is not None)
         else:
             self.blocks = self._cut_large_groups()
 
@@ -128,10 +128,19 @@ class Tiling:
         members = self.groups.members.join(marks, ["group", "doc"], "left")
         return Tiling(Groups.stored(members), self.max_block, F.col("marked"))
 
-    def _cut_single_group(self) -> Blocks:
-        count = math.ceil(self.groups.size / self.block)
-        counts = {"open_blocks": F.lit(count).cast("long"), "settled_blocks": F.lit(None)}
-        return Blocks(self.members.withColumns(counts), tiles=math.comb(count + 1, 2))
+    def _cut_single_group(self, any_settled: bool) -> Blocks:
+        open_size = self.groups.size
+        if any_settled:
+            open_size = self.members.where(~F.col("settled")).agg(or_zero(F.sum("size"))).first()[0]
+        open_blocks = math.ceil(open_size / self.block)
+        settled_blocks = math.ceil((self.groups.size - open_size) / self.block)
+        members = self.members.withColumns(
+            {
+                "open_blocks": F.lit(open_blocks).cast("long"),
+                "settled_blocks": F.lit(settled_blocks).cast("long"),
+            }
+        )
+        return Blocks(members, math.comb(open_blocks + 1, 2) + open_blocks * settled_blocks)
 
     def _cut_large_groups(self) -> Blocks | None:
         open_size = F.sum(F.when(~F.col("settled"), F.col("size")).otherwise(0))
@@ -169,10 +178,9 @@ class Tiling:
 
         # Open blocks are numbered first. They meet every block; settled ones meet only them.
         settled, open_blocks = F.col("settled"), F.col("open_blocks")
-        own = F.when(settled, open_blocks + F.pmod(F.xxhash64("doc"), "settled_blocks")).otherwise(
-            F.pmod(F.xxhash64("doc"), open_blocks)
-        )
-        meets = open_blocks + F.when(settled, 0).otherwise(or_zero("settled_blocks"))
+        own_kind = F.when(settled, F.col("settled_blocks")).otherwise(open_blocks)
+        own = F.when(settled, open_blocks).otherwise(0) + F.pmod(F.xxhash64("doc"), own_kind)
+        meets = open_blocks + F.when(settled, 0).otherwise(F.col("settled_blocks"))
         other = F.col("other_block")
         tiled = F.struct(
             F.col("group").alias("owner"),
@@ -192,8 +200,9 @@ def _pairs_among(blocks: Column) -> Column:
 
 def _tile_number(low: Column, high: Column, open_blocks: Column) -> Column:
     """Number a group's tiles without gaps, so that they land on different tasks."""
+    open_tiles = _pairs_among(open_blocks + 1)
     return (
-        F.when(high >= open_blocks, _pairs_among(open_blocks + 1) + (high - open_blocks) * open_blocks)
+        F.when(high >= open_blocks, open_tiles + (high - open_blocks) * open_blocks)
         .when(low == high, _pairs_among(open_blocks))
         .otherwise(_pairs_among(high))
     ) + low

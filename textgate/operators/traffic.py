@@ -68,7 +68,9 @@ def service_health(log: DataFrame) -> DataFrame:
     )
     counts = materialize(by_latency, "latencies").frame
     requests, errors = F.sum("requests"), F.sum("errors")
-    p95 = exact_quantiles(counts, ["window_start"], "latency_ms", {"p95_ms": 0.95}, weight="requests")
+    p95 = exact_quantiles(
+        counts, ["window_start"], "latency_ms", {"p95_ms": 0.95}, weight="requests"
+    )
     return (
         counts.groupBy("window_start")
         .agg(*named(requests=requests, errors=errors, error_rate=errors / requests))

@@ -13,6 +13,7 @@ from textgate.operators.duplicates import exact_duplicate_count
 from textgate.operators.graph import connected_components
 from textgate.operators.similarity import TextSpace, fit_text_space
 from textgate.plans.splitting import publish_split
+from textgate.session import side_by_side
 from textgate.sources.corpus_csv import read_corpus_csv
 from textgate.sources.reports import ReportFolder
 from textgate.sources.scratch import materialize
@@ -30,30 +31,13 @@ def audit_dataset(
     require_columns(delivered, spec.record_id, spec.text, spec.label, spec.subgroup)
     reports = ReportFolder.create(spark, output_dir)
     corpus = materialize(delivered, "corpus").frame
-    space = fit_text_space(corpus, spec)
-    nearest, pairs = near_duplicates.nearest_and_pairs(space)
-    findings = reports.write_all(
-        {
-            "field_readiness": profile.field_readiness(corpus, spec),
-            "class_counts": profile.label_distribution(corpus, spec),
-            "class_imbalance": profile.class_imbalance(corpus, spec),
-            "length_boxplot": profile.length_boxplot(corpus, spec),
-            "similarity_bands": near_duplicates.similarity_bands(nearest),
-            "similarity_histogram": near_duplicates.similarity_histogram(nearest),
-            "candidate_pairs": near_duplicates.review_pairs(space, pairs),
-            "label_term_summary": shortcuts.label_term_summary(corpus, spec),
-            "label_term_grid": shortcuts.term_target_counts(corpus, spec),
-            "subgroup_shares": shortcuts.subgroup_prevalence(corpus, spec),
-        }
-    )
-    manifest = publish_split(with_clusters(space, connected_components(pairs)), reports, spec)
-    sizes = (F.count_if(F.col("split") == name).alias(f"{name}_records") for name in SPLITS)
-    summary = _one_row(
-        _duplicate_figures(space, pairs, nearest, manifest.select("duplicate_cluster")),
-        findings["label_term_summary"],
-        manifest.agg(*sizes),
+    similarity, findings = side_by_side(
+        spark,
+        lambda: _audit_similarity(corpus, reports, spec),
+        lambda: reports.write_all(_plain_findings(corpus, spec)),
     )
-    return reports.write("summary", summary)
+    duplicates, split_sizes = similarity
+    return reports.write("summary", _one_row(duplicates, findings["label_terms"], split_sizes))
 
 
 def audit_balance(corpus: DataFrame, output_dir: str, spec: CorpusSpec = COMPLAINTS) -> DataFrame:
@@ -86,11 +70,46 @@ def find_pairs_approximately(
     reports = ReportFolder.create(corpus.sparkSession, output_dir)
     space = fit_text_space(corpus, spec)
     found = near_duplicates.hashed_text_pairs(space)
-    tables = {
-        "pairs": near_duplicates.record_pairs(space, found),
-        "recall": near_duplicates.pair_recall(space, found),
+    pairs, _ = side_by_side(
+        corpus.sparkSession,
+        lambda: reports.write("pairs", near_duplicates.record_pairs(space, found)),
+        lambda: reports.write("recall", near_duplicates.pair_recall(space, found)),
+    )
+    return pairs
+
+
+def _plain_findings(corpus: DataFrame, spec: CorpusSpec) -> dict[str, DataFrame]:
+    """The findings that need no similarity search."""
+    return {
+        "field_readiness": profile.field_readiness(corpus, spec),
+        "class_counts": profile.label_distribution(corpus, spec),
+        "class_imbalance": profile.class_imbalance(corpus, spec),
+        "length_boxplot": profile.length_boxplot(corpus, spec),
+        "label_terms": shortcuts.label_term_summary(corpus, spec),
+        "label_term_grid": shortcuts.term_target_counts(corpus, spec),
+        "subgroup_shares": shortcuts.subgroup_prevalence(corpus, spec),
     }
-    return reports.write_all(tables)["pairs"]
+
+
+def _audit_similarity(
+    corpus: DataFrame, reports: ReportFolder, spec: CorpusSpec
+) -> tuple[DataFrame, DataFrame]:
+    """Write the similarity findings and the split. Returns one row of figures for each."""
+    space = fit_text_space(corpus, spec)
+    nearest, pairs = near_duplicates.nearest_and_pairs(space)
+
+    def write_findings() -> None:
+        reports.write("similarity_bands", near_duplicates.similarity_bands(nearest))
+        reports.write("similarity_histogram", near_duplicates.similarity_histogram(nearest))
+        reports.write("candidate_pairs", near_duplicates.review_pairs(space, pairs))
+
+    def split() -> DataFrame:
+        return publish_split(with_clusters(space, connected_components(pairs)), reports, spec)
+
+    manifest, _ = side_by_side(corpus.sparkSession, split, write_findings)
+    sizes = (F.count_if(F.col("split") == name).alias(f"{name}_records") for name in SPLITS)
+    clusters = manifest.select("duplicate_cluster")
+    return _duplicate_figures(space, pairs, nearest, clusters), manifest.agg(*sizes)
 
 
 def _duplicate_figures(

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textgate.corpus import COMPLAINTS, TRANSLATIONS, CorpusSpec
+from textgate.functions.logic import named
 from textgate.operators.artifacts import mark_verified
 from textgate.operators.profile import describe_columns, working_view
 from textgate.session import spread
 from textgate.sources.corpus_csv import read_corpus_csv
-from textgate.sources.deliveries import csv_records, header_names, jsonl_records
+from textgate.sources.deliveries import csv_header, csv_records, jsonl_records
 from textgate.sources.reports import ReportFolder
-from textgate.sources.scratch import materialize
+from textgate.sources.scratch import materialize, store
 from textgate.sources.tables import PUBLISHED_COLUMNS
 
 
@@ -47,15 +48,9 @@ def load_csv_deliveries(
     Writes `records` and `skipped_files`, and returns the records.
     """
     reports = ReportFolder.create(stored.sparkSession, output_dir)
-    absent = F.array_except(F.lit([spec.text, spec.label]), header_names())
-    reason = F.when(~F.col("verified"), "unverified").when(F.size(absent) > 0, "missing_columns")
-    deliveries = _deliveries(stored, pointers, ".csv").withColumn("reason", reason)
-    usable = F.col("reason").isNull()
-    tables = {
-        "records": csv_records(deliveries.where(usable), columns),
-        "skipped_files": deliveries.where(~usable).select("path", "reason"),
-    }
-    return reports.write_all(tables)["records"]
+    complete = F.size(F.array_except(F.lit([spec.text, spec.label]), csv_header())) == 0
+    accepted = _accepted_files(stored, pointers, ".csv", reports, complete)
+    return reports.write("records", csv_records(accepted, columns))
 
 
 def load_jsonl_deliveries(
@@ -69,19 +64,33 @@ def load_jsonl_deliveries(
     Writes `records`, `broken_lines` and `skipped_files`, and returns good and broken lines alike.
     """
     reports = ReportFolder.create(stored.sparkSession, output_dir)
-    deliveries = _deliveries(stored, pointers, ".jsonl")
-    lines = materialize(jsonl_records(deliveries.where("verified"), columns), "lines").frame
-    skipped = deliveries.where(~F.col("verified"))
+    accepted = _accepted_files(stored, pointers, ".jsonl", reports)
+    lines = materialize(jsonl_records(accepted, columns), "lines").frame
     reports.write_all(
         {
             "records": lines.where(~F.col("malformed")).drop("malformed"),
             "broken_lines": lines.where("malformed").select("path", "line_no"),
-            "skipped_files": skipped.select("path", F.lit("unverified").alias("reason")),
         }
     )
     return lines
 
 
-def _deliveries(stored: DataFrame, pointers: DataFrame, suffix: str) -> DataFrame:
+def _accepted_files(
+    stored: DataFrame,
+    pointers: DataFrame,
+    suffix: str,
+    reports: ReportFolder,
+    has_columns: Column | bool = True,
+) -> DataFrame:
+    """Write `skipped_files` and return the other files of the kind.
+
+    The files are judged by their hashes and read a second time, so that their content stays out
+    of shuffles as long as few are skipped.
+    """
     has_suffix = F.col("path").endswith(suffix)
-    return mark_verified(spread(stored.where(has_suffix)), pointers.where(has_suffix))
+    delivered = spread(stored.where(has_suffix))
+    facts = delivered.select("path", *named(md5=F.md5("content"), has_columns=F.lit(has_columns)))
+    reason = F.when(~F.col("verified"), "unverified").when(~F.col("has_columns"), "missing_columns")
+    judged = mark_verified(facts, pointers.where(has_suffix)).select("path", reason.alias("reason"))
+    skipped = store(judged.where(F.col("reason").isNotNull()), reports.path("skipped_files"))
+    return delivered.join(skipped.for_join(), "path", "left_anti")

@@ -84,7 +84,10 @@ class Lifecycle:
         corpus = self.spark.read.parquet(pinned)
         checks = corpus_checks(corpus.where(spec.is_valid()), spec, self.min_valid_rows)
         folder.write_all(
-            {"gate_report": gate_report(self.spark, checks), "set_aside": invalid_records(corpus, spec)}
+            {
+                "gate_report": gate_report(self.spark, checks),
+                "set_aside": invalid_records(corpus, spec),
+            }
         )
         valid_rows = next(check.observed for check in checks if check.check_name == "valid_rows")
         return Verdict(all(check.passed for check in checks), valid_rows, {"corpus": pinned})
@@ -114,7 +117,7 @@ class Lifecycle:
         return Verdict(changed == 0, changed, {"exported": asdict(bundle)})
 
     def register_and_promote(self, folder: ReportFolder) -> Verdict:
-        """Verify, register and promote the export, and score a batch with it. Observes the version."""
+        """Verify, register and promote the export, then score with it. Observes the version."""
         bundle = Bundle(**self._outputs["exported"])
         if verify_bundle(self.spark, bundle.path) != bundle:
             return Verdict(False, None)

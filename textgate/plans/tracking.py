@@ -13,7 +13,8 @@ from textgate.session import side_by_side
 from textgate.sources import files
 from textgate.sources.keyed_table import KeyedTable
 
-METRIC_SCHEMA = "run_id bigint, model string, metric string, metric_value double, dataset_md5 string"
+METRIC_SCHEMA = """
+    run_id bigint, model string, metric string, metric_value double, dataset_md5 string"""
 PANEL_SCHEMA = """
     window_start timestamp_ntz, requests bigint, errors bigint, error_rate double, p95_ms double"""
 
@@ -23,7 +24,7 @@ class ResultStore:
 
     def __init__(self, spark: SparkSession, path: str, spec: CorpusSpec = COMPLAINTS) -> None:
         self.spark, self.spec = spark, spec
-        cells = f"run_id bigint, model string, {spec.label} string, prediction string, records bigint"
+        cells = f"run_id long, model string, {spec.label} string, prediction string, records long"
         self.metrics = KeyedTable(spark, files.join(path, "metrics"), METRIC_SCHEMA, ["run_id"])
         self.confusion = KeyedTable(spark, files.join(path, "confusion"), cells, ["run_id"])
 
@@ -36,9 +37,10 @@ class ResultStore:
             if name not in MODEL
         )
         hashes = runs.select("run_id", "dataset_md5")
+        metrics = scores.select(*MODEL, values).join(hashes, "run_id", "left")
         side_by_side(
             self.spark,
-            lambda: self.metrics.upsert(scores.select(*MODEL, values).join(hashes, "run_id", "left")),
+            lambda: self.metrics.upsert(metrics),
             lambda: self.confusion.upsert(confusion_matrix(scored, MODEL, self.spec)),
         )
 

@@ -88,7 +88,8 @@ def train_and_evaluate(
             "ordinal_errors": ordinal_errors(scored, ["split"], spec),
         }
     )
-    quality, dataset_md5 = Quality.measure(scored, baseline, spec), dataset_fingerprint(corpus, spec)
+    quality = Quality.measure(scored, baseline, spec)
+    dataset_md5 = dataset_fingerprint(corpus, spec)
     record = {
         "run_id": run_id,
         "dataset_md5": dataset_md5,
@@ -126,7 +127,7 @@ def train_on_given_split(
     spec: CorpusSpec = COMPLAINTS,
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Train on the corpus's own split. Writes the `bundle`; writes and returns test `predictions`."""
+    """Train on the corpus's own split. Writes `bundle`; writes and returns test `predictions`."""
     reports = ReportFolder.create(corpus.sparkSession, output_dir)
     classifier, _ = train(split_rows(corpus, TRAIN, spec), spec, settings)
     save_bundle(corpus.sparkSession, classifier, reports.path("bundle"))
@@ -136,7 +137,7 @@ def train_on_given_split(
 def compare_with_export(
     predicted: DataFrame, exported: TextClassifier, spec: CorpusSpec = COMPLAINTS
 ) -> DataFrame:
-    """Replace the text by the export's `classification`, and say if it `agrees` with `prediction`."""
+    """Replace the text by the export's `classification` and whether that `agrees`."""
     expected = translate(F.col("prediction"), spec.class_mapping)
     answered = exported.classify(predicted.withColumnRenamed(spec.text, "text")).drop("text")
     return answered.select("*", *named(agrees=expected.eqNullSafe(F.col("classification"))))

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from textgate.operators import duplicates, labels, ordering, profile, shortcuts
 from textgate.plans import audit, ingest, preparation
 from textgate.queries.sql_parts import (
-    CLASS_TABLE,
     CLASSES,
+    EACH_CLASS,
     HAS_LABEL_TERM,
     HAS_OWN_LABEL_TERM,
     IS_VALID,
@@ -245,7 +245,7 @@ def term_target_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TERM_TARGET_COUNTS_SQL = f"""
     SELECT term, urgency, count(*) FILTER ({holds_word("term")}) AS records
-    FROM (SELECT urgency, unnest(['low', 'medium', 'high']) AS term FROM {CLASS_TABLE} AS c(urgency))
+    FROM (SELECT *, {EACH_CLASS} AS term FROM (SELECT {EACH_CLASS} AS urgency))
     LEFT JOIN complaints USING (urgency) GROUP BY term, urgency"""
 
 
@@ -268,7 +268,8 @@ def subgroup_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SUBGROUP_EXTREMES_SQL = f"""
-    WITH high AS (SELECT * EXCLUDE (urgency) FROM ({SUBGROUP_PREVALENCE_SQL}) WHERE urgency = 'high')
+    WITH high AS (
+        SELECT * EXCLUDE (urgency) FROM ({SUBGROUP_PREVALENCE_SQL}) WHERE urgency = 'high')
     (SELECT 'highest' AS extreme, * FROM high ORDER BY share DESC, age_group NULLS FIRST LIMIT 1)
     UNION ALL (SELECT 'lowest', * FROM high ORDER BY share, age_group NULLS FIRST LIMIT 1)"""
 

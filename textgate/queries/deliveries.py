@@ -38,11 +38,13 @@ def file_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FILE_SCHEMA_CHECK_SQL = rf"""
     WITH lines AS (
-        SELECT path, decode(unhex(regexp_extract(hex(content), '^(EFBBBF)?((..)*?)(0D)?(0A|$)', 2))) AS line
+        SELECT path, decode(unhex(
+            regexp_extract(hex(content), '^(EFBBBF)?((..)*?)(0D)?(0A|$)', 2))) AS line
         FROM stored_files WHERE path LIKE '%.csv'),
     headers AS (
         SELECT path, {list(PUBLISHED_COLUMNS)} AS expected,
-               [regexp_replace(x, '^"(.*)"$', '\1') FOR x IN split(line, ',') IF line <> ''] AS names
+               [regexp_replace(x, '^"(.*)"$', '\1') FOR x IN split(line, ',') IF line <> '']
+                   AS names
         FROM lines)
     SELECT path, len(names)::INT AS columns_found,
            len([x FOR x IN expected IF NOT list_contains(names, x)])::INT AS missing_columns,
@@ -54,7 +56,8 @@ FILE_SCHEMA_CHECK_SQL = rf"""
 
 def verify_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and MD5 of every file against its current pointer."""
-    return artifacts.verify_checksums(*read_tables(spark, data_dir, "stored_files", "file_pointers"))
+    stored, pointers = read_tables(spark, data_dir, "stored_files", "file_pointers")
+    return artifacts.verify_checksums(stored, pointers)
 
 
 VERIFY_CHECKSUMS_SQL = f"""
@@ -74,14 +77,16 @@ def provenance_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PROVENANCE_CHECK_SQL = f"""
-    SELECT path, {has_content("origin")} AS has_origin, {has_content("data_version")} AS has_version,
+    SELECT path, {has_content("origin")} AS has_origin,
+           {has_content("data_version")} AS has_version,
            {has_content("md5")} AS has_checksum,
            CASE WHEN NOT list_has_all(['CC BY 4.0', 'CC BY-SA 4.0'], claims) THEN NULL
                 WHEN list_contains(claims, 'CC BY-SA 4.0') THEN 'CC BY-SA 4.0'
                 ELSE claims[1] END AS license,
            len(claims) > 1 AS license_conflict,
            has_origin AND has_version AND has_checksum AND license IS NOT NULL AS passed
-    FROM (SELECT *, list_distinct([x FOR x IN coalesce(licenses, []) IF {has_content("x")}]) AS claims
+    FROM (SELECT *, list_distinct([x FOR x IN coalesce(licenses, []) IF {has_content("x")}])
+                        AS claims
           FROM {CURRENT_POINTERS} WHERE path LIKE 'data/%')"""
 
 
@@ -102,7 +107,8 @@ CORPUS_FIGURES = f"""
            count(*) - count(urgency) AS null_labels,
            count(*) FILTER (urgency NOT IN {CLASSES}) AS unknown_labels,
            3 - count(DISTINCT urgency) FILTER (urgency IN {CLASSES}) AS absent_classes,
-           count(*) FILTER ({IS_VALID}) AS valid_rows, count(id) - count(DISTINCT id) AS duplicate_ids,
+           count(*) FILTER ({IS_VALID}) AS valid_rows,
+           count(id) - count(DISTINCT id) AS duplicate_ids,
            count(patient_text_en) - count(DISTINCT patient_text_en) AS duplicate_texts
     FROM complaints"""
 GATE_VERDICTS = """

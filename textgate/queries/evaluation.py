@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from textgate.operators import evaluation
 from textgate.operators.shortcuts import label_term_group
 from textgate.plans.tracking import ResultStore
-from textgate.queries.sql_parts import CLASSES, HAS_LABEL_TERM, HAS_OWN_LABEL_TERM
+from textgate.queries.sql_parts import CLASSES, EACH_CLASS, HAS_LABEL_TERM, HAS_OWN_LABEL_TERM
 from textgate.sources.scratch import scratch_path
 from textgate.sources.tables import read_corpus, read_table
 
-EACH_CLASS = "unnest(['low', 'medium', 'high'])"
-
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "run_predictions"), read_corpus(spark, data_dir)
@@ -43,7 +41,8 @@ def _macro_f1_sql(answer: str = "prediction") -> str:
 
 SCORED = _scored_sql()
 METRICS = f"""
-    count(*) AS records, {_macro_f1_sql()} AS macro_f1, avg((urgency = prediction)::INT) AS accuracy"""
+    count(*) AS records, {_macro_f1_sql()} AS macro_f1,
+    avg((urgency = prediction)::INT) AS accuracy"""
 HIGH_RECALL = "avg((prediction = 'high')::INT) FILTER (urgency = 'high') AS high_recall"
 
 

@@ -68,7 +68,8 @@ BENCHMARK_PROTOCOL_CHECK_SQL = """
 def promotion_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five gates before promotion, per training run."""
     names = ("training_runs", "stored_files", "run_predictions", "bench_timings")
-    return release.promotion_gates(*read_tables(spark, data_dir, *names), read_corpus(spark, data_dir))
+    tables = read_tables(spark, data_dir, *names)
+    return release.promotion_gates(*tables, read_corpus(spark, data_dir))
 
 
 PROMOTION_GATES_SQL = f"""
@@ -76,10 +77,10 @@ PROMOTION_GATES_SQL = f"""
                                AND latency_ok AND integrity_ok AS passed
     FROM (
         SELECT run_id, status,
-            EXISTS (FROM stored_files WHERE path LIKE 'data/%' AND md5(content) = lower(dataset_md5))
-                AS data_ok,
-            run_id IN (SELECT run_id FROM ({QUALITY_GATE_SQL}) GROUP BY run_id HAVING bool_and(passed))
-                AS quality_ok,
+            EXISTS (FROM stored_files
+                    WHERE path LIKE 'data/%' AND md5(content) = lower(dataset_md5)) AS data_ok,
+            run_id IN (SELECT run_id FROM ({QUALITY_GATE_SQL})
+                       GROUP BY run_id HAVING bool_and(passed)) AS quality_ok,
             run_id IN (SELECT run_id FROM ({PREDICTION_PARITY_SQL})
                        GROUP BY run_id HAVING bool_and(passed)) AS parity_ok,
             run_id IN (SELECT run_id FROM ({LATENCY_GATE_SQL})

@@ -113,7 +113,8 @@ SCRAPED_LATENCY_P95_SQL = f"""
                coalesce(bounds[i - 1], 0) AS low, coalesce(totals[i - 1], 0) AS below
         FROM panels WHERE requests > 0)
     SELECT window_start, endpoint, method, requests, coalesce(
-        low + (bounds[i] - low) * (0.95 * requests - below) / (totals[i] - below), bounds[-1]) AS p95_ms
+        low + (bounds[i] - low) * (0.95 * requests - below) / (totals[i] - below),
+        bounds[-1]) AS p95_ms
     FROM located"""
 
 
@@ -148,7 +149,8 @@ def stale_version_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 STALE_VERSION_TRAFFIC_SQL = f"""
     SELECT valid_from, valid_to, champion_version, count(model_version) AS requests,
            count(*) FILTER (model_version <> champion_version) AS stale_requests,
-           count(DISTINCT instance_id) FILTER (model_version <> champion_version) AS stale_instances,
+           count(DISTINCT instance_id) FILTER (model_version <> champion_version)
+               AS stale_instances,
            max(ts) FILTER (model_version <> champion_version) AS last_stale_at
     FROM {CHAMPION_PERIODS}
     LEFT JOIN {REQUESTS} ON ts >= valid_from AND ts < coalesce(valid_to, 'infinity') GROUP BY ALL"""

@@ -67,9 +67,11 @@ TRAIN_ONLY_TFIDF_SQL = r"""
             FROM complaints) GROUP BY ALL),
     vocabulary AS (
         SELECT term, 1 + ln(
-            (1 + (SELECT count(*) FROM complaints WHERE prior_split = 'train')) / (1 + count(*))) AS idf
+            (1 + (SELECT count(*) FROM complaints WHERE prior_split = 'train'))
+            / (1 + count(*))) AS idf
         FROM counts WHERE prior_split = 'train' GROUP BY term)
-    SELECT row_pos, term, tf * idf / sqrt(sum((tf * idf) ** 2) OVER (PARTITION BY row_pos)) AS weight
+    SELECT row_pos, term,
+           tf * idf / sqrt(sum((tf * idf) ** 2) OVER (PARTITION BY row_pos)) AS weight
     FROM counts JOIN vocabulary USING (term)"""
 
 
@@ -143,7 +145,8 @@ LONG_TEXT_NEAR_DUPLICATES_SQL = f"""
     WITH {similarity_tables("SELECT doc_id, text FROM documents")}
     SELECT a.doc_id AS source_id, b.doc_id AS neighbor_id, similarity,
            a.lang IS NOT DISTINCT FROM b.lang AS same_label
-    FROM scores JOIN documents a ON a.doc_id = source_pos JOIN documents b ON b.doc_id = neighbor_pos
+    FROM scores JOIN documents a ON a.doc_id = source_pos
+                JOIN documents b ON b.doc_id = neighbor_pos
     WHERE compared >= 0.9"""
 
 
@@ -162,7 +165,8 @@ DUPLICATE_CLUSTERS_SQL = f"""{WITH_CLUSTERS}
 
 def multi_record_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clusters of several records, and whether their labels clash."""
-    return clusters.multi_record_clusters(clusters.assign_clusters(complaint_space(spark, data_dir)))
+    clustered = clusters.assign_clusters(complaint_space(spark, data_dir))
+    return clusters.multi_record_clusters(clustered)
 
 
 MULTI_RECORD_CLUSTERS_SQL = f"""{WITH_CLUSTERS}
@@ -212,7 +216,8 @@ def duplicate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 DUPLICATE_SUMMARY_SQL = f"""{WITH_CLUSTERS}
     SELECT *, (SELECT count(*) FROM scores WHERE compared >= 0.9) AS near_pairs,
         (SELECT count(DISTINCT root) FROM clusters WHERE root <> row_pos) AS multi_record_clusters,
-        (SELECT count(*) FROM nearest WHERE compared >= 0.8 AND compared < 0.9) AS template_candidates
+        (SELECT count(*) FROM nearest WHERE compared >= 0.8 AND compared < 0.9)
+            AS template_candidates
     FROM ({EXACT_DUPLICATE_COUNT_SQL})"""
 
 

@@ -1,7 +1,7 @@
 """Fragments that several SQL statements share."""
 
 CLASSES = "('low', 'medium', 'high')"
-CLASS_TABLE = "(VALUES ('low'), ('medium'), ('high'))"
+EACH_CLASS = "unnest(['low', 'medium', 'high'])"
 NOT_WHITE_SPACE = r"[^\s\x0B\x{85}\pZ]"
 
 
@@ -28,7 +28,8 @@ def similarity_tables(records: str = "SELECT row_pos, patient_text_en FROM compl
     return f"""
     texts(row_pos, text) AS ({records}),
     words AS (
-        SELECT row_pos, ' ' || unnest(regexp_extract_all(lower(text), '{NOT_WHITE_SPACE}+')) || ' ' AS word
+        SELECT row_pos,
+               ' ' || unnest(regexp_extract_all(lower(text), '{NOT_WHITE_SPACE}+')) || ' ' AS word
         FROM texts),
     starts AS (
         SELECT row_pos, word, n, unnest(range(1, length(word) - n + 2)) AS start
@@ -36,10 +37,12 @@ def similarity_tables(records: str = "SELECT row_pos, patient_text_en FROM compl
     grams AS MATERIALIZED (
         SELECT row_pos, substr(word, start, n) AS term, count(*) AS tf FROM starts GROUP BY ALL),
     vocabulary AS (
-        SELECT term, count(*) AS df, ln((1 + (SELECT count(*) FROM texts)) / (1 + count(*))) + 1 AS idf
+        SELECT term, count(*) AS df,
+               ln((1 + (SELECT count(*) FROM texts)) / (1 + count(*))) + 1 AS idf
         FROM grams GROUP BY term HAVING count(*) >= 2),
     weights AS MATERIALIZED (
-        SELECT row_pos, term, tf * idf / sqrt(sum((tf * idf) ** 2) OVER (PARTITION BY row_pos)) AS weight
+        SELECT row_pos, term,
+               tf * idf / sqrt(sum((tf * idf) ** 2) OVER (PARTITION BY row_pos)) AS weight
         FROM grams JOIN vocabulary USING (term)),
     scores AS MATERIALIZED (
         SELECT a.row_pos AS source_pos, b.row_pos AS neighbor_pos,
@@ -47,7 +50,8 @@ def similarity_tables(records: str = "SELECT row_pos, patient_text_en FROM compl
                round(sum(a.weight * b.weight), 9) AS compared
         FROM weights a JOIN weights b ON a.term = b.term AND a.row_pos < b.row_pos GROUP BY ALL),
     nearest AS (
-        SELECT row_pos, coalesce(max(similarity), 0) AS similarity, coalesce(max(compared), 0) AS compared
+        SELECT row_pos, coalesce(max(similarity), 0) AS similarity,
+               coalesce(max(compared), 0) AS compared
         FROM texts LEFT JOIN (SELECT unnest([source_pos, neighbor_pos]) AS row_pos, * FROM scores)
             USING (row_pos)
         GROUP BY row_pos)"""
@@ -73,7 +77,8 @@ VERDICT_TABLE = """
     verdicts AS (
         SELECT a AS source_pos, b AS neighbor_pos, count(DISTINCT review_id) AS reviews,
                first(verdict ORDER BY reviewed_at DESC, review_id DESC) AS verdict
-        FROM (SELECT *, least(source_pos, neighbor_pos) AS a, greatest(source_pos, neighbor_pos) AS b
+        FROM (SELECT *, least(source_pos, neighbor_pos) AS a,
+                        greatest(source_pos, neighbor_pos) AS b
               FROM pair_reviews)
         GROUP BY a, b)"""
 COPY_GROUP_TABLE = component_table(

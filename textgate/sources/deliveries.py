@@ -43,8 +43,14 @@ def read_file_store(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def header_names() -> Column:
-    """The column names on the first line of a CSV `content`. Later bytes are not decoded."""
+def csv_header() -> Column:
+    """The fields of the first record of a CSV `content`."""
+    first_record = F.regexp_extract(_decoded(), rf"\A(?:\r?\n)*+{RECORD}", 1)
+    return F.transform(_fields(first_record), _unquote)
+
+
+def first_line_names() -> Column:
+    """The comma-separated names on the first line of a `content`, whatever bytes follow."""
     line = F.substring_index(F.col("content").cast("string"), "\n", 1)
     header = F.regexp_replace(F.make_valid_utf8(line), rf"\A{BYTE_ORDER_MARK}|\r\z", "")
     names = F.transform(
@@ -66,7 +72,7 @@ def check_headers(
     unexpected = F.filter("names", lambda name: ~name.isin(*expected))
     return (
         stored.where(F.col("path").endswith(".csv"))
-        .select("path", header_names().alias("names"))
+        .select("path", first_line_names().alias("names"))
         .select(
             "path",
             F.size("names").alias("columns_found"),
@@ -86,18 +92,17 @@ def csv_records(stored: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     and an unreadable number are null; a quoted empty field is empty text. Empty lines are skipped.
     """
     places = [F.array_position("names", name).cast("int") - 1 for name in columns]
-    fields = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(f",({FIELD})"), 1)
     values = (
         _typed(_unquote(F.get("fields", F.col("places")[index])), kind).alias(name)
         for index, (name, kind) in enumerate(columns.items())
     )
-    records = F.regexp_extract_all(_decoded(), F.lit(RECORD), 1)
+    records = F.array_remove(F.regexp_extract_all(_decoded(), F.lit(RECORD), 1), "")
     return (
-        stored.withColumn("names", header_names())
+        stored.withColumn("names", csv_header())
         .withColumn("places", F.array(*places))
         .select("path", "places", F.posexplode(records).alias("number", "record"))
-        .where((F.col("number") > 0) & (F.col("record") != ""))
-        .select("path", "places", fields.alias("fields"))
+        .where(F.col("number") > 0)
+        .select("path", "places", _fields(F.col("record")).alias("fields"))
         .select("path", *values)
     )
 
@@ -143,6 +148,10 @@ def _decoded() -> Column:
     return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
+def _fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"), 1)
+
+
 def _unquote(field: Column) -> Column:
     inner = F.regexp_replace(field, rf'\A"({QUOTED_TEXT})"?', "$1")
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).when(

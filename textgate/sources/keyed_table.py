@@ -29,6 +29,14 @@ class KeyedTable:
     keys: Sequence[str]
     snapshot_every: int = 50
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> KeyedTable:
+        """An existing table, with the schema and keys that its writer recorded."""
+        unknown = cls(spark, str(path), "", [])
+        marker = unknown._marker(max(unknown.versions(), default=0))
+        files.require_input(spark, marker)
+        return cls(spark, str(path), **files.read_json(spark, marker)["table"])
+
     def versions(self) -> list[int]:
         """The numbers of the published upserts, ascending."""
         names = files.list_names(self.spark, files.join(self.path, "versions"))
@@ -66,7 +74,8 @@ class KeyedTable:
             rows = self._latest(rows.unionByName(self._rows_since_snapshot(version)))
         folder = files.unique_name(f"rows-{version:010d}")
         rows.write.parquet(files.join(self.path, folder))
-        files.write_json(self.spark, self._marker(version), {"folder": folder})
+        table = {"schema": self.schema, "keys": self.keys, "snapshot_every": self.snapshot_every}
+        files.write_json(self.spark, self._marker(version), {"folder": folder, "table": table})
 
     def _next_version(self) -> int:
         return max(self.versions(), default=-1) + 1

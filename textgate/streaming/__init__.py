@@ -1 +1 @@
-"""Structured Streaming jobs. Each keeps a stored table exact across repeats, delays and restarts."""
+"""Structured Streaming jobs. Each keeps a table exact across repeats, delays and restarts."""

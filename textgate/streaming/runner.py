@@ -68,7 +68,9 @@ def first_deliveries(stream: DataFrame, moment: str, settings: StreamSettings) -
     )
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings
+) -> StreamingQuery:
     """Start a query, or resume it from its checkpoint."""
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     with session_settings(spark, STATE_SETTINGS):

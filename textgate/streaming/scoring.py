@@ -9,7 +9,9 @@ from textgate.plans.scoring import score_requests
 from textgate.streaming.runner import StreamJob, StreamSettings, first_deliveries, start
 
 
-def start_scoring(requests: DataFrame, registry: ModelRegistry, settings: StreamSettings) -> StreamJob:
+def start_scoring(
+    requests: DataFrame, registry: ModelRegistry, settings: StreamSettings
+) -> StreamJob:
     """Append to `results` one answer per request id, however often the request arrives.
 
     The champion is loaded once, before the query starts. Moving the alias takes effect at the

@@ -28,6 +28,7 @@ def start_service_health(log: DataFrame, settings: StreamSettings) -> StreamJob:
     """
     table = KeyedTable(log.sparkSession, settings.path("panels"), PANEL_SCHEMA, ["window_start"])
     lines = log.select("request_id", "ts", "logged_at", "status", "latency_ms")
+    is_late = F.col("logged_at") > F.col("ts") + F.expr(LATE_AFTER)
     covering = F.filter("buckets", lambda bucket: 100 * bucket.requests >= 95 * F.col("timed"))
     panels = (
         first_deliveries(lines, "ts", settings)
@@ -35,7 +36,7 @@ def start_service_health(log: DataFrame, settings: StreamSettings) -> StreamJob:
         .agg(
             F.count("*").alias("requests"),
             F.count_if(is_error()).alias("errors"),
-            F.count_if(F.col("logged_at") > F.col("ts") + F.expr(LATE_AFTER)).alias("late_requests"),
+            F.count_if(is_late).alias("late_requests"),
             F.count("latency_ms").alias("timed"),
             cumulative_buckets("latency_ms").alias("buckets"),
         )
