@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations, pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -11,7 +13,7 @@ from hypothesis import strategies as st
 from tests import brute_force
 from tests.samples import odd_texts
 from textgate.kernels import signatures
-from textgate.kernels.components import label_edges
+from textgate.kernels.components import label_edges, thin_edges
 from textgate.kernels.products import BlockProducts, pair_products
 from textgate.kernels.vectors import distinct_grams, rarest_first, vectorize
 from textgate.operators.similarity.blocking import TARGET_RECALL, band_recall, choose_bands
@@ -98,3 +100,11 @@ def test_a_larger_corpus_gets_more_selective_bands_at_the_same_recall():
 def test_edges_are_labelled_with_their_smallest_node(edges):
     labels = label_edges(pa.table(list(zip(*edges)), names=["left", "right"])).to_pydict()
     assert dict(zip(labels["node"], labels["component"])) == brute_force.components(edges)
+
+
+def test_thinning_shrinks_a_clique_and_keeps_a_chain():
+    edges = [*combinations(range(40), 2), *pairwise(range(100, 400))]
+    batches = pa.table(list(zip(*edges)), names=["left", "right"]).to_batches(max_chunksize=30)
+    thinned = pa.Table.from_batches(thin_edges(batches, limit=100)).to_pydict()
+    assert len(thinned["left"]) < len(edges) / 2
+    assert brute_force.components(zip(*thinned.values())) == brute_force.components(edges)

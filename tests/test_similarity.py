@@ -13,6 +13,7 @@ from tests.samples import corpus_of, odd_texts
 from textgate.operators import clusters, near_duplicates
 from textgate.operators.similarity import SearchLimits, fit_text_space, tiles
 from textgate.operators.similarity.blocking import whole_corpus
+from textgate.operators.similarity.recall import pair_recall
 from textgate.operators.similarity.search import text_components
 from textgate.plans.audit import find_pairs_approximately
 from textgate.queries import similarity as queries
@@ -25,6 +26,7 @@ TIGHT = SearchLimits(
     text_block=3000,
     nearest_block=4000,
     sketch_block=20,
+    crowded_bucket=25,
     unscreened=0,
     index_entry_cost=0,
 )
@@ -152,4 +154,4 @@ def test_approximate_pairs_are_true_and_nearly_all(spark, small_data, complaints
 def test_the_recall_estimate_notices_missed_pairs(spark):
     space = fit_text_space(corpus_of(spark, ["a b", "a b q", "c d", "c d r"]))
     half = near_duplicates.hashed_text_pairs(space).where(F.col("left") == 0)
-    assert tuple(near_duplicates.pair_recall(space, half).first()) == (2, 1, 0.5, 0.5)
+    assert tuple(pair_recall(space, half).first()) == (2, 1, 0.5, 0.5)

@@ -6,7 +6,7 @@ most one row per text, however many of the texts are alike.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -24,7 +24,10 @@ WITHIN, LEFT, RIGHT = 0, 1, 2
 STRIP_ROWS, PACK_STRIP_ROWS = 768, 96
 COMPARED_DECIMALS = 9
 # Above this share of candidates in a strip, scoring all of it beats scoring them one by one.
-CROWDED_SHARE = 0.1
+CROWDED_SHARE = 0.06
+# Above this many candidates per text, a few links are tried before the rest.
+DENSE_DEGREE = 8
+# Below this similarity, sketches rule out too few pairs.
 SKETCH_FLOOR = 0.7
 
 
@@ -74,7 +77,10 @@ class Tile:
         """Per strip, the pairs that may reach the threshold and that `roots` does not yet link."""
         for left, right in self.strips():
             wanted = sketches[left] @ sketches[right].T > max(threshold - TOLERANCE, 0)
-            if roots is not None and np.count_nonzero(wanted) > self.height:
+            if roots is not None and np.count_nonzero(wanted) > DENSE_DEGREE * sum(wanted.shape):
+                # Among near copies, one pair per text links nearly all and spares the other pairs.
+                wanted = self.partners_only(wanted, left, right)
+                yield _positions(_one_per_line(wanted), left, right)
                 wanted &= roots[left, None] != roots[right]
             rows, others = _positions(wanted, left, right)
             keep = (others > rows) & (others < self.partner_ends[rows])
@@ -136,20 +142,20 @@ def links(table: pa.Table, common: pd.Series, threshold: float, width: int) -> I
     yield tile.spanning_links(roots)
 
 
-def pairs(table: pa.Table, common: pd.Series, threshold: float, width: int) -> Iterator[pa.Table]:
-    """Every pair at or above the threshold, with its cosine and the copies of both texts."""
+def pairs(
+    table: pa.Table, common: pd.Series, threshold: float, width: int, carried: Sequence[str]
+) -> Iterator[pa.Table]:
+    """Every pair at or above the threshold, with its cosine and both texts' `carried` columns."""
     tile = TextTile(table, common)
-    docs, copies = tile.column("doc"), tile.column("copies")
+    docs = tile.column("doc")
     for left, right in tile.candidates(sketch(tile.vectors, width), threshold):
         similarity = tile.cosines(left, right)
-        scored = {
-            "left": docs[left],
-            "right": docs[right],
-            "similarity": similarity,
-            "left_copies": copies[left],
-            "right_copies": copies[right],
-        }
-        yield pa.table(scored).filter(_reaches(similarity, threshold))
+        alike = _reaches(similarity, threshold)
+        ends = {"left": left[alike], "right": right[alike]}
+        found = {end: docs[rows] for end, rows in ends.items()} | {"similarity": similarity[alike]}
+        for name in carried:
+            found |= {f"{end}_{name}": tile.table[name].take(rows) for end, rows in ends.items()}
+        yield pa.table(found)
 
 
 def nearest(table: pa.Table, common: pd.Series, floor: float, width: int) -> Iterator[pa.Table]:
@@ -192,6 +198,15 @@ def _bar(best: np.ndarray, floor: np.ndarray | float) -> np.ndarray:
     return (np.maximum(best, floor) - TOLERANCE).clip(0).astype(np.float32)
 
 
+def _one_per_line(wanted: np.ndarray) -> np.ndarray:
+    """Only the first wanted cell of each row and of each column."""
+    height, width = wanted.shape
+    first = np.zeros_like(wanted)
+    first[np.arange(height), wanted.argmax(axis=1)] = True
+    first[wanted.argmax(axis=0), np.arange(width)] = True
+    return first & wanted
+
+
 def _positions(wanted: np.ndarray, left: slice, right: slice) -> tuple[np.ndarray, np.ndarray]:
     rows, others = np.divmod(np.flatnonzero(wanted), wanted.shape[1])
     return rows + left.start, others + right.start

@@ -8,11 +8,7 @@ from pyspark.sql import functions as F
 from textgate.corpus import COMPLAINTS, CorpusSpec
 from textgate.functions.text import digest
 from textgate.operators.joins import join_groups
-from textgate.operators.near_duplicates import (
-    estimate_recall,
-    in_template_band,
-    sample_true_pairs,
-)
+from textgate.operators.near_duplicates import in_template_band
 from textgate.operators.similarity import NEAR_DUPLICATE_SIMILARITY, TEMPLATE_SIMILARITY, TextSpace
 from textgate.operators.similarity.blocking import component_groups, exact_groups, hashed_groups
 from textgate.operators.similarity.search import text_components, text_pairs
@@ -52,17 +48,6 @@ def with_clusters(space: TextSpace, components: DataFrame) -> DataFrame:
     )
 
 
-def component_recall(
-    space: TextSpace, components: DataFrame, threshold: float = NEAR_DUPLICATE_SIMILARITY
-) -> DataFrame:
-    """Estimate the share of true pairs that `hashed_components` keeps together."""
-    checked = sample_true_pairs(space, threshold)
-    for end in ("left", "right"):
-        checked = checked.join(components.toDF(end, f"{end}_component"), end, "left")
-    together = F.col("left_component") == F.col("right_component")
-    return estimate_recall(checked.withColumn("found", together))
-
-
 def with_cluster_sizes(clustered: DataFrame, spec: CorpusSpec = COMPLAINTS) -> DataFrame:
     """Add `cluster_size` to a table that has the position and `cluster_pos`."""
     records = materialize(clustered, "clusters").frame

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textgate.kernels.components import label_edges
+from textgate.kernels.components import label_edges, thin_edges
 from textgate.operators.joins import join_groups
 from textgate.sources.scratch import Stored, materialize
 
@@ -38,6 +38,14 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     return _name_by_smallest(materialize(labels, "labels").frame)
 
 
+def dense_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+    """`connected_components` of a graph that may hold cliques. Each task thins its edges first."""
+    thinned = edges.select("left", "right").mapInArrow(
+        lambda batches: thin_edges(batches, task_edges), "left long, right long"
+    )
+    return connected_components(thinned, task_edges)
+
+
 def both_ways(edges: DataFrame, *carried: str) -> DataFrame:
     """Each (left, right) edge as two rows of node, neighbor and the carried columns."""
     ends = F.array(

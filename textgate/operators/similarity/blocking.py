@@ -6,9 +6,10 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textgate.functions.logic import named
 from textgate.kernels.comparisons import screen
 from textgate.kernels.signatures import (
     MINHASHES,
@@ -77,10 +78,14 @@ def hashed_groups(space: TextSpace, threshold: float, recall: float = TARGET_REC
         .agg(F.min("doc").alias("group"), F.count("*").alias("texts"))
         .where(F.col("texts") > 1)
     )
-    members = join_groups(
-        entries, materialize(shared, "buckets"), "bucket", size="texts", salt="doc", how="inner"
-    )
-    return Groups.stored(space.texts.frame.join(members.select("group", "doc").distinct(), "doc"))
+    buckets = materialize(shared, "buckets", largest=F.max("texts"))
+    joined = join_groups(entries, buckets, "bucket", size="texts", salt="doc", how="inner")
+    members = joined.select("group", "doc").distinct()
+    if buckets.totals["largest"] > space.limits.crowded_bucket:
+        ordinary, merged = _merge_crowded(space, materialize(members, "members").frame)
+        crowds = merged.distinct()
+        members = _outside_crowds(ordinary, crowds).unionByName(crowds)
+    return Groups.stored(space.texts.frame.join(members, "doc"))
 
 
 def choose_bands(threshold: float, texts: int, recall: float = TARGET_RECALL) -> np.ndarray:
@@ -128,7 +133,51 @@ def _sketch_groups(space: TextSpace, threshold: float) -> Groups:
     described = space.describe(f"sketch binary, {ENTRIES}", summarize)
     stored = materialize(described, "sketches", entries=F.sum(F.size("entries")))
     members = stored.frame.select(F.inline("entries"), "doc", F.lit(1).alias("size"), "sketch")
-    return Groups(members, stored.totals["entries"])
+    ordinary, merged = _merge_crowded(space, members)
+    if merged is None:
+        return Groups(members, stored.totals["entries"])
+    once = merged.groupBy("group", "doc", "size").agg(F.min("loss").alias("loss"))
+    crowds = materialize(once.join(stored.frame.drop("entries"), "doc"), "crowds")
+    return Groups(ordinary.unionByName(crowds.frame), ordinary.count() + crowds.rows)
+
+
+def _merge_crowded(space: TextSpace, members: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Split (group, doc) rows into those of ordinary groups and those of crowded ones, renamed.
+
+    A large set of near copies crowds dozens of groups with much the same members, and would be
+    compared in each. A crowded group is led by its member with the lowest hash and takes the name
+    of the lowest leader that this member has anywhere. Joining groups never separates a pair.
+    """
+
+    def lowest(column: str) -> Column:
+        return F.min_by(column, F.xxhash64(column))
+
+    sizes = members.groupBy("group").agg(*named(texts=F.count("*"), leader=lowest("doc")))
+    crowded = materialize(sizes.where(F.col("texts") > space.limits.crowded_bucket), "crowded")
+    if not crowded.rows:
+        return members, None
+    names = (
+        join_groups(members, crowded, "group", size="texts", salt="doc", how="inner")
+        .groupBy("doc")
+        .agg(lowest("leader"))
+        .toDF("leader", "name")
+    )
+    renamed = materialize(crowded.frame.join(names, "leader"), "crowded")
+    marked = join_groups(members, renamed, "group", size="texts", salt="doc")
+    merged = marked.where(F.col("name").isNotNull()).withColumn("group", F.col("name"))
+    ordinary = marked.where(F.col("name").isNull())
+    return ordinary.select(members.columns), merged.select(members.columns)
+
+
+def _outside_crowds(ordinary: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Drop the ordinary groups that lie wholly inside one crowd, where their pairs meet anyway."""
+    crowd_of = crowds.groupBy("doc").agg(F.min("group").alias("crowd"))
+    group, crowd = Window.partitionBy("group"), F.col("crowd")
+    inside = F.bool_and(crowd.isNotNull()).over(group) & (
+        F.min(crowd).over(group) == F.max(crowd).over(group)
+    )
+    marked = ordinary.join(crowd_of, "doc", "left").withColumn("inside", inside)
+    return marked.where(~F.col("inside")).select(ordinary.columns)
 
 
 def _index_pays_off(space: TextSpace, threshold: float) -> bool:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,23 +15,34 @@ from textgate.operators.similarity.tiles import Comparison, Groups, Tiling
 from textgate.sources.scratch import materialize
 
 LINK_SCHEMA = "group long, left long, right long"
-PAIR_SCHEMA = "left long, right long, similarity double, left_copies long, right_copies long"
 NEIGHBOR_SCHEMA = "group long, doc long, neighbor long, similarity double"
 
 
 def text_pairs(
-    space: TextSpace, groups: Groups, threshold: float, settled: Column | None = None
+    space: TextSpace,
+    groups: Groups,
+    threshold: float,
+    carried: Sequence[str] = ("copies",),
+    settled: Column | None = None,
 ) -> DataFrame:
     """The pairs of texts at or above the threshold, once for each group that they share.
 
-    Pairs of two `settled` texts may be left out.
+    Args:
+        space: The texts and their weights.
+        groups: Which texts to compare.
+        threshold: The least similarity of a pair.
+        carried: Bigint columns of the members to return for both ends. An aggregate over them
+            shrinks the pairs in the task that found them, where a join would shuffle them all.
+        settled: Pairs of two texts for which this holds may be left out.
 
     Returns:
-        left, right, similarity, left_copies, right_copies.
+        left, right, similarity, and left_<name> and right_<name> for each carried column.
     """
     common, width = space.common, space.sketch_width
+    extra = "".join(f", left_{name} long, right_{name} long" for name in carried)
     return Tiling(groups, space.limits.text_block, settled).compare(
-        lambda tile: pairs(tile, common.value, threshold, width), PAIR_SCHEMA
+        lambda tile: pairs(tile, common.value, threshold, width, carried),
+        f"left long, right long, similarity double{extra}",
     )
 
 

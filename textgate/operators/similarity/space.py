@@ -41,6 +41,7 @@ class SearchLimits:
         text_block: Characters per block when searching above a threshold.
         nearest_block: Characters per block when searching for nearest neighbours.
         sketch_block: Sketches per block when screening.
+        crowded_bucket: Buckets of more texts are merged with those that hold much the same ones.
         unscreened: Up to this many characters, screening would cost more than it saves.
         index_entry_cost: What shuffling one index entry costs, in sketch comparisons.
     """
@@ -49,6 +50,7 @@ class SearchLimits:
     text_block: int = 4_000_000
     nearest_block: int = 3_000_000
     sketch_block: int = 8192
+    crowded_bucket: int = 2000
     unscreened: int = 8_000_000
     index_entry_cost: int = 500
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -56,6 +56,10 @@ class Groups:
         written = materialize(members, "groups", size=F.sum("size"))
         return cls(written.frame, written.totals["size"])
 
+    def with_facts(self, facts: DataFrame) -> Groups:
+        """The same groups with the columns of a table that has at most one row per `doc`."""
+        return replace(self, members=self.members.join(facts, "doc", "left"))
+
 
 class Blocks(NamedTuple):
     """How the groups that exceed one block are cut.
@@ -125,8 +129,9 @@ class Tiling:
     def skipping(self, settled: DataFrame) -> Tiling:
         """The same groups, without the pairs among the listed (group, doc) members."""
         marks = settled.select("group", "doc").distinct().withColumn("marked", F.lit(True))
-        members = self.groups.members.join(marks, ["group", "doc"], "left")
-        return Tiling(Groups.stored(members), self.max_block, F.col("marked"))
+        stored = materialize(marks, "settled").for_join()
+        members = self.groups.members.join(stored, ["group", "doc"], "left")
+        return Tiling(replace(self.groups, members=members), self.max_block, F.col("marked"))
 
     def _cut_single_group(self, any_settled: bool) -> Blocks:
         open_size = self.groups.size

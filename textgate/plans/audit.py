@@ -10,8 +10,9 @@ from textgate.errors import require_columns
 from textgate.operators import near_duplicates, profile, shortcuts
 from textgate.operators.clusters import with_clusters
 from textgate.operators.duplicates import exact_duplicate_count
-from textgate.operators.graph import connected_components
+from textgate.operators.graph import dense_components
 from textgate.operators.similarity import TextSpace, fit_text_space
+from textgate.operators.similarity.recall import pair_recall
 from textgate.plans.splitting import publish_split
 from textgate.session import side_by_side
 from textgate.sources.corpus_csv import read_corpus_csv
@@ -50,7 +51,7 @@ def duplicate_summary(corpus: DataFrame, spec: CorpusSpec = COMPLAINTS) -> DataF
     """One row: records, exact copies, near pairs, clusters of several, template candidates."""
     space = fit_text_space(corpus, spec)
     nearest, pairs = near_duplicates.nearest_and_pairs(space, near_duplicates.TEMPLATE_SIMILARITY)
-    clusters = with_clusters(space, connected_components(pairs)).select("cluster_pos")
+    clusters = with_clusters(space, dense_components(pairs)).select("cluster_pos")
     return _duplicate_figures(space, pairs, nearest, clusters)
 
 
@@ -73,7 +74,7 @@ def find_pairs_approximately(
     pairs, _ = side_by_side(
         corpus.sparkSession,
         lambda: reports.write("pairs", near_duplicates.record_pairs(space, found)),
-        lambda: reports.write("recall", near_duplicates.pair_recall(space, found)),
+        lambda: reports.write("recall", pair_recall(space, found)),
     )
     return pairs
 
@@ -104,7 +105,7 @@ def _audit_similarity(
         reports.write("candidate_pairs", near_duplicates.review_pairs(space, pairs))
 
     def split() -> DataFrame:
-        return publish_split(with_clusters(space, connected_components(pairs)), reports, spec)
+        return publish_split(with_clusters(space, dense_components(pairs)), reports, spec)
 
     manifest, _ = side_by_side(corpus.sparkSession, split, write_findings)
     sizes = (F.count_if(F.col("split") == name).alias(f"{name}_records") for name in SPLITS)

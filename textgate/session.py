@@ -23,6 +23,7 @@ SESSION_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 CONCURRENT_ACTIONS = 6
 
 
@@ -40,8 +41,8 @@ def core_count(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for a shuffle whose rows expand afterwards and so must not be coalesced."""
-    return max(core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """The usual number of tasks in a stage: the shuffle partitions, and at least one per core."""
+    return max(core_count(spark), int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from textgate.session import session_settings
+from textgate.session import SHUFFLE_PARTITIONS, core_count, session_settings
 from textgate.sources import files
 from textgate.sources.keyed_table import KeyedTable
 
@@ -71,9 +71,14 @@ def first_deliveries(stream: DataFrame, moment: str, settings: StreamSettings) -
 def start(
     spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings
 ) -> StreamingQuery:
-    """Start a query, or resume it from its checkpoint."""
+    """Start a query, or resume it from its checkpoint.
+
+    Every batch opens and commits each partition's state. Unless the session sets a number of
+    shuffle partitions, a new stream therefore gets one per core.
+    """
+    partitions = spark.conf.get(SHUFFLE_PARTITIONS, None) or str(core_count(spark))
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
-    with session_settings(spark, STATE_SETTINGS):
+    with session_settings(spark, STATE_SETTINGS | {SHUFFLE_PARTITIONS: partitions}):
         return writer.trigger(**trigger).start(checkpointLocation=settings.path("checkpoint"))
 
 
