@@ -1,14 +1,28 @@
-"""Checks on results: against an SQL statement run by DuckDB, and for leaked text."""
+"""Run queries and check their results: against SQL run by DuckDB, and for leaked text."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from textgate.queries.catalog import all_queries
+
+
+def run_together(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, Future]:
+    """Each query's Arrow table or error. Small queries mostly wait, so several run at once."""
+    queries = all_queries()
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            name: pool.submit(lambda query: query(spark, data_dir).toArrow(), queries[name])
+            for name in names
+        }
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:

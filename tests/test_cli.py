@@ -36,3 +36,14 @@ def test_column_roles_come_from_the_spec_option(spark, tmp_path, capsys):
     assert run(spark, "profile", *paths, "--spec", '{"text": "body"}', "--drop") == 0
     shown = capsys.readouterr().out
     assert "calm" in shown and "hidden words" not in shown
+
+
+def test_the_approximate_audit_reports_its_recall(spark, tmp_path):
+    lines = ["id,patient_text_en,urgency,age_group", "1,a b,low,x", "2,a b q,low,x", "3,z,high,x"]
+    (tmp_path / "corpus.csv").write_text("\n".join(lines))
+    paths = ("--csv", tmp_path / "corpus.csv", "--out", tmp_path / "out")
+    assert run(spark, "audit", *paths, "--approximate") == 0
+    summary, recall = (
+        spark.read.parquet(str(tmp_path / "out" / name)).first() for name in ("summary", "recall")
+    )
+    assert (summary.near_pairs, summary.multi_record_clusters, recall.found_share) == (1, 1, 1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -39,11 +40,27 @@ def test_training_needs_rows(spark):
         train(corpus_of(spark, ["text"], ["unknown"]))
 
 
+def copy_of(bundle, folder, *left_out):
+    source = bundle.path.removeprefix("file:")
+    return shutil.copytree(source, folder / "a copy", ignore=shutil.ignore_patterns(*left_out))
+
+
+def test_a_bundle_loads_from_wherever_it_is_copied(spark, small_bundle, tmp_path):
+    moved = replace(small_bundle, path=str(copy_of(small_bundle, tmp_path, "*.crc")))
+    assert load_bundle(spark, moved).settings == SMALL_FOREST
+
+
+def test_a_bundle_that_the_file_system_cannot_read_is_refused(spark, small_bundle, tmp_path):
+    copy = copy_of(small_bundle, tmp_path)
+    (copy / "vectorizer" / "terms.json").write_text("{}")
+    with pytest.raises(BundleError):
+        load_bundle(spark, copy)
+
+
 @pytest.mark.parametrize("damage", ["altered", "incomplete", "extra", "unfinished", "swapped"])
 def test_a_damaged_bundle_is_refused(spark, small_bundle, tmp_path, damage):
     left_out = {"incomplete": ["treesMetadata"], "unfinished": ["manifest.json"]}.get(damage, [])
-    copy = tmp_path / "a copy"
-    shutil.copytree(small_bundle.path, copy, ignore=shutil.ignore_patterns("*.crc", *left_out))
+    copy = copy_of(small_bundle, tmp_path, "*.crc", *left_out)
     if damage == "altered":
         (copy / "vectorizer" / "terms.json").write_text('{"terms": ["other"], "idf": [1.0]}')
     if damage == "extra":

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import components
+from textgate.operators import ordering
 from textgate.operators.graph import connected_components
 from textgate.operators.joins import join_groups
 from textgate.operators.ordering import exact_quantiles, row_index
@@ -53,7 +54,9 @@ def test_row_index_is_dense_across_partitions(spark):
     assert dict(numbered) == {key: index for index, key in enumerate(sorted(keys))}
 
 
-def test_exact_quantiles_of_any_distribution(spark):
+@pytest.mark.parametrize("sorted_values", [10**6, 1], ids=["one pass", "narrowed"])
+def test_exact_quantiles_of_any_distribution(spark, monkeypatch, sorted_values):
+    monkeypatch.setattr(ordering, "SORTED_VALUES", sorted_values)
     rng = np.random.default_rng(1)
     groups = {
         None: rng.lognormal(3, 2, 500),

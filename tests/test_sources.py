@@ -187,6 +187,10 @@ def test_an_output_folder_is_never_overwritten(spark, tmp_path):
         ReportFolder.create(spark, tmp_path)
 
 
+def test_a_relative_output_folder_is_recorded_in_full(spark):
+    assert ReportFolder.create(spark, "not/written").path("x").startswith("file:/")
+
+
 def test_scratch_space_lies_in_the_shared_folder_and_only_it_is_cleared(spark, monkeypatch):
     monkeypatch.setattr(scratch, "_OWN_FOLDER", "cleared-by-this-test")
     shared = Path(spark.conf.get("spark.checkpoint.dir"))

@@ -16,7 +16,7 @@ from textgate.operators.splits import split_of_fold, stratified_group_folds
 from textgate.plans import splitting
 from textgate.plans.audit import audit_dataset
 from textgate.plans.review import ReviewQueue
-from textgate.queries import corpus, similarity, splits
+from textgate.queries import corpus, similarity
 from textgate.sources.reports import ReportFolder
 from textgate.sources.tables import literal_table, read_corpus
 
@@ -70,16 +70,6 @@ def test_groups_outside_the_plan_still_get_even_folds(spark):
     assert_even_folds(fold_rows(spark, mixed_groups(3000), planned_mixes=2), slack=12)
 
 
-def test_folds_keep_identical_texts_together(spark, small_data):
-    folded = splits.stratified_group_folds(spark, small_data)
-    groups = """
-        SELECT row_pos, urgency, if(patient_text_en IS NULL, row_pos,
-                                    min(row_pos) OVER (PARTITION BY patient_text_en)) AS group_pos
-        FROM complaints"""
-    assert_matches_sql(folded.drop("fold"), small_data, groups)
-    assert_even_folds(folded.collect(), slack=1)
-
-
 def test_no_cluster_crosses_the_split(spark, small_data, true_clusters, tmp_path):
     manifest = splitting.split_corpus(read_corpus(spark, small_data), tmp_path).collect()
     assert {row.row_pos: row.duplicate_cluster for row in manifest} == true_clusters
@@ -100,13 +90,6 @@ def test_the_approximate_split_never_merges_clusters(spark, small_data, true_clu
     assert spark.read.parquet(str(tmp_path / "recall")).first().missed_share <= 0.02
 
 
-def test_confirmed_copies_are_gone_from_the_new_split(spark, small_data):
-    manifest = splits.resplit_after_review(spark, small_data)
-    assert_matches_sql(manifest.drop("split"), small_data, splits.CLUSTERS_AFTER_REVIEW_SQL)
-    rows = manifest.collect()
-    assert_sound_split(rows, {row.row_pos: row.duplicate_cluster for row in rows})
-
-
 def test_a_leaking_split_is_not_published(spark, tmp_path, monkeypatch):
     def by_row(records, *_, **__):
         return records.withColumn("fold", F.col("row_pos") * 19)

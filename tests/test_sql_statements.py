@@ -6,10 +6,9 @@ import sys
 
 import pytest
 
-from tests.compare import assert_same_table, run_sql
+from tests.compare import assert_same_table, run_sql, run_together
 from tests.samples import OddWarehouse
 from textgate.queries.catalog import all_queries
-from textgate.session import concurrently
 
 QUERIES = all_queries()
 STATEMENT_NAMES = {name: f"{name.upper()}_SQL" for name in QUERIES} | {
@@ -34,19 +33,9 @@ def warehouse(request, spark, tiny_data, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(spark, warehouse):
-    """Small queries spend their time waiting on each other's stages, so they are run together."""
-
-    def attempt(name):
-        try:
-            return QUERIES[name](spark, warehouse).toArrow()
-        except Exception as error:
-            return error
-
-    return dict(zip(STATEMENTS, concurrently(spark, attempt, STATEMENTS)))
+    return run_together(spark, warehouse, STATEMENTS)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_statement(results, warehouse, name):
-    if isinstance(results[name], Exception):
-        raise results[name]
-    assert_same_table(results[name], run_sql(warehouse, STATEMENTS[name]))
+    assert_same_table(results[name].result(), run_sql(warehouse, STATEMENTS[name]))

@@ -53,9 +53,9 @@ def run_profile(spark: SparkSession, csv: str, out: str, spec: CorpusSpec, drop:
     _show(ingest.load_and_profile(spark, csv, out, spec, drop))
 
 
-def run_audit(spark: SparkSession, csv: str, out: str, spec: CorpusSpec) -> None:
+def run_audit(spark: SparkSession, csv: str, out: str, spec: CorpusSpec, approximate: bool) -> None:
     """Audit a CSV corpus and split it."""
-    _show(audit.audit_dataset(spark, csv, out, spec))
+    _show(audit.audit_dataset(spark, csv, out, spec, approximate))
 
 
 def run_validate(spark: SparkSession, data: str, out: str, spec: CorpusSpec) -> None:
@@ -66,29 +66,37 @@ def run_validate(spark: SparkSession, data: str, out: str, spec: CorpusSpec) ->
     result.raise_if_failed()
 
 
-def run_split(spark: SparkSession, data: str, out: str, spec: CorpusSpec, hashed: bool) -> None:
+def run_split(
+    spark: SparkSession, data: str, out: str, spec: CorpusSpec, approximate: bool
+) -> None:
     """Make a stratified split that no near-duplicate cluster crosses."""
-    split = splitting.split_corpus_approximately if hashed else splitting.split_corpus
+    split = splitting.split_corpus_approximately if approximate else splitting.split_corpus
     _show(split_sizes(split(read_corpus(spark, data), out, spec), "split"))
 
 
-def run_resplit(spark: SparkSession, data: str, out: str, spec: CorpusSpec) -> None:
+def run_resplit(
+    spark: SparkSession, data: str, out: str, spec: CorpusSpec, approximate: bool
+) -> None:
     """Remove the confirmed copies and split anew."""
     corpus, reviews = read_corpus(spark, data), read_table(spark, data, "pair_reviews")
-    _show(split_sizes(splitting.resplit_after_review(corpus, reviews, out, spec), "split"))
+    manifest = splitting.resplit_after_review(corpus, reviews, out, spec, approximate=approximate)
+    _show(split_sizes(manifest, "split"))
 
 
-def run_check_split(spark: SparkSession, data: str, spec: CorpusSpec) -> None:
+def run_check_split(spark: SparkSession, data: str, spec: CorpusSpec, approximate: bool) -> None:
     """Fail if a near-duplicate cluster crosses the corpus's own split."""
-    clustered = assign_clusters(fit_text_space(read_corpus(spark, data), spec))
-    require_no_crossing(clustered, "cluster_pos", spec.split)
+    space = fit_text_space(read_corpus(spark, data), spec)
+    require_no_crossing(assign_clusters(space, approximate=approximate), "cluster_pos", spec.split)
 
 
-def run_train(spark: SparkSession, data: str, out: str, run_id: int, spec: CorpusSpec) -> None:
+def run_train(
+    spark: SparkSession, data: str, out: str, run_id: int, spec: CorpusSpec, approximate: bool
+) -> None:
     """Train on a leak-free split and apply the quality gate."""
-    quality = training.train_and_evaluate(read_corpus(spark, data), out, run_id, spec).quality
-    print(quality)
-    if not quality.passed:
+    corpus = read_corpus(spark, data)
+    trained = training.train_and_evaluate(corpus, out, run_id, spec, approximate=approximate)
+    print(trained.quality)
+    if not trained.quality.passed:
         raise GateFailed("The model does not beat the majority baseline")
 
 
@@ -112,10 +120,17 @@ def run_promote(spark: SparkSession, data: str, registry: str, spec: CorpusSpec)
 
 
 def run_lifecycle(
-    spark: SparkSession, csv: str, out: str, registry: str, run_id: int, spec: CorpusSpec
+    spark: SparkSession,
+    csv: str,
+    out: str,
+    registry: str,
+    run_id: int,
+    spec: CorpusSpec,
+    approximate: bool,
 ) -> None:
     """Validate, train, export and promote. The same run id resumes a stopped run."""
-    stages = Lifecycle(spark, csv, out, ModelRegistry(spark, registry), run_id, spec).run()
+    versions = ModelRegistry(spark, registry)
+    stages = Lifecycle(spark, csv, out, versions, run_id, spec, approximate=approximate).run()
     _show(stages)
     failed = stages.where(F.col("status") == "failed").first()
     if failed:
@@ -192,7 +207,7 @@ OPTIONS = {
     "run_id": {"required": True, "type": int, "help": "the number of the run"},
     "spec": {"type": corpus_spec, "default": COMPLAINTS, "help": 'column roles: {"text": "body"}'},
     "drop": {"nargs": "*", "default": TRANSLATIONS, "help": "the columns to leave out"},
-    "hashed": {"action": "store_true", "help": "find clusters approximately, for a huge corpus"},
+    "approximate": {"action": "store_true", "help": "search by hashing, for a huge corpus"},
     "watch": {"required": True, "choices": MONITORS, "help": "the table to maintain"},
     "interval": {"help": 'time between batches, such as "1 minute"; default: catch up and stop'},
     "horizon": {"help": 'how late a row can be, such as "3 days"; default: no limit'},

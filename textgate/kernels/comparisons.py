@@ -12,11 +12,18 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from textgate.kernels.components import connect
 from textgate.kernels.products import BlockProducts, pair_products
-from textgate.kernels.signatures import TOLERANCE, allowed_loss, decode_sketches, sketch
-from textgate.kernels.vectors import Vectors, vectorize
+from textgate.kernels.signatures import (
+    TOLERANCE,
+    allowed_loss,
+    decode_sketches,
+    sketch,
+    sketch_width,
+)
+from textgate.kernels.vectors import vectorize
 
 # A tile either compares its texts among themselves, or a left block with a right block.
 WITHIN, LEFT, RIGHT = 0, 1, 2
@@ -104,6 +111,11 @@ class TextTile(Tile):
         super().__init__(table)
         self.vectors = vectorize(self.table, common)
 
+    def sketches(self, threshold: float) -> np.ndarray:
+        """Sketches of a width that suits these texts."""
+        mean_length = pc.mean(pc.utf8_length(self.table["text"])).as_py()
+        return sketch(self.vectors, sketch_width(mean_length, threshold))
+
     @cached_property
     def exact_products(self) -> BlockProducts:
         """Built only if some strip is crowded with candidates."""
@@ -132,23 +144,23 @@ def screen(table: pa.Table, threshold: float) -> Iterator[pa.Table]:
     yield tile.spanning_links(roots)
 
 
-def links(table: pa.Table, common: pd.Series, threshold: float, width: int) -> Iterator[pa.Table]:
+def links(table: pa.Table, common: pd.Series, threshold: float) -> Iterator[pa.Table]:
     """Links that connect the texts exactly as the pairs at or above the threshold would."""
     tile = TextTile(table, common)
     roots = np.arange(tile.height)
-    for left, right in tile.candidates(sketch(tile.vectors, width), threshold, roots):
+    for left, right in tile.candidates(tile.sketches(threshold), threshold, roots):
         alike = _reaches(tile.cosines(left, right), threshold)
         connect(roots, left[alike], right[alike])
     yield tile.spanning_links(roots)
 
 
 def pairs(
-    table: pa.Table, common: pd.Series, threshold: float, width: int, carried: Sequence[str]
+    table: pa.Table, common: pd.Series, threshold: float, carried: Sequence[str]
 ) -> Iterator[pa.Table]:
     """Every pair at or above the threshold, with its cosine and both texts' `carried` columns."""
     tile = TextTile(table, common)
     docs = tile.column("doc")
-    for left, right in tile.candidates(sketch(tile.vectors, width), threshold):
+    for left, right in tile.candidates(tile.sketches(threshold), threshold):
         similarity = tile.cosines(left, right)
         alike = _reaches(similarity, threshold)
         ends = {"left": left[alike], "right": right[alike]}
@@ -158,14 +170,14 @@ def pairs(
         yield pa.table(found)
 
 
-def nearest(table: pa.Table, common: pd.Series, floor: float, width: int) -> Iterator[pa.Table]:
+def nearest(table: pa.Table, common: pd.Series, floor: float) -> Iterator[pa.Table]:
     """Each text's most similar partner, if it shares a gram with any; certain from `floor` up.
 
     The partner with the highest upper bound is scored first. After that, only those whose bound
     is above the best score so far can still win.
     """
     tile = TextTile(table, common)
-    upper_bounds = _upper_bounds(tile.vectors, floor, width)
+    upper_bounds = _upper_bounds(tile, floor)
     best, partner = np.zeros(tile.height), np.zeros(tile.height, int)
     for rows, others in tile.strips():
         bounds = tile.partners_only(upper_bounds(rows, others), rows, others)
@@ -184,13 +196,11 @@ def nearest(table: pa.Table, common: pd.Series, floor: float, width: int) -> Ite
     yield pa.table({**found, "similarity": best}).filter(best > 0)
 
 
-def _upper_bounds(
-    vectors: Vectors, floor: float, width: int
-) -> Callable[[slice, slice], np.ndarray]:
+def _upper_bounds(tile: TextTile, floor: float) -> Callable[[slice, slice], np.ndarray]:
     """Sketches tell high similarities apart. Low ones need closer, costlier bounds."""
     if floor < SKETCH_FLOOR:
-        return BlockProducts.upper_bounds(vectors).between
-    sketches = sketch(vectors, width)
+        return BlockProducts.upper_bounds(tile.vectors).between
+    sketches = tile.sketches(floor)
     return lambda left, right: sketches[left] @ sketches[right].T
 
 

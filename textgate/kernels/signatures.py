@@ -9,6 +9,8 @@ from textgate.kernels.vectors import Vectors, scramble
 
 # Slack that keeps single-precision error from ever hiding a pair.
 TOLERANCE = 1e-4
+MIN_SKETCH_WIDTH, MAX_SKETCH_WIDTH = 256, 4096
+CACHE_ROWS = 64
 MINHASHES = 256
 # Arrivals per min-hash; all but one in 150 then get at least one.
 ARRIVALS = 5
@@ -17,15 +19,25 @@ ARRIVALS = 5
 SKETCH_LEVELS = np.concatenate([[0], np.geomspace(2**-8, 1 + TOLERANCE, 255)]).astype(np.float32)
 
 
+def sketch_width(mean_length: float, threshold: float) -> int:
+    """Cells per sketch: about as many as a text has grams, and more for a lower threshold."""
+    wanted = mean_length * (1 + 5 * (1 - threshold))
+    return int(np.clip(128 * np.ceil(wanted / 128), MIN_SKETCH_WIDTH, MAX_SKETCH_WIDTH))
+
+
 def sketch(vectors: Vectors, width: int) -> np.ndarray:
     """Hash the grams into `width` cells and keep the length of the vector within each.
 
     By Cauchy-Schwarz, the product of two sketches is never below the cosine of the two texts.
     """
     cell_of = (vectors.grams % width).astype(np.int32)
-    cells = vectors.rows * width + cell_of[vectors.columns]
-    mass = np.bincount(cells, vectors.weights**2, vectors.height * width).astype(np.float32)
-    return np.sqrt(mass).reshape(vectors.height, width)
+    sketches = np.empty((vectors.height, width), np.float32)
+    for start in range(0, vectors.height, CACHE_ROWS):
+        part = sketches[start : start + CACHE_ROWS]
+        entries = slice(vectors.starts[start], vectors.starts[start + len(part)])
+        cells = (vectors.rows[entries] - start) * width + cell_of[vectors.columns[entries]]
+        part.ravel()[:] = np.bincount(cells, vectors.weights[entries] ** 2, part.size)
+    return np.sqrt(sketches, out=sketches)
 
 
 def encode_sketches(sketches: np.ndarray) -> pa.Array:

@@ -21,17 +21,23 @@ def cluster_name() -> Column:
     return name.alias("duplicate_cluster")
 
 
-def assign_clusters(space: TextSpace, threshold: float = NEAR_DUPLICATE_SIMILARITY) -> DataFrame:
+def assign_clusters(
+    space: TextSpace, threshold: float = NEAR_DUPLICATE_SIMILARITY, approximate: bool = False
+) -> DataFrame:
     """The corpus with `cluster_pos`, the smallest position in each record's cluster.
 
     Membership is transitive, so two members may be less alike than the threshold. A record that
     is linked to no other, such as one with blank text, is a cluster of its own.
+
+    With `approximate` the search takes near-linear time. A true cluster may then, rarely, come
+    back in pieces, but two are never merged.
     """
-    return with_clusters(space, text_components(space, exact_groups(space, threshold), threshold))
+    groups = hashed_groups(space, threshold) if approximate else exact_groups(space, threshold)
+    return with_clusters(space, text_components(space, groups, threshold))
 
 
 def hashed_components(space: TextSpace, threshold: float = NEAR_DUPLICATE_SIMILARITY) -> DataFrame:
-    """Components of texts in near-linear time. A true one may come in pieces; none are merged."""
+    """The stored (node, component) table of the texts, as the approximate search finds it."""
     components = text_components(space, hashed_groups(space, threshold), threshold)
     return materialize(components, "components").frame
 

@@ -153,9 +153,9 @@ def prediction_parity(predictions: DataFrame, spec: CorpusSpec = COMPLAINTS) ->
         F.max(F.when(exported, F.col("prediction")))
     )
     faults = {
-        "mismatches": F.count_if(F.col(NATIVE) & F.col(EXPORTED) & ~F.col("same")),
-        "missing_exported": F.count_if(~F.col(EXPORTED)),
-        "missing_native": F.count_if(~F.col(NATIVE)),
+        "mismatches": F.count_if(F.col("native") & F.col("exported") & ~F.col("same")),
+        "missing_exported": F.count_if(~F.col("exported")),
+        "missing_native": F.count_if(~F.col("native")),
     }
     return (
         predictions.where((F.col("held_out") == TEST) & (native | exported))

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from textgate.functions.logic import any_of
+from textgate.functions.logic import any_of, named
 from textgate.operators.joins import join_null_safe
 from textgate.sources.scratch import materialize
 
 # `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.
 ROW_BITS = 33
 # Values are first binned on a log scale, this many bins to each factor of e.
-BINS_PER_E = 512
+BINS_PER_E = 64
+# A wanted bin with more distinct values than one task should sort is cut into equal parts.
+SORTED_VALUES = 2_000_000
+BIN_PARTS = 4096
 
 
 def row_index(frame: DataFrame, order: Sequence[str], name: str = "row_index") -> DataFrame:
@@ -49,7 +52,8 @@ def exact_quantiles(
 ) -> DataFrame:
     """Exact quantiles of the non-null values of each group, whatever the group's size.
 
-    A histogram shows which few bins hold the wanted ranks, and only those bins are sorted.
+    A histogram shows which few bins hold the wanted ranks. Those are binned again until each is
+    measured to be small, and only then sorted.
 
     Args:
         frame: The rows.
@@ -64,31 +68,56 @@ def exact_quantiles(
         The keys, `samples` and the quantiles, for each group that has a value.
     """
     number = F.col(value)
-    counts = (
+    log_bin = F.rint(F.signum("_value") * F.log1p(F.abs("_value")) * BINS_PER_E)
+    values = (
         frame.where(number.isNotNull())
         .groupBy(*keys, number.cast("double").alias("_value"))
         .agg((F.sum(weight) if weight else F.count("*")).alias("_count"))
-        .withColumn("_bin", F.rint(F.signum("_value") * F.log1p(F.abs("_value")) * BINS_PER_E))
+        .withColumn("_bin", log_bin)
     )
     ranks = {name: _Rank(quantile) for name, quantile in quantiles.items()}
-    group = Window.partitionBy(*keys)
-    wanted_bins = (
-        counts.groupBy(*keys, "_bin")
-        .agg(F.sum("_count").alias("_count"))
-        .withColumn("_before", _total_before(group.orderBy("_bin")))
-        .withColumn("samples", F.sum("_count").over(group))
-        .where(any_of(_covers(rank.lower) | _covers(rank.upper) for rank in ranks.values()))
-        .select(*keys, "_bin", F.col("_before").alias("_offset"), "samples")
-    )
-    within_bin = Window.partitionBy(*keys, "_bin").orderBy("_value")
+    while True:
+        narrowed = _keep_wanted_bins(values, keys, ranks.values())
+        stored = materialize(narrowed, "quantile-bins", largest=F.max("_bin_values"))
+        values = stored.frame.drop("_bin_values")
+        if stored.totals["largest"] <= SORTED_VALUES:
+            break
+    within_bin = Window.partitionBy(*keys, "_offset").orderBy("_value")
     return (
-        join_null_safe(counts, wanted_bins, [*keys, "_bin"])
-        .withColumn("_before", F.col("_offset") + _total_before(within_bin))
+        values.withColumn("_before", F.col("_offset") + _total_before(within_bin))
         .groupBy(*keys, "samples")
         .agg(*(rank.pick(interpolate).alias(name) for name, rank in ranks.items()))
     )
 
 
+def _keep_wanted_bins(values: DataFrame, keys: Sequence[str], ranks: Iterable[_Rank]) -> DataFrame:
+    """The values whose `_bin` holds a wanted rank, each with a finer `_bin` for another pass.
+
+    They also get their group's `samples` and `_offset`, the rank at which their bin starts.
+    """
+    is_first_pass = "_offset" not in values.columns
+    span = list(keys) if is_first_pass else [*keys, "samples", "_offset"]
+    whole_span = Window.partitionBy(*span)
+    before = _total_before(whole_span.orderBy("_bin"))
+    if is_first_pass:
+        placement = {"_before": before, "samples": F.sum("_count").over(whole_span)}
+    else:
+        placement = {"_before": F.col("_offset") + before}
+    extent = named(_bin_values=F.count("*"), _low=F.min("_value"), _high=F.max("_value"))
+    wanted = (
+        values.groupBy(*span, "_bin")
+        .agg(F.sum("_count").alias("_count"), *extent)
+        .withColumns(placement)
+        .where(any_of(_covers(rank.lower) | _covers(rank.upper) for rank in ranks))
+        .drop("_count")
+    )
+    position = F.try_divide(F.col("_value") - F.col("_low"), F.col("_high") - F.col("_low"))
+    finer = named(_offset=F.col("_before"), _bin=F.rint(position * BIN_PARTS))
+    return join_null_safe(values, wanted, [*span, "_bin"]).select(
+        *keys, "samples", "_value", "_count", "_bin_values", *finer
+    )
+
+
 class _Rank:
     """The zero-based rank (samples - 1)q, kept in integers so that no rank is off by one."""
 

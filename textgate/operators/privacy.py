@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textgate.functions.logic import any_of, named
-from textgate.functions.text import characters, has_content
-from textgate.operators.traffic import once_per_request
+from textgate.functions.text import characters, digest, has_content
+from textgate.operators.joins import join_groups
 from textgate.sources.scratch import Stored, materialize
 
 # Up to this many bytes of canaries, each is simply tried on every value.
@@ -79,10 +79,8 @@ def echoed_requests(requests: DataFrame, log: DataFrame) -> DataFrame:
     Returns:
         request_id, ts, instance_id, status, is_canary, characters.
     """
-    texts = once_per_request(requests.where(has_content("text")), "text", "is_canary")
-    lines = once_per_request(
-        log.where(F.col("message").isNotNull()), "ts", "instance_id", "status", "message"
-    )
+    texts = requests.where(has_content("text")).dropDuplicates(["request_id"])
+    lines = log.where(F.col("message").isNotNull()).dropDuplicates(["request_id"])
     return (
         lines.join(texts, "request_id")
         .where(F.contains("message", "text"))
@@ -92,36 +90,48 @@ def echoed_requests(requests: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def _containing_any(values: DataFrame, canaries: Stored) -> DataFrame:
-    """The values that contain a canary, by an equi-join that suits any number of canaries.
+    """The values that contain a canary, by equi-joins that suit any number of canaries.
 
-    Each canary is indexed under its rarest window, so that canaries with a common opening do not
-    all become candidates for the same value. Every window of a value is then looked up.
+    Every window of a value is looked up in an index of the canaries, and only the matches are
+    checked in full.
     """
-    size = F.array_max(F.filter(F.lit(list(WINDOW_BYTES)), lambda n: n <= F.octet_length("canary")))
-    windows = _windows(canaries.frame.withColumn("size", size), "canary")
-    rarest = F.min(F.struct("count", "window"))["window"]
-    anchors = (
-        windows.join(windows.groupBy("window").count(), "window")
-        .groupBy("canary", "size")
-        .agg(rarest.alias("window"))
-    )
-    index = materialize(anchors, "anchors", sizes=F.collect_set("size"))
+    values = materialize(values.withColumn("value_key", digest("value")), "values").frame
+    keyed = canaries.frame.withColumn("canary_key", digest("canary"))
+    index = _index_canaries(keyed)
     sized = values.withColumn("size", F.explode(F.lit(sorted(index.totals["sizes"]))))
     return (
         _windows(sized, "value")
         .join(index.for_join(), ["size", "window"])
+        .select("value_key", "canary_key")
+        .distinct()
+        .join(keyed, "canary_key")
+        .join(values, "value_key")
         .where(F.contains("value", "canary"))
         .select("value")
         .distinct()
     )
 
 
+def _index_canaries(canaries: DataFrame) -> Stored:
+    """Each canary under its rarest window, so that a common opening makes no common candidate."""
+    size = F.array_max(F.filter(F.lit(list(WINDOW_BYTES)), lambda n: n <= F.octet_length("canary")))
+    windows = _windows(canaries.withColumn("size", size), "canary")
+    counts = materialize(windows.groupBy("window").count(), "windows")
+    anchors = (
+        join_groups(windows, counts, "window", size="count", salt="canary_key")
+        .groupBy("canary_key", "size")
+        .agg(F.min_by("window", "count").alias("window"))
+    )
+    return materialize(anchors, "anchors", sizes=F.collect_set("size"))
+
+
 def _windows(rows: DataFrame, text: str) -> DataFrame:
-    """One row per `window` of `size` bytes in the text."""
+    """One row per `window` of `size` bytes, with the text's `<text>_key` in place of the text."""
     last_start = F.octet_length("bytes") - F.col("size") + 1
+    window = F.xxhash64(F.substr("bytes", "start", "size"))
     return (
         rows.withColumn("bytes", F.col(text).cast("binary"))
         .where(last_start >= 1)
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-        .select(text, "size", F.xxhash64(F.substr("bytes", "start", "size")).alias("window"))
+        .select(f"{text}_key", "size", window.alias("window"))
     )

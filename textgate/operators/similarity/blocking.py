@@ -17,6 +17,7 @@ from textgate.kernels.signatures import (
     encode_sketches,
     prefix_entries,
     sketch,
+    sketch_width,
 )
 from textgate.kernels.vectors import Vectors
 from textgate.operators.joins import join_groups
@@ -120,7 +121,7 @@ def in_sample(space: TextSpace, doc: str = "doc") -> Column:
 
 def _sketch_groups(space: TextSpace, threshold: float) -> Groups:
     """Each text's sketch under each of its prefix grams, or just once if that is cheaper."""
-    width, indexed = space.sketch_width, _index_pays_off(space, threshold)
+    width, indexed = sketch_width(space.mean_length, threshold), _index_pays_off(space, threshold)
 
     def summarize(vectors: Vectors) -> dict[str, pa.Array]:
         columns = {"sketch": encode_sketches(sketch(vectors, width))}

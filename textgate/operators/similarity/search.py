@@ -38,10 +38,10 @@ def text_pairs(
     Returns:
         left, right, similarity, and left_<name> and right_<name> for each carried column.
     """
-    common, width = space.common, space.sketch_width
+    common = space.common
     extra = "".join(f", left_{name} long, right_{name} long" for name in carried)
     return Tiling(groups, space.limits.text_block, settled).compare(
-        lambda tile: pairs(tile, common.value, threshold, width, carried),
+        lambda tile: pairs(tile, common.value, threshold, carried),
         f"left long, right long, similarity double{extra}",
     )
 
@@ -52,10 +52,10 @@ def text_components(space: TextSpace, groups: Groups, threshold: float) -> DataF
     Returns:
         node, component, for each text that has a partner.
     """
-    common, width = space.common, space.sketch_width
+    common = space.common
     return linked_components(
         Tiling(groups, space.limits.text_block),
-        lambda tile: links(tile, common.value, threshold, width),
+        lambda tile: links(tile, common.value, threshold),
     )
 
 
@@ -95,12 +95,10 @@ def text_neighbors(
     Returns:
         doc, neighbor, similarity.
     """
-    common, width = space.common, space.sketch_width
+    common = space.common
 
     def search(tiling: Tiling) -> DataFrame:
-        return tiling.compare(
-            lambda tile: nearest(tile, common.value, floor, width), NEIGHBOR_SCHEMA
-        )
+        return tiling.compare(lambda tile: nearest(tile, common.value, floor), NEIGHBOR_SCHEMA)
 
     tiling = Tiling(groups, space.limits.nearest_block)
     pilot = None if good_enough is None else tiling.pilot()

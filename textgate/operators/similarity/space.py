@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
@@ -76,10 +75,9 @@ class TextSpace:
     limits: SearchLimits
 
     @property
-    def sketch_width(self) -> int:
-        """Cells per sketch. To tell texts apart it needs about as many as they have grams."""
-        mean_length = self.texts.totals["size"] / max(1, self.texts.rows) - TEXT_OVERHEAD
-        return min(4096, max(256, 128 * math.ceil(2 * mean_length / 128)))
+    def mean_length(self) -> float:
+        """The mean number of characters in a text."""
+        return self.texts.totals["size"] / max(1, self.texts.rows) - TEXT_OVERHEAD
 
     def describe(
         self,

@@ -105,7 +105,7 @@ class Tiling:
         tiles = self.blocks.tiles if self.blocks else 0
         waves = math.ceil(packs / PACKS_PER_TASK / cores)
         tasks = min(max(tiles, waves * cores), MAX_TASK_WAVES * task_count(self.spark))
-        task = F.pmod(F.pmod(F.xxhash64("owner"), tasks) + F.col("tile"), tasks).cast("int")
+        task = F.pmod(F.pmod(or_zero("owner"), tasks) + F.col("tile"), tasks).cast("int")
         return (
             self._lay_out(packs)
             .withColumn("task", task)
@@ -204,7 +204,7 @@ def _pairs_among(blocks: Column) -> Column:
 
 
 def _tile_number(low: Column, high: Column, open_blocks: Column) -> Column:
-    """Number a group's tiles without gaps, so that they land on different tasks."""
+    """Number a group's tiles without gaps, so that each gets its own task, the costlier first."""
     open_tiles = _pairs_among(open_blocks + 1)
     return (
         F.when(high >= open_blocks, open_tiles + (high - open_blocks) * open_blocks)

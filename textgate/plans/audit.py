@@ -21,12 +21,19 @@ from textgate.sources.scratch import materialize
 
 
 def audit_dataset(
-    spark: SparkSession, csv_path: str, output_dir: str, spec: CorpusSpec = COMPLAINTS
+    spark: SparkSession,
+    csv_path: str,
+    output_dir: str,
+    spec: CorpusSpec = COMPLAINTS,
+    approximate: bool = False,
 ) -> DataFrame:
     """Audit readiness, balance, copies, label words and subgroups, then split the corpus.
 
     Writes one table per finding and the split's `manifest` and `split_counts`. Returns the
     closing figures, which are also written as `summary`.
+
+    The exact histogram takes quadratic time. `approximate` searches by hashing instead and also
+    writes its `recall`; similarities below the template band are then understated.
     """
     delivered = read_corpus_csv(spark, csv_path, spec)
     require_columns(delivered, spec.record_id, spec.text, spec.label, spec.subgroup)
@@ -34,7 +41,7 @@ def audit_dataset(
     corpus = materialize(delivered, "corpus").frame
     similarity, findings = side_by_side(
         spark,
-        lambda: _audit_similarity(corpus, reports, spec),
+        lambda: _audit_similarity(corpus, reports, spec, approximate),
         lambda: reports.write_all(_plain_findings(corpus, spec)),
     )
     duplicates, split_sizes = similarity
@@ -93,11 +100,16 @@ def _plain_findings(corpus: DataFrame, spec: CorpusSpec) -> dict[str, DataFrame]
 
 
 def _audit_similarity(
-    corpus: DataFrame, reports: ReportFolder, spec: CorpusSpec
+    corpus: DataFrame, reports: ReportFolder, spec: CorpusSpec, approximate: bool
 ) -> tuple[DataFrame, DataFrame]:
     """Write the similarity findings and the split. Returns one row of figures for each."""
     space = fit_text_space(corpus, spec)
-    nearest, pairs = near_duplicates.nearest_and_pairs(space)
+    if approximate:
+        nearest = near_duplicates.approximate_neighbors(space)
+        pairs = near_duplicates.hashed_text_pairs(space)
+        reports.write("recall", pair_recall(space, pairs))
+    else:
+        nearest, pairs = near_duplicates.nearest_and_pairs(space)
 
     def write_findings() -> None:
         reports.write("similarity_bands", near_duplicates.similarity_bands(nearest))
@@ -105,7 +117,8 @@ def _audit_similarity(
         reports.write("candidate_pairs", near_duplicates.review_pairs(space, pairs))
 
     def split() -> DataFrame:
-        return publish_split(with_clusters(space, dense_components(pairs)), reports, spec)
+        clustered = with_clusters(space, dense_components(pairs))
+        return publish_split(clustered, reports, spec, approximate=approximate)
 
     manifest, _ = side_by_side(corpus.sparkSession, split, write_findings)
     sizes = (F.count_if(F.col("split") == name).alias(f"{name}_records") for name in SPLITS)

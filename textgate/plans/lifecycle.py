@@ -51,6 +51,7 @@ class Lifecycle:
     spec: CorpusSpec = COMPLAINTS
     settings: ForestSettings = ForestSettings()
     min_valid_rows: int = MIN_VALID_ROWS
+    approximate: bool = False
     _outputs: dict[str, Any] = field(default_factory=dict, init=False)
 
     def run(self) -> DataFrame:
@@ -79,7 +80,8 @@ class Lifecycle:
         needed = (spec.position, spec.record_id, spec.text, spec.label)
         require_columns(delivered, *needed)
         # The pinned copy holds text, so it is kept apart from the run's records.
-        pinned = files.join(self.output_dir, "datasets", files.unique_name(f"run-{self.run_id}"))
+        datasets = files.qualified(self.spark, files.join(self.output_dir, "datasets"))
+        pinned = files.join(datasets, files.unique_name(f"run-{self.run_id}"))
         delivered.select(*needed).write.parquet(pinned)
         corpus = self.spark.read.parquet(pinned)
         checks = corpus_checks(corpus.where(spec.is_valid()), spec, self.min_valid_rows)
@@ -94,8 +96,9 @@ class Lifecycle:
 
     def train_and_evaluate(self, folder: ReportFolder) -> Verdict:
         """Train on a leak-free split. Observes the model's lead over the baseline in macro-F1."""
+        corpus = self._read("corpus")
         run = training.train_and_evaluate(
-            self._read("corpus"), folder.root, self.run_id, self.spec, self.settings
+            corpus, folder.root, self.run_id, self.spec, self.settings, self.approximate
         )
         quality = run.quality
         lead = None if quality.model_f1 is None else quality.model_f1 - quality.baseline_f1

@@ -17,6 +17,7 @@ from textgate.operators.labels import map_labels, unmapped_labels
 from textgate.operators.profile import label_distribution
 from textgate.operators.similarity import fit_text_space
 from textgate.operators.tfidf import fit_vocabulary, term_counts, unit_weights
+from textgate.session import side_by_side
 from textgate.sources.reports import ReportFolder
 from textgate.sources.scratch import store
 
@@ -47,7 +48,12 @@ def validate_data(
     Writes `gate_report`, `schema.json` and `class_counts`, whether the gate passes or not.
     """
     reports = ReportFolder.create(corpus.sparkSession, output_dir)
-    checks = corpus_checks(corpus, spec, min_valid_rows) + file_checks(stored, pointers)
+    of_corpus, of_files = side_by_side(
+        corpus.sparkSession,
+        lambda: corpus_checks(corpus, spec, min_valid_rows),
+        lambda: file_checks(stored, pointers),
+    )
+    checks = of_corpus + of_files
     reports.write_record("schema", dict(corpus.dtypes))
     tables = {"gate_report": gate_report(corpus.sparkSession, checks)}
     if spec.label in corpus.columns:
@@ -65,11 +71,12 @@ def remove_exact_copies(
 
 
 def remove_near_copies(
-    corpus: DataFrame, output_dir: str, spec: CorpusSpec = COMPLAINTS
+    corpus: DataFrame, output_dir: str, spec: CorpusSpec = COMPLAINTS, approximate: bool = False
 ) -> DataFrame:
     """Write and return `survivors`: the first record of each cluster, with the count `removed`."""
     reports = ReportFolder.create(corpus.sparkSession, output_dir)
-    firsts = keep_first(assign_clusters(fit_text_space(corpus, spec)), F.col("cluster_pos"), spec)
+    clustered = assign_clusters(fit_text_space(corpus, spec), approximate=approximate)
+    firsts = keep_first(clustered, F.col("cluster_pos"), spec)
     return reports.write("survivors", corpus.join(firsts, spec.position))
 
 

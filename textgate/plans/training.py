@@ -21,9 +21,10 @@ from textgate.operators.evaluation import beats, class_metrics, confusion_matrix
 from textgate.operators.labels import invalid_records
 from textgate.operators.similarity import fit_text_space
 from textgate.plans.splitting import publish_split
+from textgate.session import side_by_side
 from textgate.sources import files
 from textgate.sources.reports import ReportFolder
-from textgate.sources.scratch import materialize
+from textgate.sources.scratch import materialize, store
 
 
 @dataclass(frozen=True)
@@ -57,43 +58,34 @@ def train_and_evaluate(
     run_id: int,
     spec: CorpusSpec = COMPLAINTS,
     settings: ForestSettings = ForestSettings(),
+    approximate: bool = False,
 ) -> TrainingRun:
     """Remove copies, split without leakage, train, and apply the quality gate on the test rows.
 
     Writes, under `run-<run_id>`: `manifest`, `split_counts`, `bundle`, `predictions`,
     `invalid_records`, `confusion_matrix`, `class_metrics`, `ordinal_errors` and `run.json`.
     The predictions list every kept record with its split; only test rows have classes.
+    `approximate` finds the clusters by hashing, for a corpus too large for the exact search.
     """
     require_columns(corpus, spec.position, spec.record_id, spec.text, spec.label)
     spark = corpus.sparkSession
     reports = ReportFolder.create(spark, run_folder(output_dir, run_id))
-    dataset = _split_distinct_texts(corpus, reports, spec, settings.seed)
-    is_test = F.col("split") == TEST
-
-    classifier, baseline = train(dataset.where(F.col("split") == TRAIN), spec, settings)
-    bundle = save_bundle(spark, classifier, reports.path("bundle"))
-    predicted = (
-        classifier.predict(dataset.where(is_test), spec.text)
-        .withColumn("baseline_prediction", F.lit(baseline))
-        .unionByName(dataset.where(~is_test), allowMissingColumns=True)
+    dataset, dataset_md5, invalid_count = side_by_side(
+        spark,
+        lambda: _split_distinct_texts(corpus, reports, spec, settings.seed, approximate),
+        lambda: dataset_fingerprint(corpus, spec),
+        lambda: store(invalid_records(corpus, spec), reports.path("invalid_records")).rows,
     )
-    predictions = reports.write("predictions", predicted.drop(spec.text))
-
-    scored = predictions.where(is_test)
-    written = reports.write_all(
-        {
-            "invalid_records": invalid_records(corpus, spec),
-            "confusion_matrix": confusion_matrix(scored, ["split"], spec),
-            "class_metrics": class_metrics(scored, ["split"], spec),
-            "ordinal_errors": ordinal_errors(scored, ["split"], spec),
-        }
+    classifier, baseline = train(dataset.where(F.col("split") == TRAIN), spec, settings)
+    bundle, (predictions, quality) = side_by_side(
+        spark,
+        lambda: save_bundle(spark, classifier, reports.path("bundle")),
+        lambda: _evaluate(classifier, baseline, dataset, reports, spec),
     )
-    quality = Quality.measure(scored, baseline, spec)
-    dataset_md5 = dataset_fingerprint(corpus, spec)
     record = {
         "run_id": run_id,
         "dataset_md5": dataset_md5,
-        "invalid_records": written["invalid_records"].count(),
+        "invalid_records": invalid_count,
         "settings": asdict(settings),
         "baseline_class": baseline,
         "quality_gate": asdict(quality),
@@ -162,16 +154,43 @@ def check_reload_parity(
 
 
 def _split_distinct_texts(
-    corpus: DataFrame, reports: ReportFolder, spec: CorpusSpec, seed: int
+    corpus: DataFrame, reports: ReportFolder, spec: CorpusSpec, seed: int, approximate: bool
 ) -> DataFrame:
     """The first valid record of each text, with its `split`.
 
     Clusters are found over all records, because an invalid one can still link two valid ones.
     """
     firsts = keep_first(corpus.where(spec.is_valid()), digest(spec.text), spec)
-    clustered = assign_clusters(fit_text_space(corpus, spec)).join(firsts, spec.position)
-    manifest = publish_split(clustered, reports, spec, seed)
+    clustered = assign_clusters(fit_text_space(corpus, spec), approximate=approximate)
+    kept = clustered.join(firsts, spec.position)
+    manifest = publish_split(kept, reports, spec, seed, approximate)
     dataset = corpus.select(spec.position, spec.label, spec.text).join(
         manifest.select(spec.position, "split"), spec.position
     )
     return materialize(dataset, "dataset").frame
+
+
+def _evaluate(
+    classifier: TextClassifier,
+    baseline: str,
+    dataset: DataFrame,
+    reports: ReportFolder,
+    spec: CorpusSpec,
+) -> tuple[DataFrame, Quality]:
+    """Write the predictions and the reports on them, and apply the quality gate."""
+    is_test = F.col("split") == TEST
+    predicted = (
+        classifier.predict(dataset.where(is_test), spec.text)
+        .withColumn("baseline_prediction", F.lit(baseline))
+        .unionByName(dataset.where(~is_test), allowMissingColumns=True)
+    )
+    predictions = reports.write("predictions", predicted.drop(spec.text))
+    scored = predictions.where(is_test)
+    reports.write_all(
+        {
+            "confusion_matrix": confusion_matrix(scored, ["split"], spec),
+            "class_metrics": class_metrics(scored, ["split"], spec),
+            "ordinal_errors": ordinal_errors(scored, ["split"], spec),
+        }
+    )
+    return predictions, Quality.measure(scored, baseline, spec)

@@ -22,10 +22,13 @@ class ReportFolder:
 
     @classmethod
     def create(cls, spark: SparkSession, root: str) -> ReportFolder:
-        """Claim a new or empty folder, so that a clash shows before any work is done."""
+        """Claim a new or empty folder, so that a clash shows before any work is done.
+
+        The path is made absolute, because records and the registry point into the folder.
+        """
         if files.list_names(spark, root):
             raise InputError(f"The output folder is not empty: {root}")
-        return cls(spark, str(root))
+        return cls(spark, files.qualified(spark, root))
 
     def path(self, name: str) -> str:
         """Where the named output goes."""
