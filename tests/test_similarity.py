@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import Similarities
 from tests.samples import corpus_of, odd_texts
-from textgate.operators import clusters, near_duplicates
+from textgate import InputError
+from textgate.operators import clusters, near_duplicates, neighbors
 from textgate.operators.similarity import SearchLimits, fit_text_space, tiles
 from textgate.operators.similarity.blocking import whole_corpus
 from textgate.operators.similarity.recall import pair_recall
@@ -52,7 +53,7 @@ def scores(pairs):
 
 def test_a_corpus_worked_out_by_hand(spark):
     space = fit_text_space(corpus_of(spark, ["a b", "A b q", "a", "z"]))
-    nearest = dict(near_duplicates.nearest_similarity(space).collect())
+    nearest = dict(neighbors.nearest_similarity(space).collect())
     assert nearest == pytest.approx({0: 1, 1: 1, 2: 0.629228, 3: 0}, abs=1e-6)
     assert scores(near_duplicates.near_duplicate_pairs(space)) == pytest.approx({(0, 1): 1})
 
@@ -61,11 +62,16 @@ def test_a_corpus_worked_out_by_hand(spark):
 def test_a_corpus_with_nothing_to_compare(spark, texts):
     space = fit_text_space(corpus_of(spark, texts))
     alone = range(len(texts))
-    assert dict(near_duplicates.nearest_similarity(space).collect()) == dict.fromkeys(alone, 0)
+    assert dict(neighbors.nearest_similarity(space).collect()) == dict.fromkeys(alone, 0)
     clustered = clusters.with_clusters(space, clusters.hashed_components(space))
     assert sorted(row.cluster_pos for row in clustered.collect()) == list(alone)
 
 
+def test_a_column_that_a_search_would_add_is_refused_at_once(spark):
+    with pytest.raises(InputError, match="similarity"):
+        fit_text_space(corpus_of(spark, ["text"]).withColumn("similarity", F.lit(1)))
+
+
 def test_weights_when_the_vocabulary_is_too_large_to_broadcast(space):
     assert len(space.common.value) <= TIGHT.common_grams < len(TRUTH.terms)
     expected = {(i, TRUTH.terms[j]): TRUTH.weights[i, j] for i, j in zip(*TRUTH.weights.nonzero())}
@@ -85,7 +91,7 @@ def test_clusters_through_screening_without_the_index(space):
 
 
 def test_nearest_similarity_across_many_tiles(space):
-    nearest = dict(near_duplicates.nearest_similarity(space).collect())
+    nearest = dict(neighbors.nearest_similarity(space).collect())
     assert nearest == pytest.approx(TRUTH.nearest(), abs=1e-12)
 
 
@@ -131,7 +137,7 @@ def assert_close_neighbors(rows, truth):
 
 
 def test_approximate_neighbors_in_crowded_groups(space):
-    assert_close_neighbors(near_duplicates.approximate_neighbors(space).collect(), TRUTH)
+    assert_close_neighbors(neighbors.approximate_neighbors(space).collect(), TRUTH)
 
 
 def test_approximate_neighbors_of_the_complaints(spark, small_data, complaints):

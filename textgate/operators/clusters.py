@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from textgate.corpus import COMPLAINTS, CorpusSpec
 from textgate.functions.text import digest
 from textgate.operators.joins import join_groups
-from textgate.operators.near_duplicates import in_template_band
+from textgate.operators.neighbors import in_template_band
 from textgate.operators.similarity import NEAR_DUPLICATE_SIMILARITY, TEMPLATE_SIMILARITY, TextSpace
 from textgate.operators.similarity.blocking import component_groups, exact_groups, hashed_groups
 from textgate.operators.similarity.search import text_components, text_pairs
@@ -100,12 +100,12 @@ def template_families(space: TextSpace) -> DataFrame:
     """
     candidates = exact_groups(space, TEMPLATE_SIMILARITY)
     families = component_groups(space, text_components(space, candidates, TEMPLATE_SIMILARITY))
-    clusters = text_components(space, families, NEAR_DUPLICATE_SIMILARITY).toDF("doc", "cluster")
+    clusters = text_components(space, families, NEAR_DUPLICATE_SIMILARITY).toDF("doc", "_cluster")
     pair_counts = (
         text_pairs(space, families, TEMPLATE_SIMILARITY)
         .where(in_template_band())
         .groupBy(F.col("left").alias("doc"))
-        .agg(F.sum(F.col("left_copies") * F.col("right_copies")).alias("pairs"))
+        .agg(F.sum(F.col("left_copies") * F.col("right_copies")).alias("_pairs"))
     )
     facts = (
         families.members.select("doc", F.col("group").alias("first_pos"))
@@ -118,8 +118,8 @@ def template_families(space: TextSpace) -> DataFrame:
         .groupBy("first_pos")
         .agg(
             F.count("*").alias("records"),
-            F.count_if(position == F.coalesce("cluster", "doc")).alias("clusters"),
-            F.sum(F.when(position == F.col("doc"), F.col("pairs"))).alias("template_pairs"),
+            F.count_if(position == F.coalesce("_cluster", "doc")).alias("clusters"),
+            F.sum(F.when(position == F.col("doc"), F.col("_pairs"))).alias("template_pairs"),
             F.count_distinct(space.spec.label).alias("labels"),
         )
         .where(F.col("clusters") > 1)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textgate.corpus import COMPLAINTS, CorpusSpec
-from textgate.errors import require_columns
+from textgate.errors import InputError, require_columns
 from textgate.functions.text import canonical_text, characters, digest, has_content
 from textgate.kernels.vectors import (
     Vectors,
@@ -29,6 +29,8 @@ from textgate.sources.scratch import Stored, materialize
 
 # What a text costs a task beyond its characters; keeps blocks of tiny texts from growing too tall.
 TEXT_OVERHEAD = 64
+# The columns that searches attach to the corpus.
+RESERVED_COLUMNS = {"doc", "copies", "component", "neighbor", "similarity", "degree", "first_pos"}
 
 
 @dataclass(frozen=True)
@@ -110,8 +112,8 @@ class TextSpace:
                 )
 
         texts = self.texts.frame.drop("copies")
-        records = self.per_record(texts.select("doc", F.struct("*").alias("parts")), "inner")
-        return records.select(position, "parts.*").mapInArrow(
+        records = self.per_record(texts.select("doc", F.struct("*").alias("_text")), "inner")
+        return records.select(position, "_text.*").mapInArrow(
             list_weights, f"`{position}` long, term string, weight double"
         )
 
@@ -160,6 +162,8 @@ def fit_text_space(
     the number of records. Grams are known by a 64-bit hash.
     """
     require_columns(corpus, spec.position, spec.text)
+    if clashing := RESERVED_COLUMNS.intersection(corpus.columns):
+        raise InputError(f"Rename these columns before searching: {', '.join(sorted(clashing))}")
     texts = _distinct_texts(corpus, spec)
     vocabulary = materialize(_fit_vocabulary(texts), "vocabulary")
     cutoff = _broadcast_cutoff(vocabulary, limits.common_grams)

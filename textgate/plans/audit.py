@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from textgate.corpus import COMPLAINTS, SPLITS, CorpusSpec
 from textgate.errors import require_columns
-from textgate.operators import near_duplicates, profile, shortcuts
+from textgate.operators import near_duplicates, neighbors, profile, shortcuts
 from textgate.operators.clusters import with_clusters
 from textgate.operators.duplicates import exact_duplicate_count
 from textgate.operators.graph import dense_components
-from textgate.operators.similarity import TextSpace, fit_text_space
+from textgate.operators.similarity import TEMPLATE_SIMILARITY, TextSpace, fit_text_space
 from textgate.operators.similarity.recall import pair_recall
 from textgate.plans.splitting import publish_split
 from textgate.session import side_by_side
@@ -57,7 +57,7 @@ def audit_balance(corpus: DataFrame, output_dir: str, spec: CorpusSpec = COMPLAI
 def duplicate_summary(corpus: DataFrame, spec: CorpusSpec = COMPLAINTS) -> DataFrame:
     """One row: records, exact copies, near pairs, clusters of several, template candidates."""
     space = fit_text_space(corpus, spec)
-    nearest, pairs = near_duplicates.nearest_and_pairs(space, near_duplicates.TEMPLATE_SIMILARITY)
+    nearest, pairs = neighbors.nearest_and_pairs(space, TEMPLATE_SIMILARITY)
     clusters = with_clusters(space, dense_components(pairs)).select("cluster_pos")
     return _duplicate_figures(space, pairs, nearest, clusters)
 
@@ -105,15 +105,15 @@ def _audit_similarity(
     """Write the similarity findings and the split. Returns one row of figures for each."""
     space = fit_text_space(corpus, spec)
     if approximate:
-        nearest = near_duplicates.approximate_neighbors(space)
+        nearest = neighbors.approximate_neighbors(space)
         pairs = near_duplicates.hashed_text_pairs(space)
         reports.write("recall", pair_recall(space, pairs))
     else:
-        nearest, pairs = near_duplicates.nearest_and_pairs(space)
+        nearest, pairs = neighbors.nearest_and_pairs(space)
 
     def write_findings() -> None:
-        reports.write("similarity_bands", near_duplicates.similarity_bands(nearest))
-        reports.write("similarity_histogram", near_duplicates.similarity_histogram(nearest))
+        reports.write("similarity_bands", neighbors.similarity_bands(nearest))
+        reports.write("similarity_histogram", neighbors.similarity_histogram(nearest))
         reports.write("candidate_pairs", near_duplicates.review_pairs(space, pairs))
 
     def split() -> DataFrame:
@@ -134,7 +134,7 @@ def _duplicate_figures(
         exact_duplicate_count(space.corpus, space.spec),
         near_duplicates.count_record_pairs(space, pairs),
         sizes.agg(F.count_if(F.col("count") > 1).alias("multi_record_clusters")),
-        nearest.agg(F.count_if(near_duplicates.in_template_band()).alias("template_candidates")),
+        nearest.agg(F.count_if(neighbors.in_template_band()).alias("template_candidates")),
     )
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from textgate.corpus import COMPLAINTS, CorpusSpec
 from textgate.functions.text import char_grams
-from textgate.operators import clusters, near_duplicates, tfidf
-from textgate.operators.similarity import TextSpace, fit_text_space
+from textgate.operators import clusters, near_duplicates, neighbors, tfidf
+from textgate.operators.similarity import TEMPLATE_SIMILARITY, TextSpace, fit_text_space
 from textgate.plans import audit, preparation
 from textgate.queries.corpus import EXACT_DUPLICATE_COUNT_SQL, LABEL_TERM_SUMMARY_SQL
 from textgate.queries.sql_parts import (
@@ -77,7 +77,7 @@ TRAIN_ONLY_TFIDF_SQL = r"""
 
 def nearest_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's exact similarity to its nearest other record."""
-    return near_duplicates.nearest_similarity(complaint_space(spark, data_dir))
+    return neighbors.nearest_similarity(complaint_space(spark, data_dir))
 
 
 NEAREST_SIMILARITY_SQL = f"{WITH_SIMILARITY} SELECT row_pos, similarity FROM nearest"
@@ -85,15 +85,15 @@ NEAREST_SIMILARITY_SQL = f"{WITH_SIMILARITY} SELECT row_pos, similarity FROM nea
 
 def nearest_similarity_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """A close neighbour of each record, reliable for copies and templates."""
-    return near_duplicates.approximate_neighbors(complaint_space(spark, data_dir))
+    return neighbors.approximate_neighbors(complaint_space(spark, data_dir))
 
 
 def similarity_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that are near duplicates, template candidates or neither."""
-    nearest = near_duplicates.nearest_similarity(
-        complaint_space(spark, data_dir), exact_from=near_duplicates.TEMPLATE_SIMILARITY
+    nearest = neighbors.nearest_similarity(
+        complaint_space(spark, data_dir), exact_from=TEMPLATE_SIMILARITY
     )
-    return near_duplicates.similarity_bands(nearest)
+    return neighbors.similarity_bands(nearest)
 
 
 SIMILARITY_BANDS_SQL = f"""{WITH_SIMILARITY}
@@ -104,7 +104,7 @@ SIMILARITY_BANDS_SQL = f"""{WITH_SIMILARITY}
 
 def similarity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest similarities in steps of 0.05."""
-    return near_duplicates.similarity_histogram(nearest_similarity(spark, data_dir))
+    return neighbors.similarity_histogram(nearest_similarity(spark, data_dir))
 
 
 SIMILARITY_HISTOGRAM_SQL = f"""{WITH_SIMILARITY}
