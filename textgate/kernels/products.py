@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from textgate.kernels.vectors import Vectors
+from textgate.kernels.vectors import Vectors, ranges
 
 # A gram in at least this share of the texts is cheaper in a matrix product than in a merge.
 DENSE_SHARE = 0.05
@@ -75,8 +75,7 @@ class BlockProducts:
         base = self.keys[own] - self.rows[own]
         first = np.searchsorted(self.keys, base + right.start)
         counts = np.searchsorted(self.keys, base + right.stop) - first
-        partners = np.repeat(first - np.cumsum(counts) + counts, counts)
-        partners += np.arange(len(partners))
+        partners = ranges(first, counts)
         cells = np.repeat((self.rows[own] - left.start) * products.shape[1] - right.start, counts)
         cells += self.rows[partners]
         terms = np.repeat(self.weights[own], counts)

@@ -67,7 +67,7 @@ def slices(batch: Batch, characters: int) -> Iterator[Batch]:
 
 def distinct_grams(batch: Batch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Which text holds which gram: row numbers, column numbers and each column's gram hash."""
-    rows, hashes = _gram_hashes(batch)
+    rows, hashes = _gram_hashes(batch["text"].to_pylist())
     columns, grams = pd.factorize(hashes)
     rows, columns, _ = _count_cells(rows, columns)
     return rows, columns, grams
@@ -83,16 +83,10 @@ def vectorize(batch: Batch, common: pd.Series) -> Vectors:
     """
     rare = _rare_idf(batch)
     idf = np.concatenate([rare.to_numpy(), common.to_numpy()])
+    words = _Words(batch, common, rare)
     parts, done = [], 0
     for part in slices(batch, CACHE_CHARACTERS):
-        rows, hashes = _gram_hashes(part)
-        columns = common.index.get_indexer(hashes)
-        if len(rare):
-            absent = columns < 0
-            columns += len(rare)
-            columns[absent] = rare.index.get_indexer(hashes[absent])
-        known = columns >= 0
-        rows, columns, counts = _count_cells(rows[known], columns[known])
+        rows, columns, counts = _count_cells(*words.grams_of(done, done + part.num_rows))
         weights = counts * idf[columns]
         weights /= np.sqrt(np.bincount(rows, weights * weights))[rows]
         parts.append((rows + done, columns, weights))
@@ -102,6 +96,36 @@ def vectorize(batch: Batch, common: pd.Series) -> Vectors:
     return Vectors(starts, rows, columns, weights, np.concatenate([rare.index, common.index]))
 
 
+class _Words:
+    """The words of a batch. Each distinct one is cut into grams and looked up only once."""
+
+    def __init__(self, batch: Batch, common: pd.Series, rare: pd.Series) -> None:
+        split = pc.split_pattern(pa.table(batch)["text"].combine_chunks(), " ")
+        encoded = split.flatten().dictionary_encode()
+        self.text_starts, self.words = split.offsets.to_numpy(), encoded.indices.to_numpy()
+
+        spellings = encoded.dictionary
+        distinct = pa.table({"text": spellings, "size": pc.utf8_length(spellings)})
+        parts = (_look_up(part, common, rare) for part in slices(distinct, CACHE_CHARACTERS))
+        self.columns, self.lengths = (np.concatenate(arrays) for arrays in zip(*parts))
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def grams_of(self, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
+        """Row, counted from `start`, and column of every known gram in a run of texts."""
+        bounds = self.text_starts[start : stop + 1]
+        words = self.words[bounds[0] : bounds[-1]]
+        rows = np.repeat(np.arange(stop - start), np.diff(bounds))
+        lengths = self.lengths[words]
+        return np.repeat(rows, lengths), self.columns[ranges(self.starts[words], lengths)]
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The indices of several ranges, one after the other."""
+    indices = np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+    indices += np.arange(len(indices))
+    return indices
+
+
 def spell(batch: Batch, hashes: np.ndarray) -> pa.Array:
     """The grams behind hashes that come from the texts of this batch."""
     line = _padded_line(batch["text"].to_pylist())
@@ -132,19 +156,34 @@ def _scan(line: str) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield size, places, hashes[places].view(np.int64)
 
 
-def _gram_hashes(batch: Batch) -> tuple[np.ndarray, np.ndarray]:
-    """Row number and hash of every gram."""
-    texts = batch["text"].to_pylist()
+def _gram_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and hash of every gram."""
     owners = np.repeat(np.arange(len(texts)), [len(text) + 1 for text in texts])
     _, places, hashes = zip(*_scan(_padded_line(texts)))
     return owners[np.concatenate(places)], np.concatenate(hashes)
 
 
+def _look_up(batch: Batch, common: pd.Series, rare: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """The columns of the known grams, text after text, and how many each text has."""
+    owners, hashes = _gram_hashes(batch["text"].to_pylist())
+    columns = common.index.get_indexer(hashes)
+    absent = columns < 0
+    columns += len(rare)
+    columns[absent] = rare.index.get_indexer(hashes[absent])
+    owners, columns = owners[columns >= 0], columns[columns >= 0]
+    return columns[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=batch.num_rows)
+
+
 def _count_cells(
     rows: np.ndarray, columns: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    cells, counts = np.unique(rows << 32 | columns, return_counts=True)
-    return cells >> 32, cells & 0xFFFFFFFF, counts
+    """The distinct (row, column) cells in order, and how often each occurs."""
+    bits = int(columns.max(initial=0)).bit_length()
+    cells = rows << bits | columns
+    narrow = cells.astype(np.uint32) if cells.max(initial=0) < 2**32 else cells
+    cells, counts = np.unique(narrow, return_counts=True)
+    cells = cells.astype(np.int64)
+    return cells >> bits, cells & (2**bits - 1), counts
 
 
 def _rare_idf(batch: Batch) -> pd.Series:
