@@ -32,6 +32,7 @@ PUBLISHED_COLUMNS = {
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "pages": "page_id bigint, url string, html string",
     "pair_reviews": """
         review_id bigint, source_pos bigint, neighbor_pos bigint, verdict string,
         reviewed_at timestamp_ntz""",
