@@ -18,6 +18,7 @@ from tests.samples import ODD_TEXTS, START, corpus_of, table
 from textgate import InputError
 from textgate.plans import ingest
 from textgate.queries import deliveries as queries
+from textgate.session import session_settings
 from textgate.sources import deliveries, scratch
 from textgate.sources.corpus_csv import read_corpus_csv, write_corpus_csv
 from textgate.sources.keyed_table import KeyedTable
@@ -57,6 +58,32 @@ def test_a_published_file_gets_positions_and_keeps_its_own_column_order(spark, t
     assert dict(read_corpus_csv(spark, path, types=None).dtypes)["extra"] == "double"
 
 
+@pytest.mark.parametrize("partition_bytes", ["100", "128m"])
+def test_positions_follow_file_names_however_the_files_are_dealt(spark, tmp_path, partition_bytes):
+    for name, ids in (("b", range(2, 90)), ("a", range(2)), ("c", range(90, 100))):
+        (tmp_path / f"{name}.csv").write_text("id\n" + "".join(f"{i}\n" for i in ids))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": partition_bytes}):
+        assert sorted(read_corpus_csv(spark, tmp_path).collect()) == [(i, i) for i in range(100)]
+
+
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_quoted_line_breaks_survive_either_kind_of_line_end(spark, tmp_path, quoting):
+    texts = ["a\r\nb", "a\nb", "a\rb", "plain ", 'x,"y"', "end\r\n"]
+    for name, ending in (("crlf", "\r\n"), ("lf", "\n")):
+        with (tmp_path / f"{name}.csv").open("w", newline="") as file:
+            rows = [("first.name", "last"), *zip(texts, texts)]
+            csv.writer(file, lineterminator=ending, quoting=quoting).writerows(rows)
+    loaded = sorted(read_corpus_csv(spark, tmp_path).collect())
+    assert loaded == [(i, text, text) for i, text in enumerate(texts * 2)]
+
+
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,urgency\n1,low\n")
+    (tmp_path / "b.csv").write_text("urgency,id\nlow,2\n")
+    with pytest.raises(InputError, match="same header"):
+        read_corpus_csv(spark, tmp_path)
+
+
 def test_a_wrong_value_stops_the_read_without_being_quoted(spark, tmp_path):
     path = tmp_path / "shifted.csv"
     path.write_text("id,urgency\nprivate words,low\n")

@@ -40,6 +40,11 @@ def translate(value: Column, mapping: Mapping[object, object]) -> Column:
     return F.create_map(*(F.lit(item) for pair in mapping.items() for item in pair))[value]
 
 
+def exactly(name: str) -> Column:
+    """A column by its whole name, which may hold dots and backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def named(**columns: Column) -> list[Column]:
     """The expressions, each under its keyword as name."""
     return [column.alias(name) for name, column in columns.items()]

@@ -6,6 +6,8 @@ the next step can be sized from facts instead of estimates.
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textgate.errors import InputError
-from textgate.functions.logic import or_zero
+from textgate.functions.logic import exactly, or_zero
 from textgate.session import broadcast_limit
 from textgate.sources import files
 
@@ -69,7 +71,7 @@ def materialize(frame: DataFrame, name: str, **totals: Column) -> Stored:
 
 def store(frame: DataFrame, path: str, **totals: Column) -> Stored:
     """Write a table to a path that must not exist yet, measure it and read it back."""
-    row_bytes = sum(_bytes(frame[column.name], column.dataType) for column in frame.schema)
+    row_bytes = sum(_bytes(exactly(column.name), column.dataType) for column in frame.schema)
     measures = {"_rows": F.count("*"), "_size": F.sum(F.lit(row_bytes)), **totals}
     observation = Observation()
     named = (measure.alias(key) for key, measure in measures.items())
@@ -99,5 +101,8 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise InputError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="textgate-"))
+    made = tempfile.mkdtemp(prefix="textgate-")
+    # Intermediate tables hold text, so a folder that nobody asked for goes with the process.
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    context.setCheckpointDir(made)
     return context.getCheckpointDir()
