@@ -86,6 +86,17 @@ def test_leaks_are_matched_within_a_horizon(spark, tmp_path):
     assert alerts.finish().collect() == [(5, 1, 1, START, START)]
 
 
+def test_a_waiting_request_leaves_no_text_in_the_state(spark, tmp_path):
+    deliver(spark, tmp_path, REQUESTS, [(1, START, SYMPTOMS[0], False)])
+    deliver(spark, tmp_path, LOG, [(2, START, START, 5, "/", "POST", 500, 1.0, 1, "failed")])
+    inputs = [stream_table(spark, tmp_path, name) for name in (REQUESTS, LOG)]
+    settings = StreamSettings(str(tmp_path / "out"))
+    assert start_leak_alerts(*inputs, settings).finish().isEmpty()
+    state = spark.read.format("statestore").load(settings.path("checkpoint"), joinSide="right")
+    (waiting,) = state.collect()
+    assert waiting.value.request_id == 1 and SYMPTOMS[0] not in str(waiting)
+
+
 def test_a_new_champion_serves_only_after_a_restart(spark, small_bundle, tmp_path):
     registry = ModelRegistry(spark, tmp_path / "registry")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,24 +15,29 @@ from textgate.sources.reports import ReportFolder
 
 
 def score_requests(
-    requests: DataFrame, champion: Champion, max_characters: int = MAX_REQUEST_CHARACTERS
+    requests: DataFrame,
+    champion: Champion,
+    max_characters: int = MAX_REQUEST_CHARACTERS,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Classify or reject each row of a table or stream that has `request_id` and `text`.
 
     Returns:
-        request_id, classification, model_version, reason. A rejected request has only a reason.
+        request_id, classification, model_version, reason and the `carried` columns. A rejected
+        request has only a reason.
     """
     require_columns(requests, "request_id")
     require_text(requests, "text")
     accepted = F.col("reason").isNull()
     checked = requests.select(
-        "request_id", "text", rejection_reason("text", max_characters).alias("reason")
+        "request_id", "text", *carried, rejection_reason("text", max_characters).alias("reason")
     ).withColumn("text", F.when(accepted, F.col("text")))
     return champion.classifier.classify(checked).select(
         "request_id",
         F.when(accepted, F.col("classification")).alias("classification"),
         F.when(accepted, champion.version).cast("long").alias("model_version"),
         "reason",
+        *carried,
     )
 
 

@@ -19,6 +19,9 @@ def start_scoring(
     """
     spark, path = requests.sparkSession, settings.path("results")
     champion = registry.load_champion()
-    answers = score_requests(first_deliveries(requests, "received_at", settings), champion)
+    # Repeats are dropped after scoring, so that the texts never enter a shuffle.
+    scored = score_requests(requests, champion, carried=["received_at"])
+    once = first_deliveries(scored, "received_at", settings)
+    answers = once.select(scored.drop("received_at").columns)
     query = start(spark, answers.writeStream.format("parquet").option("path", path), settings)
     return StreamJob(query, lambda: spark.read.schema(answers.schema).parquet(path))
