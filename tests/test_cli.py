@@ -47,3 +47,5 @@ def test_the_approximate_audit_reports_its_recall(spark, tmp_path):
         spark.read.parquet(str(tmp_path / "out" / name)).first() for name in ("summary", "recall")
     )
     assert (summary.near_pairs, summary.multi_record_clusters, recall.found_share) == (1, 1, 1)
+    histograms = [path.name for path in (tmp_path / "out").glob("*histogram")]
+    assert histograms == ["approximate_similarity_histogram"]

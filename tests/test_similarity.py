@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -12,9 +13,10 @@ from tests.brute_force import Similarities
 from tests.samples import corpus_of, odd_texts
 from textgate import InputError
 from textgate.operators import clusters, near_duplicates, neighbors
+from textgate.operators.leakage import find_leaks
 from textgate.operators.similarity import SearchLimits, fit_text_space, tiles
 from textgate.operators.similarity.blocking import whole_corpus
-from textgate.operators.similarity.recall import pair_recall
+from textgate.operators.similarity.recall import pair_recall, source_recall
 from textgate.operators.similarity.search import text_components
 from textgate.plans.audit import find_pairs_approximately
 from textgate.queries import similarity as queries
@@ -63,7 +65,7 @@ def test_a_corpus_with_nothing_to_compare(spark, texts):
     space = fit_text_space(corpus_of(spark, texts))
     alone = range(len(texts))
     assert dict(neighbors.nearest_similarity(space).collect()) == dict.fromkeys(alone, 0)
-    clustered = clusters.with_clusters(space, clusters.hashed_components(space))
+    clustered = clusters.with_clusters(space, clusters.stored_components(space, approximate=True))
     assert sorted(row.cluster_pos for row in clustered.collect()) == list(alone)
 
 
@@ -109,21 +111,40 @@ def test_pilots_spare_a_crowd_of_near_copies_from_being_compared_pairwise(space,
     assert planned[-1] >= 45
 
 
-def test_review_pairs_imply_all_pairs(spark):
-    space = fit_text_space(corpus_of(spark, ["a b", "A b q", "b a", "a b", "z"]))
-    pairs = near_duplicates.exact_text_pairs(space)
-    listed = [row[:4] for row in sorted(near_duplicates.review_pairs(space, pairs).collect())]
-    assert listed == [(0, 1, 100, 101), (0, 2, 100, 102), (0, 3, 100, 103)]
-    assert near_duplicates.count_record_pairs(space, pairs).first().near_pairs == 6
-
-
-def test_only_a_direct_pair_with_a_source_is_flagged(spark):
-    flagged = near_duplicates.flag_near_copies(
-        fit_text_space(corpus_of(spark, TEXTS)), F.col("row_pos") % 15 == 0
-    )
-    sources = {i for i, text in enumerate(TEXTS) if i % 15 == 0 and text and text.split()}
-    partners = {end for pair in TRUTH.pairs() if sources.intersection(pair) for end in pair}
-    assert {row.row_pos for row in flagged.collect() if row.near_source} == sources | partners
+@pytest.mark.parametrize("approximate", [False, True])
+def test_only_a_direct_pair_with_a_source_leaks(space, approximate):
+    is_source = F.col("row_pos") % 15 == 0
+    leaks = find_leaks(space, is_source, ~is_source, approximate)
+    rows = leaks.records.collect()
+    mixed = [pair for pair in TRUTH.pairs() if (pair[0] % 15 == 0) != (pair[1] % 15 == 0)]
+    assert sorted(row.row_pos for row in rows) == [i for i in range(len(TEXTS)) if i % 15]
+    assert {row.row_pos for row in rows if row.leaked} == {i for p in mixed for i in p if i % 15}
+    for row in rows:
+        if row.leaked:
+            assert row.source_pos % 15 == 0 and row.source_label == "low"
+            assert row.similarity == pytest.approx(TRUTH.between(row.row_pos, row.source_pos))
+        else:
+            assert (row.source_pos, row.source_label, row.similarity) == (None, None, None)
+    assert source_recall(space, leaks.roles).first().found_share == 1
+
+
+def test_the_recall_estimate_notices_missed_leaks(spark):
+    space = fit_text_space(corpus_of(spark, ["a b", "a b q", "c d", "c d r"]))
+    is_source = F.col("row_pos") % 2 == 0
+    roles = find_leaks(space, is_source, ~is_source).roles
+    half = roles.withColumn("flagged", (F.col("doc") == 1).cast("long"))
+    assert tuple(source_recall(space, half).first()) == (2, 1, 0.5, 0.5)
+
+
+@pytest.mark.parametrize("approximate", [False, True])
+def test_template_families_across_many_tiles(space, approximate):
+    family, cluster = TRUTH.clusters(0.8), TRUTH.clusters(0.9)
+    band = Counter(family[one] for one, _ in TRUTH.pairs(0.8).keys() - TRUTH.pairs(0.9).keys())
+    held = Counter(family[first] for first in set(cluster.values()))
+    sizes = Counter(family.values())
+    expected = [(first, sizes[first], n, band[first]) for first, n in held.items() if n > 1]
+    found = clusters.template_families(space, approximate).drop("labels").collect()
+    assert expected and sorted(found) == sorted(expected)
 
 
 def assert_close_neighbors(rows, truth):

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import CLASSES, assert_sound_split
 from tests.compare import assert_holds_no_text, assert_matches_sql, run_sql
-from tests.samples import START, corpus_of, table
+from tests.samples import START, corpus_of, invented_words, table
 from textgate import GateFailed, InputError
-from textgate.operators.splits import split_of_fold, stratified_group_folds
+from textgate.operators.splits import MIXES_PER_PLAN, split_of_fold, stratified_group_folds
 from textgate.plans import splitting
 from textgate.plans.audit import audit_dataset
 from textgate.plans.review import ReviewQueue
 from textgate.queries import corpus, similarity
+from textgate.sources import scratch
 from textgate.sources.reports import ReportFolder
 from textgate.sources.tables import literal_table, read_corpus
 
@@ -66,8 +68,28 @@ def test_groups_with_clashing_labels_are_balanced_and_the_seed_decides(spark):
     assert fold_rows(spark, rows, seed=7) != folded
 
 
-def test_groups_outside_the_plan_still_get_even_folds(spark):
-    assert_even_folds(fold_rows(spark, mixed_groups(3000), planned_mixes=2), slack=12)
+def test_mixes_planned_in_several_runs_still_get_even_folds(spark):
+    rows = mixed_groups(3000)
+    folded = fold_rows(spark, rows, mixes_per_plan=25)
+    assert_even_folds(folded, slack=8)
+    assert fold_rows(spark, rows[::-1], mixes_per_plan=25) == folded
+
+
+def test_folds_are_even_with_more_mixes_than_one_plan_holds(spark):
+    side = 28
+    assert side**3 > MIXES_PER_PLAN
+    counts = ((F.col("id") / side**place % side).cast("int") for place in range(3))
+    labels = F.concat(*(F.array_repeat(F.lit(name), n) for name, n in zip(CLASSES, counts)))
+    records = (
+        spark.range(side**3)
+        .select(F.col("id").alias("group_pos"), F.posexplode(labels).alias("place", "urgency"))
+        .withColumn("row_pos", 100 * F.col("group_pos") + F.col("place"))
+    )
+    folded = stratified_group_folds(records, "group_pos")
+    cells = folded.groupBy("urgency", "fold").count().collect()
+    per_fold, largest_group = side**3 * (side - 1) / 2 / 20, 3 * (side - 1)
+    assert len(cells) == 60
+    assert all(abs(cell["count"] - per_fold) <= largest_group for cell in cells)
 
 
 def test_no_cluster_crosses_the_split(spark, small_data, true_clusters, tmp_path):
@@ -78,6 +100,35 @@ def test_no_cluster_crosses_the_split(spark, small_data, true_clusters, tmp_path
     written = {path.name for path in tmp_path.iterdir()}
     assert written == {"candidate_pairs", "manifest", "split_counts"}
 
+    pairs = splitting.placed_pairs(ReportFolder(spark, str(tmp_path)))
+    listed = pairs.drop("duplicate_cluster", "split")
+    assert_matches_sql(listed, small_data, similarity.NEAR_DUPLICATE_PAIRS_SQL)
+    places = {row.row_pos: (row.duplicate_cluster, row.split) for row in manifest}
+    assert all(row[-2:] == places[row[0]] == places[row[1]] for row in pairs.collect())
+
+
+def test_the_manifest_of_a_large_family_needs_no_list_of_pairs(spark, tmp_path, monkeypatch):
+    words = invented_words(random.Random(1), 60)
+    texts = [" ".join([*words, *again]) for again in combinations(words, 2)]
+    family = corpus_of(spark, texts[:1500])
+    stored_rows, store = [], scratch.store
+
+    def measuring(*arguments, **totals):
+        stored = store(*arguments, **totals)
+        stored_rows.append(stored.rows)
+        return stored
+
+    def too_many(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(scratch, "store", measuring)
+    monkeypatch.setattr(splitting, "pairs_within", too_many)
+    with pytest.raises(InterruptedError):
+        splitting.split_corpus(family, tmp_path)
+    manifest = spark.read.parquet(str(tmp_path / "manifest"))
+    assert manifest.groupBy("duplicate_cluster").count().collect() == [("cluster-0", 1500)]
+    assert max(stored_rows) < 10 * 1500
+
 
 def test_the_approximate_split_never_merges_clusters(spark, small_data, true_clusters, tmp_path):
     complaints = read_corpus(spark, small_data)
@@ -116,6 +167,9 @@ def test_the_audit_reports_its_figures_and_no_text(spark, tiny_data, tmp_path):
     assert summary == duplicates | label_terms
     histogram = spark.read.parquet(str(tmp_path / "similarity_histogram"))
     assert_matches_sql(histogram, tiny_data, similarity.SIMILARITY_HISTOGRAM_SQL)
+    pairs = spark.read.parquet(str(tmp_path / "candidate_pairs"))
+    assert_matches_sql(pairs, tiny_data, similarity.NEAR_DUPLICATE_PAIRS_SQL)
+    assert pairs.count() == summary["near_pairs"]
     assert_holds_no_text(tmp_path, read_corpus(spark, tiny_data))
 
 

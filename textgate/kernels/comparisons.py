@@ -1,7 +1,7 @@
 """What one task does with one tile of texts.
 
-Each comparison reduces the tile as far as its purpose allows: `links` and `nearest` return at
-most one row per text, however many of the texts are alike.
+Each comparison reduces the tile as far as its purpose allows: all but `pairs` return at most
+one row per text, however many of the texts are alike.
 """
 
 from __future__ import annotations
@@ -170,15 +170,37 @@ def pairs(
         yield pa.table(found)
 
 
+def tally(table: pa.Table, common: pd.Series, floor: float, threshold: float) -> Iterator[pa.Table]:
+    """For each text with a partner from `floor` up: its link, its best score and its pair counts.
+
+    Links are those of `links`. Pairs of records are counted at one end, as `near` or just `alike`.
+    """
+    tile = TextTile(table, common)
+    docs, copies = tile.column("doc"), tile.column("copies")
+    roots, best = np.arange(tile.height), np.zeros(tile.height)
+    counts = {"alike": np.zeros_like(roots), "near": np.zeros_like(roots)}
+    for left, right in tile.candidates(tile.sketches(floor), floor):
+        similarity = tile.cosines(left, right)
+        near, records = _reaches(similarity, threshold), copies[left] * copies[right]
+        connect(roots, left[near], right[near])
+        np.maximum.at(best, np.append(left, right), np.tile(similarity, 2))
+        np.add.at(counts["near"], left, records * near)
+        np.add.at(counts["alike"], left, records * (_reaches(similarity, floor) & ~near))
+    found = {"doc": docs, "root": docs[roots], "similarity": best, **counts}
+    yield pa.table(found).filter(_reaches(best, floor))
+
+
 def nearest(table: pa.Table, common: pd.Series, floor: float) -> Iterator[pa.Table]:
     """Each text's most similar partner, if it shares a gram with any; certain from `floor` up.
 
     The partner with the highest upper bound is scored first. After that, only those whose bound
-    is above the best score so far can still win.
+    is above the best score so far can still win. A text's `known` score, if it has one, counts as
+    found already, and the text is reported only if the tile beats it.
     """
     tile = TextTile(table, common)
     upper_bounds = _upper_bounds(tile, floor)
-    best, partner = np.zeros(tile.height), np.zeros(tile.height, int)
+    known = tile.column("known") if "known" in table.column_names else np.zeros(tile.height)
+    best, partner = known.copy(), np.zeros(tile.height, int)
     for rows, others in tile.strips():
         bounds = tile.partners_only(upper_bounds(rows, others), rows, others)
         for row_floor, other_floor in ((bounds.max(1), bounds.max(0)), (floor, floor)):
@@ -193,7 +215,7 @@ def nearest(table: pa.Table, common: pd.Series, floor: float) -> Iterator[pa.Tab
                 partner[own[won]] = other[won]
     docs = tile.column("doc")
     found = {"group": tile.column("group"), "doc": docs, "neighbor": docs[partner]}
-    yield pa.table({**found, "similarity": best}).filter(best > 0)
+    yield pa.table({**found, "similarity": best}).filter(best > known)
 
 
 def _upper_bounds(tile: TextTile, floor: float) -> Callable[[slice, slice], np.ndarray]:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 
@@ -28,22 +26,3 @@ def label_edges(edges: pa.Table) -> pa.Table:
     roots = np.arange(len(nodes))
     connect(roots, *np.split(numbers, 2))
     return pa.table({"node": nodes, "component": nodes[roots]})
-
-
-def thin_edges(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """Replace a task's edges, `limit` at a time, by one edge per node that connects the same."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) > limit:
-            held = _stars(held)
-            if 2 * sum(map(len, held)) > limit:
-                yield from held
-                held = []
-    if held:
-        yield from _stars(held)
-
-
-def _stars(edges: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-    labels = label_edges(pa.Table.from_batches(edges))
-    return pa.table(labels.columns, schema=edges[0].schema).to_batches()

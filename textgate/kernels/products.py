@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 
 from textgate.kernels.vectors import Vectors, ranges
@@ -14,22 +16,28 @@ SHARED_DENSE_SHARE = 0.022
 MAX_SHARED_GRAMS = 6144
 SHARED_COLUMNS = 512
 PROFILE_LENGTH = 192
+GATHERED_ENTRIES = 1 << 16
 
 
 def pair_products(vectors: Vectors, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The product of each listed pair of non-empty rows. Equal `left` values must be adjacent."""
+    """The product of each listed pair of non-empty rows. Equal `left` values must be adjacent.
+
+    A left row is spread out once, and all its partners are gathered and summed in one step.
+    """
     starts, columns, weights = vectors.starts, vectors.columns, vectors.weights
-    products = np.empty(len(left))
-    spread_row = np.zeros(len(vectors.grams))
-    own = slice(0, 0)
-    spans = (starts[ends].tolist() for ends in (left, left + 1, right, right + 1))
-    for pair, (start, stop, other_start, other_stop) in enumerate(zip(*spans)):
-        if stop != own.stop:
-            spread_row[columns[own]] = 0
-            own = slice(start, stop)
-            spread_row[columns[own]] = weights[own]
-        other = slice(other_start, other_stop)
-        products[pair] = spread_row.take(columns[other]).dot(weights[other])
+    products, spread_row = np.empty(len(left)), np.zeros(len(vectors.grams))
+    lengths = starts[right + 1] - starts[right]
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    shifts, entry_counts = starts[right] - offsets[:-1], offsets.tolist()
+    cuts = np.diff(left, prepend=-1) | np.diff(offsets[:-1] // GATHERED_ENTRIES, prepend=0)
+    for first, stop in pairwise([*np.flatnonzero(cuts).tolist(), len(left)]):
+        own, partners = slice(starts[left[first]], starts[left[first] + 1]), slice(first, stop)
+        entries = shifts[partners].repeat(lengths[partners])
+        entries += np.arange(entry_counts[first], entry_counts[stop])
+        spread_row[columns[own]] = weights[own]
+        terms = spread_row.take(columns.take(entries)) * weights.take(entries)
+        products[partners] = np.add.reduceat(terms, offsets[partners] - offsets[first])
+        spread_row[columns[own]] = 0
     return products
 
 

@@ -6,21 +6,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textgate.corpus import COMPLAINTS, CorpusSpec
+from textgate.functions.logic import holds, named
 from textgate.functions.text import digest
 from textgate.operators.joins import join_groups
-from textgate.operators.neighbors import in_template_band
 from textgate.operators.similarity import NEAR_DUPLICATE_SIMILARITY, TEMPLATE_SIMILARITY, TextSpace
-from textgate.operators.similarity.blocking import component_groups, exact_groups, hashed_groups
-from textgate.operators.similarity.search import text_components, text_pairs
+from textgate.operators.similarity.blocking import candidate_groups, component_groups
+from textgate.operators.similarity.search import text_components, text_tallies
 from textgate.sources.scratch import materialize
 
+NAME_PREFIX = "cluster-"
+
 
 def cluster_name() -> Column:
     """`duplicate_cluster`: the name that reports show for `cluster_pos`."""
-    name = F.concat(F.lit("cluster-"), F.col("cluster_pos").cast("string"))
+    name = F.concat(F.lit(NAME_PREFIX), F.col("cluster_pos").cast("string"))
     return name.alias("duplicate_cluster")
 
 
+def cluster_position() -> Column:
+    """The `cluster_pos` that a `duplicate_cluster` is named after."""
+    return F.replace("duplicate_cluster", F.lit(NAME_PREFIX)).cast("long")
+
+
 def assign_clusters(
     space: TextSpace, threshold: float = NEAR_DUPLICATE_SIMILARITY, approximate: bool = False
 ) -> DataFrame:
@@ -32,13 +39,15 @@ def assign_clusters(
     With `approximate` the search takes near-linear time. A true cluster may then, rarely, come
     back in pieces, but two are never merged.
     """
-    groups = hashed_groups(space, threshold) if approximate else exact_groups(space, threshold)
+    groups = candidate_groups(space, threshold, approximate)
     return with_clusters(space, text_components(space, groups, threshold))
 
 
-def hashed_components(space: TextSpace, threshold: float = NEAR_DUPLICATE_SIMILARITY) -> DataFrame:
-    """The stored (node, component) table of the texts, as the approximate search finds it."""
-    components = text_components(space, hashed_groups(space, threshold), threshold)
+def stored_components(
+    space: TextSpace, threshold: float = NEAR_DUPLICATE_SIMILARITY, approximate: bool = False
+) -> DataFrame:
+    """The (node, component) table of the texts, from spanning links alone, for several uses."""
+    components = text_components(space, candidate_groups(space, threshold, approximate), threshold)
     return materialize(components, "components").frame
 
 
@@ -89,28 +98,20 @@ def multi_record_clusters(clustered: DataFrame, spec: CorpusSpec = COMPLAINTS) -
     )
 
 
-def template_families(space: TextSpace) -> DataFrame:
+def template_families(space: TextSpace, approximate: bool = False) -> DataFrame:
     """Groups of several clusters that the template band of similarity ties together.
 
-    The corpus is searched once, for the families. Their clusters and template pairs are then
-    looked for inside each family only, and the pairs are counted where they are found.
+    The corpus is searched once, for the families. One pass inside each family then gives both its
+    clusters and its template pairs. With `approximate`, a family may rarely come back in pieces.
 
     Returns:
         first_pos, records, clusters, template_pairs, labels.
     """
-    candidates = exact_groups(space, TEMPLATE_SIMILARITY)
+    candidates = candidate_groups(space, TEMPLATE_SIMILARITY, approximate)
     families = component_groups(space, text_components(space, candidates, TEMPLATE_SIMILARITY))
-    clusters = text_components(space, families, NEAR_DUPLICATE_SIMILARITY).toDF("doc", "_cluster")
-    pair_counts = (
-        text_pairs(space, families, TEMPLATE_SIMILARITY)
-        .where(in_template_band())
-        .groupBy(F.col("left").alias("doc"))
-        .agg(F.sum(F.col("left_copies") * F.col("right_copies")).alias("_pairs"))
-    )
-    facts = (
-        families.members.select("doc", F.col("group").alias("first_pos"))
-        .join(clusters, "doc", "left")
-        .join(pair_counts, "doc", "left")
+    tallies = text_tallies(space, families, TEMPLATE_SIMILARITY, NEAR_DUPLICATE_SIMILARITY)
+    facts = families.members.select("doc", F.col("group").alias("first_pos")).join(
+        tallies.select("doc", *named(_cluster=F.col("component"), _pairs=F.col("alike"))), "doc"
     )
     position = F.col(space.spec.position)
     return (
@@ -118,9 +119,27 @@ def template_families(space: TextSpace) -> DataFrame:
         .groupBy("first_pos")
         .agg(
             F.count("*").alias("records"),
-            F.count_if(position == F.coalesce("_cluster", "doc")).alias("clusters"),
+            F.count_if(position == F.col("_cluster")).alias("clusters"),
             F.sum(F.when(position == F.col("doc"), F.col("_pairs"))).alias("template_pairs"),
             F.count_distinct(space.spec.label).alias("labels"),
         )
         .where(F.col("clusters") > 1)
     )
+
+
+def family_members(clustered: DataFrame, spec: CorpusSpec = COMPLAINTS) -> DataFrame:
+    """Each record's group, and whether that group crosses the corpus's own split.
+
+    Returns:
+        position, first_pos (its `cluster_pos`), family_size, crosses_splits.
+    """
+    first_pos = F.col("cluster_pos").alias("first_pos")
+    records = materialize(clustered.select(spec.position, first_pos, spec.split), "members").frame
+    facts = named(family_size=F.count("*"), crosses=F.min(spec.split) != F.max(spec.split))
+    families = records.groupBy("first_pos").agg(*facts).where(F.col("family_size") > 1)
+    stored = materialize(families, "families")
+    return join_groups(records, stored, "first_pos", size="family_size", salt=spec.position).select(
+        spec.position,
+        "first_pos",
+        *named(family_size=F.coalesce("family_size", F.lit(1)), crosses_splits=holds("crosses")),
+    )

@@ -49,13 +49,18 @@ def component_groups(space: TextSpace, components: DataFrame) -> Groups:
     return Groups.stored(space.texts.frame.join(groups, "doc"))
 
 
+def candidate_groups(space: TextSpace, threshold: float, approximate: bool) -> Groups:
+    """The `hashed_groups` if the search may be approximate, else the `exact_groups`."""
+    return hashed_groups(space, threshold) if approximate else exact_groups(space, threshold)
+
+
 def exact_groups(space: TextSpace, threshold: float) -> Groups:
     """Disjoint groups that are certain to keep every pair at or above the threshold together.
 
     Texts are screened by their sketches, which give an upper bound of the cosine. A text with no
     plausible partner is in no group, and most texts have none.
     """
-    if space.texts.totals["size"] <= space.limits.unscreened:
+    if not space.is_worth_screening:
         return whole_corpus(space)
     tiling = Tiling(_sketch_groups(space, threshold), space.limits.sketch_block)
     return component_groups(space, linked_components(tiling, lambda tile: screen(tile, threshold)))

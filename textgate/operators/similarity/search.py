@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textgate.kernels.comparisons import links, nearest, pairs
+from textgate.functions.logic import named, or_zero
+from textgate.kernels.comparisons import links, nearest, pairs, tally
 from textgate.operators.graph import connected_components
 from textgate.operators.joins import join_groups
 from textgate.operators.similarity.space import TextSpace
@@ -16,6 +18,7 @@ from textgate.sources.scratch import materialize
 
 LINK_SCHEMA = "group long, left long, right long"
 NEIGHBOR_SCHEMA = "group long, doc long, neighbor long, similarity double"
+TALLY_SCHEMA = "doc long, root long, similarity double, alike long, near long"
 
 
 def text_pairs(
@@ -59,6 +62,27 @@ def text_components(space: TextSpace, groups: Groups, threshold: float) -> DataF
     )
 
 
+def text_tallies(space: TextSpace, groups: Groups, floor: float, threshold: float) -> DataFrame:
+    """Components, best scores and pair counts from one pass in which no pair leaves its task.
+
+    The groups must be disjoint.
+
+    Returns:
+        For each text with a partner from `floor` up: doc, its component at the threshold, its best
+        similarity, and its share of the record pairs that are `near` and of those just `alike`.
+    """
+    common = space.common
+    tallied = Tiling(groups, space.limits.text_block).compare(
+        lambda tile: tally(tile, common.value, floor, threshold), TALLY_SCHEMA
+    )
+    found = materialize(tallied, "tallies").frame
+    components = connected_components(found.select("doc", "root").toDF("left", "right"))
+    totals = found.groupBy("doc").agg(
+        *named(similarity=F.max("similarity"), alike=F.sum("alike"), near=F.sum("near"))
+    )
+    return totals.join(components.withColumnRenamed("node", "doc"), "doc")
+
+
 def linked_components(tiling: Tiling, comparison: Comparison) -> DataFrame:
     """Connected components of the links that a comparison yields.
 
@@ -95,19 +119,37 @@ def text_neighbors(
     Returns:
         doc, neighbor, similarity.
     """
-    common = space.common
-
-    def search(tiling: Tiling) -> DataFrame:
-        return tiling.compare(lambda tile: nearest(tile, common.value, floor), NEIGHBOR_SCHEMA)
-
     tiling = Tiling(groups, space.limits.nearest_block)
     pilot = None if good_enough is None else tiling.pilot()
     if pilot is None:
-        found = search(tiling)
-    else:
-        early = materialize(search(pilot), "pilot-neighbors").frame
-        settled = early.where(F.col("similarity") >= good_enough)
-        found = early.unionByName(search(tiling.skipping(settled)))
+        return _best_per_text(_nearest_in_tiles(space, tiling, floor))
+    early = materialize(_nearest_in_tiles(space, pilot, floor), "pilot-neighbors").frame
+    remaining = tiling.skipping(early.where(F.col("similarity") >= good_enough))
+    return _best_per_text(early.unionByName(_nearest_in_tiles(space, remaining, floor)))
+
+
+def complete_neighbors(
+    space: TextSpace, everything: Groups, found: DataFrame, certain_from: float
+) -> DataFrame:
+    """Extend `text_neighbors` that are certain only from some similarity up to all similarities.
+
+    Texts that reached it, or that have a copy, are settled and not compared with each other. The
+    rest start from the score that they have, which rules out most of their candidates.
+    """
+    early = materialize(found, "close-neighbors").frame
+    is_settled = (F.col("known") >= certain_from) | (F.col("copies") > 1)
+    scored = everything.with_facts(early.select("doc", F.col("similarity").alias("known")))
+    seeded = scored.members.withColumn("known", F.when(is_settled, 1.0).otherwise(or_zero("known")))
+    tiling = Tiling(replace(scored, members=seeded), space.limits.nearest_block, is_settled)
+    return _best_per_text(early.unionByName(_nearest_in_tiles(space, tiling, 0).drop("group")))
+
+
+def _nearest_in_tiles(space: TextSpace, tiling: Tiling, floor: float) -> DataFrame:
+    common = space.common
+    return tiling.compare(lambda tile: nearest(tile, common.value, floor), NEIGHBOR_SCHEMA)
+
+
+def _best_per_text(found: DataFrame) -> DataFrame:
     best = F.max(F.struct("similarity", "neighbor"))
     return found.groupBy("doc").agg(
         best["neighbor"].alias("neighbor"), best["similarity"].alias("similarity")

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textgate.corpus import COMPLAINTS, CorpusSpec
@@ -81,6 +81,11 @@ class TextSpace:
         """The mean number of characters in a text."""
         return self.texts.totals["size"] / max(1, self.texts.rows) - TEXT_OVERHEAD
 
+    @property
+    def is_worth_screening(self) -> bool:
+        """Whether there are too many texts to simply compare them all."""
+        return self.texts.totals["size"] > self.limits.unscreened
+
     def describe(
         self,
         schema: str,
@@ -111,11 +116,14 @@ class TextSpace:
                     {position: positions, "term": terms, "weight": vectors.weights}
                 )
 
-        texts = self.texts.frame.drop("copies")
-        records = self.per_record(texts.select("doc", F.struct("*").alias("_text")), "inner")
-        return records.select(position, "_text.*").mapInArrow(
-            list_weights, f"`{position}` long, term string, weight double"
-        )
+        canonical = F.coalesce(canonical_text(self.spec.text), F.lit("")).alias("text")
+        records = spread(self.corpus).select(position, canonical).withColumn("size", _size("text"))
+        if "rare" in self.texts.frame.columns:
+            needs = self.texts.frame.select(digest("text").alias("_key"), "copies", "rare")
+            keyed = records.withColumn("_key", F.when(F.col("text") != "", digest("text")))
+            stored = materialize(needs, "rare-grams")
+            records = join_groups(keyed, stored, "_key", size="copies", salt=position)
+        return records.mapInArrow(list_weights, f"`{position}` long, term string, weight double")
 
     def per_record(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """The corpus with `doc`, `copies` and the columns of `facts`, which has one row per doc.
@@ -181,12 +189,16 @@ def _distinct_texts(corpus: DataFrame, spec: CorpusSpec) -> Stored:
         spread(corpus.select(spec.position, spec.text))
         .groupBy(canonical_text(spec.text).alias("text"))
         .agg(F.min(spec.position).cast("long").alias("doc"), F.count("*").alias("copies"))
-        .withColumn("size", characters("text") + TEXT_OVERHEAD)
+        .withColumn("size", _size("text"))
     )
     stored = materialize(texts, "texts", records=F.sum("copies"), size=F.sum("size"))
     return replace(stored, frame=stored.frame.where(F.col("size") > TEXT_OVERHEAD))
 
 
+def _size(text: str) -> Column:
+    return characters(text) + TEXT_OVERHEAD
+
+
 def _fit_vocabulary(texts: Stored) -> DataFrame:
     def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in resliced(batches):

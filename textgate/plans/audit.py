@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textgate.corpus import COMPLAINTS, SPLITS, CorpusSpec
+from textgate.corpus import COMPLAINTS, SPLITS, TEST, TRAIN, VALIDATION, CorpusSpec
 from textgate.errors import require_columns
+from textgate.functions.logic import named
 from textgate.operators import near_duplicates, neighbors, profile, shortcuts
-from textgate.operators.clusters import with_clusters
+from textgate.operators.clusters import family_members, stored_components, with_clusters
 from textgate.operators.duplicates import exact_duplicate_count
-from textgate.operators.graph import dense_components
-from textgate.operators.similarity import TEMPLATE_SIMILARITY, TextSpace, fit_text_space
-from textgate.operators.similarity.recall import pair_recall
-from textgate.plans.splitting import publish_split
+from textgate.operators.leakage import find_leaks
+from textgate.operators.similarity import (
+    NEAR_DUPLICATE_SIMILARITY,
+    TEMPLATE_SIMILARITY,
+    TextSpace,
+    fit_text_space,
+)
+from textgate.operators.similarity.blocking import exact_groups
+from textgate.operators.similarity.recall import component_recall, pair_recall, source_recall
+from textgate.operators.similarity.search import text_tallies
+from textgate.plans.splitting import PublishedSplit, publish_split_and_pairs
 from textgate.session import side_by_side
 from textgate.sources.corpus_csv import read_corpus_csv
 from textgate.sources.reports import ReportFolder
@@ -32,8 +42,9 @@ def audit_dataset(
     Writes one table per finding and the split's `manifest` and `split_counts`. Returns the
     closing figures, which are also written as `summary`.
 
-    The exact histogram takes quadratic time. `approximate` searches by hashing instead and also
-    writes its `recall`; similarities below the template band are then understated.
+    The exact histogram takes quadratic time, but the split does not wait for it. `approximate`
+    searches by hashing instead and also writes its `recall`. Similarities below the template band
+    are then understated, so bands and histogram are written as `approximate_similarity_...`.
     """
     delivered = read_corpus_csv(spark, csv_path, spec)
     require_columns(delivered, spec.record_id, spec.text, spec.label, spec.subgroup)
@@ -57,17 +68,30 @@ def audit_balance(corpus: DataFrame, output_dir: str, spec: CorpusSpec = COMPLAI
 def duplicate_summary(corpus: DataFrame, spec: CorpusSpec = COMPLAINTS) -> DataFrame:
     """One row: records, exact copies, near pairs, clusters of several, template candidates."""
     space = fit_text_space(corpus, spec)
-    nearest, pairs = neighbors.nearest_and_pairs(space, TEMPLATE_SIMILARITY)
-    clusters = with_clusters(space, dense_components(pairs)).select("cluster_pos")
-    return _duplicate_figures(space, pairs, nearest, clusters)
+    groups = exact_groups(space, TEMPLATE_SIMILARITY)
+    tallies = text_tallies(space, groups, TEMPLATE_SIMILARITY, NEAR_DUPLICATE_SIMILARITY)
+    texts = materialize(tallies.join(space.repeated_texts(), "doc", "full"), "alike-texts").frame
+    is_repeated = F.col("copies").isNotNull()
+    is_clustered = is_repeated | ~neighbors.in_template_band()
+    leads = F.col("doc") == F.coalesce("component", "doc")
+    figures = named(
+        multi_record_clusters=F.count_if(is_clustered & leads),
+        template_candidates=F.count_if(~is_clustered),
+    )
+    return _one_row(
+        exact_duplicate_count(corpus, spec),
+        near_duplicates.count_record_pairs(space, texts, F.col("near")),
+        texts.agg(*figures),
+    )
 
 
 def readiness_summary(corpus: DataFrame, spec: CorpusSpec = COMPLAINTS) -> DataFrame:
     """One row with what must be reviewed before training: label words and near pairs."""
     space = fit_text_space(corpus, spec)
+    records = F.col("left_copies") * F.col("right_copies")
     return _one_row(
         shortcuts.label_term_summary(corpus, spec),
-        near_duplicates.count_record_pairs(space, near_duplicates.exact_text_pairs(space)),
+        near_duplicates.count_record_pairs(space, near_duplicates.exact_text_pairs(space), records),
     )
 
 
@@ -78,12 +102,59 @@ def find_pairs_approximately(
     reports = ReportFolder.create(corpus.sparkSession, output_dir)
     space = fit_text_space(corpus, spec)
     found = near_duplicates.hashed_text_pairs(space)
-    pairs, _ = side_by_side(
-        corpus.sparkSession,
-        lambda: reports.write("pairs", near_duplicates.record_pairs(space, found)),
-        lambda: reports.write("recall", pair_recall(space, found)),
+    pairs = near_duplicates.record_pairs(space, found)
+    return _write_with_recall(reports, "pairs", pairs, lambda: pair_recall(space, found))
+
+
+def find_leaked_records(
+    corpus: DataFrame, output_dir: str, spec: CorpusSpec = COMPLAINTS
+) -> DataFrame:
+    """Judge each valid validation and test record by whether training holds a near copy of it.
+
+    The search is by hashing. Writes and returns `leaks`, and writes an estimate of the `recall`.
+
+    Returns:
+        position, split, label, leaked, train_pos, train_<label>, similarity, approximate.
+    """
+    require_columns(corpus, spec.position, spec.text, spec.label, spec.split)
+    reports = ReportFolder.create(corpus.sparkSession, output_dir)
+    space = fit_text_space(corpus, spec)
+    held_out = spec.is_valid_in(VALIDATION) | spec.is_valid_in(TEST)
+    leaks = find_leaks(space, spec.is_valid_in(TRAIN), held_out, approximate=True)
+    evidence = {"train_pos": F.col("source_pos"), f"train_{spec.label}": F.col("source_label")}
+    flagged = leaks.records.select(
+        spec.position, spec.split, spec.label, "leaked", *named(**evidence), "similarity"
     )
-    return pairs
+    return _write_with_recall(reports, "leaks", flagged, lambda: source_recall(space, leaks.roles))
+
+
+def find_template_members(
+    corpus: DataFrame, output_dir: str, spec: CorpusSpec = COMPLAINTS
+) -> DataFrame:
+    """Tag every record with its template family, found by hashing.
+
+    Writes and returns `members`, in the form of `family_members` and marked `approximate`, and
+    writes an estimate of the `recall`.
+    """
+    require_columns(corpus, spec.position, spec.text, spec.split)
+    reports = ReportFolder.create(corpus.sparkSession, output_dir)
+    space = fit_text_space(corpus, spec)
+    families = stored_components(space, TEMPLATE_SIMILARITY, approximate=True)
+    members = family_members(with_clusters(space, families), spec)
+    return _write_with_recall(
+        reports, "members", members, lambda: component_recall(space, families, TEMPLATE_SIMILARITY)
+    )
+
+
+def _write_with_recall(
+    reports: ReportFolder, name: str, found: DataFrame, estimate: Callable[[], DataFrame]
+) -> DataFrame:
+    written, _ = side_by_side(
+        reports.spark,
+        lambda: reports.write(name, found.withColumn("approximate", F.lit(True))),
+        lambda: reports.write("recall", estimate()),
+    )
+    return written
 
 
 def _plain_findings(corpus: DataFrame, spec: CorpusSpec) -> dict[str, DataFrame]:
@@ -104,38 +175,37 @@ def _audit_similarity(
 ) -> tuple[DataFrame, DataFrame]:
     """Write the similarity findings and the split. Returns one row of figures for each."""
     space = fit_text_space(corpus, spec)
-    if approximate:
-        nearest = neighbors.approximate_neighbors(space)
-        pairs = near_duplicates.hashed_text_pairs(space)
-        reports.write("recall", pair_recall(space, pairs))
-    else:
-        nearest, pairs = neighbors.nearest_and_pairs(space)
-
-    def write_findings() -> None:
-        reports.write("similarity_bands", neighbors.similarity_bands(nearest))
-        reports.write("similarity_histogram", neighbors.similarity_histogram(nearest))
-        reports.write("candidate_pairs", near_duplicates.review_pairs(space, pairs))
-
-    def split() -> DataFrame:
-        clustered = with_clusters(space, dense_components(pairs))
-        return publish_split(clustered, reports, spec, approximate=approximate)
-
-    manifest, _ = side_by_side(corpus.sparkSession, split, write_findings)
+    (manifest, pairs), nearest = side_by_side(
+        corpus.sparkSession,
+        lambda: _audit_clusters(space, reports, approximate),
+        lambda: _audit_neighbors(space, reports, approximate),
+    )
+    clusters = manifest.groupBy("duplicate_cluster").count()
+    duplicates = _one_row(
+        exact_duplicate_count(corpus, spec),
+        pairs.agg(F.count("*").alias("near_pairs")),
+        clusters.agg(F.count_if(F.col("count") > 1).alias("multi_record_clusters")),
+        nearest.agg(F.count_if(neighbors.in_template_band()).alias("template_candidates")),
+    )
     sizes = (F.count_if(F.col("split") == name).alias(f"{name}_records") for name in SPLITS)
-    clusters = manifest.select("duplicate_cluster")
-    return _duplicate_figures(space, pairs, nearest, clusters), manifest.agg(*sizes)
+    return duplicates, manifest.agg(*sizes)
 
 
-def _duplicate_figures(
-    space: TextSpace, pairs: DataFrame, nearest: DataFrame, clusters: DataFrame
-) -> DataFrame:
-    sizes = clusters.groupBy(*clusters.columns).count()
-    return _one_row(
-        exact_duplicate_count(space.corpus, space.spec),
-        near_duplicates.count_record_pairs(space, pairs),
-        sizes.agg(F.count_if(F.col("count") > 1).alias("multi_record_clusters")),
-        nearest.agg(F.count_if(neighbors.in_template_band()).alias("template_candidates")),
-    )
+def _audit_clusters(space: TextSpace, reports: ReportFolder, approximate: bool) -> PublishedSplit:
+    components = stored_components(space, approximate=approximate)
+    published = publish_split_and_pairs(space, components, reports, approximate=approximate)
+    if approximate:
+        reports.write("recall", component_recall(space, components))
+    return published
+
+
+def _audit_neighbors(space: TextSpace, reports: ReportFolder, approximate: bool) -> DataFrame:
+    search = neighbors.approximate_neighbors if approximate else neighbors.nearest_similarity
+    nearest = materialize(search(space), "nearest").frame
+    name = "approximate_similarity" if approximate else "similarity"
+    reports.write(f"{name}_bands", neighbors.similarity_bands(nearest))
+    reports.write(f"{name}_histogram", neighbors.similarity_histogram(nearest))
+    return nearest
 
 
 def _one_row(first: DataFrame, *others: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from textgate.functions.scores import constant_f1
 from textgate.functions.text import mask_words
 from textgate.model.classifier import ForestSettings, train
 from textgate.operators.evaluation import overall_metrics
-from textgate.operators.near_duplicates import flag_near_copies
+from textgate.operators.leakage import find_leaks
 from textgate.operators.similarity import fit_text_space
 from textgate.plans.training import split_rows
 from textgate.session import concurrently, side_by_side
@@ -56,19 +56,22 @@ def measure_leakage(
     output_dir: str,
     spec: CorpusSpec = COMPLAINTS,
     settings: ForestSettings = ForestSettings(),
+    approximate: bool = False,
 ) -> DataFrame:
     """Score the test records that have a near copy in training apart from those that have none.
 
     Writes the test `predictions` with their `leaked` flag and returns one row of scores per flag.
+    `approximate` finds the near copies by hashing, for a corpus too large for the exact search.
     """
     reports = ReportFolder.create(corpus.sparkSession, output_dir)
-    (classifier, baseline), flagged = side_by_side(
+    training, test = spec.is_valid_in(TRAIN), spec.is_valid_in(TEST)
+    (classifier, baseline), leaks = side_by_side(
         corpus.sparkSession,
         lambda: train(split_rows(corpus, TRAIN, spec), spec, settings),
-        lambda: flag_near_copies(fit_text_space(corpus, spec), spec.is_valid_in(TRAIN)),
+        lambda: find_leaks(fit_text_space(corpus, spec), training, test, approximate),
     )
-    predicted = classifier.predict(flagged.where(spec.is_valid_in(TEST)), spec.text).select(
-        spec.position, spec.label, "prediction", F.col("near_source").alias("leaked")
+    predicted = classifier.predict(leaks.records, spec.text).select(
+        spec.position, spec.label, "prediction", "leaked"
     )
     scored = reports.write("predictions", predicted)
     return overall_metrics(scored, ["leaked"], spec, baseline_f1=constant_f1(baseline, spec))

@@ -133,12 +133,7 @@ def near_duplicate_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame
 def long_text_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate pairs among the long reports, and whether their labels agree."""
     space = fit_text_space(read_table(spark, data_dir, "documents"), LONG_REPORTS)
-    return near_duplicates.near_duplicate_pairs(space).select(
-        F.col("source_pos").alias("source_id"),
-        F.col("neighbor_pos").alias("neighbor_id"),
-        "similarity",
-        F.col("source_id").eqNullSafe(F.col("neighbor_id")).alias("same_label"),
-    )
+    return _report_pairs(near_duplicates.near_duplicate_pairs(space))
 
 
 LONG_TEXT_NEAR_DUPLICATES_SQL = f"""
@@ -150,6 +145,22 @@ LONG_TEXT_NEAR_DUPLICATES_SQL = f"""
     WHERE compared >= 0.9"""
 
 
+def long_text_near_duplicates_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearly all of those pairs, found by hashing in about linear time."""
+    space = fit_text_space(read_table(spark, data_dir, "documents"), LONG_REPORTS)
+    found = near_duplicates.hashed_text_pairs(space)
+    return _report_pairs(near_duplicates.record_pairs(space, found))
+
+
+def _report_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.select(
+        F.col("source_pos").alias("source_id"),
+        F.col("neighbor_pos").alias("neighbor_id"),
+        "similarity",
+        F.col("source_id").eqNullSafe(F.col("neighbor_id")).alias("same_label"),
+    )
+
+
 def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's near-duplicate cluster and its size."""
     clustered = clusters.assign_clusters(complaint_space(spark, data_dir))
@@ -208,6 +219,12 @@ TEMPLATE_FAMILIES_SQL = f"""
     GROUP BY f.root, template_pairs HAVING count(DISTINCT c.root) > 1"""
 
 
+def template_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's template family, found by hashing, and whether it crosses the given split."""
+    output = scratch_path(spark, "template-members")
+    return audit.find_template_members(read_corpus(spark, data_dir), output).drop("approximate")
+
+
 def duplicate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with the copies, near pairs, clusters and template candidates."""
     return audit.duplicate_summary(read_corpus(spark, data_dir))
