@@ -22,7 +22,7 @@ START = datetime(2026, 3, 8, 1)
 CANARIES = ["planted (a+b)? 100% [x]", "planted_é \\d", "zq"]
 # One made-up complaint per class, from low to high.
 SYMPTOMS = ["mild itch", "lasting fever", "crushing pain"]
-SMALL_FOREST = ForestSettings(trees=5, max_depth=3, feature_share=0.5)
+SMALL_FOREST = ForestSettings(trees=5, max_depth=3, feature_share=0.5, hashed_features=4)
 ODD_TEXTS = [
     None,
     None,
@@ -134,6 +134,9 @@ class OddWarehouse:
         for index, text in enumerate(odd_texts(self.seed + 1)):
             yield index, text, self.pick(None, "en", "de"), None, None
 
+    def pages(self) -> Iterator[tuple]:
+        yield from [(1, None, None), (2, "https://example.org/", "<p>text")]
+
     def pair_reviews(self) -> Iterator[tuple]:
         for review in range(160):
             source = self.rng.randrange(-36, 150, 3)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import shutil
 from dataclasses import replace
 from datetime import datetime
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.samples import SMALL_FOREST, START, SYMPTOMS, corpus_of, table
 from textgate import BundleError, InputError
-from textgate.model.bundle import Bundle, load_bundle
+from textgate.model.bundle import Bundle, archive_parts, load_bundle, restore_bundle
 from textgate.model.classifier import train
 from textgate.model.registry import ModelRegistry
 from textgate.plans.promotion import register_and_promote
@@ -35,6 +36,17 @@ def test_texts_without_terms_get_the_majority_class(spark):
     assert [row.prediction for row in predicted.collect()] == ["medium", "medium"]
 
 
+def test_terms_without_a_feature_of_their_own_still_count(spark):
+    def predictions(hashed_features):
+        settings = replace(SMALL_FOREST, own_terms=1, hashed_features=hashed_features)
+        classifier, _ = train(corpus_of(spark, SYMPTOMS * 20), settings=settings)
+        predicted = classifier.predict(corpus_of(spark, SYMPTOMS), "patient_text_en")
+        return [row.prediction for row in predicted.collect()]
+
+    assert predictions(hashed_features=32) == ["low", "medium", "high"]
+    assert len(set(predictions(hashed_features=0))) == 2
+
+
 def test_training_needs_rows(spark):
     with pytest.raises(InputError, match="no valid rows"):
         train(corpus_of(spark, ["text"], ["unknown"]))
@@ -70,6 +82,27 @@ def test_a_damaged_bundle_is_refused(spark, small_bundle, tmp_path, damage):
         load_bundle(spark, Bundle(str(copy), small_bundle.vectorizer_md5, classifier_md5))
 
 
+def test_a_bundle_travels_as_two_archives(spark, small_bundle, tmp_path):
+    archives = archive_parts(spark, small_bundle)
+    assert hashlib.md5(archives["classifier"]).hexdigest() == small_bundle.classifier_md5
+    restored = restore_bundle(spark, archives.values(), tmp_path / "restored")
+    assert replace(restored, path=small_bundle.path) == small_bundle
+    assert load_bundle(spark, restored).nodes == load_bundle(spark, small_bundle).nodes
+    with pytest.raises(BundleError, match="not an archive"):
+        restore_bundle(spark, [b"opaque"], tmp_path / "other")
+
+
+@pytest.mark.parametrize("tags", [None, [("bundle_path", "/gone")]], ids=["none", "lost"])
+def test_a_working_champion_survives_a_run_without_a_bundle(spark, small_bundle, tmp_path, tags):
+    registry = ModelRegistry(spark, tmp_path)
+    registry.promote(registry.register_bundle(small_bundle, run_id=1, dataset_md5="0" * 32))
+    runs = table(spark, "training_runs", [(2, START, "finished", *[None] * 6, tags)])
+    gates = literal_table(spark, [(2, True)], "run_id long, passed boolean")
+    with pytest.raises(BundleError, match="version 1 stays champion"):
+        register_and_promote(registry, runs, gates)
+    assert registry.versions().count() == 2 and registry.load_champion().version == 1
+
+
 def test_requests_are_answered_once_or_rejected(spark, small_bundle, tmp_path):
     registry = ModelRegistry(spark, tmp_path / "registry")
     at_the_limit, over_it = SYMPTOMS[2].upper().ljust(5000), SYMPTOMS[2].ljust(5001)

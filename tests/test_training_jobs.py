@@ -9,13 +9,16 @@ import pytest
 
 from tests.brute_force import accuracy, assert_sound_split, macro_f1
 from tests.compare import assert_holds_no_text, assert_matches_sql, run_sql
+from tests.samples import SYMPTOMS, corpus_of
 from textgate.model.registry import ModelRegistry
 from textgate.plans.lifecycle import Lifecycle
-from textgate.plans.optimization import optimize_and_benchmark
+from textgate.plans.optimization import select_complexity
 from textgate.queries import models
 from textgate.queries.corpus import MAJORITY_BASELINE_SQL, export_corpus
 from textgate.queries.similarity import DUPLICATE_CLUSTERS_SQL
 from textgate.queries.sql_parts import HAS_LABEL_TERM, IS_VALID, WITH_SIMILARITY
+from textgate.sources.corpus_csv import write_corpus_csv
+from textgate.sources.reports import ReportFolder
 from textgate.sources.tables import read_corpus
 
 
@@ -66,14 +69,13 @@ def test_leaked_test_rows_are_those_paired_with_a_training_row(spark, small_data
     assert all(row.macro_f1 > row.baseline_f1 for row in result.collect())
 
 
-def test_pruning_is_tried_only_if_the_export_is_no_faster(spark, tiny_data, tmp_path):
-    verdicts = sorted(optimize_and_benchmark(read_corpus(spark, tiny_data), tmp_path, 1).collect())
-    assert [row.variant for row in verdicts] == ["exported", "pruned"][: 2 - verdicts[0].latency_ok]
-    for row in verdicts:
-        assert row.parity_ok and row.quality_ok and row.passed == row.latency_ok
-        timings = spark.read.parquet(str(tmp_path / row.variant / "timings")).collect()
-        assert Counter(call.call_no for call in timings) == dict.fromkeys(range(1, 521), 2)
-        assert min(call.latency_us for call in timings) > 0
+def test_trees_that_are_shallow_anyway_are_still_pruned(spark, tmp_path):
+    sets = F.lit(["train"] * 5 + ["validation", "test"])[(F.col("row_pos") % 7).cast("int")]
+    separable = corpus_of(spark, SYMPTOMS * 800).withColumn("prior_split", sets)
+    full, *pruned = sorted(select_complexity(separable, tmp_path).collect())
+    (chosen,) = (row for row in pruned if row.chosen)
+    assert all(row.nodes < full.nodes for row in pruned)
+    assert chosen.test_f1 > chosen.baseline_f1
 
 
 def test_a_failed_gate_stops_the_lifecycle(spark, tiny_data, tmp_path):
@@ -84,6 +86,17 @@ def test_a_failed_gate_stops_the_lifecycle(spark, tiny_data, tmp_path):
     assert registry.versions().isEmpty()
 
 
+def test_the_gate_report_counts_the_faults_that_were_set_aside(spark, tmp_path):
+    labels = ["low", "medium", "high", "low", None, "HIGH"]
+    write_corpus_csv(corpus_of(spark, [*SYMPTOMS, None, "a", "b"], labels), tmp_path / "csv")
+    lifecycle = Lifecycle(spark, tmp_path / "csv", tmp_path, None, 1, min_valid_rows=3)
+    folder = ReportFolder.create(spark, tmp_path / "stage")
+    assert lifecycle.validate_data(folder).passed
+    report = {row.check_name: row[1:] for row in folder.read("gate_report").collect()}
+    assert report["null_texts"] == report["null_labels"] == report["unknown_labels"] == (1, True)
+    assert report["valid_rows"] == (3, True)
+
+
 def test_the_lifecycle_resumes_after_a_stop(spark, small_data, tmp_path, monkeypatch):
     registry = ModelRegistry(spark, tmp_path / "registry")
     csv_path = export_corpus(spark, small_data)

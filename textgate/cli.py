@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from textgate.corpus import COMPLAINTS, TRANSLATIONS, CorpusSpec
 from textgate.errors import GateFailed, InputError, TextgateError
+from textgate.model.classifier import ForestSettings
 from textgate.model.registry import ModelRegistry
+from textgate.model.run_log import RunLog, Tracking
 from textgate.operators.clusters import assign_clusters
-from textgate.operators.release import promotion_gates
 from textgate.operators.similarity import fit_text_space
 from textgate.operators.splits import require_no_crossing, split_sizes
 from textgate.plans import (
     audit,
+    export,
     ingest,
     optimization,
     preparation,
@@ -33,6 +35,7 @@ from textgate.plans import (
 from textgate.plans.lifecycle import Lifecycle
 from textgate.queries.catalog import all_queries
 from textgate.session import build_session
+from textgate.sources import files
 from textgate.sources.reports import ReportFolder
 from textgate.sources.scratch import clear_scratch
 from textgate.sources.tables import read_corpus, read_table, read_tables, stream_table
@@ -90,35 +93,57 @@ def run_check_split(spark: SparkSession, data: str, spec: CorpusSpec, approximat
 
 
 def run_train(
-    spark: SparkSession, data: str, out: str, run_id: int, spec: CorpusSpec, approximate: bool
+    spark: SparkSession,
+    data: str,
+    out: str,
+    run_id: int,
+    spec: CorpusSpec,
+    forest: ForestSettings,
+    approximate: bool,
 ) -> None:
-    """Train on a leak-free split and apply the quality gate."""
+    """Train on a leak-free split, log the run and apply the quality gate."""
     corpus = read_corpus(spark, data)
-    trained = training.train_and_evaluate(corpus, out, run_id, spec, approximate=approximate)
+    trained = training.train_and_evaluate(corpus, out, run_id, spec, forest, approximate)
+    exported = export.export_run(trained, trained.dataset(corpus, spec), spec)
+    export.log_run(_run_log(spark, out), trained, exported)
     print(trained.quality)
     if not trained.quality.passed:
         raise GateFailed("The model does not beat the majority baseline")
 
 
 def run_optimize(spark: SparkSession, data: str, out: str, run_id: int, spec: CorpusSpec) -> None:
-    """Export a model, and prune it if the export is no faster."""
-    verdicts = optimization.optimize_and_benchmark(read_corpus(spark, data), out, run_id, spec)
+    """Judge a trained run's export by the logged timings, and prune it if it is no faster."""
+    trained = training.TrainingRun.open(spark, out, run_id)
+    corpus, timings = read_corpus(spark, data), read_table(spark, data, "bench_timings")
+    report = trained.folder.path(files.unique_name("optimization"))
+    verdicts = optimization.optimize_and_benchmark(
+        trained, corpus, timings, _run_log(spark, out), report, spec
+    )
     _show(verdicts)
     if verdicts.where("passed").isEmpty():
         raise GateFailed("No variant passed the quality, parity and latency gates")
 
 
-def run_promote(spark: SparkSession, data: str, registry: str, spec: CorpusSpec) -> None:
+def run_promote(
+    spark: SparkSession, data: str, runs: str | None, registry: str, spec: CorpusSpec
+) -> None:
     """Register the logged runs that pass every gate and move the champion alias."""
-    names = ("training_runs", "stored_files", "run_predictions", "bench_timings")
-    runs, *evidence = read_tables(spark, data, *names)
-    gates = promotion_gates(runs, *evidence, read_corpus(spark, data), spec)
+    logged = Tracking.read(spark, data)
+    if runs is not None:
+        files.require_input(spark, runs)
+        logged = _run_log(spark, runs).added_to(logged)
+    timings = read_table(spark, data, "bench_timings")
+    gates = export.judge_runs(logged, timings, read_corpus(spark, data), spec)
     versions = ModelRegistry(spark, registry)
     versions.import_versions(read_table(spark, data, "model_versions"))
-    merged = promotion.register_and_promote(versions, runs, gates)
+    merged = promotion.register_and_promote(versions, logged.training_runs, gates)
     _show(merged.select("model_version", "run_id", "is_champion").orderBy(F.desc("model_version")))
 
 
+def _run_log(spark: SparkSession, runs: str) -> RunLog:
+    return RunLog(spark, files.join(runs, "log"))
+
+
 def run_lifecycle(
     spark: SparkSession,
     csv: str,
@@ -126,11 +151,13 @@ def run_lifecycle(
     registry: str,
     run_id: int,
     spec: CorpusSpec,
+    forest: ForestSettings,
     approximate: bool,
 ) -> None:
     """Validate, train, export and promote. The same run id resumes a stopped run."""
     versions = ModelRegistry(spark, registry)
-    stages = Lifecycle(spark, csv, out, versions, run_id, spec, approximate=approximate).run()
+    lifecycle = Lifecycle(spark, csv, out, versions, run_id, spec, forest, approximate=approximate)
+    stages = lifecycle.run()
     _show(stages)
     failed = stages.where(F.col("status") == "failed").first()
     if failed:
@@ -198,6 +225,11 @@ def corpus_spec(text: str) -> CorpusSpec:
     return CorpusSpec(**{key: tuple(v) if isinstance(v, list) else v for key, v in fields})
 
 
+def forest_settings(text: str) -> ForestSettings:
+    """`ForestSettings` from a JSON object with the fields that differ from the defaults."""
+    return ForestSettings(**json.loads(text))
+
+
 # A command takes the options that its function has parameters for.
 OPTIONS = {
     "csv": {"required": True, "help": "a CSV file or a folder of them"},
@@ -206,6 +238,8 @@ OPTIONS = {
     "registry": {"required": True, "help": "the folder of the model registry"},
     "run_id": {"required": True, "type": int, "help": "the number of the run"},
     "spec": {"type": corpus_spec, "default": COMPLAINTS, "help": 'column roles: {"text": "body"}'},
+    "forest": {"type": forest_settings, "default": "{}", "help": 'model settings: {"trees": 100}'},
+    "runs": {"help": "the output folder of train and optimize, whose runs are judged too"},
     "drop": {"nargs": "*", "default": TRANSLATIONS, "help": "the columns to leave out"},
     "approximate": {"action": "store_true", "help": "search by hashing, for a huge corpus"},
     "watch": {"required": True, "choices": MONITORS, "help": "the table to maintain"},

@@ -4,25 +4,27 @@
     classifier/classes.json   class order, product classes and training settings
     classifier/forest/        the trees, in MLlib's format
     manifest.json             the MD5 of every file above; written last
+
+Each of the two parts can also travel as a single archive, whose MD5 is the hash of that part.
 """
 
 from __future__ import annotations
 
 import hashlib
-import json
-from collections.abc import Mapping
+import io
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
+from zipfile import BadZipFile, ZipFile, ZipInfo
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import SparkSession
 
 from textgate.errors import BundleError
 from textgate.model.classifier import ForestSettings, TextClassifier
 from textgate.model.vectorizer import WordVectorizer
-from textgate.operators.artifacts import file_checksums
-from textgate.sources.deliveries import read_file_store
+from textgate.operators.release import MODEL_PARTS
+from textgate.sources import files
 from textgate.sources.reports import ReportFolder
 
 TERMS, CLASSES, FOREST = "vectorizer/terms", "classifier/classes", "classifier/forest"
@@ -51,9 +53,7 @@ def save_bundle(spark: SparkSession, classifier: TextClassifier, path: str) -> B
         },
     )
     classifier.forest.save(folder.path(FOREST))
-    hashes = _file_hashes(folder)
-    folder.write_record(MANIFEST, hashes)
-    return _describe(folder, hashes)
+    return _seal(folder)
 
 
 def verify_bundle(spark: SparkSession, path: str) -> Bundle:
@@ -61,15 +61,16 @@ def verify_bundle(spark: SparkSession, path: str) -> Bundle:
     folder = ReportFolder(spark, str(path))
     try:
         recorded = folder.read_record(MANIFEST)
-        found = None if recorded is None else _file_hashes(folder)
-    except (Py4JJavaError, PySparkException, ValueError) as error:
+        contents = {} if recorded is None else _contents(folder)
+    except (Py4JJavaError, ValueError) as error:
         raise BundleError(f"The bundle at {path} cannot be read") from error
     if recorded is None:
         raise BundleError(f"There is no complete bundle at {path}")
+    found = _hashes(contents)
     changed = sorted(name for name in recorded | found if recorded.get(name) != found.get(name))
     if changed:
         raise BundleError(f"Missing or altered in the bundle at {path}: {', '.join(changed)}")
-    return _describe(folder, found)
+    return _describe(folder, contents)
 
 
 def load_bundle(spark: SparkSession, bundle: Bundle | str) -> TextClassifier:
@@ -89,14 +90,53 @@ def load_bundle(spark: SparkSession, bundle: Bundle | str) -> TextClassifier:
     )
 
 
-def _file_hashes(folder: ReportFolder) -> dict[str, str]:
-    found = file_checksums(read_file_store(folder.spark, folder.root)).collect()
-    return {file.path: file.md5 for file in found if file.path != f"{MANIFEST}.json"}
+def archive_parts(spark: SparkSession, bundle: Bundle) -> dict[str, bytes]:
+    """The vectorizer and the classifier, each as the content of one file."""
+    return _archives(_contents(ReportFolder(spark, bundle.path)))
+
+
+def restore_bundle(spark: SparkSession, archives: Iterable[bytes], path: str) -> Bundle:
+    """Unpack the results of `archive_parts` into a new folder that `load_bundle` can load."""
+    folder = ReportFolder.create(spark, path)
+    try:
+        opened = [ZipFile(io.BytesIO(archive)) for archive in archives]
+        contents = {name: archive.read(name) for archive in opened for name in archive.namelist()}
+    except BadZipFile as error:
+        raise BundleError("A model file is not an archive of a bundle") from error
+    if any(".." in name.split("/") for name in contents):
+        raise BundleError("A model file names a path outside its bundle")
+    for name, content in contents.items():
+        files.write_bytes(spark, folder.path(name), content)
+    return _seal(folder)
+
+
+def _seal(folder: ReportFolder) -> Bundle:
+    contents = _contents(folder)
+    folder.write_record(MANIFEST, _hashes(contents))
+    return _describe(folder, contents)
+
+
+def _contents(folder: ReportFolder) -> dict[str, bytes]:
+    """Every file but the manifest. Their size depends on the settings, not on the corpus."""
+    names = sorted(set(files.list_files(folder.spark, folder.root)) - {f"{MANIFEST}.json"})
+    return {name: files.read_bytes(folder.spark, folder.path(name)) for name in names}
+
+
+def _hashes(contents: Mapping[str, bytes]) -> dict[str, str]:
+    return {name: hashlib.md5(content).hexdigest() for name, content in contents.items()}
+
 
+def _archives(contents: Mapping[str, bytes]) -> dict[str, bytes]:
+    """Uncompressed and undated, so that the same files always give the same bytes."""
+    buffers = {part: io.BytesIO() for part in MODEL_PARTS}
+    for part, buffer in buffers.items():
+        with ZipFile(buffer, "w") as archive:
+            for name, content in contents.items():
+                if name.startswith(f"{part}/"):
+                    archive.writestr(ZipInfo(name), content)
+    return {part: buffer.getvalue() for part, buffer in buffers.items()}
 
-def _describe(folder: ReportFolder, hashes: Mapping[str, str]) -> Bundle:
-    def part_hash(part: str) -> str:
-        own = sorted(item for item in hashes.items() if item[0].startswith(f"{part}/"))
-        return hashlib.md5(json.dumps(own).encode()).hexdigest()
 
-    return Bundle(folder.root, part_hash("vectorizer"), part_hash("classifier"))
+def _describe(folder: ReportFolder, contents: Mapping[str, bytes]) -> Bundle:
+    hashes = _hashes(_archives(contents))
+    return Bundle(folder.root, hashes["vectorizer"], hashes["classifier"])

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from textgate.corpus import COMPLAINTS, CorpusSpec
 from textgate.errors import InputError, require_text
 from textgate.functions.logic import translate
-from textgate.model.vectorizer import FEATURES, WordVectorizer
+from textgate.functions.text import model_terms
+from textgate.model.vectorizer import FEATURES, TERMS, WordVectorizer
+from textgate.session import spread
+from textgate.sources.scratch import materialize
 
 MAX_PARTITION_ROWS = 500_000
 
@@ -24,15 +27,17 @@ class ForestSettings:
     """What is chosen, rather than learned, about a classifier.
 
     Attributes:
-        max_terms: The size of the vocabulary.
+        own_terms: How many of the most telling terms get a feature each.
+        hashed_features: How many features all other terms share. 0 drops those terms.
         trees: The number of trees.
         max_depth: Their depth, at most 30. Pruning lowers it.
         min_leaf_share: The least share of the training rows that a leaf may hold.
-        feature_share: The share of the terms that each split may choose from.
+        feature_share: The share of the features that each split may choose from.
         seed: Makes training repeatable.
     """
 
-    max_terms: int = 256
+    own_terms: int = 256
+    hashed_features: int = 128
     trees: int = 50
     max_depth: int = 12
     min_leaf_share: float = 0.002
@@ -55,6 +60,11 @@ class TextClassifier:
         """The number of nodes in all trees."""
         return self.forest.totalNumNodes
 
+    @property
+    def depth(self) -> int:
+        """The depth that the deepest tree reached."""
+        return max(tree.depth for tree in self.forest.trees)
+
     def predict(self, rows: DataFrame, text: Column | str, output: str = "prediction") -> DataFrame:
         """Add the predicted label of the text. Works on tables and streams."""
         numbered = self.forest.transform(self.vectorizer.transform(rows, text))
@@ -104,7 +114,7 @@ class TrainingSet:
 
 @contextmanager
 def training_set(
-    rows: DataFrame, spec: CorpusSpec = COMPLAINTS, max_terms: int = ForestSettings.max_terms
+    rows: DataFrame, spec: CorpusSpec = COMPLAINTS, settings: ForestSettings = ForestSettings()
 ) -> Iterator[TrainingSet]:
     """Fit the vocabulary on labelled rows and keep their features cached for the block.
 
@@ -112,21 +122,22 @@ def training_set(
     and sorted by position, in a way that depends on their number alone: the same rows give the
     same forest on any cluster, and after any lost task.
     """
-    rows = rows.where(spec.has_class())
-    class_sizes = dict(rows.groupBy(spec.label).count().collect())
-    records = sum(class_sizes.values())
-    if not records:
+    terms = spread(rows.where(spec.has_class())).select(
+        spec.position, spec.label, model_terms(spec.text).alias(TERMS)
+    )
+    counts = {f"class {name}": F.count_if(F.col(spec.label) == name) for name in spec.classes}
+    stored = materialize(terms, "training-terms", **counts)
+    if not stored.rows:
         raise InputError("There are no valid rows to train on")
-    partitions = math.ceil(max(math.sqrt(records) / 16, records / MAX_PARTITION_ROWS))
-    ordered = (
-        rows.select(spec.position, spec.text, spec.label)
-        .repartition(partitions, spec.position)
-        .sortWithinPartitions(spec.position)
+    class_sizes = {name: size for name in spec.classes if (size := stored.totals[f"class {name}"])}
+    vectorizer = WordVectorizer.fit(
+        stored.frame, spec.label, class_sizes, settings.own_terms, settings.hashed_features
     )
-    vectorizer = WordVectorizer.fit(ordered, class_sizes, spec, max_terms)
+    partitions = math.ceil(max(math.sqrt(stored.rows) / 16, stored.rows / MAX_PARTITION_ROWS))
+    dealt = stored.frame.repartition(partitions, spec.position)
     numbers = {name: float(number) for number, name in enumerate(spec.classes)}
     as_classes = {"ml_attr": {"type": "nominal", "num_vals": len(numbers)}}
-    features = vectorizer.transform(ordered, spec.text).select(
+    features = vectorizer.weigh(dealt.sortWithinPartitions(spec.position)).select(
         FEATURES, translate(F.col(spec.label), numbers).alias("_class", metadata=as_classes)
     )
     features.persist()
@@ -140,5 +151,5 @@ def train(
     rows: DataFrame, spec: CorpusSpec = COMPLAINTS, settings: ForestSettings = ForestSettings()
 ) -> tuple[TextClassifier, str]:
     """Train on labelled rows. Returns the classifier and the majority class it has to beat."""
-    with training_set(rows, spec, settings.max_terms) as prepared:
+    with training_set(rows, spec, settings) as prepared:
         return prepared.fit(settings), prepared.majority_class

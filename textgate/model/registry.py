@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from textgate.errors import BundleError
 from textgate.functions.logic import holds, or_zero
-from textgate.model.bundle import Bundle, load_bundle
+from textgate.model.bundle import Bundle, load_bundle, verify_bundle
 from textgate.model.classifier import TextClassifier
 from textgate.operators.ordering import row_index
 from textgate.sources.keyed_table import KeyedTable
@@ -43,9 +43,7 @@ class ModelRegistry:
     def versions(self) -> DataFrame:
         """Every version, with `is_champion` true for at most one."""
         versions = self.table.read()
-        promoted = F.array_max("promoted_at")
-        latest = F.max_by("model_version", F.struct(promoted, "model_version"))
-        champion = versions.where(promoted.isNotNull()).select(latest).scalar()
+        champion = versions.select(_champion()["model_version"]).scalar()
         return versions.withColumn("is_champion", holds(F.col("model_version") == champion))
 
     def import_versions(self, versions: DataFrame) -> None:
@@ -67,7 +65,7 @@ class ModelRegistry:
         highest = existing.select(or_zero(F.max("model_version"))).scalar()
         tags = {
             "model_version": highest + F.col("row_index") + 1,
-            "registered_at": _now(),
+            "registered_at": F.lit(_now().isoformat()).cast("timestamp_ntz"),
             "promoted_at": F.array(),
             "imported": F.lit(False),
         }
@@ -75,41 +73,70 @@ class ModelRegistry:
 
     def register_bundle(self, bundle: Bundle, run_id: int, dataset_md5: str) -> int:
         """Register one run's bundle, unless that run is registered, and return its version."""
-        run = (run_id, None, dataset_md5, bundle.vectorizer_md5, bundle.classifier_md5, bundle.path)
-        self.register(literal_table(self.spark, [run], RUN_SCHEMA))
-        return self._find(F.col("run_id") == run_id).model_version
+        own_version = F.max(F.when(F.col("run_id") == run_id, F.col("model_version")))
+        version, highest = self.table.read().agg(own_version, F.max("model_version")).first()
+        if version is None:
+            version = (highest or 0) + 1
+            hashes = (dataset_md5, bundle.vectorizer_md5, bundle.classifier_md5)
+            self._store((version, run_id, _now(), *hashes, [], bundle.path, False))
+        return version
 
     def promote(self, version: int, *, again: bool = False) -> None:
         """Move the alias to a stored version.
 
         A version that has held the alias before gets it back only if `again` is set, so that
         repeating a job never undoes a later promotion or a rollback.
+
+        Raises:
+            BundleError: The version is unknown, or the champion can be served and it cannot.
         """
-        versions = self.table.read()
-        chosen = versions.where(F.col("model_version") == version)
-        stored = chosen.first()
+        chosen = F.max(F.when(F.col("model_version") == version, F.struct("*")))
+        stored, champion = self.table.read().agg(chosen, _champion()).first()
         if stored is None:
             raise BundleError(f"Version {version} is not registered")
         if any(stored.promoted_at or []) and not again:
             return
-        latest = versions.select(F.max(F.array_max("promoted_at"))).scalar()
-        moment = F.greatest(_now(), latest + F.expr("INTERVAL 1 MICROSECOND"))
-        history = F.array_append(F.coalesce("promoted_at", F.array()), moment)
-        self.table.upsert(chosen.withColumn("promoted_at", history))
+        moment = _now()
+        if champion is not None:
+            if self._is_servable(champion) and not self._is_servable(stored):
+                raise BundleError(
+                    f"Version {version} has no sound bundle, so version "
+                    f"{champion.model_version} stays champion"
+                )
+            moment = max(moment, max(filter(None, champion.promoted_at)) + timedelta.resolution)
+        history = [*(stored.promoted_at or []), moment]
+        self._store(tuple((stored.asDict() | {"promoted_at": history}).values()))
 
     def load_champion(self) -> Champion:
         """Load the champion, checked against its registered hashes. There is no fallback."""
-        champion = self._find(F.col("is_champion"))
+        (champion,) = self.table.read().agg(_champion()).first()
         if champion is None:
             raise BundleError(f"No version in {self.table.path} holds the alias champion")
         if champion.bundle_path is None:
             raise BundleError(f"The champion, version {champion.model_version}, has no bundle")
-        bundle = Bundle(champion.bundle_path, champion.vectorizer_md5, champion.classifier_md5)
-        return Champion(champion.model_version, load_bundle(self.spark, bundle))
+        return Champion(champion.model_version, load_bundle(self.spark, _bundle_of(champion)))
+
+    def _is_servable(self, version: Row) -> bool:
+        bundle = _bundle_of(version)
+        try:
+            return bool(bundle.path) and verify_bundle(self.spark, bundle.path) == bundle
+        except BundleError:
+            return False
+
+    def _store(self, version: tuple) -> None:
+        self.table.upsert(literal_table(self.spark, [version], self.table.schema))
+
+
+def _champion() -> Column:
+    """The aggregate that gives the row of the version promoted last; null if none ever was."""
+    promoted = F.array_max("promoted_at")
+    order = F.when(promoted.isNotNull(), F.struct(promoted, "model_version"))
+    return F.max_by(F.struct("*"), order)
+
 
-    def _find(self, condition: Column) -> Row | None:
-        return self.versions().where(condition).first()
+def _bundle_of(version: Row) -> Bundle:
+    return Bundle(version.bundle_path, version.vectorizer_md5, version.classifier_md5)
 
 
-def _now() -> Column:
-    return F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.ml import PipelineModel
@@ -11,63 +11,97 @@ from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normali
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textgate.corpus import CorpusSpec
 from textgate.functions.text import model_terms
 from textgate.operators.tfidf import smoothed_idf
 
-FEATURES = "_features"
+TERMS, FEATURES = "_terms", "_features"
+# No term holds this character, so it can start the name of a hashed feature.
+HASHED = "#"
 
 
 @dataclass(frozen=True)
 class WordVectorizer:
-    """A fixed list of terms with their IDF. Applying it needs no shuffle, so streams can use it."""
+    """A fixed number of features in which every term counts. Applying it needs no shuffle.
+
+    A tree looks at few features per split. Among one feature per word, most of them names that
+    occur a few times, it would seldom be offered a useful one. So the telling terms have a feature
+    each, and all the others share further ones by hash.
+
+    Attributes:
+        terms: The terms with a feature of their own.
+        hashed_features: How many features the other terms share. With 0 they are ignored.
+        idf: The weight of each feature, own ones first; 0 if no training row has it.
+    """
 
     terms: list[str]
+    hashed_features: int
     idf: list[float]
 
     @classmethod
     def fit(
-        cls, training: DataFrame, class_sizes: Mapping[str, int], spec: CorpusSpec, max_terms: int
+        cls,
+        training: DataFrame,
+        label: str,
+        class_sizes: Mapping[str, int],
+        own_terms: int,
+        hashed_features: int,
     ) -> WordVectorizer:
-        """Keep the `max_terms` terms whose presence depends most on the class, by chi-squared.
-
-        A tree looks at few features per split. Among all words, most of which are names that
-        occur a few times, it would seldom be offered a useful one.
-        """
-        records, holders = sum(class_sizes.values()), F.count("*")
-
-        def surprise(name: str) -> Column:
-            expected = holders * (class_sizes[name] / records)
-            return (F.count_if(F.col(spec.label) == name) - expected) ** 2 / expected
-
-        terms = F.explode(F.array_distinct(model_terms(spec.text)))
-        chosen = (
-            training.select(spec.label, terms.alias("term"))
-            .groupBy("term")
-            .agg(
-                smoothed_idf(holders, records).alias("idf"),
-                sum(surprise(name) for name in sorted(class_sizes)).alias("chi_squared"),
-            )
-            .orderBy(F.desc("chi_squared"), "term")
-            .limit(max_terms)
-            .collect()
-        )
-        if not chosen:
-            # MLlib needs a feature. No text has the empty term, so the forest learns the majority.
-            return cls([""], [1.0])
-        return cls([row.term for row in chosen], [row.idf for row in chosen])
+        """Learn from rows of `TERMS` and a label, with `own_terms` terms chosen by chi-squared."""
+        terms = _telling_terms(training, label, class_sizes, own_terms)
+        unweighted = cls(terms, hashed_features, [])
+        held = training.select(F.explode(F.array_distinct(unweighted._feature_names)).alias("name"))
+        weight = smoothed_idf(F.count("*"), sum(class_sizes.values()))
+        idf = dict(held.groupBy("name").agg(weight).collect())
+        return replace(unweighted, idf=[idf.get(name, 0.0) for name in unweighted.features])
+
+    @property
+    def features(self) -> list[str]:
+        """The name of each feature. MLlib needs one, even if no text can have it."""
+        hashed = [f"{HASHED}{number}" for number in range(self.hashed_features)]
+        return [*self.terms, *hashed] or [""]
 
     def transform(self, rows: DataFrame, text: Column | str) -> DataFrame:
         """Add the unit-length vector of the text as the `FEATURES` column."""
-        with_terms = rows.withColumn("_terms", model_terms(text))
-        return self._stages.transform(with_terms).drop("_terms", "_counts", "_weights")
+        return self.weigh(rows.withColumn(TERMS, model_terms(text)))
+
+    def weigh(self, rows: DataFrame) -> DataFrame:
+        """Replace the `TERMS` column by `FEATURES`."""
+        named = rows.withColumn(TERMS, self._feature_names)
+        return self._stages.transform(named).drop(TERMS, "_counts", "_weights")
+
+    @cached_property
+    def _feature_names(self) -> Column:
+        def feature_of(term: Column) -> Column:
+            number = F.pmod(F.xxhash64(term), self.hashed_features) if self.hashed_features else ""
+            shared = F.concat(F.lit(HASHED), F.lit(number).cast("string"))
+            return F.when(term.isin(self.terms), term).otherwise(shared)
+
+        return F.transform(TERMS, feature_of)
 
     @cached_property
     def _stages(self) -> PipelineModel:
         return PipelineModel(
             [
-                CountVectorizerModel.from_vocabulary(self.terms, "_terms", "_counts"),
+                CountVectorizerModel.from_vocabulary(self.features, TERMS, "_counts"),
                 ElementwiseProduct(scalingVec=self.idf, inputCol="_counts", outputCol="_weights"),
                 Normalizer(inputCol="_weights", outputCol=FEATURES),
             ]
         )
+
+
+def _telling_terms(
+    training: DataFrame, label: str, class_sizes: Mapping[str, int], count: int
+) -> list[str]:
+    """The terms whose presence depends most on the class."""
+
+    def surprise(name: str) -> Column:
+        expected = F.count("*") * (class_sizes[name] / sum(class_sizes.values()))
+        return (F.count_if(F.col(label) == name) - expected) ** 2 / expected
+
+    ranked = (
+        training.select(label, F.explode(F.array_distinct(TERMS)).alias("term"))
+        .groupBy("term")
+        .agg(sum(surprise(name) for name in sorted(class_sizes)).alias("chi_squared"))
+        .orderBy(F.desc("chi_squared"), "term")
+    )
+    return [row.term for row in ranked.limit(count).collect()]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -12,6 +13,7 @@ from textgate.corpus import COMPLAINTS, CorpusSpec
 from textgate.functions.logic import named
 from textgate.functions.text import digest, has_content
 from textgate.operators.artifacts import (
+    DATA_PREFIX,
     current_pointers,
     is_data_file,
     license_claims,
@@ -89,7 +91,20 @@ def gate_report(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
 
 def dataset_fingerprint(corpus: DataFrame, spec: CorpusSpec = COMPLAINTS) -> str:
     """An MD5 that identifies the positions, texts and labels, whatever their files and order."""
+    return hashlib.md5(_content_sums(corpus, spec)).hexdigest()
+
+
+def fingerprint_file(corpus: DataFrame, spec: CorpusSpec = COMPLAINTS) -> DataFrame:
+    """A `path` and `content` that stand for the corpus, as it is now, among stored data files.
+
+    A corpus is too large to be one file. The MD5 of this content is its `dataset_fingerprint`.
+    """
+    row = (f"{DATA_PREFIX}corpus.fingerprint", _content_sums(corpus, spec))
+    return literal_table(corpus.sparkSession, [row], "path string, content binary")
+
+
+def _content_sums(corpus: DataFrame, spec: CorpusSpec) -> bytes:
     record = F.md5(F.to_json(F.struct(spec.position, spec.text, spec.label)))
     halves = (F.conv(F.substring(record, start, 16), 16, 10) for start in (1, 17))
     sums = (F.sum(half.cast("decimal(38, 0)")) for half in halves)
-    return corpus.agg(F.md5(F.concat_ws(":", F.count("*"), *sums))).first()[0]
+    return corpus.agg(F.concat_ws(":", F.count("*"), *sums)).first()[0].encode()

@@ -33,7 +33,7 @@ def promotion_gates(
         "data_ok": _data_evidence(runs, stored),
         "quality_ok": quality_gate(predictions, corpus, spec),
         "parity_ok": prediction_parity(predictions, spec),
-        "latency_ok": _latency_evidence(timings),
+        "latency_ok": latency_verdicts(timings).where("passed"),
         "integrity_ok": _intact_parts(runs, stored).withColumn(
             "passed", all_of(F.col(f"{part}_intact") for part in MODEL_PARTS)
         ),
@@ -47,6 +47,30 @@ def promotion_gates(
     return judged.select("run_id", *named(**gates, passed=passed))
 
 
+def latency_verdicts(timings: DataFrame) -> DataFrame:
+    """Whether each variant passed the latency gate under every harness in its run's latest sitting.
+
+    Returns:
+        run_id, variant, the `harnesses` that timed it, its worst `median_ratio` and `p95_ratio` to
+        the original, and passed.
+    """
+    latest = timings.groupBy("run_id").agg(*named(latest=F.max("session_id"), calls=F.count("*")))
+    current = join_groups(
+        timings, materialize(latest, "sittings"), "run_id", size="calls", salt="latency_us"
+    ).where(F.col("session_id") == F.col("latest"))
+    ratios = {
+        f"{name}_ratio": F.max(F.try_divide(f"{name}_us", f"base_{name}_us"))
+        for name in ("median", "p95")
+    }
+    passed = F.count_if("passed") == len(MEASURED_CALLS)
+    return (
+        latency_gate(latency_summary(current))
+        .where(F.col("harness").isin(*MEASURED_CALLS))
+        .groupBy("run_id", "variant")
+        .agg(*named(harnesses=F.count("*"), **ratios, passed=passed))
+    )
+
+
 def bundle_integrity(versions: DataFrame, runs: DataFrame, stored: DataFrame) -> DataFrame:
     """Whether each version has the dataset and the unchanged model files of the run it names."""
     hashes = [f"{name}_md5" for name in ("dataset", *MODEL_PARTS)]
@@ -81,18 +105,3 @@ def _data_evidence(runs: DataFrame, stored: DataFrame) -> DataFrame:
     """The runs whose pinned dataset is still in the store."""
     pinned = runs.select("run_id", *named(md5=F.lower("dataset_md5"), passed=F.lit(True)))
     return pinned.join(file_checksums(stored.where(is_data_file())).select("md5").distinct(), "md5")
-
-
-def _latency_evidence(timings: DataFrame) -> DataFrame:
-    """The runs for which one variant passed under every harness in their latest sitting."""
-    latest = timings.groupBy("run_id").agg(*named(latest=F.max("session_id"), calls=F.count("*")))
-    current = join_groups(
-        timings, materialize(latest, "sittings"), "run_id", size="calls", salt="latency_us"
-    ).where(F.col("session_id") == F.col("latest"))
-    return (
-        latency_gate(latency_summary(current))
-        .where(F.col("passed") & F.col("harness").isin(*MEASURED_CALLS))
-        .groupBy("run_id", "variant", "passed")
-        .count()
-        .where(F.col("count") == len(MEASURED_CALLS))
-    )

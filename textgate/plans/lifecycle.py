@@ -18,6 +18,7 @@ from textgate.operators.data_gate import MIN_VALID_ROWS, corpus_checks, gate_rep
 from textgate.operators.labels import invalid_records
 from textgate.plans import training
 from textgate.plans.scoring import score_requests
+from textgate.session import concurrently
 from textgate.sources import files
 from textgate.sources.corpus_csv import read_corpus_csv
 from textgate.sources.reports import ReportFolder
@@ -84,7 +85,13 @@ class Lifecycle:
         pinned = files.join(datasets, files.unique_name(f"run-{self.run_id}"))
         delivered.select(*needed).write.parquet(pinned)
         corpus = self.spark.read.parquet(pinned)
-        checks = corpus_checks(corpus.where(spec.is_valid()), spec, self.min_valid_rows)
+        found, remaining = concurrently(
+            self.spark,
+            lambda rows: corpus_checks(rows, spec, self.min_valid_rows),
+            [corpus, corpus.where(spec.is_valid())],
+        )
+        # The report counts what was delivered, but only the rows that remain can fail a check.
+        checks = [check._replace(passed=left.passed) for check, left in zip(found, remaining)]
         folder.write_all(
             {
                 "gate_report": gate_report(self.spark, checks),

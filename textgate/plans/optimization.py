@@ -2,33 +2,36 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from textgate.corpus import COMPLAINTS, TEST, TRAIN, VALIDATION, CorpusSpec
-from textgate.functions.logic import named
 from textgate.model.bundle import load_bundle, save_bundle
 from textgate.model.classifier import ForestSettings, TextClassifier, TrainingSet, training_set
-from textgate.model.timing import benchmark_calls, time_calls
-from textgate.operators.benchmarks import IN_PROCESS, ORIGINAL, latency_gate, latency_summary
-from textgate.operators.evaluation import overall_metrics
-from textgate.plans.training import Quality, compare_with_export, predict_split, split_rows
+from textgate.model.run_log import RunLog
+from textgate.operators.evaluation import NATIVE, overall_metrics, prediction_parity
+from textgate.operators.release import latency_verdicts
+from textgate.plans.export import Export, Model, export_run, export_variant, log_run
+from textgate.plans.training import Quality, TrainingRun, predict_split, split_rows
 from textgate.session import concurrently
 from textgate.sources.reports import ReportFolder
 from textgate.sources.tables import literal_table
 
-# The share of the full depth that each pruned candidate keeps.
-PRUNED_DEPTH_SHARES = (0.75, 0.5, 0.25)
+PRUNED = "pruned"
+# The share of the fitted depth, and of the trees, that each pruned candidate gives up.
+PRUNING_STRENGTHS = {1: 0.25, 2: 0.5, 3: 0.75}
 
 CANDIDATE_SCHEMA = """
     candidate int, nodes bigint, validation_records bigint, validation_f1 double, chosen boolean,
     test_f1 double, baseline_f1 double"""
 VERDICT_SCHEMA = """
     variant string, nodes bigint, macro_f1 double, baseline_f1 double, mismatches bigint,
-    median_us double, p95_us double, base_median_us double, base_p95_us double,
+    timed_harnesses bigint, median_ratio double, p95_ratio double,
     quality_ok boolean, parity_ok boolean, latency_ok boolean, passed boolean"""
+UNTIMED = Row(harnesses=0, median_ratio=None, p95_ratio=None, passed=False)
 
 
 @dataclass(frozen=True)
@@ -40,6 +43,15 @@ class Candidate:
     validation_records: int
     validation_f1: float | None
 
+    @classmethod
+    def scored(
+        cls, number: int, classifier: TextClassifier, corpus: DataFrame, spec: CorpusSpec
+    ) -> Candidate:
+        """Score a forest on the corpus's validation rows."""
+        predicted = predict_split(classifier, corpus, VALIDATION, spec)
+        scores = overall_metrics(predicted, [], spec).first()
+        return cls(number, classifier, scores.records, scores.macro_f1)
+
 
 def select_complexity(
     corpus: DataFrame,
@@ -53,9 +65,10 @@ def select_complexity(
     """
     spark = corpus.sparkSession
     reports = ReportFolder.create(spark, output_dir)
-    with training_set(split_rows(corpus, TRAIN, spec), spec, settings.max_terms) as prepared:
-        candidates = _fit_candidates(prepared, corpus, {0: settings} | _pruned(settings))
-    chosen = _best(candidates[1:])
+    with training_set(split_rows(corpus, TRAIN, spec), spec, settings) as prepared:
+        full = Candidate.scored(0, prepared.fit(settings), corpus, spec)
+        pruned = _prune(full.classifier, prepared, corpus)
+    chosen = _best(pruned)
     save_bundle(spark, chosen.classifier, reports.path("bundle"))
     tested = predict_split(chosen.classifier, corpus, TEST, spec)
     quality = Quality.measure(tested, prepared.majority_class, spec)
@@ -69,105 +82,88 @@ def select_complexity(
             quality.model_f1 if candidate is chosen else None,
             quality.baseline_f1,
         )
-        for candidate in candidates
+        for candidate in (full, *pruned)
     ]
     return reports.write("candidates", literal_table(spark, rows, CANDIDATE_SCHEMA))
 
 
 def optimize_and_benchmark(
+    run: TrainingRun,
     corpus: DataFrame,
+    timings: DataFrame,
+    log: RunLog,
     output_dir: str,
-    run_id: int,
     spec: CorpusSpec = COMPLAINTS,
-    settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Export the model and put it through the quality, parity and latency gates.
+    """Export a trained run's model and put it through the quality, parity and latency gates.
+
+    If the export is sound but not shown to be faster, a pruned forest is chosen on the run's own
+    validation rows and goes through the same gates. The run is logged with the last model tried.
 
-    If the export is sound but no faster than the original, a pruned forest is chosen on the
-    validation rows and goes through the same gates. Writes a `bundle` and the `timings` in a
-    folder per variant; writes and returns `verdicts`, with one row per variant tried.
+    Latency is judged from the run's latest sitting in `timings`, a `bench_timings` table that the
+    serving benchmark fills. A variant without timings fails. Exports stay in the run's folder, so
+    run this once to get them, benchmark them, and run it again.
+
+    Writes and returns `verdicts`, with one row per variant tried.
     """
     spark = corpus.sparkSession
     reports = ReportFolder.create(spark, output_dir)
-    with training_set(split_rows(corpus, TRAIN, spec), spec, settings.max_terms) as prepared:
-        original = prepared.fit(settings)
-        gates = _ExportGates(original, prepared, corpus, reports, run_id)
-        verdicts = [gates.judge("exported", original, session_id=1)]
-        if verdicts[0].quality_ok and verdicts[0].parity_ok and not verdicts[0].latency_ok:
-            pruned = _best(_fit_candidates(prepared, corpus, _pruned(settings)))
-            verdicts.append(gates.judge("pruned", pruned.classifier, session_id=2))
+    dataset = run.dataset(corpus, spec)
+    timed = latency_verdicts(timings.where(F.col("run_id") == run.run_id))
+    exports = [export_run(run, dataset, spec)]
+    verdicts = [_verdict(exports[0], run, timed, spec)]
+    if verdicts[0].quality_ok and verdicts[0].parity_ok and not verdicts[0].latency_ok:
+        pruned = export_variant(run, dataset, PRUNED, lambda: _prune_run(run, dataset, spec), spec)
+        exports.append(pruned)
+        verdicts.append(_verdict(pruned, run, timed, spec))
+    log_run(log, run, *exports)
     return reports.write("verdicts", literal_table(spark, verdicts, VERDICT_SCHEMA))
 
 
-class _ExportGates:
-    """The three gates that a variant of one original model must pass."""
-
-    def __init__(
-        self,
-        original: TextClassifier,
-        prepared: TrainingSet,
-        corpus: DataFrame,
-        reports: ReportFolder,
-        run_id: int,
-    ) -> None:
-        self.original, self.reports, self.run_id = original, reports, run_id
-        self.spec, self.baseline = prepared.spec, prepared.majority_class
-        self.test = split_rows(corpus, TEST, self.spec)
-        self.calls = benchmark_calls(split_rows(corpus, TRAIN, self.spec), self.spec)
-
-    def judge(self, variant: str, classifier: TextClassifier, session_id: int) -> Row:
-        """Export a classifier and return its row of `VERDICT_SCHEMA`."""
-        spark, spec = self.reports.spark, self.spec
-        bundle = save_bundle(spark, classifier, self.reports.path(f"{variant}/bundle"))
-        exported = load_bundle(spark, bundle)
-        compared = compare_with_export(classifier.predict(self.test, spec.text), exported, spec)
-        scored = self.reports.write(f"{variant}/parity", compared)
-        quality = Quality.measure(scored, self.baseline, spec)
-        mismatches = scored.where(~F.col("agrees")).count()
-        latency = self._benchmark(variant, exported, session_id)
-        return Row(
-            variant=variant,
-            nodes=classifier.nodes,
-            macro_f1=quality.model_f1,
-            baseline_f1=quality.baseline_f1,
-            mismatches=mismatches,
-            median_us=latency.median_us,
-            p95_us=latency.p95_us,
-            base_median_us=latency.base_median_us,
-            base_p95_us=latency.base_p95_us,
-            quality_ok=quality.passed,
-            parity_ok=mismatches == 0,
-            latency_ok=latency.passed,
-            passed=quality.passed and mismatches == 0 and latency.passed,
-        )
+def _verdict(export: Export, run: TrainingRun, timed: DataFrame, spec: CorpusSpec) -> Row:
+    """An export's row of `VERDICT_SCHEMA`."""
+    tested = export.predictions.where((F.col("runtime") == NATIVE) & (F.col("held_out") == TEST))
+    labels = run.predictions.select(spec.position, spec.label)
+    quality = Quality.measure(tested.join(labels, spec.position), run.baseline_class, spec)
+    parity = prediction_parity(export.predictions, spec).first() or Row(mismatches=0, passed=False)
+    latency = timed.where(F.col("variant") == export.variant).first() or UNTIMED
+    return Row(
+        variant=export.variant,
+        nodes=export.nodes,
+        macro_f1=quality.model_f1,
+        baseline_f1=quality.baseline_f1,
+        mismatches=parity.mismatches,
+        timed_harnesses=latency.harnesses,
+        median_ratio=latency.median_ratio,
+        p95_ratio=latency.p95_ratio,
+        quality_ok=quality.passed,
+        parity_ok=parity.passed,
+        latency_ok=latency.passed,
+        passed=quality.passed and parity.passed and latency.passed,
+    )
+
+
+def _prune_run(run: TrainingRun, dataset: DataFrame, spec: CorpusSpec) -> Model:
+    full = load_bundle(dataset.sparkSession, run.bundle)
+    with training_set(split_rows(dataset, TRAIN, spec), spec, full.settings) as prepared:
+        chosen = _best(_prune(full, prepared, dataset))
+    return Model(f"{PRUNED}_{chosen.number}", PRUNING_STRENGTHS[chosen.number], chosen.classifier)
+
+
+def _prune(full: TextClassifier, prepared: TrainingSet, corpus: DataFrame) -> list[Candidate]:
+    """Forests with fewer and shallower trees than the full one really has, and so fewer nodes."""
+    depth = full.depth
 
-    def _benchmark(self, variant: str, exported: TextClassifier, session_id: int) -> Row:
-        """Time the original and the variant in one sitting, on the same calls."""
-        timed = time_calls({ORIGINAL: self.original, variant: exported}, self.calls)
-        sitting = named(
-            session_id=F.lit(session_id), run_id=F.lit(self.run_id), harness=F.lit(IN_PROCESS)
-        )
-        timings = self.reports.write(f"{variant}/timings", timed.select(*sitting, "*"))
-        return latency_gate(latency_summary(timings)).first()
-
-
-def _pruned(settings: ForestSettings) -> dict[int, ForestSettings]:
-    return {
-        number: replace(settings, max_depth=int(settings.max_depth * share))
-        for number, share in enumerate(PRUNED_DEPTH_SHARES, start=1)
-    }
-
-
-def _fit_candidates(
-    prepared: TrainingSet, corpus: DataFrame, grid: dict[int, ForestSettings]
-) -> list[Candidate]:
     def fit(number: int) -> Candidate:
-        classifier = prepared.fit(grid[number])
-        scored = predict_split(classifier, corpus, VALIDATION, prepared.spec)
-        scores = overall_metrics(scored, [], prepared.spec).first()
-        return Candidate(number, classifier, scores.records, scores.macro_f1)
-
-    return concurrently(corpus.sparkSession, fit, grid)
+        share = 1 - PRUNING_STRENGTHS[number]
+        while True:
+            trees, levels = math.ceil(full.settings.trees * share), math.ceil(depth * share)
+            forest = prepared.fit(replace(full.settings, trees=trees, max_depth=levels))
+            if forest.nodes < full.nodes or max(trees, levels) == 1:
+                return Candidate.scored(number, forest, corpus, prepared.spec)
+            share /= 2
+
+    return concurrently(corpus.sparkSession, fit, PRUNING_STRENGTHS)
 
 
 def _best(candidates: list[Candidate]) -> Candidate:

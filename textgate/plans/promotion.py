@@ -9,6 +9,7 @@ from textgate.corpus import COMPLAINTS, CorpusSpec
 from textgate.model.bundle import save_bundle
 from textgate.model.classifier import ForestSettings, train
 from textgate.model.registry import ModelRegistry
+from textgate.model.run_log import bundle_path
 from textgate.operators.data_gate import dataset_fingerprint
 
 TAGS = ("dataset_md5", "vectorizer_md5", "classifier_md5")
@@ -19,10 +20,13 @@ def register_and_promote(registry: ModelRegistry, runs: DataFrame, gates: DataFr
 
     Both steps read what is stored before they write, so the job can be stopped anywhere and run
     again. Returns the registry as read back.
+
+    Raises:
+        BundleError: The champion can be served and the newest version cannot. The alias stays.
     """
     approved = runs.join(gates.where("passed"), "run_id", "left_semi")
-    no_bundle = F.lit(None).cast("string").alias("bundle_path")
-    registry.register(approved.select("run_id", "started_at", *TAGS, no_bundle))
+    bundle = bundle_path().alias("bundle_path")
+    registry.register(approved.select("run_id", "started_at", *TAGS, bundle))
     newest = registry.versions().where(~F.col("imported")).agg(F.max("model_version")).first()[0]
     if newest is not None:
         registry.promote(newest)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textgate.corpus import COMPLAINTS, TEST, TRAIN, CorpusSpec
-from textgate.errors import require_columns
+from textgate.errors import InputError, require_columns
 from textgate.functions.logic import named, translate
 from textgate.functions.scores import Scores, constant_f1
 from textgate.functions.text import digest
@@ -46,10 +47,42 @@ class Quality:
 class TrainingRun:
     """What `train_and_evaluate` leaves for later stages."""
 
-    predictions: DataFrame
-    bundle: Bundle
+    folder: ReportFolder
+    run_id: int
+    started_at: datetime
     dataset_md5: str
+    baseline_class: str
     quality: Quality
+    bundle: Bundle
+
+    @classmethod
+    def open(cls, spark: SparkSession, output_dir: str, run_id: int) -> TrainingRun:
+        """A finished run, from the folder that it was trained into."""
+        folder = ReportFolder(spark, files.qualified(spark, run_folder(output_dir, run_id)))
+        record = folder.read_record("run")
+        if record is None:
+            raise InputError(f"There is no finished training run in {folder.root}")
+        return cls(
+            folder,
+            run_id,
+            datetime.fromisoformat(record["started_at"]),
+            record["dataset_md5"],
+            record["baseline_class"],
+            Quality(**record["quality_gate"]),
+            Bundle(**record["bundle"]),
+        )
+
+    @property
+    def predictions(self) -> DataFrame:
+        """Every kept record with its split; test rows have both models' classes."""
+        return self.folder.read("predictions")
+
+    def dataset(self, corpus: DataFrame, spec: CorpusSpec = COMPLAINTS) -> DataFrame:
+        """The records that the run kept, under its split. Raises `InputError` on other data."""
+        if dataset_fingerprint(corpus, spec) != self.dataset_md5:
+            raise InputError(f"The corpus is not the one that run {self.run_id} was trained on")
+        sets = self.predictions.select(spec.position, F.col("split").alias(spec.split))
+        return corpus.select(spec.position, spec.label, spec.text).join(sets, spec.position)
 
 
 def train_and_evaluate(
@@ -68,7 +101,7 @@ def train_and_evaluate(
     `approximate` finds the clusters by hashing, for a corpus too large for the exact search.
     """
     require_columns(corpus, spec.position, spec.record_id, spec.text, spec.label)
-    spark = corpus.sparkSession
+    spark, started_at = corpus.sparkSession, datetime.now(UTC).replace(tzinfo=None)
     reports = ReportFolder.create(spark, run_folder(output_dir, run_id))
     dataset, dataset_md5, invalid_count = side_by_side(
         spark,
@@ -77,13 +110,14 @@ def train_and_evaluate(
         lambda: store(invalid_records(corpus, spec), reports.path("invalid_records")).rows,
     )
     classifier, baseline = train(dataset.where(F.col("split") == TRAIN), spec, settings)
-    bundle, (predictions, quality) = side_by_side(
+    bundle, quality = side_by_side(
         spark,
         lambda: save_bundle(spark, classifier, reports.path("bundle")),
         lambda: _evaluate(classifier, baseline, dataset, reports, spec),
     )
     record = {
         "run_id": run_id,
+        "started_at": started_at.isoformat(),
         "dataset_md5": dataset_md5,
         "invalid_records": invalid_count,
         "settings": asdict(settings),
@@ -92,7 +126,7 @@ def train_and_evaluate(
         "bundle": asdict(bundle),
     }
     reports.write_record("run", record)
-    return TrainingRun(predictions, bundle, dataset_md5, quality)
+    return TrainingRun.open(spark, output_dir, run_id)
 
 
 def run_folder(output_dir: str, run_id: int) -> str:
@@ -176,7 +210,7 @@ def _evaluate(
     dataset: DataFrame,
     reports: ReportFolder,
     spec: CorpusSpec,
-) -> tuple[DataFrame, Quality]:
+) -> Quality:
     """Write the predictions and the reports on them, and apply the quality gate."""
     is_test = F.col("split") == TEST
     predicted = (
@@ -193,4 +227,4 @@ def _evaluate(
             "ordinal_errors": ordinal_errors(scored, ["split"], spec),
         }
     )
-    return predictions, Quality.measure(scored, baseline, spec)
+    return Quality.measure(scored, baseline, spec)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from textgate.model.registry import ModelRegistry
-from textgate.plans import experiments, optimization, promotion, scoring, training
+from textgate.model.run_log import RunLog, Tracking
+from textgate.plans import experiments, export, optimization, promotion, scoring, training
 from textgate.plans.lifecycle import Lifecycle
 from textgate.queries.corpus import export_corpus
 from textgate.sources.scratch import scratch_path
-from textgate.sources.tables import read_corpus, read_table, stream_table
+from textgate.sources.tables import read_corpus, read_table, read_tables, stream_table
 from textgate.streaming.runner import StreamSettings
 from textgate.streaming.scoring import start_scoring
 
@@ -40,9 +44,22 @@ def select_complexity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def optimize_and_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality, parity and latency verdicts of the export, and of a pruned one if needed."""
-    corpus = read_corpus(spark, data_dir)
-    return optimization.optimize_and_benchmark(corpus, scratch_path(spark, "export"), RUN_ID)
+    """The quality, parity and latency verdicts of a new run's export, and of its pruned model.
+
+    No benchmark has timed a run that was only just trained, so neither passes on latency yet.
+    """
+    corpus, timings = read_corpus(spark, data_dir), read_table(spark, data_dir, "bench_timings")
+    run, log = _new_run(spark, data_dir), RunLog(spark, scratch_path(spark, "run-log"))
+    output = scratch_path(spark, "verdicts")
+    return optimization.optimize_and_benchmark(run, corpus, timings, log, output)
+
+
+def track_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new run's logged predictions, with the verdicts of the gates that judge every run."""
+    corpus, timings = read_corpus(spark, data_dir), read_table(spark, data_dir, "bench_timings")
+    run, log = _new_run(spark, data_dir), RunLog(spark, scratch_path(spark, "run-log"))
+    earlier = Tracking.read(spark, data_dir)
+    return export.track_run(run, corpus, log, earlier, timings, scratch_path(spark, "tracking"))
 
 
 def label_term_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +94,15 @@ def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return start_scoring(requests, _first_champion(spark, data_dir), settings).finish()
 
 
+def _new_run(spark: SparkSession, data_dir: str) -> training.TrainingRun:
+    """Train under the number after the highest that the warehouse knows."""
+    tables = read_tables(spark, data_dir, "training_runs", "run_predictions", "bench_timings")
+    numbers = reduce(DataFrame.union, (table.select("run_id") for table in tables))
+    run_id = (numbers.agg(F.max("run_id")).first()[0] or 0) + 1
+    corpus = read_corpus(spark, data_dir)
+    return training.train_and_evaluate(corpus, scratch_path(spark, "runs"), run_id)
+
+
 def _first_champion(spark: SparkSession, data_dir: str) -> ModelRegistry:
     registry = ModelRegistry(spark, scratch_path(spark, "registry"))
     corpus = read_corpus(spark, data_dir)

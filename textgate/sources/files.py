@@ -55,31 +55,52 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Parse one small JSON file."""
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """The visible files at any depth of a folder, by their paths within it."""
+    found = []
+    for name in list_names(spark, folder):
+        if is_folder(spark, join(folder, name)):
+            found += [join(name, inner) for inner in list_files(spark, join(folder, name))]
+        else:
+            found.append(name)
+    return found
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of one small file."""
     system, location = locate(spark, path)
     stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Create one small JSON file. It appears whole or not at all, and never replaces another."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create one small file. It appears whole or not at all, and never replaces another."""
     system, location = locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     _, draft = locate(spark, join(location.getParent().toString(), unique_name("_draft")))
     stream = system.create(draft, False)
     try:
-        stream.write(json.dumps(content, indent=2, sort_keys=True).encode())
+        stream.write(content)
     finally:
         stream.close()
     if not system.rename(draft, location):
         raise FileExistsError(path)
 
 
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Parse one small JSON file."""
+    return json.loads(read_bytes(spark, path))
+
+
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """`write_bytes` for a JSON value."""
+    write_bytes(spark, path, json.dumps(content, indent=2, sort_keys=True).encode())
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path objects for a path or URI."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
