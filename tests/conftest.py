@@ -35,16 +35,22 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def sample_warehouse(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def tiny_data() -> str:
     """About 200 records: too few to pass the data gate."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_warehouse("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_data() -> str:
     """About 2,000 records: just enough to train on."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_warehouse("sf0.01")
 
 
 @pytest.fixture(scope="session")
