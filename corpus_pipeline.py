@@ -24,7 +24,7 @@ MIN_LANGUAGE_SCORE = 0.1
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or resemble no language in `lang`.
 
-    A document's own `lang` may be null. If there is no label at all, every text with a letter stays.
+    A document's own `lang` may be null. With no label at all, every text with a letter stays.
     """
     model = language_model(docs)
     if not model.languages:
