@@ -21,6 +21,11 @@ OCTETS = (range(10), range(10, 100), range(100, 256))
 # A North American area code and exchange do not start with 0 or 1.
 NORTH_AMERICAN = [digits[2:], digits, digits] * 2 + [digits] * 4
 SECRET_NAMES = ("password", "passwd", "secret", "token", "api_key", "apikey", "access_key")
+# A long secret is permuted in parts of this many characters.
+SECRET_PART = 256
+MONTHS = (
+    "January February March April May June July August September October November December"
+).split()
 
 
 class Format(NamedTuple):
@@ -41,8 +46,18 @@ def _email(address: str, permuter: Permuter) -> str:
 
 
 def _secret(value: str, permuter: Permuter) -> str | None:
-    """A plain word after "token:" is prose, so a secret must have a digit."""
-    return _by_class(value, permuter, "secret") if _digits_of(value) else None
+    """A plain word after "token:" is prose, so a secret must have a digit. Hex stays hex."""
+
+    def is_hex(symbols: Iterable[str]) -> bool:
+        return set(symbols).isdisjoint(ascii_lowercase[6:] + ascii_uppercase[6:])
+
+    def disguised(part: str) -> str:
+        if is_hex(part):
+            return _by_class(part, permuter, "hex secret", letters=6)
+        return _by_class(part, permuter, "secret", accept=lambda symbols: not is_hex(symbols))
+
+    parts = (value[start : start + SECRET_PART] for start in range(0, len(value), SECRET_PART))
+    return "".join(map(disguised, parts)) if _digits_of(value) else None
 
 
 def _access_key(value: str, permuter: Permuter) -> str:
@@ -113,26 +128,49 @@ def _ip_address(written: str, permuter: Permuter) -> str | None:
     return ".".join(map(str, permuter.symbols(octets, alphabets, "address")))
 
 
-def _date(layout: str) -> Callable[[str, Permuter], str | None]:
-    """The disguise of dates whose digits are laid out as, for example, `%Y%m%d`."""
+def _date(order: str) -> Callable[[str, Permuter], str | None]:
+    """The disguise of dates whose fields come in an order such as `dmy`.
+
+    Every field keeps its width. So a date with a one-digit field or a full month name is permuted
+    only among those that fit, and may get another pseudonym than when it is written in full.
+    """
 
     def disguise(written: str, permuter: Permuter) -> str | None:
-        fields = dict(zip(layout[1::2], map(int, re.findall("[0-9]+", written))))
+        fields = dict(zip(order, re.findall(r"\w+", written)))
+        is_named = fields["m"].isalpha()
+        months = [name[:3] if len(fields["m"]) == 3 else name for name in MONTHS]
+
+        def spelled(number: int) -> list[str]:
+            day = date.fromordinal(FIRST_DAY + number)
+            values = {"y": day.year, "m": day.month, "d": day.day}
+            parts = {key: str(values[key]).zfill(len(field)) for key, field in fields.items()}
+            return list((parts | {"m": months[day.month - 1]} if is_named else parts).values())
+
+        def fits(number: int) -> bool:
+            return list(map(len, spelled(number))) == list(map(len, fields.values()))
+
         try:
-            day = date(fields["Y"], fields["m"], fields["d"]).toordinal()
+            month = months.index(fields["m"]) + 1 if is_named else int(fields["m"])
+            own = date(int(fields["y"]), month, int(fields["d"])).toordinal() - FIRST_DAY
         except ValueError:
             return None
-        moved = permuter.number(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "date")
-        return _refill(written, date.fromordinal(FIRST_DAY + moved).strftime(layout))
+        moved = permuter.number(own, LAST_DAY - FIRST_DAY + 1, "date", fits)
+        return _refill(written, spelled(moved), r"\w+")
 
     return disguise
 
 
-def _by_class(value: str, permuter: Permuter, tweak: str) -> str:
-    """Digits become digits and letters become letters of their case. All else stays."""
-    classes = (digits, ascii_lowercase, ascii_uppercase)
+def _by_class(
+    value: str,
+    permuter: Permuter,
+    tweak: str,
+    letters: int = 26,
+    accept: Callable[[list], bool] = lambda _: True,
+) -> str:
+    """Digits become digits, and the first `letters` letters become others of their case."""
+    classes = (digits, ascii_lowercase[:letters], ascii_uppercase[:letters])
     alphabets = [next((kind for kind in classes if symbol in kind), symbol) for symbol in value]
-    return "".join(permuter.symbols(value, alphabets, tweak))
+    return "".join(permuter.symbols(value, alphabets, tweak, accept))
 
 
 def _digits_of(written: str) -> str:
@@ -147,17 +185,17 @@ def _refill(written: str, symbols: Iterable[str], slot: str = "[0-9]") -> str:
 def formats(day_first: bool = False) -> tuple[Format, ...]:
     """Every format, in the order tried. `day_first` says how to read a date with slashes."""
     alone, ended = r"(?<!\w)(?<!\d[.\-/])", r"(?!\w)(?![.\-/]\d)"
-    year = r"(?:19|20)\d\d"
-    area, line = r"[2-9]\d\d", r"[2-9]\d\d[ .-]?\d{4}"
     domain = r"(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}"
+    secret_name = "(?i:{})".format("|".join(SECRET_NAMES))
+    area, line = r"[2-9]\d\d", r"[2-9]\d\d[ .-]?\d{4}"
+    national = rf"(?:\({area}\) ?|{area}[.-]){area}[.-]\d{{4}}"
+    year, number = r"(?:19|20)\d\d", r"\d\d?"
+    month = "(?:{})[a-z]*".format("|".join(name[:3] for name in MONTHS))
+    slashed = _date("dmy" if day_first else "mdy")
     return (
         Format("email", rf"(?<![\w.%+-])([\w.%+-]{{1,64}}@{domain})\b", _email),
         Format("secret", r"\b(?:AKIA|ASIA)([A-Z0-9]{16})\b", _access_key),
-        Format(
-            "secret",
-            rf"""(?i:{"|".join(SECRET_NAMES)})["']? ?[=:] ?["']?([^\s"']{{8,512}})""",
-            _secret,
-        ),
+        Format("secret", rf"""{secret_name}["']? ?[=:] ?["']?([^\s"']{{8,}})""", _secret),
         Format("iban", r"\b([A-Z]{2}\d\d[A-Z0-9]{11,30})\b", _iban),
         Format("iban", r"\b([A-Z]{2}\d\d(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b", _iban),
         Format("card", rf"{alone}([2-6]\d{{12,18}}){ended}", _card),
@@ -165,18 +203,12 @@ def formats(day_first: bool = False) -> tuple[Format, ...]:
         Format("card", rf"{alone}(3\d{{3}}[ -]\d{{6}}[ -]\d{{4,5}}){ended}", _card),
         Format("ssn", rf"{alone}(\d{{3}}-\d\d-\d{{4}}){ended}", _social_security),
         Format("phone", rf"\+1[ .-]?(\(?{area}\)?[ .-]?{line}){ended}", _north_american_phone),
-        Format(
-            "phone",
-            rf"{alone}(?:1[.-])?((?:\({area}\) ?|{area}[.-]){area}[.-]\d{{4}}){ended}",
-            _north_american_phone,
-        ),
+        Format("phone", rf"{alone}(?:1[.-])?({national}){ended}", _north_american_phone),
         Format("phone", rf"(?<!\w)\+([1-9](?:\)?[ .-]?\(?\d){{7,14}}){ended}", _other_phone),
-        Format("ip", rf"(?<![\w.])(\d{{1,3}}(?:\.\d{{1,3}}){{3}})(?!\w)(?!\.\d)", _ip_address),
-        Format("date", rf"{alone}({year}[-/]\d\d[-/]\d\d)(?!\d)", _date("%Y%m%d")),
-        Format("date", rf"{alone}(\d\d\.\d\d\.{year}){ended}", _date("%d%m%Y")),
-        Format(
-            "date",
-            rf"{alone}(\d\d/\d\d/{year}){ended}",
-            _date("%d%m%Y" if day_first else "%m%d%Y"),
-        ),
+        Format("ip", r"(?<![\w.])(\d{1,3}(?:\.\d{1,3}){3})(?!\w)(?!\.\d)", _ip_address),
+        Format("date", rf"{alone}({year}[-/]{number}[-/]{number})(?!\d)", _date("ymd")),
+        Format("date", rf"{alone}({number}\.{number}\.{year}){ended}", _date("dmy")),
+        Format("date", rf"{alone}({number}/{number}/{year}){ended}", slashed),
+        Format("date", rf"{alone}({number} {month} {year}){ended}", _date("dmy")),
+        Format("date", rf"\b({month} {number},? {year}){ended}", _date("mdy")),
     )
