@@ -21,8 +21,10 @@ from textgate.llm.columns import whole_text
 CHARACTERS = r"[\p{L}\p{N}]"
 # Chinese and Japanese are written without spaces, so each of their characters is a word.
 WORDS = r"[぀-ヿ㐀-鿿]|[\p{L}\p{M}\p{N}]+"
-# Appending to an SQL array copies it, so the rolling starts afresh after this many hashes.
-ROLLING_RUN = 16
+# SQL has no running scan of an array, so many runs of 2 ** RUN_BITS grams are rolled side by side.
+RUN_BITS = 3
+# While minima are sought, a hash gives up these bits to its position.
+POSITION_MASK = 2**32 - 1
 
 
 @dataclass(frozen=True)
@@ -91,28 +93,32 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _rolling_hashes(tokens: Column, gram: int) -> Column:
     """The cyclic polynomial hash of every gram: rotate, drop the oldest token, add the newest."""
-    last = F.greatest(F.size(tokens) - gram, F.lit(0))
+    last, run_length = F.greatest(F.size(tokens) - gram, F.lit(0)), 2**RUN_BITS
 
     def afresh(start: Column) -> Column:
         parts = (F.coalesce(F.get(tokens, start + offset), F.lit(0)) for offset in range(gram))
-        return _let(F.array(*parts), lambda held: _fold([held[offset] for offset in range(gram)]))
+        rotated = (_rotate(part, gram - 1 - offset) for offset, part in enumerate(parts))
+        return reduce(lambda folded, part: folded.bitwiseXOR(part), rotated)
 
-    def roll(hashes: Column, start: Column) -> Column:
-        dropped = _rotate(F.element_at(hashes, -1), 1).bitwiseXOR(_rotate(tokens[start - 1], gram))
-        return F.concat(hashes, F.array(dropped.bitwiseXOR(tokens[start + (gram - 1)])))
+    def by_step(changes: Column) -> Column:
+        def roll(steps: Column, step: Column) -> Column:
+            def advance(held: Column, run: Column) -> Column:
+                change = F.get(changes, F.shiftleft(run, RUN_BITS).bitwiseOR(step))
+                return _rotate(held, 1).bitwiseXOR(change)
 
-    def run_from(start: Column) -> Column:
-        later = F.sequence(start + 1, F.least(start + (ROLLING_RUN - 1), last))
-        first = F.array(afresh(start))
-        return F.when(start < last, F.aggregate(later, first, roll)).otherwise(first)
+            return F.concat(steps, F.array(F.transform(steps[step], advance)))
 
-    runs = F.transform(F.sequence(F.lit(0), last, F.lit(ROLLING_RUN)), run_from)
-    return F.when(F.size(tokens) > 0, F.flatten(runs)).otherwise(tokens)
+        firsts = F.transform(F.sequence(F.lit(0), last, F.lit(run_length)), afresh)
+        return F.aggregate(F.lit(list(range(run_length - 1))), F.array(firsts), roll)
 
+    def by_position(steps: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(0), last),
+            lambda at: steps[at.bitwiseAND(run_length - 1)][F.shiftright(at, RUN_BITS)],
+        )
 
-def _fold(tokens: list[Column]) -> Column:
-    rotated = (_rotate(token, turns) for turns, token in enumerate(reversed(tokens)))
-    return reduce(lambda folded, token: folded.bitwiseXOR(token), rotated)
+    changes = _with_later(tokens, gram, lambda old, new: _rotate(old, gram).bitwiseXOR(new))
+    return F.when(F.size(tokens) > 0, _let(_let(changes, by_step), by_position)).otherwise(tokens)
 
 
 def _rotate(value: Column, turns: int) -> Column:
@@ -122,15 +128,22 @@ def _rotate(value: Column, turns: int) -> Column:
 
 
 def _window_minima(hashes: Column, window: int) -> Column:
-    def rightmost_minimum(start: Column) -> Column:
-        backwards = F.reverse(F.slice(hashes, start + 1, window))
-        return start + _let(
-            backwards, lambda held: F.size(held) - F.array_position(held, F.array_min(held))
-        ).cast("int")
-
-    starts = F.sequence(F.lit(0), F.greatest(F.size(hashes) - window, F.lit(0)))
-    chosen = F.array_distinct(F.transform(starts, rightmost_minimum))
-    return F.transform(
-        F.when(F.size(hashes) > 0, chosen).otherwise(F.array().cast("array<int>")),
-        lambda position: F.struct(position.alias("position"), hashes[position].alias("hash")),
-    )
+    """With its position inverted in its low bits, the later of two equal hashes is the smaller."""
+    minima = F.transform(hashes, lambda value, at: value.bitwiseOR(POSITION_MASK).bitwiseXOR(at))
+    covered = 1
+    while covered < window:
+        stride = min(covered, window - covered)
+        minima = _let(minima, lambda held: _with_later(held, stride, lambda a, b: F.least(a, b)))
+        covered += stride
+
+    def mark(minimum: Column) -> Column:
+        position = F.bitwise_not(minimum).bitwiseAND(POSITION_MASK).cast("int")
+        return F.struct(position.alias("position"), hashes[position].alias("hash"))
+
+    windows = F.greatest(F.size(hashes) - (window - 1), F.lit(1))
+    return F.transform(F.array_distinct(F.slice(minima, 1, windows)), mark)
+
+
+def _with_later(values: Column, distance: int, merge: Callable[[Column, Column], Column]) -> Column:
+    """Merge each value with the one `distance` places on, which is null past the end."""
+    return F.zip_with(values, F.slice(values, distance + 1, F.size(values)), merge)
