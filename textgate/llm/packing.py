@@ -30,6 +30,7 @@ from textgate.llm.bpe import Encoder
 from textgate.llm.columns import PerWorker, map_texts, whole_text
 from textgate.llm.vocabulary import Vocabulary
 from textgate.operators.joins import MAX_SALTED_KEYS
+from textgate.session import task_count
 from textgate.sources.scratch import Stored, materialize
 
 SEQUENCES = """
@@ -38,6 +39,7 @@ SEQUENCES = """
     pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"""
 # Sequences and steps are numbered within their shard in this many low bits.
 NUMBER_BITS = 32
+MAX_TASK_WAVES = 8
 
 
 @dataclass(frozen=True)
@@ -119,7 +121,10 @@ def _cut(encoded: pa.ListArray, settings: PackingSettings, id_type: np.dtype) ->
 
 
 def _with_shard(pieces: Stored, shard_tokens: int) -> DataFrame:
-    """Deal pieces by their key. The repeats of a row that would swell one shard are salted."""
+    """Deal pieces to shards by their key, and shards to tasks in turn, so that all get equal loads.
+
+    The repeats of a row that would swell one shard are salted.
+    """
     crowded = (
         pieces.frame.groupBy("key")
         .agg((F.sum("length") - F.max("length")).alias("repeated"))
@@ -129,10 +134,12 @@ def _with_shard(pieces: Stored, shard_tokens: int) -> DataFrame:
     )
     salt = F.when(F.col("repeated").isNotNull(), F.col("serial"))
     shards = max(1, math.ceil(pieces.totals["tokens"] / shard_tokens))
+    tasks = min(shards, MAX_TASK_WAVES * task_count(pieces.frame.sparkSession))
     return (
         pieces.frame.join(F.broadcast(crowded), "key", "left")
-        .withColumn("shard", F.pmod(F.xxhash64("key", salt), F.lit(shards)))
+        .withColumn("shard", F.pmod(F.xxhash64("key", salt), F.lit(shards)).cast("int"))
         .drop("repeated", "serial")
+        .repartitionById(tasks, "shard")
     )
 
 
