@@ -107,18 +107,35 @@ def test_pairs_are_listed_once_between_distinct_texts(spark):
     assert sorted(found) == sorted(expected)
 
 
-def test_a_huge_group_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
-    compared, compare = [], tiles.Tiling.compare
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """How many rows each search has sent to its tiles."""
+    sent, compare = [], tiles.Tiling.compare
 
     def counting(tiling, *arguments):
-        compared.append(tiling.tiles.count())
+        sent.append(tiling.tiles.count())
         return compare(tiling, *arguments)
 
     monkeypatch.setattr(tiles.Tiling, "compare", counting)
-    rows = [(number, f"{prose(1, 150)} serial {number}") for number in range(3000)]
+    return sent
+
+
+def test_a_huge_group_of_near_copies_is_counted_without_comparing_its_pairs(spark, tile_rows):
+    original = prose(1, 150)
+    rows = enumerate([*(edited(original, seed, 1) for seed in range(2999)), original])
     linked = link_documents(documents(spark, rows)).groupBy("class_id", "n_links").count()
     assert linked.collect() == [(0, 2999, 3000)]
-    assert compared[-1] == 0
+    searched, verified = tile_rows
+    assert searched < 3000 * JaccardSettings.trees and verified == 0
+
+
+def test_a_long_chain_of_edits_is_compared_prefix_by_prefix(spark, tile_rows):
+    # Texts of 100 shingles are linked if they start at most 11 words apart: two on either side.
+    words, count = prose(1, 4104).split(), 1000
+    rows = [(i, " ".join(words[4 * i : 4 * i + 104])) for i in range(count)]
+    found = link_documents(documents(spark, rows), settings=TIGHT).collect()
+    assert sorted(found) == [(i, 0, count, min(i, 2) + min(count - 1 - i, 2)) for i in range(count)]
+    assert tile_rows[-1] < count * count / TIGHT.block_texts / 2
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "alone")]], ids=["empty", "no candidates"])

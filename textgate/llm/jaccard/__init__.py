@@ -2,7 +2,7 @@
 
 1. `join` collapses equal texts and has `minhash` sign each distinct one.
 2. `forest` searches an LSH forest of the signatures and groups the candidates into neighbourhoods.
-3. `verify` compares the texts of a neighbourhood exactly, which decides every link.
+3. `verify` compares the candidates exactly, which decides every link.
 
 Both searches run over `tiles` of bounded size, and neither lists the pairs of a group.
 """

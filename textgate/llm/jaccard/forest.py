@@ -15,7 +15,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textgate.kernels.components import connect
@@ -40,11 +40,12 @@ def neighborhoods(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
     A candidate pair shares a matched prefix, and has sketches alike enough for a link.
 
     Args:
-        texts: One row per distinct text, with `text`, `signature`, `copies` and `first_id`.
+        texts: One row per distinct text, with `text`, `signature` and `copies`.
         settings: The shape of the forest.
 
     Returns:
-        `text` and `group`, for the texts that have a candidate partner.
+        For each text that has a candidate partner: `text`, `group`, the sorted hashes of its
+        matched `prefixes`, and its `centrality`, the number of texts under them all.
     """
     allowed = settings.allowed_differences()
 
@@ -54,18 +55,22 @@ def neighborhoods(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
 
     matches = _matched_prefixes(texts, settings)
     sketches = prefilter(texts, matches, "text").select(
-        "text", "copies", "first_id", F.arrow_udf(sketch, "binary")("signature").alias("payload")
+        "text", "copies", F.arrow_udf(sketch, "binary")("signature").alias("payload")
     )
     load = F.lit(1 / settings.block_texts)
+    centrality = F.sum("size").over(Window.partitionBy("text"))
     members = matches.join(sketches.hint("merge"), "text").withColumns(
-        {"load": load, "group_load": load * F.col("size")}
+        {"load": load, "group_load": load * F.col("size"), "centrality": centrality}
     )
     tiling = deal_tiles(members.drop("size"), is_alike)
     walked = tiling.compare(
         lambda batch, bounds: _walk(batch, bounds, allowed), "label", "left long, right long"
     )
     edges = walked.union(tiling.settled.select("text", "leader")).distinct()
-    return connected_components(edges).toDF("text", "group")
+    reach = matches.groupBy("text").agg(
+        F.sort_array(F.collect_list("group")).alias("prefixes"), F.sum("size").alias("centrality")
+    )
+    return connected_components(edges).toDF("text", "group").join(reach, "text")
 
 
 def _matched_prefixes(texts: DataFrame, settings: JaccardSettings) -> DataFrame:

@@ -18,7 +18,7 @@ from textgate.llm.columns import map_texts, whole_text
 from textgate.llm.jaccard.forest import neighborhoods
 from textgate.llm.jaccard.lookup import prefilter
 from textgate.llm.jaccard.minhash import JaccardSettings, sign
-from textgate.llm.jaccard.verify import verified_links, verified_pairs
+from textgate.llm.jaccard.verify import verification_groups, verified_links, verified_pairs
 from textgate.operators.graph import both_ways, connected_components, with_both_ends
 from textgate.operators.joins import join_groups
 from textgate.sources.scratch import Stored, materialize
@@ -53,7 +53,7 @@ def drop_near_duplicates(
     doc_id: str = "doc_id",
     settings: JaccardSettings = JaccardSettings(),
 ) -> DataFrame:
-    """Keep exactly one row of each class, one with its smallest id, with all its columns.
+    """Keep the row with the smallest id of each class, with all its columns. A hash breaks ties.
 
     Documents that are alone in their class mostly pass without being shuffled.
     """
@@ -61,10 +61,11 @@ def drop_near_duplicates(
     classes = _classes(keyed, settings, counted=False).frame
     alone = prefilter(keyed, classes, "digest", "anti")
     beaten = classes.where(~F.col("leads")).select("digest")
+    order = F.struct(_nulls_last("doc_id"), F.xxhash64(F.col("row").cast("string")))
     winners = (
         prefilter(keyed, classes, "digest")
         .groupBy("digest")
-        .agg(F.min_by("row", _nulls_last("doc_id")).alias("row"))
+        .agg(F.min_by("row", order).alias("row"))
         .join(beaten.hint("merge"), "digest", "anti")
     )
     return alone.select("row.*").union(winners.select("row.*"))
@@ -126,17 +127,13 @@ def _distinct_texts(keyed: DataFrame, settings: JaccardSettings) -> DataFrame:
 
 
 def _candidates(keyed: DataFrame, texts: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """The texts that have a candidate partner, as members of neighbourhoods to be tiled."""
+    """The texts that have a candidate partner, in the groups within which they are verified."""
     load = F.greatest(F.col("shingles") / settings.block_shingles, F.lit(1 / settings.block_texts))
-    facts = texts.select("text", "digest", "copies", "first_id", load.alias("load"))
+    facts = texts.select("text", "digest", "copies", load.alias("load"))
     members = materialize(neighborhoods(texts, settings).join(facts, "text"), "candidates").frame
-    totals = members.groupBy("group").agg(
-        F.sum("load").alias("group_load"), F.count("*").alias("size")
-    )
-    weighed = join_groups(members, materialize(totals, "loads"), "group", size="size", salt="text")
     wanted = prefilter(keyed, members, "digest")
     contents = wanted.groupBy("digest").agg(F.first("content").alias("payload"))
-    return contents.join(weighed.hint("merge"), "digest").drop("digest", "size")
+    return contents.join(verification_groups(members).hint("merge"), "digest").drop("digest")
 
 
 def _classes(keyed: DataFrame, settings: JaccardSettings, counted: bool) -> Stored:

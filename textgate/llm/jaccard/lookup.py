@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The filter has at most this many 64-bit words, however many keys there are: 16 MB with their
-# numbers. Beyond some ten million keys it fills up and lets ever more rows through to the join.
+# The filter has at most this many 64-bit words, however many keys there are: about 64 MB as a
+# broadcast. Beyond some ten million keys it fills up and lets ever more rows through to the join.
 FILTER_WORDS = 1 << 20
 BITS_PER_KEY = 3
 

@@ -1,9 +1,9 @@
 """Deal the members of groups into tiles that one task can compare, however large a group is.
 
 A group that fits a block is one tile. In a larger one, every member is first held against the
-group's leader. Those close enough are *settled*: they are known to match each other. The members
-are then hashed into blocks, and every two blocks make a tile unless both are settled. A huge group
-of near copies therefore costs linear time as far as it is settled, and no pair is left out.
+leader, its most central member. Those close enough are *settled*: they are known to match each
+other. The members are then hashed into blocks, and every two blocks make a tile unless both are
+settled. A huge group of near copies costs linear time as far as it is settled, and loses no pair.
 """
 
 from __future__ import annotations
@@ -60,12 +60,12 @@ def deal_tiles(members: DataFrame, settles: Callable[[Column, Column], Column])
     """Tile groups.
 
     Args:
-        members: Has `group`, `text`, `payload`, `copies`, `first_id` (the lowest leads), `load`
+        members: Has `group`, `text`, `payload`, `copies`, `centrality` (the highest leads), `load`
             (the share of a block that the member takes) and `group_load`, the group's total.
         settles: Whether a payload is close enough to the leader's.
     """
     stored = materialize(members, "members", heaviest=F.max("group_load"))
-    carried = [name for name in members.columns if name not in ("first_id", "load", "group_load")]
+    carried = members.drop("centrality", "load", "group_load").columns
     only_block = {name: F.lit(0).cast("long") for name in ("block", *TILE[1:])}
     small = stored.frame.where(F.col("group_load") <= 1).select(*carried).withColumns(only_block)
     if stored.totals["heaviest"] <= 1:
@@ -79,13 +79,13 @@ def deal_tiles(members: DataFrame, settles: Callable[[Column, Column], Column])
 
 def _settle(large: DataFrame, settles: Callable[[Column, Column], Column]) -> DataFrame:
     leaders = large.groupBy("group").agg(
-        F.min(F.struct("first_id", "payload", "text")).alias("first"), F.count("*").alias("size")
+        F.max(F.struct("centrality", "payload", "text")).alias("lead"), F.count("*").alias("size")
     )
     led = _join(large, leaders)
     judged = led.select(
         *large.columns,
-        F.col("first.text").alias("leader"),
-        settles(F.col("payload"), F.col("first.payload")).alias("settled"),
+        F.col("lead.text").alias("leader"),
+        settles(F.col("payload"), F.col("lead.payload")).alias("settled"),
     )
     return materialize(judged, "settled").frame
 

@@ -1,30 +1,65 @@
-"""Exact comparison of the texts within each neighbourhood.
+"""Exact comparison of the candidates.
 
-A text travels to its tile once, however many partners it has. There, one matrix product over the
-shingles that occur twice or more gives the size of every intersection.
+A text travels to a tile once, however many partners it has there. One matrix product over the
+shingles that occur twice or more then gives the size of every intersection.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textgate.kernels.components import connect
 from textgate.llm.arrays import bounds_of, chunks, opens_run, owners
 from textgate.llm.jaccard.minhash import JaccardSettings, shingles
 from textgate.llm.jaccard.tiles import Tiling, deal_tiles
+from textgate.operators.joins import join_groups
+from textgate.sources.scratch import materialize
 
 # The cells of the text-by-shingle matrix that are held at a time.
 MATRIX_CELLS = 1 << 22
 
 
+def verification_groups(members: DataFrame) -> DataFrame:
+    """Decide, by the texts that each way would move, how every neighbourhood is compared.
+
+    Most are small or dense, and are one group. One that sprawls, as a long chain of edits does, has
+    far fewer candidates than pairs, so each of its matched prefixes becomes a group instead.
+
+    Returns:
+        A row per text and `group`, with its `group_load` and the text's `earlier` groups. Two texts
+        that share one of those have been compared there.
+    """
+    by_prefix = F.col("load") * (F.size("prefixes") + F.col("load") * F.col("centrality"))
+    whole, sprawling = _with_group_load(members, sprawls=F.sum("load") ** 2 > F.sum(by_prefix))
+    groups = whole.where(~F.col("sprawls")).withColumn("earlier", F.array().cast("array<long>"))
+    if sprawling:
+        under_prefixes = (
+            whole.where("sprawls")
+            .select(*members.drop("group").columns, F.posexplode("prefixes").alias("turn", "group"))
+            .withColumn("earlier", F.slice("prefixes", 1, F.col("turn")))
+        )
+        groups = groups.unionByName(_with_group_load(under_prefixes.drop("turn"), F.lit(False))[0])
+    return groups.drop("prefixes", "sprawls")
+
+
+def _with_group_load(members: DataFrame, sprawls: Column) -> tuple[DataFrame, int]:
+    """Add `group_load` and the aggregate `sprawls`; also returns for how many groups that holds."""
+    totals = members.groupBy("group").agg(
+        F.sum("load").alias("group_load"), F.count("*").alias("size"), sprawls.alias("sprawls")
+    )
+    stored = materialize(totals, "loads", sprawling=F.count_if("sprawls"))
+    weighed = join_groups(members, stored, "group", size="size", salt="text").drop("size")
+    return weighed, stored.totals["sprawling"]
+
+
 def verified_links(members: DataFrame, settings: JaccardSettings, counted: bool) -> DataFrame:
     """Rows of `text`, `root` and `links`, of which a text may have several.
 
@@ -34,8 +69,7 @@ def verified_links(members: DataFrame, settings: JaccardSettings, counted: bool)
     Jaccard distance is a metric, so two texts within half the allowed distance of their leader are
     linked without being compared. If nothing is counted, being linked to the leader is enough.
     """
-    threshold = _fraction(settings.threshold)
-    tiling = _tiling(members, settings, (1 + threshold) / 2 if counted else threshold)
+    tiling = _tiling(members, settings, counted)
 
     def summarize(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
         texts, copies = batch["text"].to_numpy(), batch["copies"].to_numpy()
@@ -64,16 +98,21 @@ def verified_pairs(members: DataFrame, settings: JaccardSettings) -> DataFrame:
     return tiling.compare(listed, "block", "left long, right long, jaccard double")
 
 
-def _tiling(members: DataFrame, settings: JaccardSettings, settling: Fraction) -> Tiling:
+def _tiling(members: DataFrame, settings: JaccardSettings, counted: bool) -> Tiling:
+    threshold = _fraction(settings.threshold)
+    settling = (1 + threshold) / 2 if counted else threshold
+    # Settled pairs are counted unseen, which is right only where no earlier group can have them.
+    may_settle = F.size("earlier") == 0 if counted else F.lit(True)
+
     @F.arrow_udf("boolean")
-    def settles(texts: pa.Array, leaders: pa.Array) -> pa.Array:
+    def is_close(texts: pa.Array, leaders: pa.Array) -> pa.Array:
         verdicts = []
         for own, led in zip(_shingle_sets(texts, settings), _shingle_sets(leaders, settings)):
             shared = len(np.intersect1d(own, led, assume_unique=True))
             verdicts.append(Fraction(shared, len(own) + len(led) - shared) >= settling)
         return pa.array(verdicts, pa.bool_())
 
-    return deal_tiles(members, settles)
+    return deal_tiles(members, lambda text, leader: may_settle & is_close(text, leader))
 
 
 class _Links(NamedTuple):
@@ -95,9 +134,12 @@ def _links(
         sets = [next(remaining) for _ in range(first, end)]
         sizes = np.array([len(shingle_set) for shingle_set in sets])
         lows, highs = (np.flatnonzero(block[first:end] == side[first]) for side in (low, high))
-        shared = _intersections(sets, sizes, lows, highs)
+        shared = _intersections(sets, lows, highs)
         union = sizes[lows, None] + sizes[highs] - shared
         is_linked = shared * threshold.denominator >= union * threshold.numerator
+        earlier = batch["earlier"][first:end]
+        if len(earlier.flatten()):
+            is_linked &= _intersections(earlier.to_numpy(zero_copy_only=False), lows, highs) == 0
         pairs = np.nonzero(is_linked & (lows[:, None] < highs))
         yield _Links(first + lows[pairs[0]], first + highs[pairs[1]], shared[pairs] / union[pairs])
 
@@ -110,11 +152,9 @@ def _shingle_sets(texts: pa.Array, settings: JaccardSettings) -> Iterator[np.nda
             yield ordered[opens_run(ordered)]
 
 
-def _intersections(
-    sets: list[np.ndarray], sizes: np.ndarray, lows: np.ndarray, highs: np.ndarray
-) -> np.ndarray:
-    """How many shingles each of the `lows` shares with each other set among the `highs`."""
-    pooled = np.concatenate(sets)
+def _intersections(sets: Sequence[np.ndarray], lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    """How many values each of the `lows` shares with each other set among the `highs`."""
+    pooled, sizes = np.concatenate(sets), list(map(len, sets))
     order = np.argsort(pooled)
     opens = opens_run(pooled[order])
     recurs = ~(opens & np.roll(opens, -1))
