@@ -85,8 +85,8 @@ def test_with_every_text_a_landmark_the_fit_is_exact_kernel_ridge():
 
 def test_unseen_sentences_get_their_language(spark, model):
     unseen = sentences(3, 30) + [("DER ZEITUNG " * 100_000, "de")]
-    table = literal_table(spark, unseen, "text string, lang string").selectExpr("*", "text AS score")
-    rows = with_language(table, model).collect()
+    table = literal_table(spark, unseen, "text string, lang string")
+    rows = with_language(table.selectExpr("*", "text AS score"), model).collect()
     assert model.languages == ("de", "en", "ru")
     assert all(row.lang_pred == row.lang and 0.3 < row.score <= 1 for row in rows)
 

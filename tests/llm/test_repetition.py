@@ -87,5 +87,10 @@ def test_each_rule_rejects_just_beyond_its_limit(spark):
     assert judged.collect() == list(verdicts.values())
 
 
+def test_a_column_of_nothing_but_untyped_nulls_is_empty_text(spark):
+    row = with_repetition(spark.sql("SELECT NULL AS text")).first()
+    assert (row.n_words, row.kept) == (0, False)
+
+
 def test_an_empty_table_has_no_rows(spark):
     assert not with_repetition(documents(spark, [])).collect()

@@ -19,7 +19,8 @@ Value = TypeVar("Value")
 
 def whole_text(frame: DataFrame, name: str) -> Column:
     """A string column with null as the empty text and U+FFFD for bytes that are not UTF-8."""
-    require_text(frame, name)
+    if dict(frame.dtypes).get(name) != "void":
+        require_text(frame, name)
     return F.make_valid_utf8(F.coalesce(F.col(name), F.lit("")))
 
 

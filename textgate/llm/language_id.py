@@ -31,7 +31,7 @@ UNDETERMINED = "und"
 LETTER = r"\p{L}"
 # Presence matrices are built for this many texts and grams at a time.
 BLOCK_TEXTS, BLOCK_GRAMS = 32, 1 << 15
-# At most this many tasks each send the driver one landmarks-by-landmarks matrix.
+# At most this many tasks each send back one landmarks-by-landmarks matrix.
 MAX_TRAINING_TASKS = 16
 
 
