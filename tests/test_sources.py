@@ -84,6 +84,12 @@ def test_files_with_different_headers_are_refused(spark, tmp_path):
         read_corpus_csv(spark, tmp_path)
 
 
+def test_lines_that_end_in_a_carriage_return_alone_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"id,urgency\r1,low\r")
+    with pytest.raises(InputError, match="LF or CRLF"):
+        read_corpus_csv(spark, tmp_path)
+
+
 def test_a_wrong_value_stops_the_read_without_being_quoted(spark, tmp_path):
     path = tmp_path / "shifted.csv"
     path.write_text("id,urgency\nprivate words,low\n")
