@@ -45,8 +45,8 @@ def _email(address: str, permuter: Permuter) -> str:
     return "".join(new.upper() if old.isupper() else new for new, old in pairs)
 
 
-def _secret(value: str, permuter: Permuter) -> str | None:
-    """A plain word after "token:" is prose, so a secret must have a digit. Hex stays hex."""
+def _secret(value: str, permuter: Permuter) -> str:
+    """A hexadecimal secret stays hexadecimal, and no other becomes so."""
 
     def is_hex(symbols: Iterable[str]) -> bool:
         return set(symbols).isdisjoint(ascii_lowercase[6:] + ascii_uppercase[6:])
@@ -57,7 +57,7 @@ def _secret(value: str, permuter: Permuter) -> str | None:
         return _by_class(part, permuter, "secret", accept=lambda symbols: not is_hex(symbols))
 
     parts = (value[start : start + SECRET_PART] for start in range(0, len(value), SECRET_PART))
-    return "".join(map(disguised, parts)) if _digits_of(value) else None
+    return "".join(map(disguised, parts))
 
 
 def _access_key(value: str, permuter: Permuter) -> str:
@@ -187,6 +187,8 @@ def formats(day_first: bool = False) -> tuple[Format, ...]:
     alone, ended = r"(?<!\w)(?<!\d[.\-/])", r"(?!\w)(?![.\-/]\d)"
     domain = r"(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}"
     secret_name = "(?i:{})".format("|".join(SECRET_NAMES))
+    # A plain word after "token:" is prose, so a secret must have a digit.
+    secret = r"""(?=[^\s"'\d]{0,128}\d)[^\s"']{8,}"""
     area, line = r"[2-9]\d\d", r"[2-9]\d\d[ .-]?\d{4}"
     national = rf"(?:\({area}\) ?|{area}[.-]){area}[.-]\d{{4}}"
     year, number = r"(?:19|20)\d\d", r"\d\d?"
@@ -195,7 +197,7 @@ def formats(day_first: bool = False) -> tuple[Format, ...]:
     return (
         Format("email", rf"(?<![\w.%+-])([\w.%+-]{{1,64}}@{domain})\b", _email),
         Format("secret", r"\b(?:AKIA|ASIA)([A-Z0-9]{16})\b", _access_key),
-        Format("secret", rf"""{secret_name}["']? ?[=:] ?["']?([^\s"']{{8,}})""", _secret),
+        Format("secret", rf"""{secret_name}["']? ?[=:] ?["']?({secret})""", _secret),
         Format("iban", r"\b([A-Z]{2}\d\d[A-Z0-9]{11,30})\b", _iban),
         Format("iban", r"\b([A-Z]{2}\d\d(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b", _iban),
         Format("card", rf"{alone}([2-6]\d{{12,18}}){ended}", _card),
