@@ -11,6 +11,7 @@ from textgate.model.classifier import ForestSettings, train
 from textgate.model.registry import ModelRegistry
 from textgate.model.run_log import bundle_path
 from textgate.operators.data_gate import dataset_fingerprint
+from textgate.session import side_by_side
 
 TAGS = ("dataset_md5", "vectorizer_md5", "classifier_md5")
 
@@ -46,8 +47,12 @@ def bootstrap_champion(
     Nothing is held out, so no gate applies. This gives a new installation something to serve;
     `plans.lifecycle` is the gated way.
     """
-    classifier, _ = train(corpus.where(spec.is_valid()), spec, settings)
+    (classifier, _), dataset_md5 = side_by_side(
+        corpus.sparkSession,
+        lambda: train(corpus.where(spec.is_valid()), spec, settings),
+        lambda: dataset_fingerprint(corpus, spec),
+    )
     bundle = save_bundle(corpus.sparkSession, classifier, bundle_path)
-    version = registry.register_bundle(bundle, run_id, dataset_fingerprint(corpus, spec))
+    version = registry.register_bundle(bundle, run_id, dataset_md5)
     registry.promote(version)
     return version

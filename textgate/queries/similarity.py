@@ -146,7 +146,7 @@ LONG_TEXT_NEAR_DUPLICATES_SQL = f"""
 
 
 def long_text_near_duplicates_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all of those pairs, found by hashing in about linear time."""
+    """Nearly all of those pairs, found by hashing. It gains most where few texts are alike."""
     space = fit_text_space(read_table(spark, data_dir, "documents"), LONG_REPORTS)
     found = near_duplicates.hashed_text_pairs(space)
     return _report_pairs(near_duplicates.record_pairs(space, found))
