@@ -16,6 +16,10 @@ from textgate.llm.arrays import chunks
 
 Value = TypeVar("Value")
 
+# A batch of texts is buffered several times between the JVM and Python, outside the heap. Spark's
+# default size would cost an executor hundreds of megabytes, though tasks work in small chunks.
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 
 def whole_text(frame: DataFrame, name: str) -> Column:
     """A string column with null as the empty text and U+FFFD for bytes that are not UTF-8."""
@@ -28,7 +32,10 @@ def map_texts(texts: Column, step: Callable[[pa.Array], pa.Array], returns: str)
     """Apply an array function to non-null texts, a bounded chunk at a time and without a shuffle.
 
     The call is marked as nondeterministic only so that a filter on it does not run it again.
+    Unless the session sets `BATCH_SETTING` itself, that is lowered to `BATCH_SIZE`.
     """
+    settings = SparkSession.active().conf
+    settings.set(BATCH_SETTING, settings.get(BATCH_SETTING, BATCH_SIZE))
 
     @F.arrow_udf(returns)
     def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
