@@ -28,13 +28,14 @@ from textgate.llm.jaccard.minhash import (
     differences,
     sketch,
 )
+from textgate.llm.jaccard.storage import sized_like, store_from
 from textgate.llm.jaccard.tiles import deal_tiles
 from textgate.operators.graph import connected_components
 from textgate.operators.joins import join_groups
-from textgate.sources.scratch import materialize
+from textgate.sources.scratch import Stored
 
 
-def neighborhoods(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
+def neighborhoods(texts: Stored, settings: JaccardSettings) -> DataFrame:
     """Group the texts that candidate pairs connect, so that linked texts end up in one group.
 
     A candidate pair shares a matched prefix, and has sketches alike enough for a link.
@@ -54,7 +55,7 @@ def neighborhoods(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
         return pa.array(differences(bit_planes(left), bit_planes(right)) <= allowed)
 
     matches = _matched_prefixes(texts, settings)
-    sketches = prefilter(texts, matches, "text").select(
+    sketches = prefilter(texts.frame, matches, "text").select(
         "text", "copies", F.arrow_udf(sketch, "binary")("signature").alias("payload")
     )
     load = F.lit(1 / settings.block_texts)
@@ -62,7 +63,7 @@ def neighborhoods(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
     members = matches.join(sketches.hint("merge"), "text").withColumns(
         {"load": load, "group_load": load * F.col("size"), "centrality": centrality}
     )
-    tiling = deal_tiles(members.drop("size"), is_alike)
+    tiling = deal_tiles(sized_like(texts, members.drop("size")), is_alike)
     walked = tiling.compare(
         lambda batch, bounds: _walk(batch, bounds, allowed), "label", "left long, right long"
     )
@@ -70,10 +71,11 @@ def neighborhoods(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
     reach = matches.groupBy("text").agg(
         F.sort_array(F.collect_list("group")).alias("prefixes"), F.sum("size").alias("centrality")
     )
-    return connected_components(edges).toDF("text", "group").join(reach, "text")
+    components = connected_components(sized_like(texts, edges))
+    return sized_like(texts, components).toDF("text", "group").join(reach, "text")
 
 
-def _matched_prefixes(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
+def _matched_prefixes(texts: Stored, settings: JaccardSettings) -> DataFrame:
     """For each text and tree, the prefix at which its shortening stops, if another text has it.
 
     That is its shortest uncrowded prefix, or else the one that just reaches the target recall.
@@ -84,13 +86,13 @@ def _matched_prefixes(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
     """
     width = VALUE_BYTES * settings.depth
     labels = (F.substring("signature", 1 + tree * width, width) for tree in range(settings.trees))
-    pending = texts.select("text", F.posexplode(F.array(*labels)).alias("tree", "label"))
+    pending = texts.frame.select("text", F.posexplode(F.array(*labels)).alias("tree", "label"))
     sufficient, stopped = settings.sufficient_prefix(), []
     for length in range(min(settings.shortest_prefix, sufficient), sufficient + 1):
         prefix = F.substring("label", 1, VALUE_BYTES * length)
         keyed = pending.withColumn("group", F.xxhash64("tree", prefix))
         sizes = keyed.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-        nodes = materialize(sizes, "prefixes", largest=F.max("size"))
+        nodes = store_from(texts, sizes, "prefixes", largest=F.max("size"))
         shared = join_groups(
             prefilter(keyed, nodes.frame, "group"),
             nodes,
@@ -99,7 +101,7 @@ def _matched_prefixes(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
             salt="text",
             how="inner",
         )
-        matched = materialize(shared, "matches").frame
+        matched = store_from(texts, shared, "matches").frame
         if length == sufficient or nodes.totals["largest"] <= settings.crowd:
             stopped.append(matched)
             break

@@ -18,6 +18,7 @@ from textgate.llm.columns import map_texts, whole_text
 from textgate.llm.jaccard.forest import neighborhoods
 from textgate.llm.jaccard.lookup import prefilter
 from textgate.llm.jaccard.minhash import JaccardSettings, sign
+from textgate.llm.jaccard.storage import sized_like, store_from
 from textgate.llm.jaccard.verify import verification_groups, verified_links, verified_pairs
 from textgate.operators.graph import both_ways, connected_components, with_both_ends
 from textgate.operators.joins import join_groups
@@ -89,7 +90,7 @@ def similar_pairs(
     candidates = _candidates(keyed, texts, settings)
     pairs = materialize(verified_pairs(candidates, settings), "pairs").frame
     ends = both_ways(pairs).groupBy("node").agg(F.count("*").alias("degree"))
-    named = ends.join(texts.select(F.col("text").alias("node"), "first_id"), "node")
+    named = ends.join(texts.frame.select(F.col("text").alias("node"), "first_id"), "node")
     ids = ("left_first_id", "right_first_id")
     return with_both_ends(pairs, materialize(named, "ends")).select(
         F.least(*map(_nulls_last, ids))["id"].alias("left_id"),
@@ -107,7 +108,7 @@ def _keyed(documents: DataFrame, text: str, doc_id: str) -> DataFrame:
     return documents.select(*(column.alias(name) for name, column in columns.items()))
 
 
-def _distinct_texts(keyed: DataFrame, settings: JaccardSettings) -> DataFrame:
+def _distinct_texts(keyed: DataFrame, settings: JaccardSettings) -> Stored:
     """One row per text: `digest`, `first_id`, `copies`, `signature`, `shingles` and a number."""
     signed = map_texts(
         F.col("content"), lambda chunk: sign(chunk, settings), "signature binary, shingles long"
@@ -123,15 +124,15 @@ def _distinct_texts(keyed: DataFrame, settings: JaccardSettings) -> DataFrame:
         )
         .withColumn("text", F.monotonically_increasing_id())
     )
-    return materialize(texts, "signatures").frame
+    return materialize(texts, "signatures")
 
 
-def _candidates(keyed: DataFrame, texts: DataFrame, settings: JaccardSettings) -> DataFrame:
+def _candidates(keyed: DataFrame, texts: Stored, settings: JaccardSettings) -> DataFrame:
     """The texts that have a candidate partner, in the groups within which they are verified."""
     load = F.greatest(F.col("shingles") / settings.block_shingles, F.lit(1 / settings.block_texts))
-    facts = texts.select("text", "digest", "copies", load.alias("load"))
-    members = materialize(neighborhoods(texts, settings).join(facts, "text"), "candidates").frame
-    wanted = prefilter(keyed, members, "digest")
+    facts = texts.frame.select("text", "digest", "copies", load.alias("load"))
+    members = store_from(texts, neighborhoods(texts, settings).join(facts, "text"), "candidates")
+    wanted = prefilter(keyed, members.frame, "digest")
     contents = wanted.groupBy("digest").agg(F.first("content").alias("payload"))
     return contents.join(verification_groups(members).hint("merge"), "digest").drop("digest")
 
@@ -146,27 +147,27 @@ def _classes(keyed: DataFrame, settings: JaccardSettings, counted: bool) -> Stor
     texts = _distinct_texts(keyed, settings)
     links = verified_links(_candidates(keyed, texts, settings), settings, counted)
     found = materialize(links, "links").frame
-    components = connected_components(found.select("text", "root").toDF("left", "right"))
+    edges = found.select("text", "root").toDF("left", "right")
+    components = sized_like(texts, connected_components(edges))
     linked = found.groupBy("text").agg(F.sum("links").alias("links"))
     members = (
-        texts.select("text", "digest", "copies", "first_id")
+        texts.frame.select("text", "digest", "copies", "first_id")
         .join(linked.join(components.toDF("text", "component"), "text"), "text", "left")
         .withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
         .withColumn("component", F.coalesce("component", "text"))
         .where(F.col("n_links") > 0)
     )
-    stored = materialize(members, "linked").frame
+    stored = store_from(texts, members, "linked").frame
     summaries = stored.groupBy("component").agg(
         F.min("first_id").alias("class_id"),
         F.sum("copies").alias("class_size"),
         F.min_by("text", F.struct(_nulls_last("first_id"), "digest")).alias("leader"),
     )
-    summarized = join_groups(
-        stored, materialize(summaries, "summaries"), "component", size="class_size", salt="text"
-    )
+    per_class = store_from(texts, summaries, "summaries")
+    summarized = join_groups(stored, per_class, "component", size="class_size", salt="text")
     leads = (F.col("text") == F.col("leader")).alias("leads")
     kept = ["digest", "copies", "class_id", "class_size", leads] + ["n_links"] * counted
-    return materialize(summarized.select(*kept), "classes")
+    return store_from(texts, summarized.select(*kept), "classes")
 
 
 def _nulls_last(name: str) -> Column:

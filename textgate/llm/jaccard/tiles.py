@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textgate.llm.arrays import run_bounds
+from textgate.llm.jaccard.storage import store_from
 from textgate.operators.joins import join_groups
 from textgate.session import task_count
-from textgate.sources.scratch import materialize
+from textgate.sources.scratch import Stored, materialize
 
 TILE = ("group", "low_block", "high_block")
 # Members carry texts, so a hot group is joined in smaller shards than narrow rows would be.
@@ -72,41 +73,41 @@ def deal_tiles(members: DataFrame, settles: Callable[[Column, Column], Column])
         nobody = stored.frame.limit(0).select("text", "copies", "text", "copies")
         return Tiling(small, nobody.toDF("text", "copies", "leader", "settled_copies"))
 
-    large = _with_block_counts(_settle(stored.frame.where(F.col("group_load") > 1), settles))
+    large = _with_block_counts(_settle(stored, settles))
     settled = large.where("settled").select("text", "copies", "leader", "settled_copies")
     return Tiling(small.unionByName(_tiles_of(large).select(*small.columns)), settled)
 
 
-def _settle(large: DataFrame, settles: Callable[[Column, Column], Column]) -> DataFrame:
+def _settle(members: Stored, settles: Callable[[Column, Column], Column]) -> Stored:
+    large = members.frame.where(F.col("group_load") > 1)
     leaders = large.groupBy("group").agg(
         F.max(F.struct("centrality", "payload", "text")).alias("lead"), F.count("*").alias("size")
     )
-    led = _join(large, leaders)
+    led = _join(large, store_from(members, leaders, "leaders"))
     judged = led.select(
         *large.columns,
         F.col("lead.text").alias("leader"),
         settles(F.col("payload"), F.col("lead.payload")).alias("settled"),
     )
-    return materialize(judged, "settled").frame
+    return materialize(judged, "settled")
 
 
-def _with_block_counts(judged: DataFrame) -> DataFrame:
+def _with_block_counts(judged: Stored) -> DataFrame:
     def blocks(of: Column) -> Column:
         return F.ceil(F.sum(F.when(of, F.col("load")).otherwise(0)))
 
-    counts = judged.groupBy("group").agg(
+    counts = judged.frame.groupBy("group").agg(
         blocks(~F.col("settled")).alias("open_blocks"),
         blocks(F.col("settled")).alias("settled_blocks"),
         F.sum(F.when(F.col("settled"), F.col("copies"))).alias("settled_copies"),
         F.count("*").alias("size"),
     )
-    return _join(judged, counts)
+    return _join(judged.frame, store_from(judged, counts, "blocks"))
 
 
-def _join(members: DataFrame, groups: DataFrame) -> DataFrame:
-    stored = materialize(groups, "groups")
+def _join(members: DataFrame, groups: Stored) -> DataFrame:
     return join_groups(
-        members, stored, "group", size="size", salt="text", how="inner", shard_rows=SHARD_MEMBERS
+        members, groups, "group", size="size", salt="text", how="inner", shard_rows=SHARD_MEMBERS
     )
 
 

@@ -19,15 +19,16 @@ from pyspark.sql import functions as F
 from textgate.kernels.components import connect
 from textgate.llm.arrays import bounds_of, chunks, opens_run, owners
 from textgate.llm.jaccard.minhash import JaccardSettings, shingles
+from textgate.llm.jaccard.storage import store_from
 from textgate.llm.jaccard.tiles import Tiling, deal_tiles
 from textgate.operators.joins import join_groups
-from textgate.sources.scratch import materialize
+from textgate.sources.scratch import Stored
 
 # The cells of the text-by-shingle matrix that are held at a time.
 MATRIX_CELLS = 1 << 22
 
 
-def verification_groups(members: DataFrame) -> DataFrame:
+def verification_groups(members: Stored) -> DataFrame:
     """Decide, by the texts that each way would move, how every neighbourhood is compared.
 
     Most are small or dense, and are one group. One that sprawls, as a long chain of edits does, has
@@ -37,29 +38,29 @@ def verification_groups(members: DataFrame) -> DataFrame:
         A row per text and `group`, with its `group_load` and the text's `earlier` groups. Two texts
         that share one of those have been compared there.
     """
+
+    def with_group_load(rows: DataFrame, sprawls: Column) -> tuple[DataFrame, int]:
+        totals = rows.groupBy("group").agg(
+            F.sum("load").alias("group_load"), F.count("*").alias("size"), sprawls.alias("sprawls")
+        )
+        stored = store_from(members, totals, "loads", sprawling=F.count_if("sprawls"))
+        weighed = join_groups(rows, stored, "group", size="size", salt="text").drop("size")
+        return weighed, stored.totals["sprawling"]
+
     by_prefix = F.col("load") * (F.size("prefixes") + F.col("load") * F.col("centrality"))
-    whole, sprawling = _with_group_load(members, sprawls=F.sum("load") ** 2 > F.sum(by_prefix))
+    whole, sprawling = with_group_load(members.frame, F.sum("load") ** 2 > F.sum(by_prefix))
     groups = whole.where(~F.col("sprawls")).withColumn("earlier", F.array().cast("array<long>"))
     if sprawling:
+        carried = members.frame.drop("group").columns
         under_prefixes = (
             whole.where("sprawls")
-            .select(*members.drop("group").columns, F.posexplode("prefixes").alias("turn", "group"))
+            .select(*carried, F.posexplode("prefixes").alias("turn", "group"))
             .withColumn("earlier", F.slice("prefixes", 1, F.col("turn")))
         )
-        groups = groups.unionByName(_with_group_load(under_prefixes.drop("turn"), F.lit(False))[0])
+        groups = groups.unionByName(with_group_load(under_prefixes.drop("turn"), F.lit(False))[0])
     return groups.drop("prefixes", "sprawls")
 
 
-def _with_group_load(members: DataFrame, sprawls: Column) -> tuple[DataFrame, int]:
-    """Add `group_load` and the aggregate `sprawls`; also returns for how many groups that holds."""
-    totals = members.groupBy("group").agg(
-        F.sum("load").alias("group_load"), F.count("*").alias("size"), sprawls.alias("sprawls")
-    )
-    stored = materialize(totals, "loads", sprawling=F.count_if("sprawls"))
-    weighed = join_groups(members, stored, "group", size="size", salt="text").drop("size")
-    return weighed, stored.totals["sprawling"]
-
-
 def verified_links(members: DataFrame, settings: JaccardSettings, counted: bool) -> DataFrame:
     """Rows of `text`, `root` and `links`, of which a text may have several.
 
