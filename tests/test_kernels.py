@@ -14,7 +14,12 @@ from textgate.kernels import signatures
 from textgate.kernels.components import label_edges
 from textgate.kernels.products import BlockProducts, pair_products
 from textgate.kernels.vectors import distinct_grams, rarest_first, vectorize
-from textgate.operators.similarity.blocking import TARGET_RECALL, band_recall, choose_bands
+from textgate.operators.similarity.blocking import (
+    TARGET_RECALL,
+    band_recall,
+    choose_bands,
+    projection_floor,
+)
 
 repeatable = settings(deadline=None, derandomize=True, database=None)
 corpora = st.lists(
@@ -87,6 +92,24 @@ def test_min_hashes_agree_about_as_often_as_the_bands_assume(sample):
     assert np.mean(agreement) == pytest.approx(1, abs=0.04)
 
 
+def projections_of(vectors):
+    return signatures.decode_projections(pa.chunked_array([signatures.project(vectors)]))
+
+
+@pytest.mark.parametrize("threshold", [0.8, 0.9, 1.0])
+def test_projections_keep_the_similar_pairs_and_few_others(sample, threshold):
+    vectors, cosines = sample
+    projections = projections_of(vectors)
+    kept = projections @ projections.T > projection_floor(threshold) - signatures.TOLERANCE
+    assert kept[cosines.round(9) >= threshold].all()
+    assert not kept[cosines < threshold - 0.15].any()
+
+
+def test_a_text_without_a_known_gram_is_projected_to_zero():
+    vectors, _ = vectors_and_cosines(["a", "b"])
+    assert not projections_of(vectors).any()
+
+
 def test_a_larger_corpus_gets_more_selective_bands_at_the_same_recall():
     small, large = (choose_bands(0.9, texts) for texts in (10**4, 10**11))
     assert large.shape[1] > small.shape[1]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 from dataclasses import replace
 
@@ -10,12 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import Similarities
-from tests.samples import corpus_of, odd_texts
+from tests.samples import corpus_of, invented_words, odd_texts
 from textgate import InputError
 from textgate.operators import clusters, near_duplicates, neighbors
 from textgate.operators.leakage import find_leaks
 from textgate.operators.similarity import SearchLimits, fit_text_space, tiles
-from textgate.operators.similarity.blocking import whole_corpus
+from textgate.operators.similarity.blocking import hashed_groups, whole_corpus
 from textgate.operators.similarity.recall import pair_recall, source_recall
 from textgate.operators.similarity.search import text_components
 from textgate.plans.audit import find_pairs_approximately
@@ -182,3 +183,17 @@ def test_the_recall_estimate_notices_missed_pairs(spark):
     space = fit_text_space(corpus_of(spark, ["a b", "a b q", "c d", "c d r"]))
     half = near_duplicates.hashed_text_pairs(space).where(F.col("left") == 0)
     assert tuple(pair_recall(space, half).first()) == (2, 1, 0.5, 0.5)
+
+
+def test_long_texts_of_one_language_are_each_compared_in_one_group_at_most(spark):
+    # The longer two texts are, the more alike they are by their word frequencies alone.
+    rng = random.Random(2)
+    words = invented_words(rng, 300)
+    texts = [" ".join(rng.choices(words, k=rng.randint(1, 70) ** 2)) for _ in range(120)]
+    texts += [f"{text} {words[0]}" for text in texts[:20]] + [None, "", "x"]
+    limits = replace(TIGHT, common_grams=10**5, text_block=400_000)
+    space = fit_text_space(corpus_of(spark, texts), limits=limits)
+    members = hashed_groups(space, 0.9).members.select("doc", "group").collect()
+    group_of, pairs = dict(members), Similarities(dict(enumerate(texts))).pairs()
+    assert len(members) == len(group_of) < 0.8 * len(texts)
+    assert len(pairs) > 100 and all(group_of[one] == group_of[other] for one, other in pairs)

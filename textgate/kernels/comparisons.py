@@ -19,6 +19,7 @@ from textgate.kernels.products import BlockProducts, pair_products
 from textgate.kernels.signatures import (
     TOLERANCE,
     allowed_loss,
+    decode_projections,
     decode_sketches,
     sketch,
     sketch_width,
@@ -138,10 +139,20 @@ def screen(table: pa.Table, threshold: float) -> Iterator[pa.Table]:
     """
     tile = Tile(table, order="loss")
     tile.limit_sum("loss", allowed_loss(threshold))
+    yield _candidate_links(tile, decode_sketches(tile.table["sketch"]), threshold)
+
+
+def screen_projections(table: pa.Table, floor: float) -> Iterator[pa.Table]:
+    """Links that connect the texts whose projections are at least `floor` alike."""
+    tile = Tile(table)
+    yield _candidate_links(tile, decode_projections(tile.table["projection"]), floor)
+
+
+def _candidate_links(tile: Tile, sketches: np.ndarray, threshold: float) -> pa.Table:
     roots = np.arange(tile.height)
-    for left, right in tile.candidates(decode_sketches(tile.table["sketch"]), threshold, roots):
+    for left, right in tile.candidates(sketches, threshold, roots):
         connect(roots, left, right)
-    yield tile.spanning_links(roots)
+    return tile.spanning_links(roots)
 
 
 def links(table: pa.Table, common: pd.Series, threshold: float) -> Iterator[pa.Table]:

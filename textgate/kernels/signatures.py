@@ -14,6 +14,7 @@ CACHE_ROWS = 64
 MINHASHES = 256
 # Arrivals per min-hash; all but one in 150 then get at least one.
 ARRIVALS = 5
+PROJECTION_WIDTH = 1024
 
 # The values that one byte of a stored sketch can stand for.
 SKETCH_LEVELS = np.concatenate([[0], np.geomspace(2**-8, 1 + TOLERANCE, 255)]).astype(np.float32)
@@ -52,6 +53,21 @@ def decode_sketches(encoded: pa.ChunkedArray) -> np.ndarray:
     return SKETCH_LEVELS[codes].reshape(len(encoded), -1)
 
 
+def project(vectors: Vectors) -> pa.Array:
+    """Signed sums of the weights, a byte per cell, whose cosines estimate those of the texts."""
+    grams, width = vectors.grams[vectors.columns], PROJECTION_WIDTH
+    cells, signed = vectors.rows * width + grams % width, np.copysign(vectors.weights, grams)
+    sums = np.bincount(cells, signed, vectors.height * width).reshape(-1, width)
+    codes = np.rint(127 * sums / np.abs(sums).max(axis=1, keepdims=True).clip(TOLERANCE))
+    return pa.array([row.tobytes() for row in codes.astype(np.int8)], pa.binary())
+
+
+def decode_projections(encoded: pa.ChunkedArray) -> np.ndarray:
+    """The matrix of a column made by `project`, with rows of unit length."""
+    codes = np.frombuffer(b"".join(encoded.to_pylist()), np.int8).reshape(len(encoded), -1)
+    return codes / np.linalg.norm(codes.astype(np.float32), axis=1, keepdims=True).clip(1)
+
+
 def allowed_loss(threshold: float) -> float:
     """The most that the `loss` of two texts may add up to if they are to reach the threshold."""
     return float(-np.log(threshold) + TOLERANCE)

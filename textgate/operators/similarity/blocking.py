@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textgate.functions.logic import named
-from textgate.kernels.comparisons import screen
+from textgate.kernels.comparisons import screen, screen_projections
 from textgate.kernels.signatures import (
     MINHASHES,
+    PROJECTION_WIDTH,
     band_buckets,
     encode_sketches,
     prefix_entries,
+    project,
     sketch,
     sketch_width,
 )
@@ -36,6 +38,8 @@ TARGET_RECALL = 0.999
 AGREEMENT_MARGIN = 0.96
 MIN_BANDS = 64
 BAND_SEED = 42
+# Standard errors by which a projection may understate a cosine before the pair is ruled out.
+PROJECTION_ERRORS = 4
 
 
 def whole_corpus(space: TextSpace) -> Groups:
@@ -67,31 +71,39 @@ def exact_groups(space: TextSpace, threshold: float) -> Groups:
 
 
 def hashed_groups(space: TextSpace, threshold: float, recall: float = TARGET_RECALL) -> Groups:
-    """Overlapping groups that very likely keep a pair at or above the threshold together.
+    """Groups, which may overlap, that very likely keep a pair at or above the threshold together.
 
-    Only ids go through the bucket shuffle. Buckets that have the same first text are merged,
-    because a set of near copies meets again in most bands.
+    Long texts of one language are all fairly alike, so each meets others in dozens of buckets.
+    Where texts are larger than their projections, those stand in for them there. A text then goes
+    to one group if it has a plausible partner, and else to none.
     """
     bands = choose_bands(threshold, space.texts.rows, recall)
-    signatures = space.describe(
-        "buckets array<long>", lambda vectors: {"buckets": band_buckets(vectors, bands)}
-    )
-    entries = materialize(signatures, "bands").frame.select(
-        "doc", F.explode("buckets").alias("bucket")
-    )
-    shared = (
-        entries.groupBy("bucket")
-        .agg(F.min("doc").alias("group"), F.count("*").alias("texts"))
-        .where(F.col("texts") > 1)
-    )
-    buckets = materialize(shared, "buckets", largest=F.max("texts"))
-    joined = join_groups(entries, buckets, "bucket", size="texts", salt="doc", how="inner")
-    members = joined.select("group", "doc").distinct()
-    if buckets.totals["largest"] > space.limits.crowded_bucket:
-        ordinary, merged = _merge_crowded(space, materialize(members, "members").frame)
-        crowds = merged.distinct()
-        members = _outside_crowds(ordinary, crowds).unionByName(crowds)
-    return Groups.stored(space.texts.frame.join(members, "doc"))
+    projected = space.mean_length > PROJECTION_WIDTH
+
+    def summarize(vectors: Vectors) -> dict[str, pa.Array]:
+        columns = {"buckets": band_buckets(vectors, bands)}
+        return columns | {"projection": project(vectors)} if projected else columns
+
+    schema = "buckets array<long>" + ", projection binary" * projected
+    signatures = materialize(space.describe(schema, summarize), "bands").frame
+    members = _bucket_members(space, signatures)
+    if not projected:
+        return Groups.stored(space.texts.frame.join(members, "doc"))
+    stored, floor = materialize(members, "members"), projection_floor(threshold)
+    projections = signatures.select("doc", "projection", F.lit(1).alias("size"))
+    buckets = Groups(stored.frame.join(projections.hint("merge"), "doc"), stored.rows)
+    tiling = Tiling(buckets, space.limits.sketch_block)
+    components = linked_components(tiling, lambda tile: screen_projections(tile, floor))
+    return component_groups(space, components)
+
+
+def projection_floor(threshold: float) -> float:
+    """The least cosine to be expected between the projections of a pair at the threshold.
+
+    As for a sample correlation, the estimate's inverse tanh has a variance of one over the width.
+    """
+    margin = math.tanh(PROJECTION_ERRORS / math.sqrt(PROJECTION_WIDTH))
+    return (threshold - margin) / (1 - threshold * margin)
 
 
 def choose_bands(threshold: float, texts: int, recall: float = TARGET_RECALL) -> np.ndarray:
@@ -124,6 +136,28 @@ def in_sample(space: TextSpace, doc: str = "doc") -> Column:
     return F.pmod(F.hash(doc), max(1, space.texts.rows // SAMPLE_TEXTS)) == 0
 
 
+def _bucket_members(space: TextSpace, signatures: DataFrame) -> DataFrame:
+    """The (group, doc) rows of the texts that share a bucket. Only ids go through the shuffle.
+
+    Buckets that have the same first text are merged, because a set of near copies meets again in
+    most bands.
+    """
+    entries = signatures.select("doc", F.explode("buckets").alias("bucket"))
+    shared = (
+        entries.groupBy("bucket")
+        .agg(F.min("doc").alias("group"), F.count("*").alias("texts"))
+        .where(F.col("texts") > 1)
+    )
+    buckets = materialize(shared, "buckets", largest=F.max("texts"))
+    joined = join_groups(entries, buckets, "bucket", size="texts", salt="doc", how="inner")
+    members = joined.select("group", "doc").distinct()
+    if buckets.totals["largest"] <= space.limits.crowded_bucket:
+        return members
+    ordinary, merged = _merge_crowded(space, materialize(members, "members").frame)
+    crowds = merged.distinct()
+    return _outside_crowds(ordinary, crowds).unionByName(crowds)
+
+
 def _sketch_groups(space: TextSpace, threshold: float) -> Groups:
     """Each text's sketch under each of its prefix grams, or just once if that is cheaper."""
     width, indexed = sketch_width(space.mean_length, threshold), _index_pays_off(space, threshold)
