@@ -12,9 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import components
-from tests.llm.samples import ODD_ROWS, documents, prose
+from tests.llm.samples import ODD_ROWS, documents, plan_of, prose
 from textgate.llm.arrays import unpack
-from textgate.llm.jaccard import minhash, tiles
+from textgate.llm.jaccard import lookup, minhash, tiles
 from textgate.llm.jaccard.join import drop_near_duplicates, link_documents, similar_pairs
 from textgate.llm.jaccard.lookup import prefilter
 from textgate.llm.jaccard.minhash import JaccardSettings
@@ -69,12 +69,14 @@ CLASS_IDS = {
 }
 
 
-@pytest.fixture(params=["default", "tiled"])
-def settings(request):
-    if request.param == "default":
-        return JaccardSettings()
-    request.getfixturevalue("no_broadcasts")
-    return TIGHT
+@pytest.fixture(params=["default", "tiled", "unfiltered"])
+def settings(request, monkeypatch):
+    if request.param == "tiled":
+        request.getfixturevalue("no_broadcasts")
+        return TIGHT
+    if request.param == "unfiltered":
+        monkeypatch.setattr(lookup, "MAX_KEYS", 0)
+    return JaccardSettings()
 
 
 def test_classes_and_link_counts_are_those_of_all_pairs(spark, settings):
@@ -170,6 +172,13 @@ def test_prefixes_are_shortened_as_far_as_the_recall_needs():
 def test_the_prefilter_never_loses_a_listed_key(spark):
     rows = spark.range(20_000)
     listed = rows.where(F.col("id") % 10 == 0)
-    passed = {row.id for row in prefilter(rows, listed, "id").collect()}
+    passed = {row.id for row in prefilter(rows, listed, "id", 2000).collect()}
     assert passed >= set(range(0, 20_000, 10)) and len(passed) < 2100
-    assert prefilter(rows, listed, "id", "anti").count() == 20_000 - len(passed)
+    assert prefilter(rows, listed, "id", 2000, "anti").count() == 20_000 - len(passed)
+
+
+def test_too_many_keys_for_the_prefilter_are_not_broadcast(spark):
+    rows, keys = spark.range(100), lookup.MAX_KEYS + 1
+    passed = prefilter(rows, rows.limit(1), "id", keys)
+    assert passed.count() == 100 and "Broadcast" not in plan_of(passed)
+    assert prefilter(rows, rows.limit(1), "id", keys, "anti").isEmpty()

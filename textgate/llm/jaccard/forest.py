@@ -54,8 +54,8 @@ def neighborhoods(texts: Stored, settings: JaccardSettings) -> DataFrame:
     def is_alike(left: pa.Array, right: pa.Array) -> pa.Array:
         return pa.array(differences(bit_planes(left), bit_planes(right)) <= allowed)
 
-    matches = _matched_prefixes(texts, settings)
-    sketches = prefilter(texts.frame, matches, "text").select(
+    matches, matched_texts = _matched_prefixes(texts, settings)
+    sketches = prefilter(texts.frame, matches, "text", matched_texts).select(
         "text", "copies", F.arrow_udf(sketch, "binary")("signature").alias("payload")
     )
     load = F.lit(1 / settings.block_texts)
@@ -75,7 +75,7 @@ def neighborhoods(texts: Stored, settings: JaccardSettings) -> DataFrame:
     return sized_like(texts, components).toDF("text", "group").join(reach, "text")
 
 
-def _matched_prefixes(texts: Stored, settings: JaccardSettings) -> DataFrame:
+def _matched_prefixes(texts: Stored, settings: JaccardSettings) -> tuple[DataFrame, int]:
     """For each text and tree, the prefix at which its shortening stops, if another text has it.
 
     That is its shortest uncrowded prefix, or else the one that just reaches the target recall.
@@ -83,31 +83,33 @@ def _matched_prefixes(texts: Stored, settings: JaccardSettings) -> DataFrame:
 
     Returns:
         `text`, its `label`, `group` (a hash of tree and prefix) and `size`, the texts under it.
+        With that table comes a bound on the number of texts in it.
     """
     width = VALUE_BYTES * settings.depth
     labels = (F.substring("signature", 1 + tree * width, width) for tree in range(settings.trees))
     pending = texts.frame.select("text", F.posexplode(F.array(*labels)).alias("tree", "label"))
-    sufficient, stopped = settings.sufficient_prefix(), []
+    sufficient, stopped, most_rows = settings.sufficient_prefix(), [], 0
     for length in range(min(settings.shortest_prefix, sufficient), sufficient + 1):
         prefix = F.substring("label", 1, VALUE_BYTES * length)
         keyed = pending.withColumn("group", F.xxhash64("tree", prefix))
         sizes = keyed.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
         nodes = store_from(texts, sizes, "prefixes", largest=F.max("size"))
         shared = join_groups(
-            prefilter(keyed, nodes.frame, "group"),
+            prefilter(keyed, nodes.frame, "group", nodes.rows),
             nodes,
             "group",
             size="size",
             salt="text",
             how="inner",
         )
-        matched = store_from(texts, shared, "matches").frame
+        stored = store_from(texts, shared, "matches")
+        matched, most_rows = stored.frame, max(most_rows, stored.rows)
         if length == sufficient or nodes.totals["largest"] <= settings.crowd:
             stopped.append(matched)
             break
         stopped.append(matched.where(F.col("size") <= settings.crowd))
         pending = matched.where(F.col("size") > settings.crowd).select("text", "tree", "label")
-    return reduce(DataFrame.unionByName, stopped).drop("tree")
+    return reduce(DataFrame.unionByName, stopped).drop("tree"), min(most_rows, texts.rows)
 
 
 def _walk(batch: pa.RecordBatch, bounds: np.ndarray, allowed: int) -> Iterator[pa.RecordBatch]:

@@ -59,12 +59,12 @@ def drop_near_duplicates(
     Documents that are alone in their class mostly pass without being shuffled.
     """
     keyed = _keyed(documents, text, doc_id)
-    classes = _classes(keyed, settings, counted=False).frame
-    alone = prefilter(keyed, classes, "digest", "anti")
-    beaten = classes.where(~F.col("leads")).select("digest")
+    classes = _classes(keyed, settings, counted=False)
+    alone = prefilter(keyed, classes.frame, "digest", classes.rows, "anti")
+    beaten = classes.frame.where(~F.col("leads")).select("digest")
     order = F.struct(_nulls_last("doc_id"), F.xxhash64(F.col("row").cast("string")))
     winners = (
-        prefilter(keyed, classes, "digest")
+        prefilter(keyed, classes.frame, "digest", classes.rows)
         .groupBy("digest")
         .agg(F.min_by("row", order).alias("row"))
         .join(beaten.hint("merge"), "digest", "anti")
@@ -132,7 +132,7 @@ def _candidates(keyed: DataFrame, texts: Stored, settings: JaccardSettings) -> D
     load = F.greatest(F.col("shingles") / settings.block_shingles, F.lit(1 / settings.block_texts))
     facts = texts.frame.select("text", "digest", "copies", load.alias("load"))
     members = store_from(texts, neighborhoods(texts, settings).join(facts, "text"), "candidates")
-    wanted = prefilter(keyed, members.frame, "digest")
+    wanted = prefilter(keyed, members.frame, "digest", members.rows)
     contents = wanted.groupBy("digest").agg(F.first("content").alias("payload"))
     return contents.join(verification_groups(members).hint("merge"), "digest").drop("digest")
 

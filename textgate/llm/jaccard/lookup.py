@@ -5,17 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The filter has at most this many 64-bit words, however many keys there are: about 64 MB as a
-# broadcast. Beyond some ten million keys it fills up and lets ever more rows through to the join.
+# The filter has at most this many 64-bit words: about 64 MB as a broadcast.
 FILTER_WORDS = 1 << 20
 BITS_PER_KEY = 3
+# With this many keys the filter is so full that it lets about half of the other rows through.
+MAX_KEYS = 32 * FILTER_WORDS
 
 
-def prefilter(rows: DataFrame, listed: DataFrame, key: str, how: str = "semi") -> DataFrame:
+def prefilter(
+    rows: DataFrame, listed: DataFrame, key: str, keys: int, how: str = "semi"
+) -> DataFrame:
     """The rows whose key may be listed or, with `anti`, those whose key certainly is not.
 
-    The listed keys are broadcast as a blocked Bloom filter, so `rows` is not shuffled.
+    The listed keys are broadcast as a blocked Bloom filter, so `rows` is not shuffled. `keys` is a
+    measured bound on their number. Above `MAX_KEYS` nothing is broadcast and any row may be listed.
     """
+    if keys > MAX_KEYS:
+        return rows.where(F.lit(how == "semi"))
     word, bits = _place(F.col(key))
     words = listed.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
     passes = (word == F.col("filter_word")) & (bits.bitwiseAND(F.col("filter_bits")) == bits)
