@@ -167,3 +167,12 @@ def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
         b"content",
         "broken gzip stream",
     ]
+
+
+@pytest.mark.parametrize("compress", [False, True])
+def test_a_large_partition_becomes_several_whole_archives(spark, tmp_path, compress):
+    records = [record(number, http(b"page %d" % number)) for number in range(25)]
+    write_warc(table_of(spark, records).coalesce(1), str(tmp_path / "out"), compress, 10)
+    read = read_warc(spark, str(tmp_path / "out"))
+    assert sorted(count for _, count in read.groupBy("file").count().collect()) == [5, 10, 10]
+    assert sorted(row.block for row in read.collect()) == sorted(block for _, block in records)

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from textgate.errors import require_columns
 from textgate.llm.warc.records import HEADERS
 from textgate.llm.warc.responses import parse_fields
+from textgate.session import concurrently
 from textgate.sources import files
 
 RECORDS = f"file string, offset long, headers {HEADERS}, block binary, error string"
@@ -26,6 +27,7 @@ GZIP_MAGIC = b"\x1f\x8b"
 # Records leave a task in batches of about this size. No line or single read is longer either.
 BATCH_BYTES = 4 << 20
 RECORD_BYTES = 512
+RECORDS_PER_FILE = 5_000
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -94,9 +96,12 @@ def _read_record(stream: BinaryIO) -> dict:
     return {"headers": headers, "block": b"".join(parts)}
 
 
-def write_warc(records: DataFrame, folder: str, compress: bool = True) -> None:
-    """Write each partition as one archive in a new folder, by default with a gzip member a record.
+def write_warc(
+    records: DataFrame, folder: str, compress: bool = True, records_per_file: int = RECORDS_PER_FILE
+) -> None:
+    """Write archives to a new folder, by default with a gzip member a record.
 
+    A reader holds an archive whole, so a partition goes on in a new one after `records_per_file`.
     `Content-Length` is set from the block. A null block is empty, and null headers are left out.
     The bytes go through Spark's text writer, so files are committed as for any other output.
     """
@@ -106,13 +111,19 @@ def write_warc(records: DataFrame, folder: str, compress: bool = True) -> None:
         content, ending, suffix = F.arrow_udf(_gzip_members, "binary")(unended), "\0", ".warc.gz"
     else:
         content, ending, suffix = unended, "\r\n\r\n", ".warc"
-    records.select(content.cast("string")).write.text(folder, compression="none", lineSep=ending)
+    writer = records.select(content.cast("string")).write
+    writer.option("maxRecordsPerFile", records_per_file).text(folder, "none", lineSep=ending)
+    _replace_suffixes(records.sparkSession, folder, suffix)
 
-    spark = records.sparkSession
-    for name in files.list_names(spark, folder):
+
+def _replace_suffixes(spark: SparkSession, folder: str, suffix: str) -> None:
+    def rename(name: str) -> None:
         system, written = files.locate(spark, files.join(folder, name))
         _, renamed = files.locate(spark, files.join(folder, name.removesuffix(".txt") + suffix))
-        system.rename(written, renamed)
+        if not system.rename(written, renamed):
+            raise OSError(f"Could not give {name} in {folder} the suffix {suffix}")
+
+    concurrently(spark, rename, files.list_names(spark, folder))
 
 
 def _serialize(headers: Column, block: Column) -> Column:
