@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests import brute_force
 from tests.samples import odd_texts
-from textgate.kernels import signatures
+from textgate.kernels import products, signatures
 from textgate.kernels.components import label_edges
 from textgate.kernels.products import BlockProducts, pair_products
 from textgate.kernels.vectors import distinct_grams, rarest_first, vectorize
@@ -54,6 +54,13 @@ def test_products_are_the_cosines(texts):
     assert pair_products(vectors, left, right) == pytest.approx(cosines[left, right])
 
 
+def test_products_of_long_and_short_rows_side_by_side(sample, monkeypatch):
+    vectors, cosines = sample
+    monkeypatch.setattr(products, "LONG_ROW", np.median(np.diff(vectors.starts)))
+    left, right = cosines.nonzero()
+    assert pair_products(vectors, left, right) == pytest.approx(cosines[left, right])
+
+
 @repeatable
 @given(corpora, st.sampled_from([1, 7, 256]))
 def test_stored_sketches_bound_the_cosine_from_above(texts, width):

@@ -16,28 +16,33 @@ SHARED_DENSE_SHARE = 0.022
 MAX_SHARED_GRAMS = 6144
 SHARED_COLUMNS = 512
 PROFILE_LENGTH = 192
-GATHERED_ENTRIES = 1 << 16
+GATHERED_ENTRIES, LONG_ROW = 1 << 15, 1 << 11
 
 
 def pair_products(vectors: Vectors, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The product of each listed pair of non-empty rows. Equal `left` values must be adjacent.
 
-    A left row is spread out once, and all its partners are gathered and summed in one step.
+    A left row is spread out once. Short partners are gathered and summed together, and a long one
+    is read where it lies.
     """
     starts, columns, weights = vectors.starts, vectors.columns, vectors.weights
-    products, spread_row = np.empty(len(left)), np.zeros(len(vectors.grams))
-    lengths = starts[right + 1] - starts[right]
-    offsets = np.concatenate([[0], np.cumsum(lengths)])
-    shifts, entry_counts = starts[right] - offsets[:-1], offsets.tolist()
-    cuts = np.diff(left, prepend=-1) | np.diff(offsets[:-1] // GATHERED_ENTRIES, prepend=0)
+    products, spread_row, own = np.empty(len(left)), np.zeros(len(vectors.grams)), slice(0, 0)
+    firsts, lengths = starts[right], starts[right + 1] - starts[right]
+    offsets, is_long = np.cumsum(lengths) - lengths, lengths >= LONG_ROW
+    cuts = np.diff(left, prepend=-1) | np.diff(offsets // GATHERED_ENTRIES, prepend=0)
+    cuts |= is_long | np.roll(is_long, 1)
     for first, stop in pairwise([*np.flatnonzero(cuts).tolist(), len(left)]):
-        own, partners = slice(starts[left[first]], starts[left[first] + 1]), slice(first, stop)
-        entries = shifts[partners].repeat(lengths[partners])
-        entries += np.arange(entry_counts[first], entry_counts[stop])
-        spread_row[columns[own]] = weights[own]
-        terms = spread_row.take(columns.take(entries)) * weights.take(entries)
-        products[partners] = np.add.reduceat(terms, offsets[partners] - offsets[first])
-        spread_row[columns[own]] = 0
+        if own.stop != starts[left[first] + 1]:
+            spread_row[columns[own]] = 0
+            own = slice(starts[left[first]], starts[left[first] + 1])
+            spread_row[columns[own]] = weights[own]
+        if stop - first == 1:
+            entries = slice(firsts[first], firsts[first] + lengths[first])
+            products[first] = spread_row.take(columns[entries]).dot(weights[entries])
+        else:
+            entries = ranges(firsts[first:stop], lengths[first:stop])
+            terms = spread_row.take(columns.take(entries)) * weights.take(entries)
+            products[first:stop] = np.add.reduceat(terms, offsets[first:stop] - offsets[first])
     return products
 
 
