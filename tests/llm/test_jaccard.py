@@ -41,6 +41,11 @@ def edited(text, seed, edits):
     return " ".join(words)
 
 
+def filled_form(seed, fields):
+    """A text with the 80 shingles of every such form, and one of its own for each field."""
+    return " ".join([prose(2, 84), *(f"field{seed}.{number}" for number in range(fields))])
+
+
 def corpus_rows():
     chain, passage = prose(10, 400).split(), prose(11, 80)
     texts = [prose(100 + seed, 5 + seed) for seed in range(40)]
@@ -131,6 +136,24 @@ def test_a_huge_group_of_near_copies_is_counted_without_comparing_its_pairs(spar
     assert searched < 3000 * JaccardSettings.trees and verified == 0
 
 
+def test_huge_groups_without_their_original_are_counted_without_comparing_pairs(spark, tile_rows):
+    # Two edits are mostly 0.87 alike. Two filled forms share 80 of 100 shingles.
+    edits = [edited(prose(1, 150), seed, 1) for seed in range(1200)]
+    forms = [filled_form(seed, 10) for seed in range(1100)]
+    linked = link_documents(documents(spark, enumerate(edits + forms)))
+    counts = linked.groupBy("class_id", "n_links").count().collect()
+    assert sorted(counts) == [(0, 1199, 1200), (1200, 1099, 1100)]
+    assert tile_rows[-1] == 0
+
+
+def test_forms_on_both_sides_of_the_threshold_are_settled_only_where_they_link(spark):
+    texts = [filled_form(seed, 8 + seed % 6) for seed in range(90)]
+    links = Counter(row for pair in linked_pairs(texts) for row in pair)
+    found = link_documents(documents(spark, enumerate(texts)), settings=TIGHT)
+    assert dict(found.select("doc_id", "n_links").collect()) == {i: links[i] for i in range(90)}
+    assert 0 < len(links) < 90
+
+
 def test_a_long_chain_of_edits_is_compared_prefix_by_prefix(spark, tile_rows):
     # Texts of 100 shingles are linked if they start at most 11 words apart: two on either side.
     words, count = prose(1, 4104).split(), 1000

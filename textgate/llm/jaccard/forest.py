@@ -29,7 +29,7 @@ from textgate.llm.jaccard.minhash import (
     sketch,
 )
 from textgate.llm.jaccard.storage import sized_like, store_from
-from textgate.llm.jaccard.tiles import deal_tiles
+from textgate.llm.jaccard.tiles import deal_tiles, most_central
 from textgate.operators.graph import connected_components
 from textgate.operators.joins import join_groups
 from textgate.sources.scratch import Stored
@@ -63,7 +63,7 @@ def neighborhoods(texts: Stored, settings: JaccardSettings) -> DataFrame:
     members = matches.join(sketches.hint("merge"), "text").withColumns(
         {"load": load, "group_load": load * F.col("size"), "centrality": centrality}
     )
-    tiling = deal_tiles(sized_like(texts, members.drop("size")), is_alike)
+    tiling = deal_tiles(sized_like(texts, members.drop("size")), most_central(), is_alike)
     walked = tiling.compare(
         lambda batch, bounds: _walk(batch, bounds, allowed), "label", "left long, right long"
     )

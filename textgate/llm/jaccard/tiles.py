@@ -1,9 +1,9 @@
 """Deal the members of groups into tiles that one task can compare, however large a group is.
 
 A group that fits a block is one tile. In a larger one, every member is first held against the
-leader, its most central member. Those close enough are *settled*: they are known to match each
-other. The members are then hashed into blocks, and every two blocks make a tile unless both are
-settled. A huge group of near copies costs linear time as far as it is settled, and loses no pair.
+group's centre. Those close enough are *settled*: they are known to match each other. The members
+are then hashed into blocks, and every two blocks make a tile unless both are settled. A huge group
+of near copies costs linear time as far as it is settled, and loses no pair.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ TILE = ("group", "low_block", "high_block")
 # Members carry texts, so a hot group is joined in smaller shards than narrow rows would be.
 SHARD_MEMBERS = 2_000
 
+Closeness = Callable[[Column, Column], Column]
+
 
 @dataclass(frozen=True)
 class Tiling:
@@ -33,8 +35,8 @@ class Tiling:
 
     Attributes:
         tiles: A member once for each of its tiles, with the `TILE` columns and its own `block`.
-        settled: The `text`, `copies` and `leader` of each settled member, and `settled_copies`,
-            the copies of all the settled members of its group.
+        settled: The `text` and `copies` of each settled member. Of all those in its group,
+            `leader` is the most central and `settled_copies` adds up the copies.
     """
 
     tiles: DataFrame
@@ -57,13 +59,19 @@ class Tiling:
         return dealt.sortWithinPartitions(*TILE, order).mapInArrow(over_tiles, returns)
 
 
-def deal_tiles(members: DataFrame, settles: Callable[[Column, Column], Column]) -> Tiling:
+def most_central() -> Column:
+    """The aggregate that picks the payload of a group's most central member."""
+    return F.max(F.struct("centrality", "payload"))["payload"]
+
+
+def deal_tiles(members: DataFrame, centre: Column, settles: Closeness) -> Tiling:
     """Tile groups.
 
     Args:
         members: Has `group`, `text`, `payload`, `copies`, `centrality` (the highest leads), `load`
             (the share of a block that the member takes) and `group_load`, the group's total.
-        settles: Whether a payload is close enough to the leader's.
+        centre: The aggregate that gives a large group's centre.
+        settles: Whether a payload is close enough to that centre.
     """
     stored = materialize(members, "members", heaviest=F.max("group_load"))
     carried = members.drop("centrality", "load", "group_load").columns
@@ -73,21 +81,16 @@ def deal_tiles(members: DataFrame, settles: Callable[[Column, Column], Column])
         nobody = stored.frame.limit(0).select("text", "copies", "text", "copies")
         return Tiling(small, nobody.toDF("text", "copies", "leader", "settled_copies"))
 
-    large = _with_block_counts(_settle(stored, settles))
+    large = _with_block_counts(_settle(stored, centre, settles))
     settled = large.where("settled").select("text", "copies", "leader", "settled_copies")
     return Tiling(small.unionByName(_tiles_of(large).select(*small.columns)), settled)
 
 
-def _settle(members: Stored, settles: Callable[[Column, Column], Column]) -> Stored:
+def _settle(members: Stored, centre: Column, settles: Closeness) -> Stored:
     large = members.frame.where(F.col("group_load") > 1)
-    leaders = large.groupBy("group").agg(
-        F.max(F.struct("centrality", "payload", "text")).alias("lead"), F.count("*").alias("size")
-    )
-    led = _join(large, store_from(members, leaders, "leaders"))
-    judged = led.select(
-        *large.columns,
-        F.col("lead.text").alias("leader"),
-        settles(F.col("payload"), F.col("lead.payload")).alias("settled"),
+    centres = large.groupBy("group").agg(centre.alias("centre"), F.count("*").alias("size"))
+    judged = _join(large, store_from(members, centres, "centres")).select(
+        *large.columns, settles(F.col("payload"), F.col("centre")).alias("settled")
     )
     return materialize(judged, "settled")
 
@@ -100,6 +103,7 @@ def _with_block_counts(judged: Stored) -> DataFrame:
         blocks(~F.col("settled")).alias("open_blocks"),
         blocks(F.col("settled")).alias("settled_blocks"),
         F.sum(F.when(F.col("settled"), F.col("copies"))).alias("settled_copies"),
+        F.max(F.when(F.col("settled"), F.struct("centrality", "text")))["text"].alias("leader"),
         F.count("*").alias("size"),
     )
     return _join(judged.frame, store_from(judged, counts, "blocks"))

@@ -20,12 +20,14 @@ from textgate.kernels.components import connect
 from textgate.llm.arrays import bounds_of, chunks, opens_run, owners
 from textgate.llm.jaccard.minhash import JaccardSettings, shingles
 from textgate.llm.jaccard.storage import store_from
-from textgate.llm.jaccard.tiles import Tiling, deal_tiles
+from textgate.llm.jaccard.tiles import Tiling, deal_tiles, most_central
 from textgate.operators.joins import join_groups
 from textgate.sources.scratch import Stored
 
 # The cells of the text-by-shingle matrix that are held at a time.
 MATRIX_CELLS = 1 << 22
+# How many members, drawn by hash, vote on a large group's centre. It affects only the speed.
+VOTERS = 9
 
 
 def verification_groups(members: Stored) -> DataFrame:
@@ -67,8 +69,7 @@ def verified_links(members: DataFrame, settings: JaccardSettings, counted: bool)
     The (text, root) edges connect exactly what the links connect. If `counted`, a text's `links`
     add up to the documents with another text that it is linked to.
 
-    Jaccard distance is a metric, so two texts within half the allowed distance of their leader are
-    linked without being compared. If nothing is counted, being linked to the leader is enough.
+    The members of a large group that are close to its centre are linked without being compared.
     """
     tiling = _tiling(members, settings, counted)
 
@@ -95,25 +96,53 @@ def verified_pairs(members: DataFrame, settings: JaccardSettings) -> DataFrame:
         for left, right, jaccard in _links(batch, bounds, settings):
             yield pa.record_batch({"left": texts[left], "right": texts[right], "jaccard": jaccard})
 
-    tiling = deal_tiles(members, lambda text, leader: F.lit(False))
+    tiling = deal_tiles(members, F.lit(0), lambda text, centre: F.lit(False))
     return tiling.compare(listed, "block", "left long, right long, jaccard double")
 
 
 def _tiling(members: DataFrame, settings: JaccardSettings, counted: bool) -> Tiling:
+    """Settle the members of large groups against a central set of c shingles.
+
+    At a threshold t, a text that lacks d of them and adds a others has a cost of d + t·a. Two texts
+    share at least c - d - d' of at most c + a + a' shingles, so they are linked if their costs add
+    up to no more than (1 - t)·c.
+
+    If links are counted, each may spend half of that. The centre is then what most voters hold,
+    which recovers the form or original that the members vary even if no document has it. Otherwise
+    the centre is the most central text, and being linked to that one is enough.
+    """
     threshold = _fraction(settings.threshold)
-    settling = (1 + threshold) / 2 if counted else threshold
-    # Settled pairs are counted unseen, which is right only where no earlier group can have them.
-    may_settle = F.size("earlier") == 0 if counted else F.lit(True)
+    if counted:
+        voters = [F.min_by("payload", F.xxhash64(F.lit(seat), "text")) for seat in range(VOTERS)]
+        # Settled pairs are counted unseen, which is right only where no earlier group has them.
+        allowance, may_settle = (1 - threshold) / 2, F.size("earlier") == 0
+    else:
+        voters, allowance, may_settle = [most_central()], 1 - threshold, F.lit(True)
+
+    @F.arrow_udf("binary")
+    def majority(panels: pa.Array) -> pa.Array:
+        return pa.array([_majority(panel.values, settings) for panel in panels], pa.binary())
 
     @F.arrow_udf("boolean")
-    def is_close(texts: pa.Array, leaders: pa.Array) -> pa.Array:
+    def is_close(texts: pa.Array, centres: pa.Array) -> pa.Array:
         verdicts = []
-        for own, led in zip(_shingle_sets(texts, settings), _shingle_sets(leaders, settings)):
-            shared = len(np.intersect1d(own, led, assume_unique=True))
-            verdicts.append(Fraction(shared, len(own) + len(led) - shared) >= settling)
+        for own, centre in zip(_shingle_sets(texts, settings), centres):
+            central = np.frombuffer(centre.as_py(), np.uint64)
+            shared = len(np.intersect1d(own, central, assume_unique=True))
+            cost = len(central) - shared + threshold * (len(own) - shared)
+            verdicts.append(cost <= allowance * len(central))
         return pa.array(verdicts, pa.bool_())
 
-    return deal_tiles(members, lambda text, leader: may_settle & is_close(text, leader))
+    return deal_tiles(
+        members, majority(F.array(voters)), lambda text, centre: may_settle & is_close(text, centre)
+    )
+
+
+def _majority(texts: pa.Array, settings: JaccardSettings) -> bytes:
+    """The sorted hashes of the shingles that more than half of the texts have."""
+    pooled = np.concatenate(list(_shingle_sets(texts, settings)))
+    hashes, holders = np.unique(pooled, return_counts=True)
+    return hashes[2 * holders > len(texts)].tobytes()
 
 
 class _Links(NamedTuple):
