@@ -30,9 +30,13 @@ PUBLISHED_COLUMNS = {
     "prior_split": "string",
 }
 
+TIMED_CALLS = """
+    session_id bigint, run_id bigint, harness string, variant string, call_no int,
+    row_pos bigint, machine string, workers int, latency_us bigint"""
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
+    "benchmark": "item_id bigint, text string",
     "pair_reviews": """
         review_id bigint, source_pos bigint, neighbor_pos bigint, verdict string,
         reviewed_at timestamp_ntz""",
@@ -48,9 +52,8 @@ SCHEMAS = {
     "run_predictions": """
         run_id bigint, model string, runtime string, ccp_alpha double, held_out string,
         row_pos bigint, prediction string""",
-    "bench_timings": """
-        session_id bigint, run_id bigint, harness string, variant string, call_no int,
-        row_pos bigint, machine string, workers int, latency_us bigint""",
+    "bench_timings": TIMED_CALLS,
+    "candidate_timings": TIMED_CALLS,
     "model_versions": """
         model_version bigint, run_id bigint, registered_at timestamp_ntz, dataset_md5 string,
         vectorizer_md5 string, classifier_md5 string, promoted_at array<timestamp_ntz>""",
