@@ -5,7 +5,7 @@ Items of uneven size lie end to end, and `bounds[i]:bounds[i + 1]` is the range
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -31,6 +31,15 @@ def chunks(texts: pa.Array) -> Iterator[pa.Array]:
         yield texts[first:end].cast(pa.string())
 
 
+def row_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """The `chunks` of a task's `text` column, each after the whole rows that it comes from."""
+    for batch in batches:
+        first = 0
+        for texts in chunks(batch["text"]):
+            yield batch.slice(first, len(texts)), texts
+            first += len(texts)
+
+
 def unpack(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null strings or binaries and their bounds, without copying the bytes."""
     texts = texts.cast(pa.large_binary())

@@ -11,7 +11,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textgate.errors import require_text
+from textgate.errors import require_columns, require_text
+from textgate.functions.logic import exactly
 from textgate.llm.arrays import chunks
 
 Value = TypeVar("Value")
@@ -28,14 +29,22 @@ def whole_text(frame: DataFrame, name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name), F.lit("")))
 
 
+def ids_and_texts(frame: DataFrame, key: str, text: str) -> DataFrame:
+    """Only a bigint `id` and the `whole_text`, as `text`, so that no other column can clash."""
+    require_columns(frame, key)
+    return frame.select(exactly(key).cast("long"), whole_text(frame, text)).toDF("id", "text")
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the session's `BATCH_SETTING` to `BATCH_SIZE`, unless it was set on purpose."""
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, BATCH_SIZE))
+
+
 def map_texts(texts: Column, step: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """Apply an array function to non-null texts, a bounded chunk at a time and without a shuffle.
 
     The call is marked as nondeterministic only so that a filter on it does not run it again.
-    Unless the session sets `BATCH_SETTING` itself, that is lowered to `BATCH_SIZE`.
     """
-    settings = SparkSession.active().conf
-    settings.set(BATCH_SETTING, settings.get(BATCH_SETTING, BATCH_SIZE))
 
     @F.arrow_udf(returns)
     def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

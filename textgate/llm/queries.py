@@ -11,23 +11,31 @@ import warnings
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textgate.llm.alignment.counting import align_tokenizers
+from textgate.llm.alignment.sides import load_side
 from textgate.llm.bpe import with_round_trip
-from textgate.llm.columns import whole_text
+from textgate.llm.columns import use_small_batches, whole_text
 from textgate.llm.jaccard.join import link_documents
 from textgate.llm.language_id import LanguageModel, fit_language_model, with_language
 from textgate.llm.packing import PackingSettings, pack_documents
 from textgate.llm.pseudonyms import with_pseudonyms
 from textgate.llm.repetition import with_repetition
+from textgate.llm.search.ranking import rank_documents
 from textgate.llm.token_counts import with_token_counts
+from textgate.llm.token_store.writer import StoreSettings, write_token_store
 from textgate.llm.url_filter import ALLOW, BLOCK, UrlRule, with_url_verdicts
 from textgate.llm.vocabulary import load_vocabulary
 from textgate.session import spread
+from textgate.sources.scratch import scratch_path
 from textgate.sources.tables import read_table
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 TOKEN_LIMIT = 512
 PACKING = PackingSettings(end_id=2)
+STORE = StoreSettings(end_id=1)
+RANKED_DOCUMENTS = 10
 HELD_OUT_FOLDS = 5
 # Spark hides the value of a setting whose name has "secret" in it.
 KEY_SETTING = "spark.textgate.pseudonyms.secret"
@@ -47,7 +55,11 @@ SPAM_RULES = tuple(
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `documents` table, dealt to every core if it has only a few files."""
+    """The `documents` table, dealt to every core if it has only a few files.
+
+    The reports all start here, so this also sets the session to `use_small_batches`.
+    """
+    use_small_batches(spark)
     return spread(read_table(spark, data_dir, "documents"))
 
 
@@ -222,3 +234,55 @@ def packing_manifest(documents: DataFrame) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `packing_manifest` of all documents."""
     return packing_manifest(read_documents(spark, data_dir))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its sentencepiece tokens."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    sides = load_side(BYTE_TOKENIZER), load_side(PIECE_TOKENIZER)
+    aligned = align_tokenizers(read_documents(spark, data_dir), *sides, keep_groups=digest)
+    return aligned.documents.withColumnRenamed("groups", "groups_sha256")
+
+
+def benchmark_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that best match each `benchmark` item, and so may have leaked it."""
+    items = read_table(spark, data_dir, "benchmark")
+    return rank_documents(read_documents(spark, data_dir), items, RANKED_DOCUMENTS)
+
+
+_TERMS_SQL = r"""unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"""
+BENCHMARK_RANKINGS_SQL = f"""
+WITH counts AS (
+    SELECT doc_id, term, count(*) AS tf
+    FROM (SELECT doc_id, {_TERMS_SQL} AS term FROM documents) GROUP BY ALL
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS documents, sum(tf) AS terms FROM counts
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * documents + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM counts, corpus GROUP BY term, documents
+), dampings AS (
+    SELECT doc_id, 100 - 75 + 75 * sum(tf) * documents // terms AS m
+    FROM counts, corpus GROUP BY doc_id, documents, terms
+), scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM (SELECT item_id, {_TERMS_SQL} AS term FROM benchmark)
+    JOIN counts USING (term) JOIN weights USING (term) JOIN dampings USING (doc_id)
+    GROUP BY ALL HAVING score > 0
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+    doc_id, score
+FROM scores QUALIFY rank <= {RANKED_DOCUMENTS}
+"""
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as a token store, and list what its files hold for each."""
+    documents, folder = read_documents(spark, data_dir), scratch_path(spark, "token-store")
+    store = write_token_store(documents, folder, load_vocabulary(WORD_TOKENIZER), STORE)
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return store.read().select("doc_id", "start", "n_tokens", checksum)

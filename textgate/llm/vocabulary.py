@@ -78,18 +78,30 @@ def pair_key(left: int | np.ndarray, right: int | np.ndarray) -> int | np.ndarra
     return left << 32 | right
 
 
-def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
-    """Read a tokenizer file. A relative name is sought in `folder`, by default `$TOKENIZER_DIR`.
+def read_tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """A tokenizer file. A relative name is sought in `folder`, by default `$TOKENIZER_DIR`.
 
     Raises:
-        InputError: The file is missing or too large, or its ids could not be reproduced exactly.
+        InputError: The file is missing or too large to broadcast.
     """
     path = Path(folder or os.environ.get(FOLDER_VARIABLE, "."), name)
     if not path.is_file():
         raise InputError(f"Tokenizer not found: {path}; give its folder or set {FOLDER_VARIABLE}")
-    if path.suffix != ".json" or path.stat().st_size > MAX_FILE_BYTES:
-        raise InputError(f"A tokenizer must be a JSON file of at most {MAX_FILE_BYTES} bytes")
-    described = json.loads(path.read_bytes())
+    if path.stat().st_size > MAX_FILE_BYTES:
+        raise InputError(f"A tokenizer file may have at most {MAX_FILE_BYTES} bytes")
+    return path.read_bytes()
+
+
+def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
+    """The vocabulary in the file that `read_tokenizer_file` finds.
+
+    Raises:
+        InputError: The file cannot be read, or its ids could not be reproduced exactly.
+    """
+    content = read_tokenizer_file(name, folder)
+    if Path(name).suffix != ".json":
+        raise InputError(f"{name} is not a JSON file of the tokenizers library")
+    described = json.loads(content)
     preparation = {step: described.get(step) for step in KEEPS_SPACING}
     model, added = described["model"], described["added_tokens"]
     if (
@@ -98,7 +110,7 @@ def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
         or any(model.get(option) for option in UNSUPPORTED_MODEL_OPTIONS)
         or any(token[option] for token in added for option in UNSUPPORTED_TOKEN_OPTIONS)
     ):
-        raise InputError(f"{path} is not a supported kind of byte-level BPE")
+        raise InputError(f"{name} is not a supported kind of byte-level BPE")
 
     ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
     merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]

@@ -16,10 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from textgate.errors import require_columns
+from textgate.llm.binary_files import write_binary_files
 from textgate.llm.warc.records import HEADERS
 from textgate.llm.warc.responses import parse_fields
-from textgate.session import concurrently
-from textgate.sources import files
 
 RECORDS = f"file string, offset long, headers {HEADERS}, block binary, error string"
 VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\r?\n")
@@ -103,7 +102,6 @@ def write_warc(
 
     A reader holds an archive whole, so a partition goes on in a new one after `records_per_file`.
     `Content-Length` is set from the block. A null block is empty, and null headers are left out.
-    The bytes go through Spark's text writer, so files are committed as for any other output.
     """
     require_columns(records, "headers", "block")
     unended = _serialize(F.col("headers"), F.coalesce("block", F.lit(b"")))
@@ -111,19 +109,7 @@ def write_warc(
         content, ending, suffix = F.arrow_udf(_gzip_members, "binary")(unended), "\0", ".warc.gz"
     else:
         content, ending, suffix = unended, "\r\n\r\n", ".warc"
-    writer = records.select(content.cast("string")).write
-    writer.option("maxRecordsPerFile", records_per_file).text(folder, "none", lineSep=ending)
-    _replace_suffixes(records.sparkSession, folder, suffix)
-
-
-def _replace_suffixes(spark: SparkSession, folder: str, suffix: str) -> None:
-    def rename(name: str) -> None:
-        system, written = files.locate(spark, files.join(folder, name))
-        _, renamed = files.locate(spark, files.join(folder, name.removesuffix(".txt") + suffix))
-        if not system.rename(written, renamed):
-            raise OSError(f"Could not give {name} in {folder} the suffix {suffix}")
-
-    concurrently(spark, rename, files.list_names(spark, folder))
+    write_binary_files(records.select(content), folder, suffix, ending, records_per_file)
 
 
 def _serialize(headers: Column, block: Column) -> Column:
