@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.samples import ODD_ROWS, documents, repeatable
+from tests.llm.samples import ODD_ROWS, WORDS, documents, prose, repeatable
 from textgate import InputError
 from textgate.llm.language_id import (
     KernelSettings,
@@ -116,6 +116,54 @@ def test_nothing_to_learn_from_and_nothing_to_classify(spark, model):
     assert not with_language(documents(spark, []), model).collect()
 
 
-def test_each_language_needs_a_landmark(spark):
-    with pytest.raises(InputError, match="landmarks"):
-        fit(spark, sentences(1, 1), KernelSettings(landmarks=2))
+def accuracy(spark, model, rows):
+    predicted = with_language(literal_table(spark, rows, "text string, lang string"), model)
+    return np.mean([row.lang_pred == row.lang for row in predicted.collect()])
+
+
+def test_scores_are_those_of_plain_kernel_ridge_regression(spark):
+    learned, unseen = sentences(4, 4), sentences(5, 10)
+
+    def kernel(rows):
+        own, others = ([grams(text, 4) for text, _ in group] for group in (rows, learned))
+        return np.array([[len(a & b) / math.sqrt(len(a) * len(b)) for b in others] for a in own])
+
+    targets = np.eye(3).repeat(4, axis=0)
+    outputs = kernel(unseen) @ np.linalg.solve(kernel(learned) + SMALL.ridge * np.eye(12), targets)
+    table = literal_table(spark, unseen, "text string, lang string")
+    rows = with_language(table, fit(spark, learned)).collect()
+    assert [row.lang_pred for row in rows] == [list(VOCABULARIES)[i] for i in outputs.argmax(1)]
+    assert [row.score for row in rows] == pytest.approx(outputs.max(1).clip(0, 1), abs=1e-6)
+
+
+def test_a_long_common_header_hides_no_language(spark):
+    header = prose(1, 400)
+    learned, unseen = (
+        [(f"{header} {text} {text[::-1]}", language) for text, language in sentences(seed, 40)]
+        for seed in (6, 7)
+    )
+    assert len(header) > 2000
+    assert accuracy(spark, fit(spark, learned, KernelSettings()), unseen) > 0.97
+
+
+def test_texts_beyond_the_byte_budget_make_fewer_landmarks_but_whole_ones(spark):
+    model = fit(spark, sentences(1, 20), KernelSettings(landmark_bytes=1))
+    shortest = [
+        min(len(text.encode()) for text, own in sentences(1, 20) if own == language)
+        for language in VOCABULARIES
+    ]
+    assert sum(shortest) < model.grams.size <= 4 * sum(shortest)
+
+
+def test_landmarks_grow_with_the_languages(spark):
+    def texts(seed):
+        rng = random.Random(seed)
+        return [(" ".join(rng.sample(WORDS[n::300], 7)), f"l{n}") for n in range(300)]
+
+    model = fit(spark, texts(1) + texts(2), KernelSettings())
+    assert len(model.languages) == 300 and accuracy(spark, model, texts(3)) > 0.97
+
+
+def test_each_language_needs_a_training_row(spark):
+    with pytest.raises(InputError, match="more than 2 values"):
+        fit(spark, sentences(1, 1), KernelSettings(landmarks=2, training_rows=2))

@@ -33,6 +33,8 @@ LETTER = r"\p{L}"
 BLOCK_TEXTS, BLOCK_GRAMS = 32, 1 << 15
 # At most this many tasks each send back one landmarks-by-landmarks matrix.
 MAX_TRAINING_TASKS = 16
+# Many languages get more landmarks than were asked for: this many each, as far as the total allows.
+LANGUAGE_LANDMARKS, MAX_LANGUAGES = 3, 2048
 
 
 @dataclass(frozen=True)
@@ -41,16 +43,17 @@ class KernelSettings:
 
     Attributes:
         longest_gram: The longest n-gram, in bytes.
-        landmarks: How many landmarks there are, shared evenly among the languages.
-        landmark_chars: A landmark is a passage of at most this length, which bounds the model.
-            Texts that are learned from or classified are always read whole.
+        landmarks: How many of the sampled texts become landmarks, shared evenly among the
+            languages. There are more if that would leave a language with too few.
+        landmark_bytes: Landmarks are whole texts. To bound the model, a language takes no further
+            ones once they fill its share of these bytes, and takes very long ones last.
         training_rows: The bound on the labelled texts learned from, shared evenly too.
         ridge: The weight of the penalty.
     """
 
     longest_gram: int = 4
     landmarks: int = 256
-    landmark_chars: int = 2_000
+    landmark_bytes: int = 4 << 20
     training_rows: int = 8_000
     ridge: float = 0.1
 
@@ -111,7 +114,7 @@ def fit_language_model(
     The sample is drawn by hash of the text, so row order and partitioning do not affect it.
 
     Raises:
-        InputError: There are more languages than landmarks.
+        InputError: There are more than `MAX_LANGUAGES`, or more than training rows.
     """
     require_columns(labelled, label)
     examples = (
@@ -121,20 +124,16 @@ def fit_language_model(
         .withColumn("draw", draw("text"))
     )
     counted = examples.groupBy("lang").agg(F.approx_count_distinct("draw"))
-    sizes = sorted(counted.limit(settings.landmarks + 1).collect())
-    if len(sizes) > settings.landmarks:
-        raise InputError(f"{label} has more values than the {settings.landmarks} landmarks")
+    most = min(MAX_LANGUAGES, settings.training_rows)
+    sizes = sorted(counted.limit(most + 1).collect())
+    if len(sizes) > most:
+        raise InputError(f"{label} has more than {most} values")
     languages = tuple(language for language, _ in sizes)
     if not languages:
         return LanguageModel((), settings.longest_gram, HashTable(0), np.zeros((0, 0)))
 
     sample = _sample(examples, sizes, settings.training_rows // len(languages))
-    passages = (
-        sample.where(F.col("place") <= settings.landmarks // len(languages))
-        .select(F.left("text", F.lit(settings.landmark_chars)))
-        .collect()
-    )
-    landmarks = Landmarks(pa.array(sorted(row[0] for row in passages)), settings.longest_gram)
+    landmarks = Landmarks(_landmark_texts(sample, len(languages), settings), settings.longest_gram)
     products, targets = _normal_equations(sample, landmarks, languages)
     weights = landmarks.gram_weights(landmarks.solve_ridge(products, targets, settings.ridge))
     return LanguageModel(languages, settings.longest_gram, landmarks.grams, weights)
@@ -154,6 +153,18 @@ def _sample(examples: DataFrame, sizes: list[tuple[str, int]], quota: int) -> Da
     return materialize(drawn.select("lang", "text", "place"), "language-sample").frame
 
 
+def _landmark_texts(sample: DataFrame, languages: int, settings: KernelSettings) -> pa.Array:
+    """The whole texts that become landmarks: at least one of each language."""
+    fewest = min(LANGUAGE_LANDMARKS, MAX_LANGUAGES // languages)
+    wanted = max(settings.landmarks // languages, fewest)
+    size, share = F.octet_length("text"), settings.landmark_bytes // languages
+    turn = Window.partitionBy("lang").orderBy(F.greatest(size, F.lit(share // 4)), "place")
+    ranked = sample.withColumns({"turn": F.row_number().over(turn), "used": F.sum(size).over(turn)})
+    fits = (F.col("turn") <= wanted) & (F.col("used") <= share)
+    chosen = ranked.where(fits | (F.col("turn") == 1)).select("text").collect()
+    return pa.array(sorted(row.text for row in chosen))
+
+
 def _normal_equations(
     sample: DataFrame, landmarks: Landmarks, languages: tuple[str, ...]
 ) -> list[np.ndarray]:
