@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
@@ -31,7 +32,8 @@ def gram_hash(tokens, size):
 
 
 def expected_marks(text, settings):
-    tokens = regex.findall(settings.token, (text or "").lower())
+    lowered = (text or "").lower()
+    tokens = regex.findall(settings.token, lowered, regex.V1) or re.findall(r"(?a)\S", lowered)
     if not tokens:
         return []
     starts = range(max(len(tokens) - settings.gram, 0) + 1)
@@ -64,6 +66,20 @@ def test_a_shared_passage_of_the_guaranteed_length_is_always_located(spark):
     assert all(inside[2 * trial] & inside[2 * trial + 1] for trial in range(100))
 
 
+@pytest.mark.parametrize("first", ["一", "ぁ", "ก", "ក", "𠀀"])
+def test_a_passage_without_spaces_is_located_whatever_touches_it(spark, first):
+    rng, letters = random.Random(1), [chr(ord(first) + step) for step in range(30)]
+    passages = ["".join(rng.choices(letters, k=Winnowing().guarantee)) for _ in range(20)]
+    pairs = [
+        (f"{before}{passage}{after}", f"other words {passage}")
+        for passage in passages
+        for before, after in (("2020", ""), ("abc", "x"), ("é", "7"), (passages[0], passages[1]))
+    ]
+    table = spark.createDataFrame(pairs, "one string, other string")
+    scores = table.select(likeness(winnow(F.col("one")), winnow(F.col("other")))).collect()
+    assert all(score > 0 for (score,) in scores)
+
+
 def test_likeness_ignores_noise_and_falls_with_edits(spark):
     text = prose(1, 400)
     pairs = [
@@ -71,11 +87,14 @@ def test_likeness_ignores_noise_and_falls_with_edits(spark):
         (text, f"{prose(1, 300)} {prose(2, 100)}"),
         (text, prose(2, 400)),
         (text, None),
+        (" \n", None),
         ("?!", None),
+        ("#$% &*+ <=>", "🙂🙃🤒🤕"),
+        ("🙂🙃🤒🤕", "🙂 🙃 🤒 🤕"),
     ]
     table = spark.createDataFrame(pairs, "one string, other string")
     scores = table.select(likeness(winnow(F.col("one")), winnow(F.col("other")))).collect()
-    assert [score for (score,) in scores] == [1, pytest.approx(0.6, abs=0.05), 0, 0, 1]
+    assert [score for (score,) in scores] == [1, pytest.approx(0.6, abs=0.05), 0, 0, 1, 0, 0, 1]
 
 
 def test_an_empty_table_has_no_rows(spark):

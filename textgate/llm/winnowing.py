@@ -17,10 +17,18 @@ from pyspark.sql import functions as F
 from textgate.errors import require_columns
 from textgate.llm.columns import whole_text
 
+# The scripts that are written without spaces between words.
+UNSPACED = (
+    "\u0e00-\u109f"  # Thai, Lao, Tibetan, Myanmar
+    "\u1780-\u17ff\u1950-\u1aaf\u1b00-\u1b7f\ua980-\ua9ff"  # Khmer, Tai, Balinese, Javanese
+    "\u2e80-\ua4cf\uf900-\ufaff\uff66-\uff9f\U00020000-\U000323af"  # Chinese, Japanese, Yi
+)
 # What a token is. Case, spacing and punctuation are noise in both.
 CHARACTERS = r"[\p{L}\p{N}]"
-# Chinese and Japanese are written without spaces, so each of their characters is a word.
-WORDS = r"[぀-ヿ㐀-鿿]|[\p{L}\p{M}\p{N}]+"
+# Each character of an unspaced script is a word, whatever stands next to it. a-z is a short cut.
+WORDS = r"[a-z[\p{L}\p{M}\p{N}&&[^%s]]]+|[%s&&[\p{L}\p{M}\p{N}]]" % (UNSPACED, UNSPACED)
+# The tokens of a text that has no others: all but ASCII white space.
+SYMBOLS = r"[^ \t-\r]"
 # SQL has no running scan of an array, so many runs of 2 ** RUN_BITS grams are rolled side by side.
 RUN_BITS = 3
 # While minima are sought, a hash gives up these bits to its position.
@@ -66,17 +74,23 @@ def mark_index(
 def winnow(text: Column, settings: Winnowing = Winnowing()) -> Column:
     """A text's marks in order: the `position` of each chosen gram's first token, and its `hash`.
 
-    A text shorter than a gram is one gram, and fewer hashes than a window are one window. So only
-    a text that is null or has no token has no marks.
+    A text without a token is taken symbol by symbol, one shorter than a gram is one gram, and fewer
+    hashes than a window are one window. So only a text that is null or blank has no marks.
     """
-    tokens = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(settings.token), 0)
-    hashed = F.transform(tokens, lambda token: F.xxhash64(token))
+
+    def matches(pattern: str) -> Column:
+        return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(pattern), 0)
+
+    def or_symbols(found: Column) -> Column:
+        return F.when(F.size(found) > 0, found).otherwise(matches(SYMBOLS))
+
+    hashed = F.transform(_let(matches(settings.token), or_symbols), lambda token: F.xxhash64(token))
     grams = _let(hashed, lambda tokens: _rolling_hashes(tokens, settings.gram))
     return _let(grams, lambda hashes: _window_minima(hashes, settings.window))
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """The Jaccard similarity of two fingerprints' hashes; 1 if neither has any."""
+    """The Jaccard similarity of two fingerprints' hashes; 1 for two blank texts."""
 
     def jaccard(sides: Column) -> Column:
         shared = F.size(F.array_intersect(sides[0], sides[1]))
