@@ -8,21 +8,27 @@ import hashlib
 import json
 import uuid
 import zlib
+from html.parser import HTMLParser
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.samples import plan_of
+from tests.compare import run_sql
+from tests.llm.samples import plan_of, prose
 from textgate.llm.warc.archives import read_warc, write_warc
 from textgate.llm.warc.derivatives import derive_records
 from textgate.llm.warc.records import HEADERS
-from textgate.llm.warc.responses import open_response, read_html
+from textgate.llm.warc.responses import INLINE_TAGS, open_response, read_html
 from textgate.sources.tables import literal_table
 
 PAGE = """<html><title>Caf&eacute; menu</title><style>p {}</style><script>x = "</p>"</script>
 <!-- <p>hidden --><h1>Open   <b>now</b>!</h1><p title="a > b">1 < 2 &amp;&#x33;<br>
 <a class=x href='/a?b=1&amp;c=2'>more</a> é""".encode()
 TEXT = "Open now!\n1 < 2 &3\nmore é"
+LONG = prose(1, 20_000).encode() + b" "
+PACKED = gzip.compress(LONG)
+PLAIN = "Content-Type: text/plain"
+GZIP, CHUNKED = "Content-Encoding: gzip", "Transfer-Encoding: chunked"
 
 
 def sha1(content):
@@ -124,6 +130,92 @@ def test_encodings_are_undone(body, headers):
     assert open_response(http(body, *headers), None, None)["text"] == TEXT
 
 
+@pytest.mark.parametrize(
+    ("body", "header", "expected"),
+    [
+        (PACKED * 3, GZIP, LONG * 3),
+        (PACKED + b"\0\0\r\n", GZIP, LONG),
+        (gzip.compress(zlib.compress(LONG)), "Content-Encoding: deflate, gzip", LONG),
+        (b"3\r\none\r\n0\r\nExpires: never\r\n\r\n", CHUNKED, b"one"),
+        (b"", GZIP, b""),
+    ],
+    ids=["members", "padding", "two layers", "trailer", "no body"],
+)
+def test_every_part_of_a_sound_body_is_converted(body, header, expected):
+    opened = open_response(http(body, PLAIN, header), None, None)
+    assert (opened["problem"], opened["text"].encode()) == (None, expected)
+
+
+@pytest.mark.parametrize(
+    ("body", "header", "problem", "kept"),
+    [
+        (PACKED[: len(PACKED) // 2], GZIP, "cut off", LONG[: len(LONG) // 3]),
+        (PACKED + b"junk", GZIP, "damaged content encoding", LONG),
+        (LONG[:99], f"Content-Length: {len(LONG)}", "cut off", LONG[:99]),
+        (b"3\r\none\r\n9\r\n two", CHUNKED, "cut off", b"one two"),
+        (b"3\r\none\r\nzz\r\ntwo", CHUNKED, "broken chunks", b"one\r\nzz\r\ntwo"),
+        (b"0\nis no last chunk", CHUNKED, "broken chunks", b"0\nis no last chunk"),
+    ],
+    ids=["half a member", "junk", "short", "half a chunk", "bad size", "false end"],
+)
+def test_a_damaged_body_keeps_what_can_be_read_and_says_so(body, header, problem, kept):
+    opened = open_response(http(body, PLAIN, header), None, None)
+    assert opened["problem"] == problem and opened["text"].encode().startswith(kept)
+
+
+def test_no_body_is_too_large_by_default():
+    member = gzip.compress(b"a" * (1 << 20))
+    assert len(open_response(http(member * 260, PLAIN, GZIP), None, None)["text"]) == 260 << 20
+
+
+def test_partial_conversions_are_marked(spark):
+    headers, block = record(3, http(b"the start", PLAIN))
+    records = [
+        record(0, http(gzip.compress(LONG[:5000]), PLAIN, GZIP)),
+        record(1, http(PACKED, PLAIN, GZIP)),
+        record(2, http(PACKED[:500], PLAIN, GZIP)),
+        ([*headers, ("WARC-Truncated", "time")], block),
+    ]
+    rows = derive_records(table_of(spark, records), max_body_bytes=5000).collect()
+    problems = [json.loads(row.block).get("problem") for row in rows[::2]]
+    assert problems == [None, "over the size limit", "cut off", None]
+    marks = [dict(row.headers).get("WARC-Truncated") for row in rows[1::2]]
+    assert marks == [None, "length", "unspecified", "time"]
+    assert rows[1].block == rows[3].block == LONG[:5000]
+
+
+class VisibleText(HTMLParser):
+    """The text of a page as the standard library's parser sees it."""
+
+    def __init__(self, page):
+        super().__init__()
+        self.blocks, self.hidden = [""], False
+        self.feed(page)
+        self.close()
+        self.text = "\n".join(" ".join(block.split()) for block in self.blocks if block.split())
+
+    def handle_starttag(self, tag, attributes):
+        if tag in ("script", "style", "template", "title"):
+            self.hidden = attributes is not None
+        elif tag not in INLINE_TAGS:
+            self.blocks.append("")
+
+    def handle_endtag(self, tag):
+        self.handle_starttag(tag, None)
+
+    def handle_data(self, content):
+        self.blocks[-1] += "" if self.hidden else content
+
+
+def test_conversions_from_gzipped_archives_match_another_parser(spark, tiny_data, tmp_path):
+    pages = [PAGE.decode(), *run_sql(tiny_data, "SELECT html FROM pages")["html"].to_pylist()]
+    records = [record(n, http(gzip.compress(page.encode()), GZIP)) for n, page in enumerate(pages)]
+    write_warc(table_of(spark, records), str(tmp_path / "crawl"), compress=True)
+    derived = derive_records(read_warc(spark, str(tmp_path / "crawl"))).collect()
+    found = {row.refers_to: row.block.decode() for row in derived if row[0] == "conversion"}
+    assert found == {f"<urn:test:{n}>": VisibleText(page).text for n, page in enumerate(pages)}
+
+
 @pytest.mark.parametrize("opening", ["<a ", "<!--", "<script>", '<a b="', "<!", "<a b='c' = "])
 def test_markup_that_never_closes_takes_linear_time(opening):
     assert read_html("kept" + opening * 100_000)["text"] == "kept"

@@ -17,7 +17,7 @@ def write_binary_files(
     does, and a task that is lost or repeated leaves no file behind.
     """
     spark = contents.sparkSession
-    writer = contents.select(contents[0].cast("string")).write
+    writer = contents.toDF("content").selectExpr("CAST(content AS string)").write
     writer.option("maxRecordsPerFile", rows_per_file).text(folder, "none", lineSep=ending)
 
     def rename(name: str) -> None:

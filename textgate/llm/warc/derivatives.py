@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from textgate.errors import require_columns
+from textgate.llm.warc.bodies import OVER_LIMIT
 from textgate.llm.warc.records import HEADERS, header, headers_of, record_id, sha1_digest
 from textgate.llm.warc.responses import open_response
 
@@ -25,12 +27,13 @@ SOURCE_HEADERS = {
     "date": "WARC-Date",
     "block_digest": "WARC-Block-Digest",
     "payload_digest": "WARC-Payload-Digest",
+    "truncated": "WARC-Truncated",
 }
 CONTENT_TYPES = {"metadata": "application/json", "conversion": "text/plain; charset=utf-8"}
 RESPONSES_AT_ONCE = 256
 
 
-def derive_records(records: DataFrame) -> DataFrame:
+def derive_records(records: DataFrame, max_body_bytes: int | None = None) -> DataFrame:
     """Give every response a metadata record and, if it is HTML or plain text, a conversion record.
 
     Both name the response in `WARC-Refers-To`, repeat its target, date and digests, and have a
@@ -39,8 +42,16 @@ def derive_records(records: DataFrame) -> DataFrame:
     right, and the page's title and links. Identifiers are made from the source, so every run gives
     the same records. Nothing is shuffled.
 
-    Other records give nothing. A header that the source lacks is left out. A response that is null,
-    empty or unreadable still gets its metadata record, which states the `problem`.
+    A body is converted whole, however large. Of one that is cut off or damaged, all that can be
+    read is converted: the conversion then has `WARC-Truncated`, and the metadata the `problem`.
+    A response that is null, empty or unreadable gets only its metadata record, with the `problem`.
+    A header that the source lacks is left out. A repeated response gives the same records again,
+    identifiers included. Other records give nothing, and other columns are dropped.
+
+    Args:
+        records: `headers` and `block`, as `read_warc` gives them.
+        max_body_bytes: A guard against compression bombs, off by default. Only so much of a body
+            is unpacked, and its conversion is marked as truncated by `length`.
 
     Returns:
         `record_type`, `record_id`, `refers_to`, `target_uri`, `headers` and `block`.
@@ -51,32 +62,37 @@ def derive_records(records: DataFrame) -> DataFrame:
         F.coalesce("block", F.lit(b"")).alias("block"),
         *(header("headers", name).alias(column) for column, name in SOURCE_HEADERS.items()),
     )
-    opened = responses.withColumns(
-        {"opened": _open("block", "block_digest", "payload_digest"), "sha1": F.sha1("block")}
-    )
+    opened = responses.withColumns({"opened": _open(max_body_bytes), "sha1": F.sha1("block")})
     identity = F.concat_ws(" ", "refers_to", "target_uri", "date", "sha1")
     built = opened.withColumns(
         {"metadata": _envelope(), "conversion": F.col("opened.text")}
         | {f"{kind}_id": record_id(F.concat(F.lit(kind), identity)) for kind in CONTENT_TYPES}
     ).withColumns({f"{kind}_sha1": F.sha1(kind) for kind in CONTENT_TYPES})
     converts = F.col("conversion").isNotNull()
-    metadata = _record("metadata", concurrent_to=F.when(converts, F.col("conversion_id")))
-    conversion = _record("conversion", concurrent_to=F.lit(None))
+    problem = F.col("opened.problem")
+    truncated = F.coalesce(
+        F.when(problem == OVER_LIMIT, "length"),
+        "truncated",
+        F.when(problem.isNotNull(), "unspecified"),
+    )
+    metadata = _record("metadata", {"WARC-Concurrent-To": F.when(converts, F.col("conversion_id"))})
+    conversion = _record("conversion", {"WARC-Truncated": truncated})
     derived = built.select(F.inline(F.array(metadata, conversion)))
     return derived.where(F.col("block").isNotNull())
 
 
-def _open(*columns: str) -> Column:
+def _open(max_body_bytes: int | None) -> Column:
     kind = to_arrow_type(StructType.fromDDL(OPENED))
+    open_one = partial(open_response, max_body_bytes=max_body_bytes)
 
     @F.arrow_udf(OPENED)
     def open_all(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for batch in batches:
             for first in range(0, len(batch[0]), RESPONSES_AT_ONCE):
                 values = (column[first : first + RESPONSES_AT_ONCE].to_pylist() for column in batch)
-                yield pa.array(list(map(open_response, *values)), kind)
+                yield pa.array(list(map(open_one, *values)), kind)
 
-    return open_all.asNondeterministic()(*columns)
+    return open_all.asNondeterministic()("block", "block_digest", "payload_digest")
 
 
 def _envelope() -> Column:
@@ -101,14 +117,14 @@ def _envelope() -> Column:
     return F.to_json(section(warc=warc, http=http, html=page, problem="opened.problem"))
 
 
-def _record(kind: str, concurrent_to: Column) -> Column:
+def _record(kind: str, own_headers: dict[str, Column]) -> Column:
     headers = {
         "WARC-Type": kind,
         "WARC-Record-ID": F.col(f"{kind}_id"),
         "WARC-Date": F.col("date"),
         "WARC-Target-URI": F.col("target_uri"),
         "WARC-Refers-To": F.col("refers_to"),
-        "WARC-Concurrent-To": concurrent_to,
+        **own_headers,
         "WARC-Block-Digest": sha1_digest(F.col(f"{kind}_sha1")),
         "Source-Block-Digest": F.col("block_digest"),
         "Source-Payload-Digest": F.col("payload_digest"),

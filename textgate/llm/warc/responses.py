@@ -7,11 +7,10 @@ import codecs
 import hashlib
 import html
 import re
-import zlib
 from contextlib import suppress
 
-# A compressed body that would unpack to more is reported, not unpacked.
-MAX_UNPACKED_BYTES = 256 << 20
+from textgate.llm.warc.bodies import join_transfer, unpack_content
+
 HTML_TYPES = ("text/html", "application/xhtml+xml")
 DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 # Elements that stand inside a line of text. Every other tag breaks the line.
@@ -34,7 +33,6 @@ ENTITY = re.compile(r"&#?\w{1,32};?")
 CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 STATUS_LINE = re.compile(rb"HTTP/[0-9.]+ +([0-9]{3})")
 HEAD_END = re.compile(rb"\n\r?\n|\Z")
-CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,8})[ \t]*(?:;[^\n]*)?\r?\n")
 
 
 def parse_fields(head: bytes) -> list[tuple[str, str]]:
@@ -44,10 +42,16 @@ def parse_fields(head: bytes) -> list[tuple[str, str]]:
     return [(name.strip(), value.strip()) for name, colon, value in parted if colon]
 
 
-def open_response(block: bytes, block_digest: str | None, payload_digest: str | None) -> dict:
+def open_response(
+    block: bytes,
+    block_digest: str | None,
+    payload_digest: str | None,
+    max_body_bytes: int | None = None,
+) -> dict:
     """What a response record holds, and whether it has the digests that it declares.
 
-    There is a `text` only for HTML and plain text. Otherwise `problem` says why there is none.
+    There is a `text` only for HTML and plain text. `problem` says why there is none, or why the
+    text may not be all that was sent.
     """
     opened = {"block_digest_valid": _has_digest(block_digest, block)}
     status = STATUS_LINE.match(block)
@@ -57,7 +61,7 @@ def open_response(block: bytes, block_digest: str | None, payload_digest: str |
     headers = parse_fields(block[:head_end].partition(b"\n")[2])
     values = {name.lower(): value.lower() for name, value in reversed(headers)}
     sent = block[head_end:]
-    payload = _join_chunks(sent) if "chunked" in values.get("transfer-encoding", "") else sent
+    payload, transfer_problem = join_transfer(sent, values)
     opened |= {
         "status": int(status[1]),
         "http_headers": headers,
@@ -69,9 +73,10 @@ def open_response(block: bytes, block_digest: str | None, payload_digest: str |
     content_type = values.get("content-type", HTML_TYPES[0])
     if not content_type.startswith((*HTML_TYPES, "text/plain")):
         return opened | {"problem": "not text"}
-    body = _decompress(payload, values.get("content-encoding", "identity"))
+    body, problem = unpack_content(payload, values.get("content-encoding", ""), max_body_bytes)
+    opened["problem"] = problem or transfer_problem
     if body is None:
-        return opened | {"problem": "unreadable content encoding"}
+        return opened
     page = _decode(body, content_type)
     return opened | (read_html(page) if content_type.startswith(HTML_TYPES) else {"text": page})
 
@@ -114,26 +119,6 @@ def _has_digest(declared: str | None, *contents: bytes) -> bool | None:
     )
 
 
-def _join_chunks(sent: bytes) -> bytes:
-    """A chunked body as one. Some crawlers store it joined already but keep the header."""
-    pieces, position = [], 0
-    while (chunk := CHUNK_SIZE.match(sent, position)) and (size := int(chunk[1], 16)):
-        position = chunk.end() + size
-        pieces.append(sent[chunk.end() : position])
-    return b"".join(pieces) if chunk or pieces else sent
-
-
-def _decompress(payload: bytes, encoding: str) -> bytes | None:
-    if encoding in ("", "identity"):
-        return payload
-    if encoding in ("gzip", "x-gzip", "deflate"):
-        for framing in (zlib.MAX_WBITS + 32, -zlib.MAX_WBITS):
-            with suppress(zlib.error):
-                body = zlib.decompressobj(framing).decompress(payload, MAX_UNPACKED_BYTES + 1)
-                return body if len(body) <= MAX_UNPACKED_BYTES else None
-    return None
-
-
 def _decode(body: bytes, content_type: str) -> str:
     """Decode by the byte order mark, the header or the page's own declaration, else as UTF-8."""
     if body.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
