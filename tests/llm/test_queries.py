@@ -15,6 +15,8 @@ from tests.llm.samples import library_ids, library_tokenizer
 from tests.llm.test_pseudonyms import is_card
 from tests.llm.test_repetition import WORD, expected_surface, repeated
 from textgate.llm import queries
+from textgate.llm.columns import BATCH_SETTING, BATCH_SIZE
+from textgate.llm.repetition import with_repetition
 from textgate.session import session_settings
 
 
@@ -86,9 +88,22 @@ def test_no_personal_value_is_left_and_clean_texts_are_untouched(spark, small_da
         assert not any(value in row.text for value in values)
 
 
-def test_the_trial_key_comes_with_a_warning(spark):
-    with pytest.warns(UserWarning, match="anyone can undo"):
-        queries.pseudonym_key(spark)
+def test_a_session_without_a_key_draws_its_own_and_keeps_it(spark):
+    with session_settings(spark, {queries.KEY_SETTING: ""}):
+        spark.conf.unset(queries.KEY_SETTING)
+        first = queries.pseudonym_key(spark)
+        assert queries.pseudonym_key(spark) == first
+        spark.conf.unset(queries.KEY_SETTING)
+        assert queries.pseudonym_key(spark) != first
+
+
+def test_only_a_report_changes_the_size_of_batches(spark, tiny_data):
+    with session_settings(spark, {BATCH_SETTING: "1m"}):
+        spark.conf.unset(BATCH_SETTING)
+        with_repetition(spark.createDataFrame([("words",)], "text string"))
+        assert spark.conf.get(BATCH_SETTING, None) is None
+        queries.read_documents(spark, tiny_data)
+        assert spark.conf.get(BATCH_SETTING) == BATCH_SIZE
 
 
 def test_pieces_carry_the_checksums_of_their_ids(spark, small_data, documents):

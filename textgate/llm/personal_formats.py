@@ -1,13 +1,14 @@
 """The kinds of personal data: how each is found, validated and permuted within its format.
 
-A disguise takes the text that its pattern matched and returns other text of the same length and
-layout, or None if the value is not valid. Separators never affect the result, so one value written
-in two ways gets one pseudonym.
+A disguise takes the text that its pattern matched and returns other text of the same layout, or
+None if the value is not valid. Only the name of a month can change its length. The layout never
+affects the result, so one value written in two ways gets one pseudonym.
 """
 
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Callable, Iterable
 from datetime import date
 from string import ascii_lowercase, ascii_uppercase, digits
@@ -26,6 +27,30 @@ SECRET_PART = 256
 MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
+# The countries of the IBAN registry, by the length of their numbers.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+# The letters and marks beyond ASCII of the scripts that put spaces between words, and of others.
+SPACED = "\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u0dff\u10a0-\u135f\u1e00-\u1fff\uac00-\ud7a3"
+UNSPACED = "\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff"
 
 
 class Format(NamedTuple):
@@ -38,11 +63,17 @@ class Format(NamedTuple):
 
 def _email(address: str, permuter: Permuter) -> str:
     """Only the top-level domain stays. Addresses at one domain still share a domain."""
-    mailbox, _, domain = address.lower().rpartition("@")
+    folded = "".join(map(_small, address))
+    mailbox, _, domain = folded.rpartition("@")
     name, _, top_level = domain.rpartition(".")
     disguised = _by_class(mailbox, permuter, "mailbox"), _by_class(name, permuter, "domain")
-    pairs = zip("{}@{}.{}".format(*disguised, top_level), address)
-    return "".join(new.upper() if old.isupper() else new for new, old in pairs)
+    triples = zip("{}@{}.{}".format(*disguised, top_level), address, folded)
+    return "".join(new if old == small else new.upper() for new, old, small in triples)
+
+
+def _small(symbol: str) -> str:
+    """The small form of a capital, if the one always turns back into the other."""
+    return symbol.lower() if symbol.lower().upper() == symbol else symbol
 
 
 def _secret(value: str, permuter: Permuter) -> str:
@@ -66,7 +97,7 @@ def _access_key(value: str, permuter: Permuter) -> str:
 
 def _iban(written: str, permuter: Permuter) -> str | None:
     """The country stays, and the check digits are those of the new account."""
-    compact = written.replace(" ", "")
+    compact = re.sub("[ -]", "", written)
     country, account = compact[:2], compact[4:]
     if compact[2:4] != _iban_check(country, account):
         return None
@@ -131,35 +162,40 @@ def _ip_address(written: str, permuter: Permuter) -> str | None:
 def _date(order: str) -> Callable[[str, Permuter], str | None]:
     """The disguise of dates whose fields come in an order such as `dmy`.
 
-    Every field keeps its width. So a date with a one-digit field or a full month name is permuted
-    only among those that fit, and may get another pseudonym than when it is written in full.
+    The day is permuted once and then written as the original was. `May` counts as a full name.
     """
 
     def disguise(written: str, permuter: Permuter) -> str | None:
         fields = dict(zip(order, re.findall(r"\w+", written)))
         is_named = fields["m"].isalpha()
-        months = [name[:3] if len(fields["m"]) == 3 else name for name in MONTHS]
-
-        def spelled(number: int) -> list[str]:
-            day = date.fromordinal(FIRST_DAY + number)
-            values = {"y": day.year, "m": day.month, "d": day.day}
-            parts = {key: str(values[key]).zfill(len(field)) for key, field in fields.items()}
-            return list((parts | {"m": months[day.month - 1]} if is_named else parts).values())
-
-        def fits(number: int) -> bool:
-            return list(map(len, spelled(number))) == list(map(len, fields.values()))
-
+        months = MONTHS if fields["m"] in MONTHS else [name[:3] for name in MONTHS]
         try:
             month = months.index(fields["m"]) + 1 if is_named else int(fields["m"])
-            own = date(int(fields["y"]), month, int(fields["d"])).toordinal() - FIRST_DAY
+            own = date(int(fields["y"]), month, int(fields["d"]))
         except ValueError:
             return None
-        moved = permuter.number(own, LAST_DAY - FIRST_DAY + 1, "date", fits)
-        return _refill(written, spelled(moved), r"\w+")
+        day = _other_day(own, permuter)
+        values = {"y": day.year, "m": day.month, "d": day.day}
+        spelled = (
+            months[day.month - 1] if field.isalpha() else str(values[key]).zfill(len(field))
+            for key, field in fields.items()
+        )
+        return _refill(written, spelled, r"\w+")
 
     return disguise
 
 
+def _other_day(day: date, permuter: Permuter) -> date:
+    """Days and months of one digit stay among themselves, so every layout keeps its widths."""
+
+    def has_same_widths(number: int) -> bool:
+        other = date.fromordinal(FIRST_DAY + number)
+        return (other.day < 10, other.month < 10) == (day.day < 10, day.month < 10)
+
+    number, days = day.toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1
+    return date.fromordinal(FIRST_DAY + permuter.number(number, days, "date", has_same_widths))
+
+
 def _by_class(
     value: str,
     permuter: Permuter,
@@ -169,10 +205,27 @@ def _by_class(
 ) -> str:
     """Digits become digits, and the first `letters` letters become others of their case."""
     classes = (digits, ascii_lowercase[:letters], ascii_uppercase[:letters])
-    alphabets = [next((kind for kind in classes if symbol in kind), symbol) for symbol in value]
+    alphabets = [
+        next((kind for kind in classes if symbol in kind), None) or _related_letters(symbol)
+        for symbol in value
+    ]
     return "".join(permuter.symbols(value, alphabets, tweak, accept))
 
 
+def _related_letters(symbol: str) -> str:
+    """For a letter beyond ASCII, those of its 128 code points that behave alike; else itself."""
+
+    def traits(letter: str) -> tuple:
+        scripts = (bool(re.match(f"[{ranges}]", letter)) for ranges in (SPACED, UNSPACED))
+        has_capital = letter.upper() != letter == _small(letter.upper())
+        return unicodedata.category(letter), letter == _small(letter), has_capital, *scripts
+
+    if symbol.isascii() or not symbol.isalpha():
+        return symbol
+    first, own = ord(symbol) // 128 * 128, traits(symbol)
+    return "".join(other for other in map(chr, range(first, first + 128)) if traits(other) == own)
+
+
 def _digits_of(written: str) -> str:
     return re.sub("[^0-9]", "", written)
 
@@ -184,20 +237,29 @@ def _refill(written: str, symbols: Iterable[str], slot: str = "[0-9]") -> str:
 
 def formats(day_first: bool = False) -> tuple[Format, ...]:
     """Every format, in the order tried. `day_first` says how to read a date with slashes."""
-    alone, ended = r"(?<!\w)(?<!\d[.\-/])", r"(?!\w)(?![.\-/]\d)"
-    domain = r"(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}"
+    alone, ended = r"(?<!\w)(?<!\d[.-])", r"(?!\w)(?![.-]\d)"
+    labels = rf"(?:[\w{SPACED}-]{{1,63}}\.|[{UNSPACED}]{{1,63}}\.){{1,8}}"
+    domain = rf"{labels}(?:[A-Za-z]{{2,24}}\b|[{SPACED}]{{2,24}}|[{UNSPACED}]{{2,24}})"
+    in_mailbox = rf"\w{SPACED}.%+-"
+    mailbox = f"(?<![{in_mailbox}])[{in_mailbox}]['{in_mailbox}]{{0,63}}|[{UNSPACED}]{{1,16}}"
+    # Its country tells where an IBAN ends. The next word might pass for one more group.
+    registered = "|".join(
+        rf"(?:{countries.replace(' ', '|')})\d\d(?:[ -]?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in IBAN_LENGTHS.items()
+    )
     secret_name = "(?i:{})".format("|".join(SECRET_NAMES))
     # A plain word after "token:" is prose, so a secret must have a digit.
     secret = r"""(?=[^\s"'\d]{0,128}\d)[^\s"']{8,}"""
     area, line = r"[2-9]\d\d", r"[2-9]\d\d[ .-]?\d{4}"
-    national = rf"(?:\({area}\) ?|{area}[.-]){area}[.-]\d{{4}}"
+    national = rf"(?:\({area}\)[ .-]?|{area}[ .-]){area}[ .-]\d{{4}}"
     year, number = r"(?:19|20)\d\d", r"\d\d?"
     month = "(?:{})[a-z]*".format("|".join(name[:3] for name in MONTHS))
     slashed = _date("dmy" if day_first else "mdy")
     return (
-        Format("email", rf"(?<![\w.%+-])([\w.%+-]{{1,64}}@{domain})\b", _email),
+        Format("email", f"((?:{mailbox})@{domain})", _email),
         Format("secret", r"\b(?:AKIA|ASIA)([A-Z0-9]{16})\b", _access_key),
         Format("secret", rf"""{secret_name}["']? ?[=:] ?["']?({secret})""", _secret),
+        Format("iban", rf"\b(?=[A-Z]{{2}}\d)({registered})\b", _iban),
         Format("iban", r"\b([A-Z]{2}\d\d[A-Z0-9]{11,30})\b", _iban),
         Format("iban", r"\b([A-Z]{2}\d\d(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b", _iban),
         Format("card", rf"{alone}([2-6]\d{{12,18}}){ended}", _card),
@@ -208,9 +270,9 @@ def formats(day_first: bool = False) -> tuple[Format, ...]:
         Format("phone", rf"{alone}(?:1[.-])?({national}){ended}", _north_american_phone),
         Format("phone", rf"(?<!\w)\+([1-9](?:\)?[ .-]?\(?\d){{7,14}}){ended}", _other_phone),
         Format("ip", r"(?<![\w.])(\d{1,3}(?:\.\d{1,3}){3})(?!\w)(?!\.\d)", _ip_address),
-        Format("date", rf"{alone}({year}[-/]{number}[-/]{number})(?!\d)", _date("ymd")),
-        Format("date", rf"{alone}({number}\.{number}\.{year}){ended}", _date("dmy")),
-        Format("date", rf"{alone}({number}/{number}/{year}){ended}", slashed),
-        Format("date", rf"{alone}({number} {month} {year}){ended}", _date("dmy")),
-        Format("date", rf"\b({month} {number},? {year}){ended}", _date("mdy")),
+        Format("date", rf"\b({year}[-/]{number}[-/]{number})(?!\d)", _date("ymd")),
+        Format("date", rf"\b(?<!\d\.)({number}\.{number}\.{year})\b(?!\.\d)", _date("dmy")),
+        Format("date", rf"\b({number}/{number}/{year})\b", slashed),
+        Format("date", rf"\b({number} {month} {year})\b", _date("dmy")),
+        Format("date", rf"\b({month} {number},? {year})\b", _date("mdy")),
     )

@@ -27,6 +27,7 @@ from textgate.llm.personal_formats import Format, formats
 MIN_KEY_BYTES = 16
 # Every format has one of these, and none spans two lines.
 HINT = "[0-9@]|AKIA|ASIA"
+PLACES = ("start", "length", "new_start", "new_length")
 
 
 def with_pseudonyms(
@@ -38,9 +39,9 @@ def with_pseudonyms(
 ) -> DataFrame:
     """Add `pseudonymized`, the rewritten text, and `findings`: what was replaced, and where.
 
-    A finding has a `kind`, a `start` in code points from 0, and a `length`. It holds for both
-    texts, since a pseudonym is as long as its value. A text without findings stays as it is, and a
-    null text becomes empty.
+    A finding has a `kind`, the `start` and `length` of the value, and the `new_start` and
+    `new_length` of its pseudonym, in code points from 0. They differ only where the name of a month
+    has changed its length. A text without findings stays as it is, and a null text becomes empty.
 
     Args:
         documents: The rows to rewrite.
@@ -52,10 +53,11 @@ def with_pseudonyms(
     if len(key) < MIN_KEY_BYTES:
         raise InputError(f"A pseudonym key needs at least {MIN_KEY_BYTES} bytes")
     rewriter = PerWorker(documents.sparkSession, lambda: Rewriter(Permuter(key, undo), kinds))
+    places = ", ".join(f"{name}: long" for name in PLACES)
     rewritten = map_texts(
         whole_text(documents, text),
         lambda chunk: rewriter.get().rewrite_all(chunk),
-        "pseudonymized string, findings array<struct<kind: string, start: long, length: long>>",
+        f"pseudonymized string, findings array<struct<kind: string, {places}>>",
     )
     return with_fields(documents, rewritten)
 
@@ -74,7 +76,7 @@ class Rewriter:
         hinted = pc.match_substring_regex(texts, HINT)
         results = [self.rewrite(text) for text in texts.filter(hinted).to_pylist()]
         rewritten = pa.array([text for text, _ in results], pa.string())
-        finding = pa.struct({"kind": pa.string(), "start": pa.int64(), "length": pa.int64()})
+        finding = pa.struct({"kind": pa.string()} | dict.fromkeys(PLACES, pa.int64()))
         findings = pa.array([[], *(found for _, found in results)], pa.list_(finding))
         is_hinted = hinted.to_numpy(zero_copy_only=False)
         return struct(
@@ -82,14 +84,14 @@ class Rewriter:
             findings=findings.take(np.cumsum(is_hinted) * is_hinted),
         )
 
-    def rewrite(self, text: str) -> tuple[str, list[tuple[str, int, int]]]:
-        """One text with its values replaced, and the kind, start and length of each."""
-        parts, findings, copied = [], [], 0
-        for first, end in self._hinted_lines(text):
-            for kind, start, pseudonym in self._values(text, first, end):
+    def rewrite(self, text: str) -> tuple[str, list[tuple]]:
+        """One text with its values replaced, and the kind and the `PLACES` of each."""
+        parts, findings, copied, grown = [], [], 0, 0
+        for first, last in self._hinted_lines(text):
+            for kind, (start, end), pseudonym in self._values(text, first, last):
                 parts += [text[copied:start], pseudonym]
-                findings.append((kind, start, len(pseudonym)))
-                copied = start + len(pseudonym)
+                findings.append((kind, start, end - start, start + grown, len(pseudonym)))
+                copied, grown = end, grown + len(pseudonym) - (end - start)
         return "".join(parts) + text[copied:], findings
 
     def _hinted_lines(self, text: str) -> Iterator[tuple[int, int]]:
@@ -99,13 +101,13 @@ class Rewriter:
             end = len(text) if end < 0 else end
             yield text.rfind("\n", 0, hint.start()) + 1, end
 
-    def _values(self, text: str, position: int, end: int) -> Iterator[tuple[str, int, str]]:
+    def _values(self, text: str, position: int, end: int) -> Iterator[tuple[str, tuple, str]]:
         """Where a pattern matches, the first format whose validation passes takes the value."""
         while candidate := self._any.search(text, position, end):
             position = candidate.start() + 1
             for pattern, kind in self._kinds:
                 found = pattern.match(text, candidate.start(), end)
                 if found and (pseudonym := kind.disguise(found[1], self._permuter)):
-                    yield kind.kind, found.start(1), pseudonym
+                    yield kind.kind, found.span(1), pseudonym
                     position = found.end()
                     break

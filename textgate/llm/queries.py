@@ -6,7 +6,7 @@ the result of the query before it in DuckDB's dialect.
 
 from __future__ import annotations
 
-import warnings
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +39,6 @@ RANKED_DOCUMENTS = 10
 HELD_OUT_FOLDS = 5
 # Spark hides the value of a setting whose name has "secret" in it.
 KEY_SETTING = "spark.textgate.pseudonyms.secret"
-TRIAL_KEY = "a public key, for trials only"
 
 SITE_RULES = (
     UrlRule(ALLOW, "org", "/"),
@@ -181,11 +180,13 @@ JOIN (SELECT doc_id, count(*) - 1 AS n_links FROM links GROUP BY doc_id) USING (
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:
-    """The key in the session's `KEY_SETTING`. Without one, a public key is used with a warning."""
-    key = spark.conf.get(KEY_SETTING, None)
-    if key is None:
-        warnings.warn(f"{KEY_SETTING} is not set, so anyone can undo the pseudonyms", stacklevel=2)
-    return (TRIAL_KEY if key is None else key).encode()
+    """The key in the session's `KEY_SETTING`. If there is none, a random one is put there.
+
+    Such a key ends with the session. Its pseudonyms can then neither be undone nor be linked with
+    those of another run.
+    """
+    spark.conf.set(KEY_SETTING, spark.conf.get(KEY_SETTING, secrets.token_hex(32)))
+    return spark.conf.get(KEY_SETTING).encode()
 
 
 def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
