@@ -1,7 +1,8 @@
 """Turn raw documents into packed training sequences.
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the one before it kept. All but the
-last return the columns of `documents` and no others. An empty table stays empty.
+last return the columns of `documents` and no others. An empty table stays empty. Every row is a
+document, whether its id is null or repeated, and only the third stage removes repeated rows.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textgate.llm.columns import use_small_batches
 from textgate.llm.jaccard.join import drop_near_duplicates
 from textgate.llm.language_id import LETTER, with_language
 from textgate.llm.pseudonyms import with_pseudonyms
@@ -26,6 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document's own `lang` may be null. With no label at all, every text with a letter stays.
     """
+    use_small_batches(spark)
     model = language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(LETTER)).select(*DOCUMENT_COLUMNS)
@@ -35,23 +38,38 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have too few words, or repeat themselves too much."""
+    use_small_batches(spark)
     return with_repetition(docs).where("kept").select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each class of copies, near copies and repeated rows."""
+    """Keep the row with the smallest id of each class of copies, near copies and repeated rows.
+
+    A null id counts as the largest. Among equal ids, a hash of the row decides.
+    """
+    use_small_batches(spark)
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in the texts. Every row stays, as does the length of its text, or its null."""
+    """Put pseudonyms in the texts. Every row and null stays, and `n_chars` follows the text."""
+    use_small_batches(spark)
     rewritten = with_pseudonyms(docs, pseudonym_key(spark))
     text = F.when(F.col("text").isNotNull(), F.col("pseudonymized"))
-    return rewritten.withColumn("text", text).select(*DOCUMENT_COLUMNS)
+    n_chars = F.aggregate(
+        "findings",
+        F.col("n_chars").cast("long"),
+        lambda total, found: total + found["new_length"] - found["length"],
+    )
+    return rewritten.withColumns({"text": text, "n_chars": n_chars}).select(*DOCUMENT_COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences and return one row per piece."""
+    """Pack the documents into sequences and return one row per piece.
+
+    Every row is packed, a repeated one each time. A null or empty text is the end id alone.
+    """
+    use_small_batches(spark)
     return packing_manifest(docs)
 
 
