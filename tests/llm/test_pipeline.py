@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.samples import ODD_ROWS, prose
+from tests.llm.samples import LONG_TEXT, ODD_ROWS, ODD_TEXTS, prose
 from tests.samples import table
 from textgate.llm.queries import KEY_SETTING, read_documents
 from textgate.session import session_settings
@@ -23,6 +25,14 @@ PLANTED = {
     106: prose(6, 100) + " edited",
     107: prose(70, 100) + " ann@example.org",
 }
+# What each stage leaves of the odd rows.
+SURVIVORS = {
+    "language_id": [row for row in ODD_ROWS if any(map(str.isalpha, row[1] or ""))],
+    "quality_rules": [*[(8, ODD_TEXTS[8])] * 3, (9, LONG_TEXT), (None, prose(3, 30))],
+    "jaccard_join": [(0, None), *{row for row in ODD_ROWS if (row[1] or "").strip()}],
+    "pii": ODD_ROWS,
+    "packing": ODD_ROWS,
+}
 
 
 @pytest.fixture(autouse=True)
@@ -58,9 +68,21 @@ def test_a_stage_takes_odd_rows_and_clashing_columns(spark, name, rows):
     docs = table(spark, "documents", [(*row, None, None, None) for row in rows])
     extra = {column: F.lit("extra") for column in ("score", "kept", "digest", "findings", "start")}
     result = STAGES[name](spark, docs.withColumns(extra), "")
-    assert name == "packing" or result.dtypes == docs.dtypes
-    ids = {row.doc_id for row in result.select("doc_id").collect()}
-    assert ids >= ({None, 8, 9} if rows else set()) and ids <= {doc_id for doc_id, _ in rows}
+    expected = SURVIVORS[name] if rows else []
+    if name == "packing":
+        started = [row.doc_id for row in result.collect() if row.start == 0]
+        assert Counter(started) == Counter(doc_id for doc_id, _ in expected)
+    else:
+        assert result.dtypes == docs.dtypes
+        assert Counter(row[:2] for row in result.collect()) == Counter(expected)
+
+
+def test_the_length_of_a_text_follows_its_pseudonyms(spark):
+    texts = [f"born on 1 May {year}, moved on 2 September {year}" for year in range(1990, 2000)]
+    docs = table(spark, "documents", [(1, text, None, None, len(text)) for text in texts])
+    rows = STAGES["pii"](spark, docs, "").collect()
+    assert all(row.n_chars == len(row.text) for row in rows)
+    assert len({row.n_chars for row in rows}) > 1
 
 
 def test_the_whole_pipeline_packs_most_of_the_sample(spark, tiny_data):
