@@ -137,6 +137,9 @@ class OddWarehouse:
     def pages(self) -> Iterator[tuple]:
         yield from [(1, None, None), (2, "https://example.org/", "<p>text")]
 
+    def benchmark(self) -> Iterator[tuple]:
+        return enumerate(ODD_TEXTS)
+
     def pair_reviews(self) -> Iterator[tuple]:
         for review in range(160):
             source = self.rng.randrange(-36, 150, 3)
@@ -190,6 +193,9 @@ class OddWarehouse:
                     facts = (self.mostly(value, other, chance=noise) for value, other in odd)
                     yield from self.repeat(session, run, harness, variant, call, *facts)
 
+    def candidate_timings(self) -> Iterator[tuple]:
+        return OddWarehouse(self.seed + 1).bench_timings()
+
     def model_versions(self) -> Iterator[tuple]:
         for version in range(1, 6):
             hashes = [self.md5(path) for path in ("data/3.bin", "models/1.bin", "models/2.bin")]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -10,11 +12,14 @@ from hypothesis import strategies as st
 
 from tests import brute_force
 from tests.samples import odd_texts
-from textgate.kernels import products, signatures
+from textgate.kernels import postings, products, signatures
+from textgate.kernels.comparisons import LEFT, RIGHT, WITHIN
 from textgate.kernels.components import label_edges
+from textgate.kernels.pools import find_pools, pooled, prefix_keys
 from textgate.kernels.products import BlockProducts, pair_products
 from textgate.kernels.vectors import distinct_grams, rarest_first, vectorize
 from textgate.operators.similarity.blocking import (
+    PROJECTION_RECALL,
     TARGET_RECALL,
     band_recall,
     choose_bands,
@@ -27,22 +32,32 @@ corpora = st.lists(
     min_size=1,
     max_size=12,
 )
+SAMPLE = [text for text in (" ".join((raw or "").lower().split()) for raw in odd_texts()) if text]
 
 
-def vectors_and_cosines(texts):
+def fitted(texts):
     batch = pa.table({"text": texts, "size": [len(text) for text in texts]})
     _, columns, grams = distinct_grams(batch)
     holders = np.bincount(columns)
     idf = np.log((1 + len(texts)) / (1 + holders)) + 1
-    vectors = vectorize(batch, rarest_first(grams[holders > 1], idf[holders > 1]))
+    return batch, rarest_first(grams[holders > 1], idf[holders > 1])
+
+
+def vectors_and_cosines(texts):
     weights = brute_force.Similarities(dict(enumerate(texts))).weights
-    return vectors, weights @ weights.T
+    return vectorize(*fitted(texts)), weights @ weights.T
+
+
+def pooled_and_cosines(texts, most_words=None):
+    words = Counter(word for text in texts for word in set(text.split())).most_common(most_words)
+    spellings, holders = pa.array([*dict(words)], pa.string()), np.array([n for _, n in words])
+    vectors, cosines = vectors_and_cosines(texts)
+    return pooled(vectors, find_pools(spellings, holders, fitted(texts)[1])), cosines
 
 
 @pytest.fixture(scope="module")
 def sample():
-    texts = (" ".join((text or "").lower().split()) for text in odd_texts())
-    return vectors_and_cosines([text for text in texts if text])
+    return vectors_and_cosines(SAMPLE)
 
 
 @repeatable
@@ -71,25 +86,72 @@ def test_stored_sketches_bound_the_cosine_from_above(texts, width):
 
 
 @repeatable
-@given(corpora, st.sampled_from([0.3, 0.8, 0.9, 1.0]))
-def test_similar_texts_meet_under_a_prefix_gram(texts, threshold):
-    vectors, cosines = vectors_and_cosines(texts)
-    entries = signatures.prefix_entries(vectors, threshold).to_pylist()
-    losses = [{entry["group"]: entry["loss"] for entry in row} for row in entries]
+@given(corpora, st.sampled_from([0.3, 0.8, 0.9, 1.0]), st.integers(0, 30), st.integers(0, 20))
+def test_similar_texts_share_a_key(texts, threshold, crowded, most_words):
+    vectors, cosines = pooled_and_cosines(texts, most_words)
+    entries, _ = prefix_keys(vectors, threshold, crowded, most=10**6)
+    losses = [{entry["group"]: entry["loss"] for entry in row} for row in entries.to_pylist()]
     for one, other in np.argwhere(cosines.round(9) >= threshold):
         shared = losses[one].keys() & losses[other].keys()
-        least = min(losses[one][gram] + losses[other][gram] for gram in shared)
+        least = min(losses[one][key] + losses[other][key] for key in shared)
         assert least <= signatures.allowed_loss(threshold)
 
 
-def test_shared_columns_bound_the_cosine_from_above(sample):
-    vectors, cosines = sample
+def test_pools_make_fewer_keys_and_pairs_of_them_keep_more_strangers_apart(sample):
+    coarse, cosines = pooled_and_cosines(SAMPLE)
+
+    def keys(vectors, crowded):
+        entries, _ = prefix_keys(vectors, 0.9, crowded, most=10**6)
+        return [{entry["group"] for entry in row} for row in entries.to_pylist()]
+
+    def strangers_met(held):
+        return sum(bool(held[one] & held[other]) for one, other in np.argwhere(cosines < 0.5))
+
+    by_gram, by_pool, by_pair = keys(sample[0], 0), keys(coarse, 0), keys(coarse, 10**6)
+    assert sum(map(len, by_pool)) < sum(map(len, by_gram)) / 4
+    assert strangers_met(by_pair) < strangers_met(by_pool) / 2
+
+
+def test_a_text_with_too_many_keys_is_wide_and_has_none():
+    vectors, _ = pooled_and_cosines(SAMPLE)
+    counts = prefix_keys(vectors, 0.9, 100, most=10**6)[0].value_lengths().to_numpy()
+    entries, wide = prefix_keys(vectors, 0.9, 100, most=20)
+    assert 0 < wide.sum() < len(wide) and (wide == (counts > 20)).all()
+    assert (entries.value_lengths().to_numpy() == counts * ~wide).all()
+
+
+@pytest.mark.parametrize("common", [0, 40, 150])
+def test_shared_cells_bound_the_cosine_from_above(monkeypatch, common):
+    monkeypatch.setattr(postings, "CELLS", 30)
+    vectors, cosines = pooled_and_cosines(SAMPLE)
     left, right = slice(10, 90), slice(40, vectors.height)
-    bounds = BlockProducts.upper_bounds(vectors)
-    assert bounds.matrix.shape[1] < len(np.unique(vectors.columns))
+    bounds = BlockProducts.upper_bounds(vectors, postings.choose_cells(vectors, common))
     assert (bounds.between(left, right) > cosines[left, right] - signatures.TOLERANCE).all()
 
 
+@pytest.mark.parametrize("length", [1, 3, 200])
+@pytest.mark.parametrize("sides", [[WITHIN], [LEFT, RIGHT, RIGHT]], ids=["within", "across"])
+def test_a_shortlist_bounds_every_partner_whether_listed_or_not(monkeypatch, length, sides):
+    for name, value in {"CELLS": 30, "SEGMENT_ROWS": 50, "POSTING_PAIRS": 500}.items():
+        monkeypatch.setattr(postings, name, value)
+    vectors, cosines = pooled_and_cosines(SAMPLE)
+    docs, side = np.arange(vectors.height), np.resize(sides, vectors.height)
+    profiles = postings.profiles(vectors, postings.choose_cells(vectors, 60))
+    tile, counts = pa.table(profiles | {"doc": docs, "group": 0 * docs, "side": side}), []
+    (listed,) = postings.shortlist(tile, length, counts.append)
+
+    meets = (side[:, None] != side) | (side == WITHIN) & (docs[:, None] != docs)
+    bounds, named = np.zeros_like(cosines), np.zeros_like(meets)
+    for doc, neighbor, bound in zip(*listed.to_pydict().values()):
+        if neighbor is not None:
+            bounds[doc, neighbor], named[doc, neighbor] = bound, True
+        else:
+            bounds[doc] = np.maximum(bounds[doc], bound)
+    assert (bounds > cosines - signatures.TOLERANCE)[meets].all()
+    assert named.sum(axis=1).max() <= length and not named[~meets].any()
+    assert counts == [meets.sum() // 2]
+
+
 def test_min_hashes_agree_about_as_often_as_the_bands_assume(sample):
     vectors, cosines = sample
     one_hash_each = np.arange(signatures.MINHASHES)[:, None]
@@ -123,6 +185,12 @@ def test_a_larger_corpus_gets_more_selective_bands_at_the_same_recall():
     assert all(band_recall(0.9, *bands.shape) >= TARGET_RECALL for bands in (small, large))
 
 
+def test_the_bands_make_up_for_what_projections_lose():
+    just_reached = band_recall(0.9, *choose_bands(0.9, 10**4).shape)
+    bands = choose_bands(0.9, 10**4, just_reached, projected=True)
+    assert band_recall(0.9, *bands.shape) * PROJECTION_RECALL >= just_reached
+
+
 @repeatable
 @given(st.lists(st.tuples(st.integers(-20, 20), st.integers(-20, 20)), min_size=1))
 def test_edges_are_labelled_with_their_smallest_node(edges):

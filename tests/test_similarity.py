@@ -15,8 +15,8 @@ from tests.samples import corpus_of, invented_words, odd_texts
 from textgate import InputError
 from textgate.operators import clusters, near_duplicates, neighbors
 from textgate.operators.leakage import find_leaks
-from textgate.operators.similarity import SearchLimits, fit_text_space, tiles
-from textgate.operators.similarity.blocking import hashed_groups, whole_corpus
+from textgate.operators.similarity import SearchLimits, blocking, fit_text_space, tiles
+from textgate.operators.similarity.blocking import exact_groups, hashed_groups, whole_corpus
 from textgate.operators.similarity.recall import pair_recall, source_recall
 from textgate.operators.similarity.search import text_components
 from textgate.plans.audit import find_pairs_approximately
@@ -30,6 +30,8 @@ TIGHT = SearchLimits(
     text_block=3000,
     nearest_block=4000,
     sketch_block=20,
+    index_block=70_000,
+    shortlist=2,
     crowded_bucket=25,
     unscreened=0,
     index_entry_cost=0,
@@ -41,6 +43,12 @@ def space(spark):
     return fit_text_space(corpus_of(spark, TEXTS), limits=TIGHT)
 
 
+@pytest.fixture(scope="module")
+def pooled_space(spark):
+    limits = replace(TIGHT, common_grams=10**5, nearest_block=20_000, text_keys=60)
+    return fit_text_space(corpus_of(spark, TEXTS), limits=replace(limits, sketch_block=200))
+
+
 @pytest.fixture(scope="module")
 def complaints(spark, small_data):
     texts = dict(read_corpus(spark, small_data).select("row_pos", "patient_text_en").collect())
@@ -93,11 +101,54 @@ def test_clusters_through_screening_without_the_index(space):
     assert dict(clustered.collect()) == TRUTH.clusters(0.8)
 
 
+@pytest.mark.usefixtures("no_broadcasts")
 def test_nearest_similarity_across_many_tiles(space):
     nearest = dict(neighbors.nearest_similarity(space).collect())
     assert nearest == pytest.approx(TRUTH.nearest(), abs=1e-12)
 
 
+def test_pairs_under_keys_of_two_pools_and_among_wide_texts(pooled_space, monkeypatch):
+    monkeypatch.setattr(blocking, "_plan_keys", lambda space, _: len(space.pools.value.names))
+    found = scores(near_duplicates.near_duplicate_pairs(pooled_space))
+    assert found == pytest.approx(TRUTH.pairs())
+
+
+def test_the_share_of_pairs_that_are_screened_falls_as_the_corpus_grows(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(400)]
+    limits = SearchLimits(crowded_bucket=60, unscreened=0, index_entry_cost=0)
+
+    def screened_share(size):
+        texts = [" ".join(rng.sample(words, 20)) for _ in range(size)]
+        space = fit_text_space(corpus_of(spark, texts), limits=limits)
+        exact_groups(space, 0.9)
+        return space.effort.bounded.value / math.comb(size, 2)
+
+    assert screened_share(4000) < screened_share(400) / 4
+
+
+@pytest.mark.parametrize("unscreened", [0, 10**9], ids=["indexed", "direct"])
+def test_a_histogram_is_exact_and_scores_fewer_pairs_than_the_neighbors(pooled_space, unscreened):
+    space = replace(pooled_space, limits=replace(pooled_space.limits, unscreened=unscreened))
+    scored, start = space.effort.scored, space.effort.scored.value
+    nearest = dict(neighbors.nearest_similarity(space).collect())
+    assert nearest == pytest.approx(TRUTH.nearest(), abs=1e-12)
+
+    for_neighbors, start = scored.value - start, scored.value
+    histogram = neighbors.similarity_histogram(neighbors.binned_similarity(space)).collect()
+    expected = Counter(min(round(best * 10**9) * 20 // 10**9, 19) for best in nearest.values())
+    assert {row.bin: row.records for row in histogram} == expected
+    assert scored.value - start < 0.75 * for_neighbors
+
+
+@pytest.mark.parametrize("texts", [["a", "b"], ["a b", "a c"]], ids=["no grams", "one pair"])
+def test_the_indexes_take_a_corpus_of_next_to_nothing(spark, texts):
+    space = fit_text_space(corpus_of(spark, texts), limits=TIGHT)
+    truth = Similarities(dict(enumerate(texts)))
+    assert dict(neighbors.nearest_similarity(space).collect()) == pytest.approx(truth.nearest())
+    assert scores(near_duplicates.near_duplicate_pairs(space)) == pytest.approx(truth.pairs())
+
+
 def test_pilots_spare_a_crowd_of_near_copies_from_being_compared_pairwise(space, monkeypatch):
     planned, compare = [], tiles.Tiling.compare
 
@@ -193,7 +244,7 @@ def test_long_texts_of_one_language_are_each_compared_in_one_group_at_most(spark
     texts += [f"{text} {words[0]}" for text in texts[:20]] + [None, "", "x"]
     limits = replace(TIGHT, common_grams=10**5, text_block=400_000)
     space = fit_text_space(corpus_of(spark, texts), limits=limits)
-    members = hashed_groups(space, 0.9).members.select("doc", "group").collect()
+    members = hashed_groups(space, 0.9, projected=True).members.select("doc", "group").collect()
     group_of, pairs = dict(members), Similarities(dict(enumerate(texts))).pairs()
     assert len(members) == len(group_of) < 0.8 * len(texts)
     assert len(pairs) > 100 and all(group_of[one] == group_of[other] for one, other in pairs)

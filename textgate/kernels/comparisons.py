@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from textgate.kernels.components import connect
+from textgate.kernels.pools import Pools, pooled
 from textgate.kernels.products import BlockProducts, pair_products
 from textgate.kernels.signatures import (
     TOLERANCE,
@@ -35,8 +36,9 @@ COMPARED_DECIMALS = 9
 CROWDED_SHARE = 0.06
 # Above this many candidates per text, a few links are tried before the rest.
 DENSE_DEGREE = 8
-# Below this similarity, sketches rule out too few pairs.
-SKETCH_FLOOR = 0.7
+
+# The upper bounds of the cosines between two ranges of a tile's rows.
+Bounds = Callable[[slice, slice], np.ndarray]
 
 
 class Tile:
@@ -63,6 +65,11 @@ class Tile:
         within_limit = np.searchsorted((bases + values)[first:], bases + (limit - values), "right")
         self.partner_ends = first + within_limit
 
+    def pair_count(self) -> int:
+        """How many pairs there are to compare."""
+        firsts = np.arange(1, self.height + 1) if self.within else self.left_height
+        return int((self.partner_ends[: self.left_height] - firsts).clip(0).sum())
+
     def strips(self) -> Iterator[tuple[slice, slice]]:
         """Pairs of row ranges that together cover every pair to compare."""
         for start in range(0, self.left_height, self.strip_rows):
@@ -117,6 +124,15 @@ class TextTile(Tile):
         mean_length = pc.mean(pc.utf8_length(self.table["text"])).as_py()
         return sketch(self.vectors, sketch_width(mean_length, threshold))
 
+    def rough_bounds(self, threshold: float) -> Bounds:
+        """Bounds from the sketches, which tell only high similarities apart."""
+        sketches = self.sketches(threshold)
+        return lambda left, right: sketches[left] @ sketches[right].T
+
+    def close_bounds(self, pools: Pools, cells: np.ndarray) -> Bounds:
+        """Costlier bounds that are close at any similarity."""
+        return BlockProducts.upper_bounds(pooled(self.vectors, pools), cells).between
+
     @cached_property
     def exact_products(self) -> BlockProducts:
         """Built only if some strip is crowded with candidates."""
@@ -132,13 +148,14 @@ class TextTile(Tile):
         return np.minimum(pair_products(self.vectors, left, right), 1)
 
 
-def screen(table: pa.Table, threshold: float) -> Iterator[pa.Table]:
+def screen(table: pa.Table, threshold: float, count: Callable[[int], None]) -> Iterator[pa.Table]:
     """Links that connect the texts whose sketches leave the threshold within reach.
 
-    A pair needs finding only under its rarest shared gram, so `loss` rules most pairs out.
+    A pair needs finding only under its own key, so `loss` rules most pairs out.
     """
     tile = Tile(table, order="loss")
     tile.limit_sum("loss", allowed_loss(threshold))
+    count(tile.pair_count())
     yield _candidate_links(tile, decode_sketches(tile.table["sketch"]), threshold)
 
 
@@ -201,25 +218,41 @@ def tally(table: pa.Table, common: pd.Series, floor: float, threshold: float) ->
     yield pa.table(found).filter(_reaches(best, floor))
 
 
-def nearest(table: pa.Table, common: pd.Series, floor: float) -> Iterator[pa.Table]:
+def score_listed(listed: pa.RecordBatch, common: pd.Series) -> pa.RecordBatch:
+    """The similarity of each row's `own` and `other` text. Both must have a known gram."""
+    docs = listed["doc"].to_numpy()
+    is_new = np.append(True, docs[1:] != docs[:-1])
+    texts = pa.concat_arrays([listed["other"], listed["own"].filter(is_new)])
+    vectors, others = vectorize(pa.Table.from_struct_array(texts), common), np.arange(len(docs))
+    similarity = pair_products(vectors, len(docs) + np.cumsum(is_new) - 1, others).clip(max=1)
+    return listed.select(["doc", "neighbor"]).append_column("similarity", pa.array(similarity))
+
+
+def nearest(
+    tile: TextTile,
+    upper_bounds: Bounds,
+    floor: float,
+    bins: int | None,
+    count: Callable[[int], None],
+) -> Iterator[pa.Table]:
     """Each text's most similar partner, if it shares a gram with any; certain from `floor` up.
 
     The partner with the highest upper bound is scored first. After that, only those whose bound
     is above the best score so far can still win. A text's `known` score, if it has one, counts as
-    found already, and the text is reported only if the tile beats it.
+    found already, and the text is reported only if the tile beats it. With `bins`, a partner
+    matters only if it could lift the score into a higher one of so many equal bins.
     """
-    tile = TextTile(table, common)
-    upper_bounds = _upper_bounds(tile, floor)
-    known = tile.column("known") if "known" in table.column_names else np.zeros(tile.height)
+    known = tile.column("known") if "known" in tile.table.column_names else np.zeros(tile.height)
     best, partner = known.copy(), np.zeros(tile.height, int)
     for rows, others in tile.strips():
         bounds = tile.partners_only(upper_bounds(rows, others), rows, others)
         for row_floor, other_floor in ((bounds.max(1), bounds.max(0)), (floor, floor)):
-            wanted = bounds > _bar(best[rows], row_floor)[:, None]
-            wanted |= bounds > _bar(best[others], other_floor)
+            wanted = bounds > _bar(best[rows], row_floor, bins)[:, None]
+            wanted |= bounds > _bar(best[others], other_floor, bins)
             left, right = _positions(wanted, rows, others)
             bounds[left - rows.start, right - others.start] = 0
             similarity = tile.cosines(left, right)
+            count(len(similarity))
             for own, other in ((left, right), (right, left)):
                 np.maximum.at(best, own, similarity)
                 won = similarity == best[own]
@@ -229,15 +262,10 @@ def nearest(table: pa.Table, common: pd.Series, floor: float) -> Iterator[pa.Tab
     yield pa.table({**found, "similarity": best}).filter(best > known)
 
 
-def _upper_bounds(tile: TextTile, floor: float) -> Callable[[slice, slice], np.ndarray]:
-    """Sketches tell high similarities apart. Low ones need closer, costlier bounds."""
-    if floor < SKETCH_FLOOR:
-        return BlockProducts.upper_bounds(tile.vectors).between
-    sketches = tile.sketches(floor)
-    return lambda left, right: sketches[left] @ sketches[right].T
-
-
-def _bar(best: np.ndarray, floor: np.ndarray | float) -> np.ndarray:
+def _bar(best: np.ndarray, floor: np.ndarray | float, bins: int | None) -> np.ndarray:
+    if bins is not None:
+        next_edge = (np.floor(best * bins) + 1) / bins
+        best = np.where(next_edge < 1, next_edge, np.inf)
     return (np.maximum(best, floor) - TOLERANCE).clip(0).astype(np.float32)
 
 

@@ -11,11 +11,6 @@ from textgate.kernels.vectors import Vectors, ranges
 # A gram in at least this share of the texts is cheaper in a matrix product than in a merge.
 DENSE_SHARE = 0.05
 MAX_DENSE_CELLS = 40_000_000
-# When grams may share a column of the matrix, rarer ones are worth moving into it too.
-SHARED_DENSE_SHARE = 0.022
-MAX_SHARED_GRAMS = 6144
-SHARED_COLUMNS = 512
-PROFILE_LENGTH = 192
 GATHERED_ENTRIES, LONG_ROW = 1 << 15, 1 << 11
 
 
@@ -56,14 +51,14 @@ class BlockProducts:
         return cls(vectors, frequent, np.arange(len(frequent)), np.float64)
 
     @classmethod
-    def upper_bounds(cls, vectors: Vectors) -> BlockProducts:
-        """Close upper bounds of the cosines, at a fraction of the cost.
+    def upper_bounds(cls, vectors: Vectors, cells: np.ndarray) -> BlockProducts:
+        """Close upper bounds of the products, at a fraction of the cost.
 
-        Grams that come together, like those of one word, share a column that holds the length of
-        their weights. That never lowers a product, and barely raises it while they do.
+        The last columns share the `cells` given for them, which hold the length of their weights.
+        That never lowers a product, and barely raises it where they come together.
         """
-        frequent = _frequent(vectors, SHARED_DENSE_SHARE, MAX_SHARED_GRAMS)
-        return cls(vectors, frequent, _companion_columns(vectors, frequent), np.float32)
+        frequent = np.arange(len(vectors.grams) - len(cells), len(vectors.grams))
+        return cls(vectors, frequent, cells, np.float32)
 
     def __init__(
         self, vectors: Vectors, frequent: np.ndarray, columns: np.ndarray, precision: type
@@ -110,24 +105,3 @@ def _entries_among(vectors: Vectors, chosen: np.ndarray) -> tuple[np.ndarray, np
     places = place[vectors.columns]
     among = places >= 0
     return among, places[among]
-
-
-def _companion_columns(vectors: Vectors, frequent: np.ndarray) -> np.ndarray:
-    """Group grams by the texts that hold them, choosing centres farthest-first."""
-    if len(frequent) <= SHARED_COLUMNS:
-        return np.arange(len(frequent))
-    among, places = _entries_among(vectors, frequent)
-    rows = vectors.rows[among]
-    signs = np.random.default_rng(0).choice([-1.0, 1.0], vectors.height)
-    cells = places * PROFILE_LENGTH + rows % PROFILE_LENGTH
-    profiles = np.bincount(cells, signs[rows], len(frequent) * PROFILE_LENGTH).astype(np.float32)
-    profiles = profiles.reshape(len(frequent), PROFILE_LENGTH)
-    profiles /= np.linalg.norm(profiles, axis=1, keepdims=True).clip(1)
-
-    closeness, columns = np.full(len(frequent), -1, np.float32), np.zeros(len(frequent), int)
-    importance = np.sqrt(np.bincount(places))
-    for column in range(SHARED_COLUMNS):
-        to_centre = profiles @ profiles[np.argmax((1 - closeness) ** 2 * importance)]
-        columns[to_centre > closeness] = column
-        np.maximum(closeness, to_centre, out=closeness)
-    return columns

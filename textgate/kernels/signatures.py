@@ -73,23 +73,6 @@ def allowed_loss(threshold: float) -> float:
     return float(-np.log(threshold) + TOLERANCE)
 
 
-def prefix_entries(vectors: Vectors, threshold: float) -> pa.ListArray:
-    """Each text's rarest grams as (group, loss), until the rest cannot reach the threshold.
-
-    The cosine of two texts is at most the product of the lengths that their vectors have left
-    from their rarest shared gram on (Bayardo, Ma and Srikant, WWW 2007; Anastasiu and Karypis,
-    ICDE 2014). `loss` is minus the logarithm of that length.
-    """
-    running = np.concatenate([[0], np.cumsum(vectors.weights**2)])
-    remaining = running[vectors.starts[1:]][vectors.rows] - running[:-1]
-    kept = remaining >= np.exp(-2 * allowed_loss(threshold))
-    entries = pa.StructArray.from_arrays(
-        [vectors.grams[vectors.columns[kept]], -np.log(remaining[kept]) / 2], ["group", "loss"]
-    )
-    offsets = np.searchsorted(vectors.rows[kept], np.arange(vectors.height + 1))
-    return pa.ListArray.from_arrays(offsets, entries)
-
-
 def band_buckets(vectors: Vectors, bands: np.ndarray) -> pa.ListArray:
     """One bucket per band; similar texts very likely share one, unrelated texts rarely do.
 

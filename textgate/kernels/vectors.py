@@ -84,7 +84,7 @@ def vectorize(batch: Batch, common: pd.Series) -> Vectors:
     rare = _rare_idf(batch)
     idf = np.concatenate([rare.to_numpy(), common.to_numpy()])
     words = _Words(batch, common, rare)
-    parts, done = [], 0
+    parts, done = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))], 0
     for part in slices(batch, CACHE_CHARACTERS):
         rows, columns, counts = _count_cells(*words.grams_of(done, done + part.num_rows))
         weights = counts * idf[columns]
@@ -103,11 +103,7 @@ class _Words:
         split = pc.split_pattern(pa.table(batch)["text"].combine_chunks(), " ")
         encoded = split.flatten().dictionary_encode()
         self.text_starts, self.words = split.offsets.to_numpy(), encoded.indices.to_numpy()
-
-        spellings = encoded.dictionary
-        distinct = pa.table({"text": spellings, "size": pc.utf8_length(spellings)})
-        parts = (_look_up(part, common, rare) for part in slices(distinct, CACHE_CHARACTERS))
-        self.columns, self.lengths = (np.concatenate(arrays) for arrays in zip(*parts))
+        self.columns, self.lengths = word_columns(encoded.dictionary, common, rare)
         self.starts = np.cumsum(self.lengths) - self.lengths
 
     def grams_of(self, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
@@ -119,6 +115,13 @@ class _Words:
         return np.repeat(rows, lengths), self.columns[ranges(self.starts[words], lengths)]
 
 
+def word_columns(words: pa.Array, common: pd.Series, rare: pd.Series) -> list[np.ndarray]:
+    """The columns of the known grams, word after word, and how many each word has."""
+    table = pa.table({"text": words, "size": pc.utf8_length(words)})
+    parts = [_look_up(part, common, rare) for part in slices(table, CACHE_CHARACTERS)]
+    return [np.concatenate(arrays) for arrays in zip(np.zeros((2, 0), int), *parts)]
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The indices of several ranges, one after the other."""
     indices = np.repeat(starts - np.cumsum(lengths) + lengths, lengths)

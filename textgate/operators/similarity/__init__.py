@@ -6,6 +6,7 @@ The search has three layers:
 2. `blocking` sorts the texts into groups, so that only texts of one group need comparing.
 3. `search` compares within the groups, which `tiles` cuts into tasks of bounded size.
 
+`nearest` finds nearest neighbours at any similarity, which no grouping could keep together.
 The modules `near_duplicates`, `neighbors` and `clusters` carry the results back to the records.
 """
 

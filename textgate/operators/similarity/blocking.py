@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -11,26 +13,29 @@ from pyspark.sql import functions as F
 
 from textgate.functions.logic import named
 from textgate.kernels.comparisons import screen, screen_projections
+from textgate.kernels.pools import pooled, prefix_keys
 from textgate.kernels.signatures import (
     MINHASHES,
     PROJECTION_WIDTH,
     band_buckets,
     encode_sketches,
-    prefix_entries,
     project,
     sketch,
     sketch_width,
 )
 from textgate.kernels.vectors import Vectors
+from textgate.operators.graph import connected_components
 from textgate.operators.joins import join_groups
-from textgate.operators.similarity.search import linked_components
+from textgate.operators.similarity.search import LINK_SCHEMA, linked_components, spanning_links
 from textgate.operators.similarity.space import TextSpace
-from textgate.operators.similarity.tiles import Groups, Tiling
-from textgate.sources.scratch import materialize
+from textgate.operators.similarity.tiles import Comparison, Groups, Tiling
+from textgate.sources.scratch import Stored, materialize
 
 ENTRIES = "entries array<struct<group: long, loss: double>>"
-# About this share of the pairs under a gram is left to compare after their `loss` is known.
+# About this share of the pairs under a key is left to compare after their `loss` is known.
 UNPRUNED_SHARE = 0.3
+# Crowded buckets take further stages to merge and to tile, so small ones may cost this much more.
+SMALL_BUCKET_PREMIUM = 2
 SAMPLE_TEXTS = 1000
 # Chance that hashing brings together two texts that are exactly at the threshold.
 TARGET_RECALL = 0.999
@@ -40,6 +45,7 @@ MIN_BANDS = 64
 BAND_SEED = 42
 # Standard errors by which a projection may understate a cosine before the pair is ruled out.
 PROJECTION_ERRORS = 4
+PROJECTION_RECALL = NormalDist().cdf(PROJECTION_ERRORS)
 
 
 def whole_corpus(space: TextSpace) -> Groups:
@@ -66,19 +72,29 @@ def exact_groups(space: TextSpace, threshold: float) -> Groups:
     """
     if not space.is_worth_screening:
         return whole_corpus(space)
-    tiling = Tiling(_sketch_groups(space, threshold), space.limits.sketch_block)
-    return component_groups(space, linked_components(tiling, lambda tile: screen(tile, threshold)))
+    count, crowded = space.effort.bounded, _plan_keys(space, threshold)
 
+    def screening(tile: pa.Table) -> Iterator[pa.Table]:
+        return screen(tile, threshold, count.add)
 
-def hashed_groups(space: TextSpace, threshold: float, recall: float = TARGET_RECALL) -> Groups:
+    if crowded is None:
+        links = _screen_all(space, threshold, screening)
+    else:
+        links = _screen_by_keys(space, threshold, crowded, screening)
+    return component_groups(space, connected_components(links))
+
+
+def hashed_groups(
+    space: TextSpace, threshold: float, recall: float = TARGET_RECALL, projected: bool = False
+) -> Groups:
     """Groups, which may overlap, that very likely keep a pair at or above the threshold together.
 
     Long texts of one language are all fairly alike, so each meets others in dozens of buckets.
-    Where texts are larger than their projections, those stand in for them there. A text then goes
-    to one group if it has a plausible partner, and else to none.
+    Ask for `projected` then: projections of 1 KB stand in for the texts there, and a text goes to
+    one group if it has a plausible partner, and else to none. The bands make up for the few pairs
+    that this loses, so `recall` holds for both steps together.
     """
-    bands = choose_bands(threshold, space.texts.rows, recall)
-    projected = space.mean_length > PROJECTION_WIDTH
+    bands = choose_bands(threshold, space.texts.rows, recall, projected)
 
     def summarize(vectors: Vectors) -> dict[str, pa.Array]:
         columns = {"buckets": band_buckets(vectors, bands)}
@@ -106,14 +122,17 @@ def projection_floor(threshold: float) -> float:
     return (threshold - margin) / (1 - threshold * margin)
 
 
-def choose_bands(threshold: float, texts: int, recall: float = TARGET_RECALL) -> np.ndarray:
+def choose_bands(
+    threshold: float, texts: int, recall: float = TARGET_RECALL, projected: bool = False
+) -> np.ndarray:
     """The most selective bands that still reach the target recall, as rows of min-hash numbers.
 
     A larger corpus gets more bands, which lets each be longer and keeps chance meetings rare.
     """
     count = math.ceil(MIN_BANDS * max(1, texts / 1e6) ** 0.15)
+    needed = recall / PROJECTION_RECALL if projected else recall
     length = max(
-        (size for size in range(1, 25) if band_recall(threshold, count, size) >= recall),
+        (size for size in range(1, 25) if band_recall(threshold, count, size) >= needed),
         default=1,
     )
     generator = np.random.default_rng(BAND_SEED)
@@ -158,26 +177,55 @@ def _bucket_members(space: TextSpace, signatures: DataFrame) -> DataFrame:
     return _outside_crowds(ordinary, crowds).unionByName(crowds)
 
 
-def _sketch_groups(space: TextSpace, threshold: float) -> Groups:
-    """Each text's sketch under each of its prefix grams, or just once if that is cheaper."""
-    width, indexed = sketch_width(space.mean_length, threshold), _index_pays_off(space, threshold)
+def _screen_all(space: TextSpace, threshold: float, screening: Comparison) -> DataFrame:
+    """Links from screening all sketches as one group."""
+    width = sketch_width(space.mean_length, threshold)
+    described = space.describe(
+        "sketch binary", lambda vectors: {"sketch": encode_sketches(sketch(vectors, width))}
+    )
+    everyone = _as_one_group(materialize(described, "sketches"))
+    return spanning_links(Tiling(everyone, space.limits.sketch_block), screening)
+
+
+def _screen_by_keys(
+    space: TextSpace, threshold: float, crowded: int, screening: Comparison
+) -> DataFrame:
+    """Links from screening the texts that share one of their `prefix_keys`, and the wide ones."""
+    pools, limits = space.pools, space.limits
+    # A text has far fewer pools than grams, so half the cells tell it apart as well.
+    width, most = sketch_width(space.mean_length, threshold) // 2, limits.text_keys
 
     def summarize(vectors: Vectors) -> dict[str, pa.Array]:
-        columns = {"sketch": encode_sketches(sketch(vectors, width))}
-        return columns | {"entries": prefix_entries(vectors, threshold)} if indexed else columns
-
-    if not indexed:
-        stored = materialize(space.describe("sketch binary", summarize), "sketches")
-        members = stored.frame.withColumns({"size": F.lit(1), "loss": F.lit(0.0)})
-        return Groups.single(members, stored.rows)
-    described = space.describe(f"sketch binary, {ENTRIES}", summarize)
-    stored = materialize(described, "sketches", entries=F.sum(F.size("entries")))
+        coarse = pooled(vectors, pools.value)
+        entries, wide = prefix_keys(coarse, threshold, crowded, most)
+        return {"sketch": encode_sketches(sketch(coarse, width)), "entries": entries, "wide": wide}
+
+    stored = materialize(
+        space.describe(f"sketch binary, {ENTRIES}, wide boolean", summarize),
+        "sketches",
+        entries=F.sum(F.size("entries")),
+        wide=F.count_if("wide"),
+    )
+    links = spanning_links(Tiling(_key_groups(space, stored), limits.sketch_block), screening)
+    if not stored.totals["wide"]:
+        return links
+    against_all = Tiling(_as_one_group(stored), limits.sketch_block, settled=~F.col("wide"))
+    return links.unionByName(against_all.compare(screening, LINK_SCHEMA))
+
+
+def _as_one_group(sketches: Stored) -> Groups:
+    members = sketches.frame.drop("entries").withColumns({"size": F.lit(1), "loss": F.lit(0.0)})
+    return Groups.single(members, sketches.rows)
+
+
+def _key_groups(space: TextSpace, stored: Stored) -> Groups:
+    """Each text's sketch under each of its keys."""
     members = stored.frame.select(F.inline("entries"), "doc", F.lit(1).alias("size"), "sketch")
     ordinary, merged = _merge_crowded(space, members)
     if merged is None:
-        return Groups(members, stored.totals["entries"])
+        return Groups(members, stored.totals["entries"], largest=space.limits.crowded_bucket)
     once = merged.groupBy("group", "doc", "size").agg(F.min("loss").alias("loss"))
-    crowds = materialize(once.join(stored.frame.drop("entries"), "doc"), "crowds")
+    crowds = materialize(once.join(stored.frame.select("doc", "sketch"), "doc"), "crowds")
     return Groups(ordinary.unionByName(crowds.frame), ordinary.count() + crowds.rows)
 
 
@@ -220,30 +268,27 @@ def _outside_crowds(ordinary: DataFrame, crowds: DataFrame) -> DataFrame:
     return marked.where(~F.col("inside")).select(ordinary.columns)
 
 
-def _index_pays_off(space: TextSpace, threshold: float) -> bool:
-    """Whether grouping by prefix gram is cheaper than screening all texts as one group.
+def _plan_keys(space: TextSpace, threshold: float) -> int | None:
+    """How many of the commonest pools need a second one in their key; None if no index pays.
 
-    It is for short texts with rare words. Long texts have prefixes so long that most pairs would
-    meet many times over. Buckets that hold a large part of the corpus are not counted against
-    the index, since pilots settle them.
+    It pays for short texts with rare words. Long texts have so many keys that most pairs would
+    meet many times over. Pairs of pools keep buckets small but make more keys, so the limit on a
+    bucket is raised until they are worth it.
     """
-    partners = space.texts.rows / 2
-    entry_cost = space.limits.index_entry_cost
-    if partners < 20 * entry_cost:
-        return False
-    prefixes = space.describe(
-        ENTRIES,
-        lambda vectors: {"entries": prefix_entries(vectors, threshold)},
-        space.texts.frame.where(in_sample(space)),
-    )
-    sample = materialize(prefixes, "prefixes", length=F.avg(F.size("entries")))
-    share = F.col("count") / sample.rows
-    meetings = (
-        sample.frame.select(F.inline("entries"))
-        .groupBy("group")
-        .count()
-        .agg(F.sum(F.when(share < 0.1, share * (share - 1 / sample.rows))))
-        .first()[0]
-    )
-    comparisons = (meetings or 0) * UNPRUNED_SHARE * partners
-    return sample.totals["length"] * entry_cost + comparisons < partners
+    partners, limits = space.texts.rows / 2, space.limits
+    if partners < 20 * limits.index_entry_cost or not space.pooled_sample.height:
+        return None
+
+    def cost_per_text(crowded: int) -> float:
+        entries, wide = prefix_keys(space.pooled_sample, threshold, crowded, limits.text_keys)
+        shares = np.unique(entries.values.field("group"), return_counts=True)[1] / len(wide)
+        # Buckets that hold a large part of the corpus do not count, since pilots settle them.
+        meetings = np.sum(shares * (shares - 1 / len(wide)), where=shares < 0.1)
+        compared = meetings * UNPRUNED_SHARE + 2 * wide.mean()
+        return shares.sum() * limits.index_entry_cost + compared * partners
+
+    buckets = (limits.crowded_bucket << step for step in range(space.texts.rows.bit_length() + 1))
+    options = dict.fromkeys(map(space.pools.value.count_above, buckets))
+    costs = {crowded: cost_per_text(crowded) for crowded in options}
+    affordable = min(SMALL_BUCKET_PREMIUM * min(costs.values()), partners)
+    return next((crowded for crowded, cost in costs.items() if cost <= affordable), None)

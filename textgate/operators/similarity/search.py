@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textgate.functions.logic import named, or_zero
-from textgate.kernels.comparisons import links, nearest, pairs, tally
+from textgate.functions.logic import named
+from textgate.kernels.comparisons import TextTile, links, nearest, pairs, tally
 from textgate.operators.graph import connected_components
 from textgate.operators.joins import join_groups
 from textgate.operators.similarity.space import TextSpace
 from textgate.operators.similarity.tiles import Comparison, Groups, Tiling
-from textgate.sources.scratch import materialize
+from textgate.sources.scratch import Stored, materialize
 
 LINK_SCHEMA = "group long, left long, right long"
 NEIGHBOR_SCHEMA = "group long, doc long, neighbor long, similarity double"
 TALLY_SCHEMA = "doc long, root long, similarity double, alike long, near long"
+# Below this similarity, sketches rule out too few pairs.
+SKETCH_FLOOR = 0.7
 
 
 def text_pairs(
@@ -84,14 +88,19 @@ def text_tallies(space: TextSpace, groups: Groups, floor: float, threshold: floa
 
 
 def linked_components(tiling: Tiling, comparison: Comparison) -> DataFrame:
-    """Connected components of the links that a comparison yields.
+    """Connected components of the links that a comparison yields."""
+    return connected_components(spanning_links(tiling, comparison))
+
+
+def spanning_links(tiling: Tiling, comparison: Comparison) -> DataFrame:
+    """Enough of the links that a comparison yields to connect whatever all of them would.
 
     Members of a crowded group that link to the same pilot are connected already, so they are not
     compared with each other. A huge group of near copies thus costs linear time.
     """
     pilot = tiling.pilot()
     if pilot is None:
-        return connected_components(tiling.compare(comparison, LINK_SCHEMA))
+        return tiling.compare(comparison, LINK_SCHEMA)
     early = materialize(pilot.compare(comparison, LINK_SCHEMA), "pilot-links").frame
     hubs = (
         early.groupBy("group", "left")
@@ -105,52 +114,67 @@ def linked_components(tiling: Tiling, comparison: Comparison) -> DataFrame:
         .select("group", F.col("right").alias("doc"))
     )
     later = tiling.skipping(settled).compare(comparison, LINK_SCHEMA)
-    return connected_components(early.unionByName(later))
+    return early.unionByName(later)
 
 
 def text_neighbors(
-    space: TextSpace, groups: Groups, floor: float = 0, good_enough: float | None = None
+    space: TextSpace,
+    groups: Groups,
+    floor: float = 0,
+    good_enough: float | None = None,
+    bins: int | None = None,
 ) -> DataFrame:
     """Each text's most similar text among those that share a group and a gram with it.
 
-    Where the best is below `floor`, a worse neighbour may be returned. With `good_enough`, texts of
-    a crowded group that are that similar to a pilot are not compared with each other.
+    Where the best is below `floor`, a worse neighbour may be returned. So may one in the same of
+    `bins` equal bins. With `good_enough`, texts of a crowded group that are that similar to a pilot
+    are not compared with each other.
 
     Returns:
         doc, neighbor, similarity.
     """
+
+    def search(tiling: Tiling) -> DataFrame:
+        return _nearest_in_tiles(space, tiling, floor, bins)
+
     tiling = Tiling(groups, space.limits.nearest_block)
     pilot = None if good_enough is None else tiling.pilot()
     if pilot is None:
-        return _best_per_text(_nearest_in_tiles(space, tiling, floor))
-    early = materialize(_nearest_in_tiles(space, pilot, floor), "pilot-neighbors").frame
+        return best_per_text(search(tiling))
+    early = materialize(search(pilot), "pilot-neighbors").frame
     remaining = tiling.skipping(early.where(F.col("similarity") >= good_enough))
-    return _best_per_text(early.unionByName(_nearest_in_tiles(space, remaining, floor)))
+    return best_per_text(early, search(remaining))
 
 
-def complete_neighbors(
-    space: TextSpace, everything: Groups, found: DataFrame, certain_from: float
+def better_neighbors(
+    space: TextSpace, groups: Groups, asking: Stored, bins: int | None = None
 ) -> DataFrame:
-    """Extend `text_neighbors` that are certain only from some similarity up to all similarities.
+    """For each `doc` that is asking, neighbours that beat its `known` score, the best among them.
 
-    Texts that reached it, or that have a copy, are settled and not compared with each other. The
-    rest start from the score that they have, which rules out most of their candidates.
+    The other texts are not compared with each other.
     """
-    early = materialize(found, "close-neighbors").frame
-    is_settled = (F.col("known") >= certain_from) | (F.col("copies") > 1)
-    scored = everything.with_facts(early.select("doc", F.col("similarity").alias("known")))
-    seeded = scored.members.withColumn("known", F.when(is_settled, 1.0).otherwise(or_zero("known")))
-    tiling = Tiling(replace(scored, members=seeded), space.limits.nearest_block, is_settled)
-    return _best_per_text(early.unionByName(_nearest_in_tiles(space, tiling, 0).drop("group")))
+    marked = groups.with_facts(asking.for_join().withColumn("asks", F.lit(True)))
+    seeded = replace(marked, members=marked.members.fillna(1.0, "known"))
+    tiling = Tiling(seeded, space.limits.nearest_block, settled=F.col("asks").isNull())
+    return _nearest_in_tiles(space, tiling, 0, bins)
 
 
-def _nearest_in_tiles(space: TextSpace, tiling: Tiling, floor: float) -> DataFrame:
-    common = space.common
-    return tiling.compare(lambda tile: nearest(tile, common.value, floor), NEIGHBOR_SCHEMA)
+def best_per_text(*found: DataFrame) -> DataFrame:
+    """The row of highest `similarity` for each `doc` of some tables, with its `neighbor`."""
+    rows = reduce(DataFrame.union, (part.select("doc", "neighbor", "similarity") for part in found))
+    best = F.max(F.struct("similarity", "neighbor"))
+    return rows.groupBy("doc").agg(*named(neighbor=best["neighbor"], similarity=best["similarity"]))
 
 
-def _best_per_text(found: DataFrame) -> DataFrame:
-    best = F.max(F.struct("similarity", "neighbor"))
-    return found.groupBy("doc").agg(
-        best["neighbor"].alias("neighbor"), best["similarity"].alias("similarity")
-    )
+def _nearest_in_tiles(
+    space: TextSpace, tiling: Tiling, floor: float, bins: int | None
+) -> DataFrame:
+    common, count = space.common, space.effort.scored
+    pools, cells = (space.pools, space.cells) if floor < SKETCH_FLOOR else (None, None)
+
+    def search(table: pa.Table) -> Iterator[pa.Table]:
+        tile = TextTile(table, common.value)
+        bounds = tile.close_bounds(pools.value, cells) if pools else tile.rough_bounds(floor)
+        return nearest(tile, bounds, floor, bins, count.add)
+
+    return tiling.compare(search, NEIGHBOR_SCHEMA)

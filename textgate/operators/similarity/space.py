@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Accumulator, Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textgate.corpus import COMPLAINTS, CorpusSpec
 from textgate.errors import InputError, require_columns
 from textgate.functions.text import canonical_text, characters, digest, has_content
+from textgate.kernels.pools import find_pools, pooled
+from textgate.kernels.postings import choose_cells
 from textgate.kernels.vectors import (
     Vectors,
     distinct_grams,
@@ -29,6 +33,12 @@ from textgate.sources.scratch import Stored, materialize
 
 # What a text costs a task beyond its characters; keeps blocks of tiny texts from growing too tall.
 TEXT_OVERHEAD = 64
+# A search is planned on a sample of about this many characters. No result depends on it.
+SAMPLE_CHARACTERS = 500_000
+# Longer words gather no pool, which bounds what is collected.
+LONGEST_POOLED_WORD = 40
+# A pool that more than this share of the texts hold is bounded by a cell instead of listed.
+COMMON_POOL_SHARE = 0.025
 # The columns that searches attach to the corpus.
 RESERVED_COLUMNS = {"doc", "copies", "component", "neighbor", "similarity", "degree", "first_pos"}
 
@@ -39,23 +49,44 @@ class SearchLimits:
 
     Attributes:
         common_grams: The most vocabulary entries to broadcast, at 16 bytes each.
+        pooled_words: The most words by which those grams are pooled.
         text_block: Characters per block when searching above a threshold.
         nearest_block: Characters per block when searching for nearest neighbours.
         sketch_block: Sketches per block when screening.
-        crowded_bucket: Buckets of more texts are merged with those that hold much the same ones.
+        index_block: Bytes of profiles per partition of the nearest-neighbour index.
+        shortlist: The partners that a text keeps from each partition.
+        crowded_bucket: A key that more texts would share is joined with a second one. Buckets that
+            still hold more are merged with those that hold much the same texts.
+        text_keys: A text that would have more keys is screened against all others instead.
         unscreened: Up to this many characters, screening would cost more than it saves.
         index_entry_cost: What shuffling one index entry costs, in sketch comparisons.
     """
 
     common_grams: int = 2_000_000
+    pooled_words: int = 300_000
     text_block: int = 4_000_000
     nearest_block: int = 3_000_000
     sketch_block: int = 8192
+    index_block: int = 10_000_000
+    shortlist: int = 8
     crowded_bucket: int = 2000
+    text_keys: int = 1024
     unscreened: int = 8_000_000
     index_entry_cost: int = 500
 
 
+class Effort(NamedTuple):
+    """Running counts of the work that the exact searches have done. A repeated task counts again.
+
+    Attributes:
+        bounded: The pairs whose cosine an index has bounded, without their texts.
+        scored: The pairs whose cosine a search for neighbours has computed.
+    """
+
+    bounded: Accumulator
+    scored: Accumulator
+
+
 @dataclass(frozen=True)
 class TextSpace:
     """A corpus prepared for similarity search. Build it with `fit_text_space`.
@@ -68,6 +99,7 @@ class TextSpace:
             whole, `rare` carries the entries that the text needs beyond `common`.
         common: IDF by gram hash of the most frequent grams.
         limits: Sizes of tasks and broadcasts.
+        effort: What has been compared so far.
     """
 
     corpus: DataFrame
@@ -75,6 +107,7 @@ class TextSpace:
     texts: Stored
     common: Broadcast
     limits: SearchLimits
+    effort: Effort
 
     @property
     def mean_length(self) -> float:
@@ -86,6 +119,31 @@ class TextSpace:
         """Whether there are too many texts to simply compare them all."""
         return self.texts.totals["size"] > self.limits.unscreened
 
+    @cached_property
+    def pools(self) -> Broadcast:
+        """The `Pools` of the common grams, drawn from the commonest words when first needed."""
+        word = F.explode(F.array_distinct(F.split("text", " "))).alias("word")
+        held = spread(self.texts.frame).select(word).groupBy("word").agg(F.count("*").alias("df"))
+        words = materialize(held.where(F.length("word") <= LONGEST_POOLED_WORD), "words")
+        cutoff = _broadcast_cutoff(words, self.limits.pooled_words)
+        head = words.frame.where(F.col("df") >= cutoff).toArrow().sort_by("word")
+        pools = find_pools(head["word"].combine_chunks(), head["df"].to_numpy(), self.common.value)
+        return self.corpus.sparkSession.sparkContext.broadcast(pools)
+
+    @cached_property
+    def pooled_sample(self) -> Vectors:
+        """The pooled vectors of a repeatable sample of the texts."""
+        one_in = max(1, self.texts.totals["size"] // SAMPLE_CHARACTERS)
+        is_drawn = (F.pmod(F.hash("doc"), one_in) == 0) & (F.col("size") <= SAMPLE_CHARACTERS)
+        sample = self.texts.frame.where(is_drawn).toArrow()
+        return pooled(vectorize(sample, self.common.value), self.pools.value)
+
+    @cached_property
+    def cells(self) -> np.ndarray:
+        """The cell that stands in for the postings of each common pool."""
+        common = self.pools.value.count_above(COMMON_POOL_SHARE * self.texts.rows)
+        return choose_cells(self.pooled_sample, common)
+
     def describe(
         self,
         schema: str,
@@ -176,12 +234,12 @@ def fit_text_space(
     vocabulary = materialize(_fit_vocabulary(texts), "vocabulary")
     cutoff = _broadcast_cutoff(vocabulary, limits.common_grams)
     head = vocabulary.frame.where(F.col("df") >= cutoff).select("gram", "idf").toArrow()
-    common = corpus.sparkSession.sparkContext.broadcast(
-        rarest_first(head["gram"].to_numpy(), head["idf"].to_numpy())
-    )
+    context = corpus.sparkSession.sparkContext
+    common = context.broadcast(rarest_first(head["gram"].to_numpy(), head["idf"].to_numpy()))
     if cutoff > MIN_GRAM_RECORDS:
         texts = _attach_rare_grams(texts, vocabulary.frame.where(F.col("df") < cutoff), common)
-    return TextSpace(corpus, spec, texts, common, limits)
+    effort = Effort(bounded=context.accumulator(0), scored=context.accumulator(0))
+    return TextSpace(corpus, spec, texts, common, limits, effort)
 
 
 def _distinct_texts(corpus: DataFrame, spec: CorpusSpec) -> Stored:
@@ -217,9 +275,9 @@ def _fit_vocabulary(texts: Stored) -> DataFrame:
 
 
 def _broadcast_cutoff(vocabulary: Stored, limit: int) -> int:
-    """The lowest power of two such that at most `limit` grams are at least that frequent."""
+    """The lowest power of two such that at most `limit` entries are at least that frequent."""
     if vocabulary.rows <= limit:
-        return MIN_GRAM_RECORDS
+        return 1
     by_bit_length = dict(vocabulary.frame.groupBy(F.length(F.bin("df"))).count().collect())
     return next(
         2**bits

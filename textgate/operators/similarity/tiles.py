@@ -39,11 +39,13 @@ class Groups:
         members: `group`, `doc`, `size` and whatever the comparison reads.
         size: The sum of `size`.
         is_single: Whether all members are known to form one group.
+        largest: A size that no group is known to exceed.
     """
 
     members: DataFrame
     size: int
     is_single: bool = False
+    largest: float = math.inf
 
     @classmethod
     def single(cls, members: DataFrame, size: int) -> Groups:
@@ -86,7 +88,7 @@ class Tiling:
         blocks_for_cores = math.ceil(math.sqrt(2 * core_count(self.spark)))
         wanted_block = math.ceil(groups.size / blocks_for_cores)
         self.block = min(max_block, max(max_block // 8, wanted_block, 1))
-        if groups.size <= self.block:
+        if min(groups.size, groups.largest) <= self.block:
             self.blocks = None
         elif groups.is_single:
             self.blocks = self._cut_single_group(any_settled=settled is not None)

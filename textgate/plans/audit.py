@@ -96,12 +96,15 @@ def readiness_summary(corpus: DataFrame, spec: CorpusSpec = COMPLAINTS) -> DataF
 
 
 def find_pairs_approximately(
-    corpus: DataFrame, output_dir: str, spec: CorpusSpec = COMPLAINTS
+    corpus: DataFrame, output_dir: str, spec: CorpusSpec = COMPLAINTS, projected: bool = False
 ) -> DataFrame:
-    """Write and return nearly all near-duplicate `pairs`, and write an estimate of the `recall`."""
+    """Write and return nearly all near-duplicate `pairs`, and write an estimate of the `recall`.
+
+    `projected` suits texts of more than a thousand characters; see `hashed_groups`.
+    """
     reports = ReportFolder.create(corpus.sparkSession, output_dir)
     space = fit_text_space(corpus, spec)
-    found = near_duplicates.hashed_text_pairs(space)
+    found = near_duplicates.hashed_text_pairs(space, projected=projected)
     pairs = near_duplicates.record_pairs(space, found)
     return _write_with_recall(reports, "pairs", pairs, lambda: pair_recall(space, found))
 
@@ -200,7 +203,8 @@ def _audit_clusters(space: TextSpace, reports: ReportFolder, approximate: bool)
 
 
 def _audit_neighbors(space: TextSpace, reports: ReportFolder, approximate: bool) -> DataFrame:
-    search = neighbors.approximate_neighbors if approximate else neighbors.nearest_similarity
+    """The edges of the bands are edges of the histogram too, so the bin of a score is enough."""
+    search = neighbors.approximate_neighbors if approximate else neighbors.binned_similarity
     nearest = materialize(search(space), "nearest").frame
     name = "approximate_similarity" if approximate else "similarity"
     reports.write(f"{name}_bands", neighbors.similarity_bands(nearest))

@@ -104,7 +104,8 @@ SIMILARITY_BANDS_SQL = f"""{WITH_SIMILARITY}
 
 def similarity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest similarities in steps of 0.05."""
-    return neighbors.similarity_histogram(nearest_similarity(spark, data_dir))
+    binned = neighbors.binned_similarity(complaint_space(spark, data_dir))
+    return neighbors.similarity_histogram(binned)
 
 
 SIMILARITY_HISTOGRAM_SQL = f"""{WITH_SIMILARITY}
@@ -147,9 +148,9 @@ LONG_TEXT_NEAR_DUPLICATES_SQL = f"""
 
 def long_text_near_duplicates_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all of those pairs, found by hashing. It gains most where few texts are alike."""
-    space = fit_text_space(read_table(spark, data_dir, "documents"), LONG_REPORTS)
-    found = near_duplicates.hashed_text_pairs(space)
-    return _report_pairs(near_duplicates.record_pairs(space, found))
+    documents, output = read_table(spark, data_dir, "documents"), scratch_path(spark, "long-pairs")
+    pairs = audit.find_pairs_approximately(documents, output, LONG_REPORTS, projected=True)
+    return _report_pairs(pairs)
 
 
 def _report_pairs(pairs: DataFrame) -> DataFrame:
