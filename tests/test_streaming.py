@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import random
 import shutil
+import time
 from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
 from tests.samples import START, SYMPTOMS, OddWarehouse, table
 from textgate import BundleError
+from textgate.functions.echoes import echoes, stand_in
 from textgate.model.registry import ModelRegistry
 from textgate.queries import streams
 from textgate.sources.tables import stream_table
@@ -86,6 +90,30 @@ def test_leaks_are_matched_within_a_horizon(spark, tmp_path):
     assert alerts.finish().collect() == [(5, 1, 1, START, START)]
 
 
+def echoed(spark, pairs):
+    rows = spark.createDataFrame(pairs, "message string, text string")
+    marked = rows.withColumn("stand_in", stand_in("text")).repartition(1)
+    found = marked.select("message", "text", echoes(F.col("message"), F.col("stand_in"))).collect()
+    return {(message, text): result for message, text, result in found}
+
+
+def test_an_echo_is_exactly_a_substring(spark):
+    rng = random.Random(1)
+
+    def text(shortest, longest):
+        return "".join(rng.choices("aé🤒\0", k=rng.randint(shortest, longest)))
+
+    pairs = [(text(0, 12), text(1, 4)) for _ in range(500)]
+    assert echoed(spark, pairs) == {(message, own): own in message for message, own in pairs}
+
+
+def test_a_long_echo_is_sought_in_linear_time(spark):
+    text, filler, started = "ab" * 100_000 + "c", "ab" * 100_000, time.monotonic()
+    found = echoed(spark, [(filler + text, text), (filler * 2, text)])
+    assert found == {(filler + text, text): True, (filler * 2, text): False}
+    assert time.monotonic() - started < 30
+
+
 def test_a_waiting_request_leaves_no_text_in_the_state(spark, tmp_path):
     deliver(spark, tmp_path, REQUESTS, [(1, START, SYMPTOMS[0], False)])
     deliver(spark, tmp_path, LOG, [(2, START, START, 5, "/", "POST", 500, 1.0, 1, "failed")])

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from textgate.functions.echoes import echoes, stand_in
 from textgate.functions.logic import named
-from textgate.functions.text import digest, has_content
+from textgate.functions.text import has_content
 from textgate.sources.keyed_table import KeyedTable
 from textgate.streaming.runner import (
     StreamJob,
@@ -54,7 +55,7 @@ def start_version_alerts(log: DataFrame, settings: StreamSettings) -> StreamJob:
 def start_leak_alerts(requests: DataFrame, log: DataFrame, settings: StreamSettings) -> StreamJob:
     """Maintain `alerts`: one row per instance that has echoed a request's text into its log line.
 
-    Either side may arrive first and waits in the checkpoint: a text only as its length and digest,
+    Either side may arrive first and waits in the checkpoint: a text only as its length and hashes,
     an error message whole. Guard that folder like the log. The alerts hold neither.
     """
     increments, alerts = (
@@ -74,14 +75,14 @@ def start_leak_alerts(requests: DataFrame, log: DataFrame, settings: StreamSetti
 
 def _matched_leaks(requests: DataFrame, log: DataFrame, settings: StreamSettings) -> DataFrame:
     """Each leaking request once, as an alert of its own. Only lines with a message enter state."""
-    stand_ins = named(text_bytes=F.octet_length("text"), text_digest=digest("text"))
     submitted = requests.where(has_content("text")).select(
-        "request_id", "received_at", "is_canary", *stand_ins
+        "request_id", "received_at", "is_canary", stand_in("text").alias("stand_in")
     )
     texts = first_deliveries(submitted, "received_at", settings)
     messages = log.select("request_id", "instance_id", "ts", "message").dropna(subset="message")
     lines = first_deliveries(messages, "ts", settings)
-    echoed = (lines["request_id"] == texts["request_id"]) & _echoes_text()
+    same_request = lines["request_id"] == texts["request_id"]
+    echoed = same_request & echoes(F.col("message"), F.col("stand_in"))
     if settings.horizon is not None:
         reach, received = F.expr(f"INTERVAL {settings.horizon}"), F.col("received_at_event")
         echoed &= (F.col("ts_event") >= received - reach) & (F.col("ts_event") <= received + reach)
@@ -92,15 +93,6 @@ def _matched_leaks(requests: DataFrame, log: DataFrame, settings: StreamSettings
     )
 
 
-def _echoes_text() -> Column:
-    """Whether some stretch of the `message` has the length and the digest of the text."""
-    message, length = F.col("message").cast("binary"), F.col("text_bytes")
-    starts = F.sequence(F.lit(1), F.greatest(F.octet_length("message") - length + 1, F.lit(1)))
-    return F.exists(
-        starts, lambda start: digest(F.substring(message, start, length)) == F.col("text_digest")
-    )
-
-
 def _add_up_leaks(alerts: DataFrame) -> DataFrame:
     totals = named(
         leaks=F.sum("leaks"),
