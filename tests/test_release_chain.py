@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,6 +15,7 @@ from textgate import InputError
 from textgate.model.bundle import load_bundle, restore_bundle
 from textgate.model.registry import ModelRegistry
 from textgate.model.run_log import RunLog, Tracking
+from textgate.operators import benchmarks
 from textgate.plans.export import track_run
 from textgate.plans.optimization import optimize_and_benchmark
 from textgate.plans.training import TrainingRun, train_and_evaluate
@@ -35,10 +35,14 @@ def trained(corpus, tmp_path_factory):
     return train_and_evaluate(corpus, tmp_path_factory.mktemp("runs"), RUN, settings=SMALL_FOREST)
 
 
-def timings(spark, **latencies):
-    series = product(("in_process", "http"), ({"original": 100} | latencies).items(), range(1, 25))
-    rows = [(1, RUN, harness, name, call, 0, "m", 1, us) for harness, (name, us), call in series]
-    return table(spark, "bench_timings", rows)
+def timings(spark, session=1, **latencies):
+    rows = [
+        (session, RUN, harness, variant, call + 1, 0, "m", 1, latency)
+        for harness, calls in (("in_process", 520), ("http", 220))
+        for variant, latency in ({"original": 100} | latencies).items()
+        for call in range(calls)
+    ]
+    return table(spark, "candidate_timings", rows)
 
 
 def optimize(trained, corpus, given, folder):
@@ -46,23 +50,47 @@ def optimize(trained, corpus, given, folder):
     return sorted(optimize_and_benchmark(trained, corpus, given, log, folder / "out").collect())
 
 
-def test_a_faster_export_is_accepted_without_pruning(spark, trained, corpus, tmp_path):
-    (verdict,) = optimize(trained, corpus, timings(spark, exported=95), tmp_path)
-    assert verdict.nodes == load_bundle(spark, trained.bundle).nodes
-    assert verdict.macro_f1 == trained.quality.model_f1
-    assert (verdict.variant, *verdict[4:]) == ("exported", 0, 2, 0.95, 0.95, *[True] * 4)
-
-
-def test_an_export_that_is_no_faster_is_pruned(spark, trained, corpus, tmp_path):
-    exported, pruned = optimize(trained, corpus, timings(spark, exported=96, pruned=50), tmp_path)
-    assert exported[-4:] == (True, True, False, False)
-    assert pruned.passed and pruned.median_ratio == 0.5 and pruned.nodes < exported.nodes
-
-
-def test_another_runs_timings_prove_nothing(spark, trained, corpus, tmp_path):
-    others = timings(spark, exported=50, pruned=50).withColumn("run_id", F.lit(RUN + 1))
-    verdicts = optimize(trained, corpus, others, tmp_path)
-    assert [(row.timed_harnesses, row.passed) for row in verdicts] == [(0, False)] * 2
+def test_neither_a_faster_nor_an_untimed_export_is_pruned(spark, trained, corpus, tmp_path):
+    given = timings(spark, exported=95, pruned=50).union(timings(spark, 2, pruned=50))
+    faster, untimed = optimize(trained, corpus, given, tmp_path)
+    assert faster.nodes == load_bundle(spark, trained.bundle).nodes
+    assert faster.model_f1 == trained.quality.model_f1
+    assert (*faster[:3], *faster[6:]) == (1, RUN, "exported", True, True, "faster", True, True)
+    assert (*untimed[:3], *untimed[8:]) == (2, RUN, "exported", "untimed", False, False)
+    assert "pruned" not in (tmp_path / "out" / "variants.json").read_text()
+
+
+def test_a_pruned_model_is_tried_where_the_export_gains_nothing(spark, trained, corpus, tmp_path):
+    given = timings(spark, exported=96, pruned=50).union(timings(spark, 2, exported=90, pruned=50))
+    exported, pruned, later = optimize(trained, corpus, given, tmp_path)
+    assert exported[6:] == (True, True, "no_gain", True, False)
+    assert pruned.passed and pruned.nodes < exported.nodes == later.nodes
+    latencies = spark.read.parquet(str(tmp_path / "out" / "latencies")).where("harness = 'http'")
+    assert [row.median_us for row in sorted(latencies.collect())] == [96, 100, 50, 90, 100]
+    assert_holds_no_text(tmp_path / "out", corpus)
+
+
+def test_each_session_is_judged_by_both_harnesses_and_the_protocol(spark):
+    gaps = {
+        1: "false",
+        2: "variant = 'exported' AND harness = 'http'",
+        3: "variant = 'original' AND harness = 'http' AND call_no > 20",
+        4: "variant = 'original' AND call_no = 300",
+        5: "variant = 'pruned' AND call_no = 3",
+    }
+    given = timings(spark, exported=90, pruned=99)
+    for session, gap in gaps.items():
+        given = given.union(timings(spark, session, exported=90, pruned=99).where(f"NOT ({gap})"))
+    gate = benchmarks.latency_gate(benchmarks.latency_summary(given))
+    protocol = benchmarks.check_protocol(given)
+    judged = sorted(benchmarks.judge_sessions(gate, protocol, ["exported", "pruned"]).collect())
+    assert [exported[3:] + pruned[3:] for exported, pruned in zip(judged[::2], judged[1::2])] == [
+        ("faster", True, "no_gain", True),
+        ("untimed", False, "no_gain", True),
+        ("untimed", False, "untimed", False),
+        ("faster", False, "no_gain", False),
+        ("faster", True, "no_gain", False),
+    ]
 
 
 def test_a_run_needs_its_own_folder_and_corpus(spark, trained, corpus, tmp_path):
@@ -114,7 +142,7 @@ def test_train_optimize_promote_and_score_chain(spark, corpus, tmp_path):
 
     assert command(spark, "train", *run, "--forest", '{"trees": 8, "feature_share": 0.5}') == 0
     assert command(spark, "optimize", *run) == 1
-    put("bench_timings", timings(spark, exported=100, pruned=80))
+    put("candidate_timings", timings(spark, exported=100, pruned=80))
     assert command(spark, "optimize", *run) == 0
     assert command(spark, "promote", *data, *registry, "--runs", tmp_path / "runs") == 0
     assert command(spark, "score", *data, *registry, "--out", tmp_path / "scores") == 0

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from textgate.functions.logic import all_of, holds, named, translate
+from textgate.functions.logic import all_of, as_rows, holds, named, translate
 from textgate.operators.ordering import exact_quantiles
 
-SITTING = ("session_id", "run_id", "harness")
+SESSION = ("session_id", "run_id")
+SITTING = (*SESSION, "harness")
 SERIES = (*SITTING, "variant")
 ORIGINAL = "original"
+UNTIMED, FASTER, NO_GAIN = "untimed", "faster", "no_gain"
 
 # The benchmark protocol: warm-up calls, measured calls by harness, and the accepted changes.
 WARMUP_CALLS = 20
@@ -70,6 +74,31 @@ def check_protocol(timings: DataFrame) -> DataFrame:
     )
 
 
+def judge_sessions(gate: DataFrame, protocol: DataFrame, variants: Sequence[str]) -> DataFrame:
+    """What each session shows about each variant, from its `latency_gate` and `check_protocol`.
+
+    A variant is `untimed` unless both it and the original were measured under every harness. It is
+    `faster` if it passes the gate under all of them, and otherwise shows `no_gain`.
+
+    Returns:
+        session_id, run_id, variant, latency, and protocol_ok: whether it and the original kept the
+        protocol under every harness.
+    """
+
+    def under_all(variant: str, condition: Column) -> Column:
+        is_own = (F.col("variant") == variant) & F.col("harness").isin(*MEASURED_CALLS)
+        return F.count_if(is_own & condition) == len(MEASURED_CALLS)
+
+    def verdict(variant: str) -> dict[str, object]:
+        timed = under_all(variant, F.col("base_median_us").isNotNull())
+        latency = F.when(under_all(variant, F.col("passed")), FASTER).when(timed, NO_GAIN)
+        kept = under_all(variant, F.col("kept")) & under_all(ORIGINAL, F.col("kept"))
+        return {"variant": variant, "latency": latency.otherwise(UNTIMED), "protocol_ok": kept}
+
+    series = protocol.select(*SERIES, F.col("passed").alias("kept")).join(gate, [*SERIES], "left")
+    return series.groupBy(*SESSION).agg(as_rows(map(verdict, variants)))
+
+
 def _of_original(column: str, among: WindowSpec) -> Column:
     return F.max(F.when(F.col("variant") == ORIGINAL, F.col(column))).over(among)
 

@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textgate.corpus import COMPLAINTS, TEST, TRAIN, VALIDATION, CorpusSpec
+from textgate.functions.logic import all_of
 from textgate.model.bundle import load_bundle, save_bundle
 from textgate.model.classifier import ForestSettings, TextClassifier, TrainingSet, training_set
 from textgate.model.run_log import RunLog
-from textgate.operators.evaluation import NATIVE, overall_metrics, prediction_parity
-from textgate.operators.release import latency_verdicts
+from textgate.operators import benchmarks
+from textgate.operators.benchmarks import FASTER, NO_GAIN, ORIGINAL, SESSION
+from textgate.operators.evaluation import EXPORTED, NATIVE, overall_metrics, prediction_parity
 from textgate.plans.export import Export, Model, export_run, export_variant, log_run
 from textgate.plans.training import Quality, TrainingRun, predict_split, split_rows
-from textgate.session import concurrently
+from textgate.session import concurrently, side_by_side
 from textgate.sources.reports import ReportFolder
+from textgate.sources.scratch import Stored, materialize
 from textgate.sources.tables import literal_table
 
 PRUNED = "pruned"
@@ -27,11 +30,9 @@ PRUNING_STRENGTHS = {1: 0.25, 2: 0.5, 3: 0.75}
 CANDIDATE_SCHEMA = """
     candidate int, nodes bigint, validation_records bigint, validation_f1 double, chosen boolean,
     test_f1 double, baseline_f1 double"""
-VERDICT_SCHEMA = """
-    variant string, nodes bigint, macro_f1 double, baseline_f1 double, mismatches bigint,
-    timed_harnesses bigint, median_ratio double, p95_ratio double,
-    quality_ok boolean, parity_ok boolean, latency_ok boolean, passed boolean"""
-UNTIMED = Row(harnesses=0, median_ratio=None, p95_ratio=None, passed=False)
+VARIANT_SCHEMA = """
+    variant string, nodes bigint, model_f1 double, baseline_f1 double, quality_ok boolean,
+    parity_ok boolean"""
 
 
 @dataclass(frozen=True)
@@ -97,50 +98,68 @@ def optimize_and_benchmark(
 ) -> DataFrame:
     """Export a trained run's model and put it through the quality, parity and latency gates.
 
-    If the export is sound but not shown to be faster, a pruned forest is chosen on the run's own
-    validation rows and goes through the same gates. The run is logged with the last model tried.
+    `timings` holds the sessions in which the serving benchmark has timed this model, and each is
+    judged alone. Where one shows no gain for the export, a pruned forest goes through the same
+    gates. It is chosen once, on the run's validation rows. Missing timings cause no pruning.
+    Exports stay in the run's folder, so run this once to get them, benchmark them, and run it
+    again. The run is logged with the last model that its latest session tried.
 
-    Latency is judged from the run's latest sitting in `timings`, a `bench_timings` table that the
-    serving benchmark fills. A variant without timings fails. Exports stay in the run's folder, so
-    run this once to get them, benchmark them, and run it again.
+    Writes `variants.json` with settings and file hashes, `latencies` with the medians and p95s, and
+    `verdicts`.
 
-    Writes and returns `verdicts`, with one row per variant tried.
+    Returns:
+        The `verdicts`, one row per session and variant tried.
     """
     spark = corpus.sparkSession
     reports = ReportFolder.create(spark, output_dir)
     dataset = run.dataset(corpus, spec)
-    timed = latency_verdicts(timings.where(F.col("run_id") == run.run_id))
-    exports = [export_run(run, dataset, spec)]
-    verdicts = [_verdict(exports[0], run, timed, spec)]
-    if verdicts[0].quality_ok and verdicts[0].parity_ok and not verdicts[0].latency_ok:
+    exported, tried = side_by_side(
+        spark, lambda: export_run(run, dataset, spec), lambda: _judge_latency(timings, reports)
+    )
+    exports = [exported]
+    if tried.totals["pruned"]:
         pruned = export_variant(run, dataset, PRUNED, lambda: _prune_run(run, dataset, spec), spec)
         exports.append(pruned)
-        verdicts.append(_verdict(pruned, run, timed, spec))
-    log_run(log, run, *exports)
-    return reports.write("verdicts", literal_table(spark, verdicts, VERDICT_SCHEMA))
+    log_run(log, run, *(exports if tried.totals["latest"] == PRUNED else [exported]))
+    described = {one.variant: {"settings": one.settings} | asdict(one.bundle) for one in exports}
+    reports.write_record("variants", {"run_id": run.run_id} | described)
+
+    figures = concurrently(spark, lambda export: _figures(export, run, spec), exports)
+    variants = literal_table(spark, figures, VARIANT_SCHEMA)
+    is_sound = all_of(map(F.col, ("quality_ok", "parity_ok", "protocol_ok")))
+    passed = (is_sound & (F.col("latency") == FASTER)).alias("passed")
+    verdicts = tried.frame.join(F.broadcast(variants), "variant")
+    return reports.write(
+        "verdicts", verdicts.select(*SESSION, *variants.columns, "latency", "protocol_ok", passed)
+    )
+
+
+def _judge_latency(timings: DataFrame, reports: ReportFolder) -> Stored:
+    """The rows of `judge_sessions` for the variants that each session tries. Writes `latencies`."""
+    summary = materialize(benchmarks.latency_summary(timings), "latencies").frame
+    gate, protocol = benchmarks.latency_gate(summary), benchmarks.check_protocol(timings)
+    is_export, session = F.col("variant") == EXPORTED, Window.partitionBy(*SESSION)
+    gains_nothing = F.bool_or(is_export & (F.col("latency") == NO_GAIN)).over(session)
+    judged = benchmarks.judge_sessions(gate, protocol, [EXPORTED, PRUNED])
+    tried = materialize(
+        judged.withColumn("tried", is_export | gains_nothing).where("tried"),
+        "sessions",
+        pruned=F.count_if(~is_export),
+        latest=F.max_by("variant", F.struct("session_id", ~is_export)),
+    )
+    marked = summary.join(tried.frame, [*SESSION, "variant"], "left")
+    shown = marked.where(F.col("tried") | (F.col("variant") == ORIGINAL))
+    reports.write("latencies", shown.select(summary.columns))
+    return tried
 
 
-def _verdict(export: Export, run: TrainingRun, timed: DataFrame, spec: CorpusSpec) -> Row:
-    """An export's row of `VERDICT_SCHEMA`."""
+def _figures(export: Export, run: TrainingRun, spec: CorpusSpec) -> tuple:
+    """An export's row of `VARIANT_SCHEMA`."""
     tested = export.predictions.where((F.col("runtime") == NATIVE) & (F.col("held_out") == TEST))
     labels = run.predictions.select(spec.position, spec.label)
     quality = Quality.measure(tested.join(labels, spec.position), run.baseline_class, spec)
-    parity = prediction_parity(export.predictions, spec).first() or Row(mismatches=0, passed=False)
-    latency = timed.where(F.col("variant") == export.variant).first() or UNTIMED
-    return Row(
-        variant=export.variant,
-        nodes=export.nodes,
-        macro_f1=quality.model_f1,
-        baseline_f1=quality.baseline_f1,
-        mismatches=parity.mismatches,
-        timed_harnesses=latency.harnesses,
-        median_ratio=latency.median_ratio,
-        p95_ratio=latency.p95_ratio,
-        quality_ok=quality.passed,
-        parity_ok=parity.passed,
-        latency_ok=latency.passed,
-        passed=quality.passed and parity.passed and latency.passed,
-    )
+    parity_ok = prediction_parity(export.predictions, spec).where(~F.col("passed")).isEmpty()
+    return export.variant, export.nodes, *asdict(quality).values(), parity_ok
 
 
 def _prune_run(run: TrainingRun, dataset: DataFrame, spec: CorpusSpec) -> Model:

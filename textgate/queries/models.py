@@ -44,13 +44,11 @@ def select_complexity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def optimize_and_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality, parity and latency verdicts of a new run's export, and of its pruned model.
-
-    No benchmark has timed a run that was only just trained, so neither passes on latency yet.
-    """
-    corpus, timings = read_corpus(spark, data_dir), read_table(spark, data_dir, "bench_timings")
-    run, log = _new_run(spark, data_dir), RunLog(spark, scratch_path(spark, "run-log"))
-    output = scratch_path(spark, "verdicts")
+    """A new model's quality, parity and latency verdicts in each session that has timed it."""
+    corpus, timings = read_corpus(spark, data_dir), read_table(spark, data_dir, "candidate_timings")
+    run_id = timings.agg(F.coalesce(F.max("run_id"), F.lit(RUN_ID))).first()[0]
+    run = training.train_and_evaluate(corpus, scratch_path(spark, "runs"), run_id)
+    log, output = RunLog(spark, scratch_path(spark, "run-log")), run.folder.path("optimization")
     return optimization.optimize_and_benchmark(run, corpus, timings, log, output)
 
 
