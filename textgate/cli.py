@@ -8,6 +8,7 @@ import json
 import sys
 from collections.abc import Callable, Sequence
 from contextlib import suppress
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from textgate.plans import (
     audit,
     export,
     ingest,
+    intake,
     optimization,
     preparation,
     promotion,
@@ -36,6 +38,7 @@ from textgate.plans.lifecycle import Lifecycle
 from textgate.queries.catalog import all_queries
 from textgate.session import build_session
 from textgate.sources import files
+from textgate.sources.corpus_versions import CorpusVersions
 from textgate.sources.reports import ReportFolder
 from textgate.sources.scratch import clear_scratch
 from textgate.sources.tables import read_corpus, read_table, read_tables, stream_table
@@ -69,6 +72,15 @@ def run_validate(spark: SparkSession, data: str, out: str, spec: CorpusSpec) ->
     result.raise_if_failed()
 
 
+def run_ingest(spark: SparkSession, data: str, out: str, versions: str, spec: CorpusSpec) -> None:
+    """Merge the new records of the sound deliveries into the next version of the corpus."""
+    stored, pointers = read_tables(spark, data, "stored_files", "file_pointers")
+    corpus = CorpusVersions(spark, versions)
+    intake.start_versions(corpus, read_corpus(spark, data), spec)
+    _show(intake.ingest_deliveries(stored, pointers, corpus, out, spec).groupBy("status").count())
+    print(f"The newest version is {corpus.latest()}")
+
+
 def run_split(
     spark: SparkSession, data: str, out: str, spec: CorpusSpec, approximate: bool
 ) -> None:
@@ -114,14 +126,17 @@ def run_train(
 def run_optimize(spark: SparkSession, data: str, out: str, run_id: int, spec: CorpusSpec) -> None:
     """Judge a trained run's export by the logged timings, and prune it if it is no faster."""
     trained = training.TrainingRun.open(spark, out, run_id)
-    corpus, timings = read_corpus(spark, data), read_table(spark, data, "bench_timings")
+    corpus, timings = read_corpus(spark, data), _timings(spark, data)
     report = trained.folder.path(files.unique_name("optimization"))
     verdicts = optimization.optimize_and_benchmark(
-        trained, corpus, timings, _run_log(spark, out), report, spec
+        trained, corpus, timings.where(timings.run_id == run_id), _run_log(spark, out), report, spec
     )
     _show(verdicts)
-    if verdicts.where("passed").isEmpty():
-        raise GateFailed("No variant passed the quality, parity and latency gates")
+    latest = verdicts.orderBy(F.desc("session_id"), F.desc("passed")).first()
+    if latest is None:
+        raise GateFailed("The export has not been timed yet")
+    if not latest.passed:
+        raise GateFailed(f"No variant passed every gate in session {latest.session_id}")
 
 
 def run_promote(
@@ -132,8 +147,7 @@ def run_promote(
     if runs is not None:
         files.require_input(spark, runs)
         logged = _run_log(spark, runs).added_to(logged)
-    timings = read_table(spark, data, "bench_timings")
-    gates = export.judge_runs(logged, timings, read_corpus(spark, data), spec)
+    gates = export.judge_runs(logged, _timings(spark, data), read_corpus(spark, data), spec)
     versions = ModelRegistry(spark, registry)
     versions.import_versions(read_table(spark, data, "model_versions"))
     merged = promotion.register_and_promote(versions, logged.training_runs, gates)
@@ -144,6 +158,13 @@ def _run_log(spark: SparkSession, runs: str) -> RunLog:
     return RunLog(spark, files.join(runs, "log"))
 
 
+def _timings(spark: SparkSession, data: str) -> DataFrame:
+    """The timed calls of earlier runs and, if it has any yet, those of the candidate."""
+    has_candidate = files.exists(spark, files.join(data, "candidate_timings.parquet"))
+    names = ["bench_timings", "candidate_timings"] if has_candidate else ["bench_timings"]
+    return reduce(DataFrame.union, read_tables(spark, data, *names))
+
+
 def run_lifecycle(
     spark: SparkSession,
     csv: str,
@@ -204,6 +225,7 @@ COMMANDS: dict[str, Callable[..., None]] = {
     "profile": run_profile,
     "audit": run_audit,
     "validate": run_validate,
+    "ingest": run_ingest,
     "split": run_split,
     "resplit": run_resplit,
     "check-split": run_check_split,
@@ -236,6 +258,7 @@ OPTIONS = {
     "data": {"required": True, "help": "the folder of the Parquet tables"},
     "out": {"required": True, "help": "the output folder"},
     "registry": {"required": True, "help": "the folder of the model registry"},
+    "versions": {"required": True, "help": "the folder of the corpus versions"},
     "run_id": {"required": True, "type": int, "help": "the number of the run"},
     "spec": {"type": corpus_spec, "default": COMPLAINTS, "help": 'column roles: {"text": "body"}'},
     "forest": {"type": forest_settings, "default": "{}", "help": 'model settings: {"trees": 100}'},

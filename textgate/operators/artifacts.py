@@ -25,14 +25,19 @@ def current_pointers(pointers: DataFrame) -> DataFrame:
     return pointers.groupBy("path").agg(latest.alias("latest")).select("path", "latest.*")
 
 
-def file_checksums(stored: DataFrame) -> DataFrame:
-    """`path`, `size` and `md5` of each file, so that no content needs to enter a shuffle."""
+def file_checksums(stored: DataFrame, *facts: Column) -> DataFrame:
+    """Each file's `path`, `size`, `md5` and further facts, so that no content is shuffled."""
     size = F.octet_length("content").cast("long")
-    return stored.select("path", *named(size=size, md5=F.md5("content")))
+    return stored.select("path", *named(size=size, md5=F.md5("content")), *facts)
 
 
 def verify_checksums(stored: DataFrame, pointers: DataFrame) -> DataFrame:
     """Compare each file with its current pointer. `status` is `ok` or the first fault found."""
+    return compare_checksums(file_checksums(stored), pointers)
+
+
+def compare_checksums(checksums: DataFrame, pointers: DataFrame) -> DataFrame:
+    """`verify_checksums` for a table of `file_checksums`, whose further columns are kept."""
     expected = current_pointers(pointers).select(
         "path",
         *named(expected_size=F.col("size"), expected_md5=F.lower("md5"), tracked=F.lit(True)),
@@ -45,7 +50,7 @@ def verify_checksums(stored: DataFrame, pointers: DataFrame) -> DataFrame:
         .when(F.col("md5") != F.col("expected_md5"), "md5_mismatch")
         .otherwise("ok")
     )
-    compared = file_checksums(stored).join(expected, "path", "full")
+    compared = checksums.join(expected, "path", "full")
     return compared.withColumn("status", status).drop("tracked")
 
 

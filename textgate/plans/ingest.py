@@ -13,7 +13,7 @@ from textgate.operators.artifacts import mark_verified
 from textgate.operators.profile import describe_columns, working_view
 from textgate.session import spread
 from textgate.sources.corpus_csv import read_corpus_csv
-from textgate.sources.deliveries import csv_header, csv_records, jsonl_records
+from textgate.sources.deliveries import CSV, JSONL, csv_records, has_csv_columns, jsonl_records
 from textgate.sources.reports import ReportFolder
 from textgate.sources.scratch import materialize, store
 from textgate.sources.tables import PUBLISHED_COLUMNS
@@ -48,8 +48,8 @@ def load_csv_deliveries(
     Writes `records` and `skipped_files`, and returns the records.
     """
     reports = ReportFolder.create(stored.sparkSession, output_dir)
-    complete = F.size(F.array_except(F.lit([spec.text, spec.label]), csv_header())) == 0
-    accepted = _accepted_files(stored, pointers, ".csv", reports, complete)
+    complete = has_csv_columns(spec.text, spec.label)
+    accepted = _accepted_files(stored, pointers, CSV, reports, complete)
     return reports.write("records", csv_records(accepted, columns))
 
 
@@ -64,7 +64,7 @@ def load_jsonl_deliveries(
     Writes `records`, `broken_lines` and `skipped_files`, and returns good and broken lines alike.
     """
     reports = ReportFolder.create(stored.sparkSession, output_dir)
-    accepted = _accepted_files(stored, pointers, ".jsonl", reports)
+    accepted = _accepted_files(stored, pointers, JSONL, reports)
     lines = materialize(jsonl_records(accepted, columns), "lines").frame
     reports.write_all(
         {

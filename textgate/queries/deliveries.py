@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from textgate.operators import artifacts
 from textgate.operators.data_gate import corpus_checks, gate_report
-from textgate.plans import ingest, preparation
+from textgate.plans import ingest, intake, preparation
 from textgate.queries.sql_parts import CLASSES, IS_VALID, has_content
+from textgate.sources.corpus_versions import CorpusVersions
 from textgate.sources.deliveries import check_headers
 from textgate.sources.scratch import scratch_path
 from textgate.sources.tables import PUBLISHED_COLUMNS, read_corpus, read_table, read_tables
@@ -31,6 +32,14 @@ def jsonl_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.load_jsonl_deliveries(stored, pointers, scratch_path(spark, "jsonl"), columns)
 
 
+def ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each admitted record when the deliveries are merged into the corpus."""
+    stored, pointers = read_tables(spark, data_dir, "stored_files", "file_pointers")
+    versions = CorpusVersions(spark, scratch_path(spark, "corpus"))
+    intake.start_versions(versions, read_corpus(spark, data_dir))
+    return intake.ingest_deliveries(stored, pointers, versions, scratch_path(spark, "intake"))
+
+
 def file_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header of each CSV delivery against the published columns."""
     return check_headers(read_table(spark, data_dir, "stored_files"))

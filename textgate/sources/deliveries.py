@@ -17,6 +17,7 @@ from textgate.functions.text import has_content
 from textgate.sources import files
 from textgate.sources.tables import PUBLISHED_COLUMNS
 
+CSV, JSONL = ".csv", ".jsonl"
 BYTE_ORDER_MARK = "\ufeff"
 # Quantifiers are possessive: a field of any length is matched without backtracking or recursion.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -49,6 +50,11 @@ def csv_header() -> Column:
     return F.transform(_fields(first_record), _unquote)
 
 
+def has_csv_columns(*names: str) -> Column:
+    """Whether the header of a CSV `content` has all these names."""
+    return F.size(F.array_except(F.lit(list(names)), csv_header())) == 0
+
+
 def first_line_names() -> Column:
     """The comma-separated names on the first line of a `content`, whatever bytes follow."""
     line = F.substring_index(F.col("content").cast("string"), "\n", 1)
@@ -71,7 +77,7 @@ def check_headers(
     has_text, has_label = (F.array_contains("names", name) for name in (spec.text, spec.label))
     unexpected = F.filter("names", lambda name: ~name.isin(*expected))
     return (
-        stored.where(F.col("path").endswith(".csv"))
+        stored.where(F.col("path").endswith(CSV))
         .select("path", first_line_names().alias("names"))
         .select(
             "path",
@@ -91,6 +97,10 @@ def csv_records(stored: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     Columns are found by name in each file's own header. An unquoted empty field, an absent column
     and an unreadable number are null; a quoted empty field is empty text. Empty lines are skipped.
     """
+    return _numbered_csv_records(stored, columns).drop("record_no")
+
+
+def _numbered_csv_records(stored: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     places = [F.array_position("names", name).cast("int") - 1 for name in columns]
     values = (
         _typed(_unquote(F.get("fields", F.col("places")[index])), kind).alias(name)
@@ -102,8 +112,8 @@ def csv_records(stored: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         .withColumn("places", F.array(*places))
         .select("path", "places", F.posexplode(records).alias("number", "record"))
         .where(F.col("number") > 0)
-        .select("path", "places", _fields(F.col("record")).alias("fields"))
-        .select("path", *values)
+        .select("path", "places", "number", _fields(F.col("record")).alias("fields"))
+        .select("path", F.col("number").cast("long").alias("record_no"), *values)
     )
 
 
@@ -116,6 +126,22 @@ def jsonl_records(stored: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     Returns:
         path, line_no (from 1, counting blank lines), malformed and the declared columns.
     """
+    return _parse_lines(stored, F.split(_decoded(), "\n"), columns)
+
+
+def numbered_records(stored: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The `csv_records` and `jsonl_records` of files of both kinds, told apart by their suffix.
+
+    Returns:
+        path, record_no (from 1, without header and blank lines), malformed and the columns.
+    """
+    csv_files, jsonl_files = (stored.where(F.col("path").endswith(end)) for end in (CSV, JSONL))
+    lines = _parse_lines(jsonl_files, F.filter(F.split(_decoded(), "\n"), has_content), columns)
+    rows = _numbered_csv_records(csv_files, columns).withColumn("malformed", F.lit(False))
+    return lines.withColumnRenamed("line_no", "record_no").unionByName(rows)
+
+
+def _parse_lines(stored: DataFrame, lines: Column, columns: Mapping[str, str]) -> DataFrame:
     # Spark stops after a line's first value. Nesting the line in an object that must end with the
     # line's own hash exposes anything that follows it.
     seal = F.md5("line")
@@ -130,7 +156,7 @@ def jsonl_records(stored: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         return F.when(fits, F.try_variant_get(found, "$", kind)).alias(name)
 
     return (
-        stored.select("path", F.posexplode(F.split(_decoded(), "\n")).alias("number", "line"))
+        stored.select("path", F.posexplode(lines).alias("number", "line"))
         .where(has_content("line"))
         .withColumn("parsed", parsed)
         .withColumn("item", F.when(is_one_value, F.get("parsed.items", 0)))
