@@ -29,6 +29,31 @@ def layout(lengths, settings=SMALL):
     return [(window.context_size, [piece.length for piece in window.pieces]) for window in windows]
 
 
+def plain_layout(lengths, sizes=SMALL.context_sizes):
+    """The same rules, followed by searching a plain list."""
+    waiting, windows = sorted(lengths, reverse=True), []
+    for shorter, size in reversed(list(pairwise((0, *sizes)))):
+        while waiting and max(waiting) > shorter:
+            window = []
+            for floor in (shorter, 0):
+                while fitting := [n for n in waiting if floor < n <= size - sum(window)]:
+                    room = size - sum(window)
+                    paired = [n for n in fitting if waiting.count(room - n) > (2 * n == room)]
+                    window.append(max(fitting if room in fitting or not paired else paired))
+                    waiting.remove(window[-1])
+            if waiting and (room := size - sum(window)):
+                waiting[waiting.index(min(waiting))] -= room
+                window.append(room)
+            windows.append((size if sum(window) == size else sizes[-1], window))
+    return windows
+
+
+@repeatable
+@given(st.lists(st.integers(1, 256) | st.integers(1, 20), min_size=1))
+def test_tiers_and_gaps_are_filled_as_by_a_plain_packer(lengths):
+    assert sorted(layout(lengths)) == sorted(plain_layout(lengths))
+
+
 def test_documents_go_to_their_tier_and_shorter_ones_fill_its_gaps():
     assert layout([200, 150, 106, 56, 50, 14, 9, 7]) == [
         (256, [200, 56]),

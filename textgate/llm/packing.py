@@ -213,7 +213,8 @@ class _Pool:
 
     def _longer_of_exact_pair(self, room: int) -> int:
         present = np.frombuffer(self._present, bool, room + 1)
-        return (present & present[::-1]).tobytes().rfind(True)
+        longer = (present & present[::-1]).tobytes().rfind(True)
+        return -1 if 2 * longer == room and len(self._by_length[longer]) < 2 else longer
 
     def _put(self, piece: Piece) -> None:
         self._by_length[piece.length].append(piece)
