@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property
-from typing import NamedTuple
+from threading import RLock
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -87,6 +88,16 @@ class Effort(NamedTuple):
     scored: Accumulator
 
 
+class _FittedOnce(cached_property):
+    """A cached property of a space, for which searches that run side by side wait in turn."""
+
+    def __get__(self, space: TextSpace | None, owner: type | None = None) -> Any:
+        if space is None:
+            return self
+        with space.fitting:
+            return super().__get__(space, owner)
+
+
 @dataclass(frozen=True)
 class TextSpace:
     """A corpus prepared for similarity search. Build it with `fit_text_space`.
@@ -100,6 +111,7 @@ class TextSpace:
         common: IDF by gram hash of the most frequent grams.
         limits: Sizes of tasks and broadcasts.
         effort: What has been compared so far.
+        fitting: Held while a part that only some searches need is fitted.
     """
 
     corpus: DataFrame
@@ -108,6 +120,7 @@ class TextSpace:
     common: Broadcast
     limits: SearchLimits
     effort: Effort
+    fitting: RLock = field(default_factory=RLock, repr=False)
 
     @property
     def mean_length(self) -> float:
@@ -119,7 +132,7 @@ class TextSpace:
         """Whether there are too many texts to simply compare them all."""
         return self.texts.totals["size"] > self.limits.unscreened
 
-    @cached_property
+    @_FittedOnce
     def pools(self) -> Broadcast:
         """The `Pools` of the common grams, drawn from the commonest words when first needed."""
         word = F.explode(F.array_distinct(F.split("text", " "))).alias("word")
@@ -130,7 +143,7 @@ class TextSpace:
         pools = find_pools(head["word"].combine_chunks(), head["df"].to_numpy(), self.common.value)
         return self.corpus.sparkSession.sparkContext.broadcast(pools)
 
-    @cached_property
+    @_FittedOnce
     def pooled_sample(self) -> Vectors:
         """The pooled vectors of a repeatable sample of the texts."""
         one_in = max(1, self.texts.totals["size"] // SAMPLE_CHARACTERS)
@@ -138,7 +151,7 @@ class TextSpace:
         sample = self.texts.frame.where(is_drawn).toArrow()
         return pooled(vectorize(sample, self.common.value), self.pools.value)
 
-    @cached_property
+    @_FittedOnce
     def cells(self) -> np.ndarray:
         """The cell that stands in for the postings of each common pool."""
         common = self.pools.value.count_above(COMMON_POOL_SHARE * self.texts.rows)
