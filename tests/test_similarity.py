@@ -141,8 +141,12 @@ def test_a_histogram_is_exact_and_scores_fewer_pairs_than_the_neighbors(pooled_s
     assert scored.value - start < 0.75 * for_neighbors
 
 
-@pytest.mark.parametrize("texts", [["a", "b"], ["a b", "a c"]], ids=["no grams", "one pair"])
-def test_the_indexes_take_a_corpus_of_next_to_nothing(spark, texts):
+@pytest.mark.parametrize(
+    "texts",
+    [["a", "b"], ["a b", "a c"], ["a", *(f"a b {chr(0x4E00 + n)}" for n in range(80))]],
+    ids=["no grams", "one pair", "all partners tie"],
+)
+def test_the_indexes_take_a_degenerate_corpus(spark, texts):
     space = fit_text_space(corpus_of(spark, texts), limits=TIGHT)
     truth = Similarities(dict(enumerate(texts)))
     assert dict(neighbors.nearest_similarity(space).collect()) == pytest.approx(truth.nearest())

@@ -119,6 +119,7 @@ class Shortlists:
             own = np.arange(bars.size)
             self._merge(rows, own, cutoffs.ravel(), own + rows.start)
             above &= bounds > cutoffs
+            np.put_along_axis(above, bounds.argmax(axis, keepdims=True), True, axis)
         cells = _true_places(above)
         places = np.divmod(cells, bounds.shape[1])
         self._merge(rows, places[1 - axis], bounds.ravel()[cells], places[axis] + partners.start)
