@@ -39,7 +39,7 @@ class Groups:
         members: `group`, `doc`, `size` and whatever the comparison reads.
         size: The sum of `size`.
         is_single: Whether all members are known to form one group.
-        largest: A size that no group is known to exceed.
+        largest: A bound on the size of any one group.
     """
 
     members: DataFrame
