@@ -1,7 +1,7 @@
 """What one task does with one tile of texts.
 
-Each comparison reduces the tile as far as its purpose allows: all but `pairs` return at most
-one row per text, however many of the texts are alike.
+Each comparison reduces the tile as far as its purpose allows: all but `pairs` and `triage` return
+at most one row per text, however many of the texts are alike.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from textgate.kernels.pools import Pools, pooled
 from textgate.kernels.products import BlockProducts, pair_products
 from textgate.kernels.signatures import (
     TOLERANCE,
+    Projections,
     allowed_loss,
     decode_projections,
     decode_sketches,
@@ -29,6 +30,8 @@ from textgate.kernels.vectors import vectorize
 
 # A tile either compares its texts among themselves, or a left block with a right block.
 WITHIN, LEFT, RIGHT = 0, 1, 2
+# How a text stands in its bucket. Two texts of the bucket's only crowd need no comparing.
+OUTSIDER, AMONG_CROWDS, IN_ONLY_CROWD = 0, 1, 2
 # Rows compared at a time: many in one large group, few in a pack of small ones.
 STRIP_ROWS, PACK_STRIP_ROWS = 768, 96
 COMPARED_DECIMALS = 9
@@ -165,6 +168,40 @@ def screen_projections(table: pa.Table, floor: float) -> Iterator[pa.Table]:
     yield _candidate_links(tile, decode_projections(tile.table["projection"]), floor)
 
 
+def triage(
+    table: pa.Table, floor: float, threshold: float, ceiling: float, count: Callable[[int], None]
+) -> Iterator[pa.Table]:
+    """Sort the pairs of texts from different components by the cosine of their projections.
+
+    From `ceiling` up they are `likely`, and spanning links stand for them. From `floor` up they are
+    listed, with the longer text on the left. One link is enough to join a crowd, so a text is
+    listed only with the member that looks closest, and only if that one looks closer than the hubs
+    that turned the text down or seems to reach the threshold.
+    """
+    tile = Tile(table, order="standing")
+    tile.limit_sum("standing", OUTSIDER + IN_ONLY_CROWD)
+    count(tile.pair_count())
+    projections, roots = Projections.decode(tile.table["projection"]), np.arange(tile.height)
+    groups, docs, lengths = map(tile.column, ("group", "doc", "length"))
+    components, in_crowd = tile.column("component"), tile.column("standing") != OUTSIDER
+    bar = np.where(in_crowd, floor, tile.column("hub_estimate").clip(floor, threshold))
+    for rows, others in tile.strips():
+        cosines = projections.part(rows).cosines(projections.part(others))
+        cosines = tile.partners_only(cosines, rows, others)
+        cosines *= components[rows, None] != components[others]
+        closest = np.maximum((cosines * in_crowd[others]).max(axis=1), bar[rows])
+        cosines *= ~in_crowd[others] | (cosines >= closest[:, None])
+        connect(roots, *_positions(cosines >= ceiling, rows, others))
+        doubtful = (cosines >= floor) & (roots[rows, None] != roots[others])
+        ends = np.array(_positions(doubtful, rows, others))
+        left, right = np.where(lengths[ends[0]] >= lengths[ends[1]], ends, ends[::-1])
+        if len(left):
+            listed = {"group": groups[left], "left": docs[left], "right": docs[right]}
+            yield pa.table({**listed, "likely": np.zeros(len(left), bool)})
+    likely = tile.spanning_links(roots)
+    yield likely.append_column("likely", pa.repeat(True, likely.num_rows))
+
+
 def _candidate_links(tile: Tile, sketches: np.ndarray, threshold: float) -> pa.Table:
     roots = np.arange(tile.height)
     for left, right in tile.candidates(sketches, threshold, roots):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 
@@ -68,6 +70,32 @@ def decode_projections(encoded: pa.ChunkedArray) -> np.ndarray:
     return codes / np.linalg.norm(codes.astype(np.float32), axis=1, keepdims=True).clip(1)
 
 
+class Projections(NamedTuple):
+    """A column made by `project`, as whole numbers and the length of each row.
+
+    Their products are below 2**24 and so exact in single precision. A cosine therefore does not
+    depend on which other texts are in the batch.
+    """
+
+    codes: np.ndarray
+    norms: np.ndarray
+
+    @classmethod
+    def decode(cls, encoded: pa.Array | pa.ChunkedArray) -> Projections:
+        """Unpack the column."""
+        codes = np.frombuffer(b"".join(encoded.to_pylist()), np.int8).astype(np.float32)
+        codes = codes.reshape(-1, PROJECTION_WIDTH)
+        return cls(codes, np.sqrt(np.einsum("ij,ij->i", codes, codes)).clip(1))
+
+    def part(self, rows: slice) -> Projections:
+        """A run of the rows."""
+        return Projections(self.codes[rows], self.norms[rows])
+
+    def cosines(self, others: Projections) -> np.ndarray:
+        """The matrix of cosines between these rows and the others."""
+        return self.codes @ others.codes.T / np.outer(self.norms, others.norms)
+
+
 def allowed_loss(threshold: float) -> float:
     """The most that the `loss` of two texts may add up to if they are to reach the threshold."""
     return float(-np.log(threshold) + TOLERANCE)
@@ -78,8 +106,19 @@ def band_buckets(vectors: Vectors, bands: np.ndarray) -> pa.ListArray:
 
     A row of `bands` names the min-hashes that must all agree.
     """
+    return _buckets(vectors, _min_hashes(vectors), bands)
+
+
+def buckets_and_digests(vectors: Vectors, bands: np.ndarray) -> tuple[pa.ListArray, pa.Array]:
+    """The `band_buckets`, and a byte of each min-hash, by which a bucket can be split further."""
+    drawn = _min_hashes(vectors)
+    digests = pa.array([row.tobytes() for row in drawn.astype(np.uint8)], pa.binary())
+    return _buckets(vectors, drawn, bands), digests
+
+
+def _buckets(vectors: Vectors, min_hashes: np.ndarray, bands: np.ndarray) -> pa.ListArray:
     filled = np.diff(vectors.starts) > 0
-    drawn = _min_hashes(vectors)[filled]
+    drawn = min_hashes[filled]
     buckets = scramble(np.arange(len(bands), dtype=np.uint64))
     for chosen in bands.T:
         buckets = scramble(buckets ^ drawn[:, chosen])

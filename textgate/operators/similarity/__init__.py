@@ -7,6 +7,7 @@ The search has three layers:
 3. `search` compares within the groups, which `tiles` cuts into tasks of bounded size.
 
 `nearest` finds nearest neighbours at any similarity, which no grouping could keep together.
+`long_texts` and `hubs` cluster long texts, where a constant share of all pairs is near.
 The modules `near_duplicates`, `neighbors` and `clusters` carry the results back to the records.
 """
 

@@ -122,6 +122,11 @@ def projection_floor(threshold: float) -> float:
     return (threshold - margin) / (1 - threshold * margin)
 
 
+def projection_ceiling(threshold: float) -> float:
+    """The greatest cosine to be expected between the projections of a pair at the threshold."""
+    return -projection_floor(-threshold)
+
+
 def choose_bands(
     threshold: float, texts: int, recall: float = TARGET_RECALL, projected: bool = False
 ) -> np.ndarray:

@@ -92,28 +92,30 @@ def linked_components(tiling: Tiling, comparison: Comparison) -> DataFrame:
     return connected_components(spanning_links(tiling, comparison))
 
 
-def spanning_links(tiling: Tiling, comparison: Comparison) -> DataFrame:
+def spanning_links(tiling: Tiling, comparison: Comparison, flag: str | None = None) -> DataFrame:
     """Enough of the links that a comparison yields to connect whatever all of them would.
 
     Members of a crowded group that link to the same pilot are connected already, so they are not
-    compared with each other. A huge group of near copies thus costs linear time.
+    compared with each other. A huge group of near copies thus costs linear time. If the comparison
+    adds the boolean column `flag`, only the links for which it holds count as connecting.
     """
-    pilot = tiling.pilot()
+    pilot, schema = tiling.pilot(), f"{LINK_SCHEMA}, {flag} boolean" if flag else LINK_SCHEMA
     if pilot is None:
-        return tiling.compare(comparison, LINK_SCHEMA)
-    early = materialize(pilot.compare(comparison, LINK_SCHEMA), "pilot-links").frame
+        return tiling.compare(comparison, schema)
+    early = materialize(pilot.compare(comparison, schema), "pilot-links").frame
+    connecting = early.where(F.col(flag)) if flag else early
     hubs = (
-        early.groupBy("group", "left")
+        connecting.groupBy("group", "left")
         .count()
         .groupBy("group")
         .agg(F.max_by("left", "count").alias("hub"), F.sum("count").alias("links"))
     )
     settled = (
-        join_groups(early, materialize(hubs, "hubs"), "group", size="links", salt="right")
+        join_groups(connecting, materialize(hubs, "hubs"), "group", size="links", salt="right")
         .where(F.col("left") == F.col("hub"))
         .select("group", F.col("right").alias("doc"))
     )
-    later = tiling.skipping(settled).compare(comparison, LINK_SCHEMA)
+    later = tiling.skipping(settled).compare(comparison, schema)
     return early.unionByName(later)
 
 

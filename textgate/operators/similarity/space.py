@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 from threading import RLock
@@ -58,6 +58,7 @@ class SearchLimits:
         shortlist: The partners that a text keeps from each partition.
         crowded_bucket: A key that more texts would share is joined with a second one. Buckets that
             still hold more are merged with those that hold much the same texts.
+        split_bucket: A bucket with more unconnected long texts is split by further min-hashes.
         text_keys: A text that would have more keys is screened against all others instead.
         unscreened: Up to this many characters, screening would cost more than it saves.
         index_entry_cost: What shuffling one index entry costs, in sketch comparisons.
@@ -71,13 +72,14 @@ class SearchLimits:
     index_block: int = 10_000_000
     shortlist: int = 8
     crowded_bucket: int = 2000
+    split_bucket: int = 128
     text_keys: int = 1024
     unscreened: int = 8_000_000
     index_entry_cost: int = 500
 
 
 class Effort(NamedTuple):
-    """Running counts of the work that the exact searches have done. A repeated task counts again.
+    """Running counts of the work that the searches have done. A repeated task counts again.
 
     Attributes:
         bounded: The pairs whose cosine an index has bounded, without their texts.
@@ -162,17 +164,19 @@ class TextSpace:
         schema: str,
         compute: Callable[[Vectors], dict[str, pa.Array]],
         texts: DataFrame | None = None,
+        carried: Sequence[str] = (),
     ) -> DataFrame:
-        """`doc` and the columns, declared in `schema`, that `compute` derives from the vectors."""
-        common = self.common
+        """`doc`, the `carried` columns and those of `schema`, which `compute` derives."""
+        common, kept = self.common, ["doc", *carried]
 
         def describe_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in resliced(batches):
                 columns = compute(vectorize(part, common.value))
-                yield pa.record_batch({"doc": part["doc"], **columns})
+                yield pa.record_batch({name: part[name] for name in kept} | columns)
 
         chosen = self.texts.frame if texts is None else texts
-        return spread(chosen).mapInArrow(describe_batches, f"doc long, {schema}")
+        fields = "".join(f"{name} {chosen.schema[name].dataType.simpleString()}, " for name in kept)
+        return spread(chosen).mapInArrow(describe_batches, fields + schema)
 
     def weights(self) -> DataFrame:
         """The vectors that the search works on, as rows of position, `term` and `weight`."""
