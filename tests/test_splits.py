@@ -173,6 +173,20 @@ def test_the_audit_reports_its_figures_and_no_text(spark, tiny_data, tmp_path):
     assert_holds_no_text(tmp_path, read_corpus(spark, tiny_data))
 
 
+def test_no_output_of_the_audit_depends_on_the_histogram(spark, tiny_data, tmp_path, monkeypatch):
+    def give_up(space):
+        raise TimeoutError
+
+    monkeypatch.setattr("textgate.operators.neighbors.binned_similarity", give_up)
+    with pytest.raises(TimeoutError):
+        audit_dataset(spark, corpus.export_corpus(spark, tiny_data), tmp_path)
+    summary = spark.read.parquet(str(tmp_path / "summary"))
+    bands = spark.read.parquet(str(tmp_path / "similarity_bands"))
+    duplicates = run_sql(tiny_data, similarity.DUPLICATE_SUMMARY_SQL).to_pylist()[0]
+    assert summary.select(*duplicates).first().asDict() == duplicates
+    assert_matches_sql(bands, tiny_data, similarity.SIMILARITY_BANDS_SQL)
+
+
 def test_the_review_queue_is_the_same_however_the_reviews_arrive(spark, tmp_path):
     later = table(spark, "pair_reviews", [(2, 2, 1, "distinct", START), (3, 5, 6, "copy", START)])
     earlier = table(spark, "pair_reviews", [(1, 1, 2, "copy", START)] * 2)

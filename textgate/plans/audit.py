@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from textgate.corpus import COMPLAINTS, SPLITS, TEST, TRAIN, VALIDATION, CorpusSpec
 from textgate.errors import require_columns
-from textgate.functions.logic import named
+from textgate.functions.logic import named, or_zero
 from textgate.operators import near_duplicates, neighbors, profile, shortcuts
 from textgate.operators.clusters import family_members, stored_components, with_clusters
 from textgate.operators.duplicates import exact_duplicate_count
@@ -42,7 +42,7 @@ def audit_dataset(
     Writes one table per finding and the split's `manifest` and `split_counts`. Returns the
     closing figures, which are also written as `summary`.
 
-    The exact histogram takes quadratic time, but the split does not wait for it. `approximate`
+    The exact histogram takes quadratic time, but no other output waits for it. `approximate`
     searches by hashing instead and also writes its `recall`. Similarities below the template band
     are then understated, so bands and histogram are written as `approximate_similarity_...`.
     """
@@ -50,13 +50,12 @@ def audit_dataset(
     require_columns(delivered, spec.record_id, spec.text, spec.label, spec.subgroup)
     reports = ReportFolder.create(spark, output_dir)
     corpus = materialize(delivered, "corpus").frame
-    similarity, findings = side_by_side(
+    summary, _ = side_by_side(
         spark,
-        lambda: _audit_similarity(corpus, reports, spec, approximate),
+        lambda: _audit_similarity(fit_text_space(corpus, spec), reports, approximate),
         lambda: reports.write_all(_plain_findings(corpus, spec)),
     )
-    duplicates, split_sizes = similarity
-    return reports.write("summary", _one_row(duplicates, findings["label_terms"], split_sizes))
+    return summary
 
 
 def audit_balance(corpus: DataFrame, output_dir: str, spec: CorpusSpec = COMPLAINTS) -> DataFrame:
@@ -167,49 +166,81 @@ def _plain_findings(corpus: DataFrame, spec: CorpusSpec) -> dict[str, DataFrame]
         "class_counts": profile.label_distribution(corpus, spec),
         "class_imbalance": profile.class_imbalance(corpus, spec),
         "length_boxplot": profile.length_boxplot(corpus, spec),
-        "label_terms": shortcuts.label_term_summary(corpus, spec),
         "label_term_grid": shortcuts.term_target_counts(corpus, spec),
         "subgroup_shares": shortcuts.subgroup_prevalence(corpus, spec),
     }
 
 
-def _audit_similarity(
-    corpus: DataFrame, reports: ReportFolder, spec: CorpusSpec, approximate: bool
-) -> tuple[DataFrame, DataFrame]:
-    """Write the similarity findings and the split. Returns one row of figures for each."""
-    space = fit_text_space(corpus, spec)
-    (manifest, pairs), nearest = side_by_side(
-        corpus.sparkSession,
-        lambda: _audit_clusters(space, reports, approximate),
-        lambda: _audit_neighbors(space, reports, approximate),
-    )
-    clusters = manifest.groupBy("duplicate_cluster").count()
-    duplicates = _one_row(
-        exact_duplicate_count(corpus, spec),
-        pairs.agg(F.count("*").alias("near_pairs")),
-        clusters.agg(F.count_if(F.col("count") > 1).alias("multi_record_clusters")),
-        nearest.agg(F.count_if(neighbors.in_template_band()).alias("template_candidates")),
+def _audit_similarity(space: TextSpace, reports: ReportFolder, approximate: bool) -> DataFrame:
+    """Write the similarity findings, the split and the `summary`, which is returned."""
+    if approximate:
+        return _audit_by_hashing(space, reports)
+
+    def write_histogram() -> None:
+        nearest = neighbors.binned_similarity(space)
+        reports.write("similarity_histogram", neighbors.similarity_histogram(nearest))
+
+    return side_by_side(reports.spark, lambda: _audit_by_keys(space, reports), write_histogram)[0]
+
+
+def _audit_by_keys(space: TextSpace, reports: ReportFolder) -> DataFrame:
+    """Bands, clusters and summary need no score below the template band, so one search serves."""
+    groups = exact_groups(space, TEMPLATE_SIMILARITY)
+    tallied = text_tallies(space, groups, TEMPLATE_SIMILARITY, NEAR_DUPLICATE_SIMILARITY)
+    tallies = materialize(tallied, "alike-texts").frame
+    clustered = tallies.where(~neighbors.in_template_band())
+    components = clustered.select("doc", "component").toDF("node", "component")
+
+    def write_bands() -> DataFrame:
+        nearest = neighbors.with_neighbors(space, tallies.select("doc", "similarity"))
+        return reports.write("similarity_bands", neighbors.similarity_bands(nearest))
+
+    return _write_summary(
+        space, reports, lambda: publish_split_and_pairs(space, components, reports), write_bands
     )
-    sizes = (F.count_if(F.col("split") == name).alias(f"{name}_records") for name in SPLITS)
-    return duplicates, manifest.agg(*sizes)
 
 
-def _audit_clusters(space: TextSpace, reports: ReportFolder, approximate: bool) -> PublishedSplit:
-    components = stored_components(space, approximate=approximate)
-    published = publish_split_and_pairs(space, components, reports, approximate=approximate)
-    if approximate:
+def _audit_by_hashing(space: TextSpace, reports: ReportFolder) -> DataFrame:
+    def write_split() -> PublishedSplit:
+        components = stored_components(space, approximate=True)
+        published = publish_split_and_pairs(space, components, reports, approximate=True)
         reports.write("recall", component_recall(space, components))
-    return published
+        return published
+
+    def write_bands() -> DataFrame:
+        nearest = materialize(neighbors.approximate_neighbors(space), "nearest").frame
+        reports.write("approximate_similarity_histogram", neighbors.similarity_histogram(nearest))
+        return reports.write("approximate_similarity_bands", neighbors.similarity_bands(nearest))
+
+    return _write_summary(space, reports, write_split, write_bands)
 
 
-def _audit_neighbors(space: TextSpace, reports: ReportFolder, approximate: bool) -> DataFrame:
-    """The edges of the bands are edges of the histogram too, so the bin of a score is enough."""
-    search = neighbors.approximate_neighbors if approximate else neighbors.binned_similarity
-    nearest = materialize(search(space), "nearest").frame
-    name = "approximate_similarity" if approximate else "similarity"
-    reports.write(f"{name}_bands", neighbors.similarity_bands(nearest))
-    reports.write(f"{name}_histogram", neighbors.similarity_histogram(nearest))
-    return nearest
+def _write_summary(
+    space: TextSpace,
+    reports: ReportFolder,
+    write_split: Callable[[], PublishedSplit],
+    write_bands: Callable[[], DataFrame],
+) -> DataFrame:
+    """Write side by side what the closing figures rest on, and then those figures."""
+    corpus, spec = space.corpus, space.spec
+    (manifest, pairs), bands, label_terms = side_by_side(
+        reports.spark,
+        write_split,
+        write_bands,
+        lambda: reports.write("label_terms", shortcuts.label_term_summary(corpus, spec)),
+    )
+    clusters = manifest.groupBy("duplicate_cluster").count()
+    templates = bands.where(F.col("band") == neighbors.TEMPLATE_BAND)
+    sizes = (F.count_if(F.col("split") == name).alias(f"{name}_records") for name in SPLITS)
+    summary = _one_row(
+        exact_duplicate_count(corpus, spec),
+        pairs.agg(F.count("*").alias("near_pairs")),
+        clusters.agg(F.count_if(F.col("count") > 1).alias("multi_record_clusters")),
+        templates.agg(or_zero(F.sum("records")).alias("template_candidates")),
+        label_terms,
+        manifest.agg(*sizes),
+    )
+    return reports.write("summary", summary)
 
 
 def _one_row(first: DataFrame, *others: DataFrame) -> DataFrame:
