@@ -49,3 +49,15 @@ def test_the_approximate_audit_reports_its_recall(spark, tmp_path):
     assert (summary.near_pairs, summary.multi_record_clusters, recall.found_share) == (1, 1, 1)
     histograms = [path.name for path in (tmp_path / "out").glob("*histogram")]
     assert histograms == ["approximate_similarity_histogram"]
+
+
+def test_long_texts_are_prepared_by_any_label_column(spark, tiny_data, tmp_path):
+    options = ("--data", tiny_data, "--out", tmp_path, "--label-column", "source")
+    assert run(spark, "prepare", *options) == 0
+    documents = spark.read.parquet(f"{tiny_data}/documents.parquet")
+    manifest, removed, recall = (
+        spark.read.parquet(str(tmp_path / name)) for name in ("manifest", "removed", "recall")
+    )
+    assert manifest.count() + removed.count() == documents.count()
+    assert "source" in manifest.columns and "text" not in manifest.columns
+    assert recall.first().found_share >= 0.98

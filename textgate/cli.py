@@ -31,6 +31,7 @@ from textgate.plans import (
     promotion,
     scoring,
     splitting,
+    substitute,
     tracking,
     training,
 )
@@ -89,6 +90,16 @@ def run_split(
     _show(split_sizes(split(read_corpus(spark, data), out, spec), "split"))
 
 
+def run_prepare(
+    spark: SparkSession, data: str, out: str, id_column: str, text_column: str, label_column: str
+) -> None:
+    """Clean, cluster and split the long texts of `documents`."""
+    columns = {"doc_id": id_column, "text": text_column, "label": label_column}
+    documents = read_table(spark, data, "documents")
+    prepared = substitute.prepare_substitute_corpus(documents, out, **columns)
+    _show(prepared.groupBy("status", "split").count().orderBy("status", "split"))
+
+
 def run_resplit(
     spark: SparkSession, data: str, out: str, spec: CorpusSpec, approximate: bool
 ) -> None:
@@ -227,6 +238,7 @@ COMMANDS: dict[str, Callable[..., None]] = {
     "validate": run_validate,
     "ingest": run_ingest,
     "split": run_split,
+    "prepare": run_prepare,
     "resplit": run_resplit,
     "check-split": run_check_split,
     "train": run_train,
@@ -261,6 +273,9 @@ OPTIONS = {
     "versions": {"required": True, "help": "the folder of the corpus versions"},
     "run_id": {"required": True, "type": int, "help": "the number of the run"},
     "spec": {"type": corpus_spec, "default": COMPLAINTS, "help": 'column roles: {"text": "body"}'},
+    "id_column": {"default": "doc_id", "help": "the column of unique integer ids"},
+    "text_column": {"default": "text", "help": "the column of texts"},
+    "label_column": {"default": "lang", "help": "the column to stratify by"},
     "forest": {"type": forest_settings, "default": "{}", "help": 'model settings: {"trees": 100}'},
     "runs": {"help": "the output folder of train and optimize, whose runs are judged too"},
     "drop": {"nargs": "*", "default": TRANSLATIONS, "help": "the columns to leave out"},
