@@ -16,7 +16,7 @@ from tests.test_similarity import TEXTS, TRUTH, scores
 from textgate.kernels import signatures, stems
 from textgate.kernels.comparisons import LEFT, RIGHT, WITHIN
 from textgate.kernels.pools import prefix_keys
-from textgate.operators import near_duplicates
+from textgate.operators import clusters, near_duplicates
 from textgate.operators.similarity import SearchLimits, blocking, fit_text_space, tiles
 
 SCREENED = SearchLimits(crowded_bucket=60, unscreened=0, index_entry_cost=0)
@@ -105,3 +105,29 @@ def test_pairs_when_a_stem_takes_several_blocks(spark):
     limits = replace(SCREENED, stem_block=20 * WIDTH, crowded_bucket=5, text_keys=60)
     space = fit_text_space(corpus_of(spark, TEXTS), limits=limits)
     assert scores(near_duplicates.near_duplicate_pairs(space)) == pytest.approx(TRUTH.pairs())
+
+
+@pytest.mark.parametrize("threshold", [0.8, 0.9])
+def test_a_hashed_search_sends_a_text_no_more_often_in_a_larger_corpus(rows_per_text, threshold):
+    def search(space):
+        return clusters.stored_components(space, threshold, approximate=True)
+
+    assert rows_per_text(search, 3000) < 1.2 * rows_per_text(search, 300)
+
+
+@pytest.mark.parametrize("threshold", [0.8, 0.9])
+def test_stemmed_bands_keep_their_recall_and_their_stems_at_any_size(threshold):
+    small, large = (blocking.stemmed_bands(threshold, texts) for texts in (10**4, 10**11))
+    assert set(small[:, 0]) == set(large[:, 0]) and large.shape[1] > small.shape[1]
+    for bands in (small, large):
+        branches = len(bands) // len(set(bands[:, 0]))
+        assert all(len(set(band)) == len(band) for band in bands)
+        assert blocking.band_recall(threshold, *bands.shape, branches) >= blocking.TARGET_RECALL
+    agrees = np.random.default_rng(1).random((20_000, signatures.MINHASHES)) < threshold**2
+    assert agrees[:, small].all(axis=2).any(axis=1).mean() >= blocking.TARGET_RECALL
+
+
+def test_hashed_pairs_under_stemmed_bands(spark):
+    space = fit_text_space(corpus_of(spark, TEXTS), limits=SCREENED)
+    found = near_duplicates.record_pairs(space, near_duplicates.hashed_text_pairs(space))
+    assert scores(found) == pytest.approx(TRUTH.pairs())
