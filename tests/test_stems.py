@@ -12,11 +12,11 @@ import pytest
 from tests import brute_force
 from tests.samples import corpus_of, invented_words
 from tests.test_kernels import SAMPLE, pooled_and_cosines
-from tests.test_similarity import TEXTS, TRUTH, scores
+from tests.test_similarity import TEXTS, TRUTH, assert_close_neighbors, scores
 from textgate.kernels import signatures, stems
 from textgate.kernels.comparisons import LEFT, RIGHT, WITHIN
 from textgate.kernels.pools import prefix_keys
-from textgate.operators import clusters, near_duplicates
+from textgate.operators import clusters, near_duplicates, neighbors
 from textgate.operators.similarity import SearchLimits, blocking, fit_text_space, tiles
 
 SCREENED = SearchLimits(crowded_bucket=60, unscreened=0, index_entry_cost=0)
@@ -131,3 +131,12 @@ def test_hashed_pairs_under_stemmed_bands(spark):
     space = fit_text_space(corpus_of(spark, TEXTS), limits=SCREENED)
     found = near_duplicates.record_pairs(space, near_duplicates.hashed_text_pairs(space))
     assert scores(found) == pytest.approx(TRUTH.pairs())
+
+
+def test_a_text_that_is_screened_out_still_gets_a_neighbor_from_its_buckets(spark):
+    space = fit_text_space(corpus_of(spark, TEXTS), limits=SCREENED)
+    rows = neighbors.approximate_neighbors(space).collect()
+    assert_close_neighbors(rows, TRUTH)
+    groups = blocking.hashed_groups(space, 0.8, neighbors.NEIGHBOR_RECALL, leads=True)
+    led = {row.doc for row in groups.leads.collect()}
+    assert led and led <= {row.row_pos for row in rows if row.similarity}
