@@ -152,6 +152,21 @@ def test_a_shortlist_bounds_every_partner_whether_listed_or_not(monkeypatch, len
     assert counts == [meets.sum() // 2]
 
 
+@pytest.mark.parametrize("merged_rows", [30, 200, 10**6])
+def test_merged_shortlists_keep_the_favourite_and_bound_all_others(monkeypatch, merged_rows):
+    monkeypatch.setattr(postings, "MERGED_ROWS", merged_rows)
+    rows, bounds = np.arange(1000), np.random.default_rng(1).random(1000, np.float32)
+    partners = pa.array(rows, mask=rows % 7 == 0)
+    listed = pa.table({"doc": rows % 10, "neighbor": partners, "bound": bounds})
+    merged = pa.Table.from_batches(postings.merge_shortlists(listed.to_batches(50), 3)).to_pylist()
+    assert merged_rows < 200 or len(merged) == 10 * (3 + 1)
+    for doc in range(10):
+        kept = [row["neighbor"] for row in merged if row["doc"] == doc]
+        rest = max(row["bound"] for row in merged if (row["doc"], row["neighbor"]) == (doc, None))
+        assert max((row for row in rows[doc::10] if row % 7), key=bounds.item) in kept
+        assert rest == max(bounds[row] for row in rows[doc::10] if row not in kept)
+
+
 def test_min_hashes_agree_about_as_often_as_the_bands_assume(sample):
     vectors, cosines = sample
     one_hash_each = np.arange(signatures.MINHASHES)[:, None]
