@@ -100,6 +100,16 @@ def test_a_run_needs_its_own_folder_and_corpus(spark, trained, corpus, tmp_path)
         trained.dataset(corpus.where(F.col("row_pos") > 0))
 
 
+def test_reading_a_runs_records_shuffles_nothing(trained, corpus, no_broadcasts, capsys):
+    dataset = trained.dataset(corpus)
+    dataset.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    sets = dict(trained.predictions.select("row_pos", "split").collect())
+    records = corpus.select("row_pos", "urgency", "patient_text_en").collect()
+    expected = [(*row, sets[row.row_pos]) for row in records if row.row_pos in sets]
+    assert expected and sorted(dataset.collect()) == sorted(expected)
+
+
 def test_a_run_is_tracked_once_however_often_it_is_logged(spark, trained, corpus, tmp_path):
     earlier = Tracking(
         table(spark, "training_runs", [(1, START, "failed", *[None] * 7)]),
