@@ -47,11 +47,7 @@ def find_leaks(
     position, label = space.spec.position, space.spec.label
     source = F.struct(*named(source_pos=F.col(position), source_label=F.col(label)))
     counts = named(sources=F.count_if(sources), targets=F.count_if(targets))
-    counted = (
-        space.per_record(space.texts.frame.select("doc"), "inner")
-        .groupBy("doc")
-        .agg(*counts, F.min(F.when(sources, source)).alias("source"))
-    )
+    counted = space.per_text(*counts, F.min(F.when(sources, source)).alias("source"))
     roles = materialize(counted, "roles").frame
     holders = roles.where(F.col("sources") > 0)
     own = holders.where(F.col("targets") > 0).select("doc", F.lit(1.0), "source")
